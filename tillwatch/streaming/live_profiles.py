@@ -1,0 +1,51 @@
+"""Live screening of a feed that also carries other systems' writes to the card table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.operators.cards import merge_writes, profile_writes, type_profiles, typed_writes, verdict_writes
+from tillwatch.operators.decode import accepted, check_messages
+from tillwatch.operators.scoring import score_between_writes
+from tillwatch.streaming.screening import Screener
+
+# At equal times writes go first, by put id, and then messages, by seq.
+FEED_ORDER = ("at", "is_message", "seq")
+
+
+def interleave(messages: DataFrame, puts: DataFrame) -> DataFrame:
+    """Messages and profile writes as one feed, from two tables or two streams. Other puts are left out."""
+    writes = profile_writes(puts).select(
+        F.col("written_at").alias("at"),
+        F.lit(False).alias("is_message"),
+        F.col("put_id").alias("seq"),
+        F.struct("card_id", "cell", "cell_value").alias("write"),
+    )
+    sent = messages.select(F.col("arrived_at").alias("at"), F.lit(True).alias("is_message"), "seq", "payload")
+    return sent.unionByName(writes, allowMissingColumns=True)
+
+
+class LiveProfileScreener(Screener):
+    """Judges an :func:`interleave` feed, in which a write applies to its card's very next message."""
+
+    def _check(self, feed: DataFrame) -> DataFrame:
+        is_message = F.col("is_message")
+        return check_messages(feed).withColumns(
+            {
+                "card_id": F.when(is_message, F.col("card_id")).otherwise(F.col("write.card_id")),
+                "reject_reason": F.when(is_message, F.col("reject_reason")),
+            }
+        )
+
+    def _score(self, checked: DataFrame, cards: DataFrame) -> DataFrame:
+        payments = accepted(checked.where("is_message")).drop("write")
+        writes = typed_writes(_writes(checked))
+        return score_between_writes(payments, writes, type_profiles(cards), self.postcodes, FEED_ORDER, self.limits)
+
+    def _apply(self, checked: DataFrame, cards: DataFrame, verdicts: DataFrame, label: str) -> None:
+        timed = verdicts.join(checked.where("is_message").select(*FEED_ORDER), "seq")
+        writes = _writes(checked).unionByName(verdict_writes(timed, FEED_ORDER))
+        self.store.apply(verdicts, label, merge_writes(cards, writes, FEED_ORDER))
+
+
+def _writes(checked: DataFrame) -> DataFrame:
+    return checked.where(~F.col("is_message")).select(*FEED_ORDER, "write.*").distinct()
