@@ -12,8 +12,8 @@ from tillwatch.functions.times import DAY_S, seconds_between
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.ledger import genuine_history
 from tillwatch.operators.payments import charged_back_only, valid_payments
-from tillwatch.operators.skew import PIECE, HotKeys, find_hot_keys, lookup_join
-from tillwatch.storage.scratch import materialize
+from tillwatch.operators.skew import lookup_join, repeated_join
+from tillwatch.storage.scratch import checkpoint, materialize
 
 
 def purchase_points(
@@ -39,18 +39,18 @@ def purchase_points(
 
 def rings(backlog: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Group the cards that are connected through the terminals of their charged-back payments."""
-    links = charged_back_only(_card_terminal_rows(backlog), chargebacks).select(
-        F.struct(F.lit(True).alias("is_card"), F.col("card_id").alias("id")).alias("src"),
-        F.struct(F.lit(False).alias("is_card"), F.col("pos_id").alias("id")).alias("dst"),
+    links = materialize(charged_back_only(_card_terminal_rows(backlog), chargebacks).select("card_id", "pos_id").distinct())
+    # Tying a terminal's cards to the first of them connects them with one edge each.
+    terminals = links.groupBy("pos_id").agg(F.min("card_id").alias("dst"))
+    edges = lookup_join(links, terminals, "pos_id", "inner", row_id="card_id").select(F.col("card_id").alias("src"), "dst")
+    terminals_led = terminals.groupBy(F.col("dst").alias("card_id")).agg(F.count("*").alias("n_terminals"))
+    members = connected_components(edges).withColumnRenamed("node", "card_id")
+    sizes = (
+        members.join(terminals_led, "card_id", "left")
+        .groupBy("component")
+        .agg(F.min("card_id").alias("ring_id"), F.count("*").alias("ring_cards"), F.sum("n_terminals").alias("ring_terminals"))
     )
-    members = connected_components(materialize(links.distinct())).select("component", "node.*")
-    sizes = members.groupBy("component").agg(
-        F.min(F.when(F.col("is_card"), F.col("id"))).alias("ring_id"),
-        F.count_if("is_card").alias("ring_cards"),
-        F.count_if(~F.col("is_card")).alias("ring_terminals"),
-    )
-    cards = members.where("is_card").select("component", F.col("id").alias("card_id"))
-    return lookup_join(cards, sizes, "component", "inner", row_id="card_id").drop("component")
+    return lookup_join(members, sizes, "component", "inner", row_id="card_id").drop("component")
 
 
 def spread_risk(backlog: DataFrame, chargebacks: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:
@@ -63,34 +63,15 @@ def spread_risk(backlog: DataFrame, chargebacks: DataFrame, steps: int = 10, res
     victims = charged_back_only(rows, chargebacks).select("card_id").distinct().withColumn("is_victim", F.lit(True))
     pairs = lookup_join(rows.select("card_id", "pos_id").distinct(), victims, "card_id", row_id="pos_id")
     links = materialize(pairs.withColumn("is_victim", F.isnotnull("is_victim")))
-    by_card, by_terminal = _LinksByKey(links, "card_id", "pos_id"), _LinksByKey(links, "pos_id", "card_id")
 
     start = F.col("is_victim").cast("double")
+    mixed = (restart * start + (1 - restart) * F.avg("risk")).alias("risk")
     cards = links.select("card_id", "is_victim").distinct().withColumn("risk", start)
-    try:
+    with repeated_join(links, "card_id", "pos_id") as to_terminals, repeated_join(links, "pos_id", "card_id") as to_cards:
         for _ in range(steps):
-            terminals = by_card.attach(cards.drop("is_victim")).groupBy("pos_id").agg(F.avg("risk").alias("risk"))
-            mixed = restart * start + (1 - restart) * F.avg("risk")
-            cards = by_terminal.attach(terminals).groupBy("card_id", "is_victim").agg(mixed.alias("risk"))
-        return materialize(cards)
-    finally:
-        by_card.release()
-        by_terminal.release()
-
-
-class _LinksByKey:
-    """Links partitioned once by one of their ends, so that each step shuffles only the values, not the links."""
-
-    def __init__(self, links: DataFrame, key: str, other_end: str):
-        self._key = key
-        self._hot: HotKeys = find_hot_keys(links, key, other_end)
-        self._links = self._hot.scatter(links, other_end).repartition(key, PIECE).sortWithinPartitions(key, PIECE).persist()
-
-    def attach(self, values: DataFrame) -> DataFrame:
-        return self._links.join(self._hot.replicate(values), [self._key, PIECE])
-
-    def release(self) -> None:
-        self._links.unpersist()
+            terminals = to_terminals(cards.drop("is_victim")).groupBy("pos_id").agg(F.avg("risk").alias("risk"))
+            cards = checkpoint(to_cards(terminals).groupBy("card_id", "is_victim").agg(mixed))
+    return cards
 
 
 def hotspots(ledger: DataFrame, postcodes: DataFrame, radius_km: float = 25.0, min_frauds: int = 2) -> DataFrame:
@@ -101,7 +82,7 @@ def hotspots(ledger: DataFrame, postcodes: DataFrame, radius_km: float = 25.0, m
     hot = places.where((frauds >= min_frauds) & (frauds * all_entries > entries * all_frauds))
 
     edges = nearby_links(hot.select(F.col("postcode").alias("id"), "lat", "lon"), radius_km)
-    members = connected_components(materialize(edges)).withColumnRenamed("node", "postcode").join(hot, "postcode")
+    members = hot.join(connected_components(materialize(edges)), F.col("postcode") == F.col("node"))
     totals = members.groupBy("component").agg(
         F.min("postcode").alias("hotspot_id"),
         F.count("*").alias("hotspot_postcodes"),

@@ -7,7 +7,7 @@ HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 
 # Terminals write dates as dd-MM-yyyy HH:mm:ss.
-DATE_PATTERN = r"\A[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"\A\d\d-\d\d-(?!0000)\d\d\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_event_time(text: Column) -> Column:

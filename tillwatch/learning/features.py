@@ -53,18 +53,19 @@ def with_own_features(payments: DataFrame, profiles: DataFrame, postcodes: DataF
 def with_all_features(payments: DataFrame, profiles: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Add the features of :data:`HISTORY_BANDS` too. They look only at the card's payments with a smaller ``seq``."""
     history = with_running(
-        with_own_features(payments, profiles, postcodes),
+        payments,
         "card_id",
         ["seq"],
         earlier_payments=sum_before(F.lit(1)),
         earlier_log_total=sum_before(log_amount()),
-        previous=last_before(F.struct("event_ts", "lat", "lon")),
+        previous_ts=last_before(F.col("event_ts")),
+        previous_postcode=last_before(F.col("postcode")),
     )
-    return history.withColumns(
+    return geocode(with_own_features(history, profiles, postcodes), postcodes, "previous_").withColumns(
         {
             "times_usual_amount": F.exp(log_amount() - F.try_divide("earlier_log_total", "earlier_payments")),
-            "seconds_since_previous": F.abs(seconds_between("previous.event_ts", "event_ts")),
-            "km_from_previous": km_between("previous."),
+            "seconds_since_previous": F.abs(seconds_between("previous_ts", "event_ts")),
+            "km_from_previous": km_between("previous_"),
         }
     )
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.learning.features import Bands, band_count, band_of, count_cells
+from tillwatch.schemas import TEXT, schema_of
 from tillwatch.storage.scratch import cached
+from tillwatch.storage.tables import KeyedTable
 
 RIDGE_PENALTY = 0.001
 
@@ -47,12 +49,23 @@ class Scorecard:
         return 1 / (1 + F.exp(-sum(points, F.lit(self.base))))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the scorecard in a new folder, as one line of JSON."""
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.text(path)
+        """Store the scorecard, as JSON, as the newest version under ``path``."""
+        _versions(spark, path).replace(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))).alias("json")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
-        return cls(**json.loads(spark.read.text(path).first().value))
+        """The newest version that was stored under ``path``."""
+        if not cls.is_stored(spark, path):
+            raise FileNotFoundError(f"there is no scorecard in {path}")
+        return cls(**json.loads(_versions(spark, path).read().first().json))
+
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        return _versions(spark, path).exists()
+
+
+def _versions(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema_of(json=TEXT), ["json"])
 
 
 def _indicators(cells: DataFrame, bands: Bands) -> DataFrame:

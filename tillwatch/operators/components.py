@@ -1,29 +1,39 @@
-"""Connected components of a graph, by repeated contraction."""
+"""Connected components of a graph, by repeated contraction.
 
+In each step every node moves to a node that it is connected to, and the edges are rewritten between the
+nodes moved to. If each picks the first of its neighbours in a fresh pseudo-random order, the graph shrinks
+by a constant factor per step, whatever its diameter (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). Here a node picks among all that one block of edges connects it to, which is
+at least as good. Blocks are arbitrary, so a hub's edges are never gathered in one task.
+"""
+
+import random
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup_join
 from tillwatch.storage.scratch import materialize, materialize_counting
 
+ARROW_BATCHES_PER_BLOCK = 100
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of ``edges`` (``src``, ``dst``) so that connected ones share a ``component``.
 
-    In each step every node moves to the first of itself and its neighbours in a fresh pseudo-random
-    order, and the edges are rewritten between the nodes moved to. The graph shrinks by a constant
-    factor per step, whatever its diameter (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Only minima and lookups are used, so a hub's neighbours are never gathered.
+def connected_components(edges: DataFrame, batches_per_block: int = ARROW_BATCHES_PER_BLOCK) -> DataFrame:
+    """Label the nodes of ``edges`` (64-bit ``src`` and ``dst``) so that connected ones share a label.
 
-    Returns ``node`` and ``component``, which is one of the component's nodes. Nodes may be of any
-    orderable type, and an edge from a node to itself adds it to the graph.
+    Returns a stored table of ``node`` and ``component``, which is one of the component's nodes. An edge from
+    a node to itself adds it to the graph. ``edges`` is read twice.
     """
     moves, remaining = [], True
     while remaining:
-        step = F.lit(len(moves))
-        ranked = [F.struct(F.xxhash64(end, step).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst")]
-        offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("offer"))
-        move = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("target")))
+        find_offers = partial(_offers, batches_per_block, random.Random(len(moves)).getrandbits(63) | 1)
+        offers = edges.mapInArrow(find_offers, "node long, target long, rank long")
+        move = materialize(offers.groupBy("node").agg(F.min_by("target", "rank").alias("target")))
         moves.append(move)
         moved = _follow(_follow(edges, "src", move, row_id="dst"), "dst", move, row_id="src")
         crossing = moved.where(F.col("src_target") != F.col("dst_target")).select(
@@ -34,10 +44,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = moves.pop()
     for move in reversed(moves):
         onward = _follow(move.withColumnRenamed("target", "via"), "via", labels, row_id="node")
-        labels = onward.select("node", F.coalesce("via_target", "via").alias("target"))
-    return materialize(labels.withColumnRenamed("target", "component"))
+        labels = materialize(onward.select("node", F.coalesce("via_target", "via").alias("target")))
+    return labels.withColumnRenamed("target", "component")
 
 
 def _follow(rows: DataFrame, column: str, move: DataFrame, row_id: str) -> DataFrame:
     """Add ``<column>_target``: where the node in ``column`` moves to."""
     return lookup_join(rows, move.toDF(column, f"{column}_target"), column, row_id=row_id)
+
+
+def _offers(batches_per_block: int, shuffler: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node of a block the first node that the block connects it to.
+
+    Nodes are ranked by their product with the odd ``shuffler``, which wraps around and gives no ties.
+    """
+    while block := list(islice(batches, batches_per_block)):
+        ends = np.concatenate([batch[end].to_numpy() for end in ("src", "dst") for batch in block]).astype(np.int64)
+        ranks, first_seen, numbered = np.unique(ends * shuffler, return_index=True, return_inverse=True)
+        root, links = np.arange(len(ranks)), numbered.reshape(2, -1)
+        while (links := links[:, links[0] != links[1]]).size:
+            np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+            while not np.array_equal(higher := root[root], root):
+                root = higher
+            links = root[links]
+        nodes = ends[first_seen]
+        yield pa.record_batch({"node": nodes, "target": nodes[root], "rank": ranks[root]})

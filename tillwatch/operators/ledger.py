@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_date
-from tillwatch.operators.keyed import latest_per_key, upsert
+from tillwatch.operators.keyed import latest_per_key
 from tillwatch.operators.payments import dated_only, with_event_time
 from tillwatch.operators.rules import decided_only, genuine_only
 from tillwatch.schemas import LEDGER
@@ -22,15 +22,15 @@ def with_ledger_key(payments: DataFrame) -> DataFrame:
     return payments.withColumn("ledger_key", F.concat(member, separator, "transaction_dt", separator, amount))
 
 
-def ledger_entries(verdicts: DataFrame) -> DataFrame:
-    """What the verdicts leave in the ledger: per key, the GENUINE or FRAUD one with the greatest ``seq``."""
-    writes = with_ledger_key(decided_only(verdicts)).select("seq", *LEDGER.names)
-    return latest_per_key(writes, ["ledger_key"], ["seq"]).drop("seq")
+def ledger_writes(verdicts: DataFrame) -> DataFrame:
+    """One entry, with its ``seq``, for each GENUINE or FRAUD verdict."""
+    return with_ledger_key(decided_only(verdicts)).select("seq", *LEDGER.names)
 
 
 def upsert_ledger(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The ledger after the verdicts' writes, each of which replaces the whole entry under its key."""
-    return upsert(ledger, ledger_entries(verdicts), ["ledger_key"])
+    """The ledger after the verdicts' writes. Under each key, the write with the greatest ``seq`` wins whole."""
+    versions = ledger.unionByName(ledger_writes(verdicts), allowMissingColumns=True)
+    return latest_per_key(versions, ["ledger_key"], ["seq"]).drop("seq")
 
 
 def genuine_history(ledger: DataFrame) -> DataFrame:

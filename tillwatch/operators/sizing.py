@@ -27,10 +27,10 @@ def spread_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> Dat
     return rows.repartition(cores) if input_bytes(sized_like or rows) < cores * SPLIT_BYTES else rows
 
 
-def distinct_keys(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+def lookup_keys(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """The keys of at most ``row_count`` rows, to pick from a large table: broadcast if that count is small."""
-    keys = rows.select(key).distinct()
-    return F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys
+    keys = rows.select(key)
+    return F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys.distinct()
 
 
 def cut_points(rows: DataFrame, position: Column, slices: int) -> list[int]:

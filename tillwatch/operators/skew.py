@@ -2,19 +2,20 @@
 
 A company card or a web gateway can hold a third of all rows. A key is *hot* if it has more rows than
 half a shuffle partition's fair share and more than ``spark.tillwatch.hotKeyRows``. With P shuffle
-partitions there are thus fewer than 2P hot keys and 8P pieces of them, however large the data is.
+partitions there are thus fewer than 2P hot keys and 10P pieces of them, however large the data is.
 Which keys count as hot affects only how the work is laid out, never a result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.sizing import input_bytes
-from tillwatch.storage.scratch import materialize
+from tillwatch.storage.scratch import cached, materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
@@ -81,7 +82,7 @@ def find_hot_keys(rows: DataFrame, key: str, row_id: str) -> HotKeys:
         .take(shares + 1)
     )
     threshold = max(least_rows, sizes[0].size / shares) if sizes else least_rows
-    return HotKeys(key, {row[key]: math.ceil(2 * row.size / threshold) for row in sizes[1:] if row.size > threshold})
+    return HotKeys(key, {row[key]: math.ceil(4 * row.size / threshold) for row in sizes[1:] if row.size > threshold})
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_id: str = "seq") -> DataFrame:
@@ -96,6 +97,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left",
     return hot.scatter(rows, row_id).join(hot.replicate(table), [key, PIECE], how).drop(PIECE)
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, key: str, row_id: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lend a function that is an inner :func:`lookup_join` of ``rows``, for use in a loop.
+
+    The rows are salted, partitioned and cached once, so that each call shuffles only the table it is given.
+    """
+    hot = find_hot_keys(rows, key, row_id)
+    on = [key, PIECE] if hot else [key]
+    with cached((hot.scatter(rows, row_id) if hot else rows).repartition(*on).sortWithinPartitions(*on)) as placed:
+        yield lambda table: placed.join(hot.replicate(table) if hot else table, on).drop(PIECE)
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Rows with a piece number that never falls along a key's order.

@@ -48,11 +48,15 @@ def learn_screening_rules(
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and store a ``model`` of the ledger's verdicts, then give every live payment a risk with it."""
+    """Train and store a ``model`` of the ledger's verdicts, then give every live payment a risk with it.
+
+    Called again with the same ``out_dir``, the job keeps its model and resumes the stream.
+    """
     data, out = Dataset(spark, data_dir), output_path(spark, out_dir)
-    entries = dated_only(decided_only(data.ledger)).withColumn("seq", F.xxhash64("ledger_key"))
-    examples = with_own_features(entries, data.profiles, data.postcodes)
-    Scorecard.fit(examples, OWN_BANDS, is_fraud()).save(spark, f"{out}/model")
+    if not Scorecard.is_stored(spark, f"{out}/model"):
+        entries = dated_only(decided_only(data.ledger)).withColumn("seq", F.xxhash64("ledger_key"))
+        examples = with_own_features(entries, data.profiles, data.postcodes)
+        Scorecard.fit(examples, OWN_BANDS, is_fraud()).save(spark, f"{out}/model")
 
     model, risks = Scorecard.load(spark, f"{out}/model"), Table(spark, f"{out}/risks", RISKS)
     start_risk_scoring(data.payment_stream(), model, data.profiles, data.postcodes, risks, DRAIN).awaitTermination()
@@ -72,7 +76,6 @@ def learn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(data: Dataset, train_until: datetime) -> DataFrame:
     """Every valid payment with its features, its label and whether it is held out of training."""
-    labelled = with_charged_back(data.payments, data.chargebacks)
     held_out = (F.col("arrived_at") >= F.lit(train_until)).alias("held_out")
-    featured = with_all_features(labelled, data.profiles, data.postcodes)
-    return featured.select("seq", "card_id", "charged_back", held_out, *ALL_BANDS)
+    featured = with_all_features(data.payments, data.profiles, data.postcodes)
+    return with_charged_back(featured, data.chargebacks).select("seq", "card_id", "charged_back", held_out, *ALL_BANDS)

@@ -33,6 +33,14 @@ def output_path(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else fresh_path(spark, "output")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of one step of a loop with a reliable checkpoint, which keeps its partitioning."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that lasts until the application ends, and cut their lineage."""
     folder = Location(rows.sparkSession, fresh_path(rows.sparkSession, "scratch"))

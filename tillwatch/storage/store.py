@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
 from tillwatch.operators.cards import upsert_card_state
-from tillwatch.operators.ledger import ledger_entries
+from tillwatch.operators.ledger import ledger_writes
 from tillwatch.storage.files import side_by_side
 from tillwatch.storage.tables import KeyedTable, Table
 
@@ -55,7 +55,7 @@ class Store:
         side_by_side(
             self.spark,
             lambda: self.cards.upsert(changed_cards, label),
-            lambda: self.ledger.upsert(ledger_entries(verdicts), label),
+            lambda: self.ledger.upsert(ledger_writes(verdicts), label, order="seq"),
         )
 
 

@@ -19,16 +19,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwatch.operators.keyed import latest_per_key, upsert
-from tillwatch.schemas import LONG
+from tillwatch.schemas import LONG, schema_of
 from tillwatch.storage.files import Location
 
 WHOLE, PART = "whole", "part"
 LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 MARKER = re.compile(rf"_([0-9]+)\.({WHOLE}|{PART})\.({LABEL.pattern})")
 
+# Orders the upserted versions of a key. Rows of a whole version have no stamp, and so come first.
+STAMP = schema_of(write_no=LONG, row_no=LONG)
+
 
 class Write(NamedTuple):
     """A finished write: where it lies, and whether it holds the whole table or a part."""
@@ -104,25 +107,29 @@ class KeyedTable(Table):
         """Store ``rows`` as the whole table. They may be derived from the table itself."""
         self._write(rows.select(*self.schema.names), WHOLE, label)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert ``rows`` or replace those with the same key. Their keys must be distinct and not null."""
-        self._write(rows.select(*self.schema.names, F.lit(self._next_number).cast(LONG).alias("write_no")), PART, label)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, only the rows of those keys, picked before anything is merged."""
+    def upsert(self, rows: DataFrame, label: str, order: str | None = None) -> None:
+        """Insert ``rows`` or replace those with the same key, which must not be null.
 
-        def scan(writes: Sequence[Write], schema: StructType) -> DataFrame:
-            rows = self._scan(writes, schema)
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
+        Several rows may share a key if the whole-number column ``order`` tells which of them is last.
+        """
+        stamp = (F.lit(self._next_number), F.col(order) if order else F.lit(0))
+        stamped = rows.select(*self.schema.names, *(part.cast(LONG).alias(name) for part, name in zip(stamp, STAMP.names)))
+        self._write(stamped, PART, label)
 
+    def read(self) -> DataFrame:
+        """The current rows. If the changes are small, the whole version is read without a shuffle."""
         base, changes = self._current()
-        rows = scan(base, self.schema)
-        if changes:
-            changed = scan(changes, StructType([*self.schema, StructField("write_no", LONG)]))
-            if len(changes) > 1:
-                changed = latest_per_key(changed, self.key, ["write_no"])
-            rows = upsert(rows, changed.drop("write_no"), self.key) if base else changed
-        return rows.select(*self.schema.names)
+        rows = self._scan(base, self.schema)
+        if not changes:
+            return rows
+        changed = self._newest(self._scan_stamped(changes))
+        return upsert(rows, changed, self.key) if base else changed
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys, which are picked before anything is merged."""
+        base, changes = self._current()
+        versions = self._scan_stamped(base + changes).join(keys, self.key, "left_semi")
+        return self._newest(versions) if changes else versions.select(*self.schema.names)
 
     def compact(self, min_upserts: int = 1) -> None:
         """Fold the upserts since the last whole version into a new one, if at least so many wait."""
@@ -135,6 +142,12 @@ class KeyedTable(Table):
         writes = list(self._writes.values())
         return [write.path for write in writes[: len(writes) - len(base) - len(changes)]]
 
+    def _scan_stamped(self, writes: Sequence[Write]) -> DataFrame:
+        return self._scan(writes, StructType([*self.schema, *STAMP]))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, STAMP.names).select(*self.schema.names)
+
     def _current(self) -> tuple[list[Write], list[Write]]:
         changes = []
         for write in reversed(self._writes.values()):

@@ -15,7 +15,7 @@ from tillwatch.operators.control_limits import recent_entries, window_entries, w
 from tillwatch.operators.enrich import with_region
 from tillwatch.operators.ledger import genuine_history
 from tillwatch.operators.rules import is_fraud
-from tillwatch.operators.sizing import distinct_keys
+from tillwatch.operators.sizing import lookup_keys
 from tillwatch.schemas import INT, LONG, REJECTED, TEXT, TIME, UNSCORED, schema_of
 from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import KeyedTable
@@ -43,7 +43,7 @@ class HourlyTotals:
             F.count_if(F.col("status") == UNSCORED).alias("n_unscored"),
             sum_if(is_fraud(), "amount").alias("fraud_amount"),
         )
-        both = additions.unionByName(self.table.read(additions.select(*self.table.key)))
+        both = additions.unionByName(self.table.lookup(additions.select(*self.table.key)))
         self.table.upsert(both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in HOURLY_MEASURES)), label)
         self.table.compact(UPSERTS_PER_COMPACTION)
 
@@ -64,7 +64,7 @@ class LiveLimits:
 
     def add(self, entries: DataFrame, label: str) -> None:
         with cached(recent_entries(genuine_history(entries), self.chart)) as arrived:
-            known = self.table.read(distinct_keys(arrived, "card_id", arrived.count()))
+            known = self.table.lookup(lookup_keys(arrived, "card_id", arrived.count()))
             windows = recent_entries(arrived.unionByName(known.select("card_id", F.inline("entries"))), self.chart)
             limits = windows.groupBy("card_id").agg(
                 F.count("*").cast("int").alias("n_used"),

@@ -20,7 +20,7 @@ from tillwatch.operators.cards import type_profiles, upsert_card_state
 from tillwatch.operators.decode import accepted, check_messages, refused
 from tillwatch.operators.fraud_history import defrauded_cards, rule_fraud_history
 from tillwatch.operators.scoring import score_history
-from tillwatch.operators.sizing import distinct_keys
+from tillwatch.operators.sizing import lookup_keys
 from tillwatch.schemas import REJECTED
 from tillwatch.sources.broker import Topic
 from tillwatch.sources.messages import read_messages
@@ -84,25 +84,24 @@ class Screener:
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
         """Start the query. Each batch's raw count is logged, and is in its progress as ``feed.messages``."""
-        counted = messages.observe("feed", F.count("*").alias("messages"))
-        return writer_for(counted, self.journal.checkpoint, interval).foreachBatch(self.screen_batch).start()
+        checked = self._check(messages.observe("feed", F.count("*").alias("messages")))
+        slim = checked.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
+        return writer_for(slim, self.journal.checkpoint, interval).foreachBatch(self._screen_batch).start()
 
-    def screen_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Judge and store one batch. Calling it again with the same batch changes nothing."""
+    def _screen_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"{self.consumer}.{batch_id}"
-        payload_if_refused = F.when(F.isnotnull("reject_reason"), F.col("payload"))
-        with cached(self._check(messages).withColumn("payload", payload_if_refused)) as checked:
+        with cached(batch) as checked:
             count = checked.count()
             log.info("batch %s: %d messages", label, count)
-            card_ids = distinct_keys(checked, "card_id", count)
-            cards = self.store.cards.read(card_ids)
-            side_by_side(
-                self.store.spark,
-                lambda: self._judge(checked, cards, card_ids, label),
-                lambda: self.journal.quarantine.append(refused(checked), label),
-            )
-            verdicts = self.journal.verdicts.read_batch(label)
-            self._apply(checked, cards, verdicts, label)
+            card_ids = lookup_keys(checked, "card_id", count)
+            with cached(self.store.cards.lookup(card_ids)) as cards:
+                side_by_side(
+                    self.store.spark,
+                    lambda: self._judge(checked, cards, card_ids, label),
+                    lambda: self.journal.quarantine.append(refused(checked), label),
+                )
+                verdicts = self.journal.verdicts.read_batch(label)
+                self._apply(checked, cards, verdicts, label)
         self.store.cards.compact(UPSERTS_PER_COMPACTION)
         for follower in self.followers:
             follower(verdicts, label)
@@ -137,7 +136,7 @@ class FraudHistoryScreener(Screener):
     def _judge(self, checked: DataFrame, cards: DataFrame, card_ids: DataFrame, label: str) -> None:
         with cached(self._score(checked, cards)) as verdicts:
             verdicts.count()
-            self._record(rule_fraud_history(verdicts, self.store.defrauded.read(card_ids)), checked, label)
+            self._record(rule_fraud_history(verdicts, self.store.defrauded.lookup(card_ids)), checked, label)
 
     def _apply(self, checked: DataFrame, cards: DataFrame, verdicts: DataFrame, label: str) -> None:
         super()._apply(checked, cards, verdicts, label)
