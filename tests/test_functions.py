@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import BAD_DATES, BAD_NUMBERS, FAR_DATES, INT_MAX
 from tillwatch import ControlChart, Limits
-from tillwatch.functions.control import exceeds_limit, floored_limit, scatter, square
+from tillwatch.functions.control import exceeds_limit, floored_limit, square
 from tillwatch.functions.geo import KM_PER_DEGREE, great_circle_km
 from tillwatch.functions.text import parse_decimal, parse_integer
 from tillwatch.functions.times import floor_time, parse_event_time, utc_date, utc_hour
@@ -71,7 +71,7 @@ def test_limits_are_rounded_down_from_their_exact_value(spark):
     rows = spark.createDataFrame([(n, a) for n, window in enumerate(windows) for a in window], "n int, amount int")
     count, total, squares = F.count("amount"), F.sum("amount"), F.sum(square(F.col("amount")))
     results = rows.groupBy("n").agg(
-        floored_limit(count, total, squares, 3), exceeds_limit(F.max("amount"), count, total, scatter(count, total, squares), 3)
+        floored_limit(count, total, squares, 3), exceeds_limit(F.max("amount"), count, total, squares, 3)
     )
 
     def is_above(amount, window):

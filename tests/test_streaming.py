@@ -44,7 +44,8 @@ def test_late_ledger_entries_take_their_place_in_live_limits(spark, data, tmp_pa
     assert_matches_sql(limits.read(), data.folder, "stream_control_limits")
 
 
-@pytest.mark.parametrize(("first", "lateness"), [("reports", None), ("payments", "60 days")])
+@pytest.mark.parametrize("lateness", [None, "60 days"])
+@pytest.mark.parametrize("first", ["reports", "payments"])
 def test_either_stream_of_a_dispute_may_deliver_first(spark, data, tmp_path, first, lateness):
     tables = {"payments": data.backlog, "reports": data.chargebacks}
     for name in tables:

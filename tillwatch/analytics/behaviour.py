@@ -6,9 +6,19 @@ from pyspark.sql import functions as F
 from tillwatch.config import Limits
 from tillwatch.functions.times import DAY_S, HOUR_S, floor_div
 from tillwatch.operators.enrich import geocode_pairs, with_distance, with_elapsed, with_speed
-from tillwatch.operators.ordered import sum_before, with_lookback, with_running
+from tillwatch.operators.ordered import with_lookback
 from tillwatch.operators.rules import rule_too_fast
 from tillwatch.operators.scoring import EVENT_ORDER
+from tillwatch.operators.skew import find_hot_keys
+
+# For each measure: the column that counts on entering the window, the one that counts on leaving, and its length.
+VELOCITY_MEASURES = {
+    "n_1h": ("n", "n", HOUR_S),
+    "amount_1h": ("amount", "amount", HOUR_S),
+    "n_24h": ("n", "n", DAY_S),
+    "amount_24h": ("amount", "amount", DAY_S),
+    "terminals_24h": ("begun", "ended", DAY_S),
+}
 
 
 def legs(payments: DataFrame, postcodes: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -28,40 +38,57 @@ def legs(payments: DataFrame, postcodes: DataFrame, limits: Limits = Limits()) -
 def velocity(payments: DataFrame) -> DataFrame:
     """For each payment, its card's activity in the hour and the day up to it, both ends included.
 
-    A sliding frame would add up its rows afresh for each payment, which is quadratic for a busy card.
-    Here a payment instead enters the windows at its own second and leaves them one second after their
-    length, and a running sum of those changes is read off after each second's changes.
+    Ordinary cards take one shuffle. A hot card is first reduced to one row per second, and those are
+    totalled day by day, each day in its own task together with the day before.
     """
-    rows = payments.select(
-        "seq", "card_id", "pos_id", F.col("amount").cast("long"), F.unix_seconds("event_ts").alias("second")
-    )
-    measures = ["n_1h", "amount_1h", "n_24h", "amount_24h", "terminals_24h"]
+    rows = payments.select("seq", "card_id", "pos_id", "amount", F.unix_seconds("event_ts").alias("second"))
+    rows = rows.withColumn("n", F.lit(1))
+    hot = find_hot_keys(rows, "card_id", "seq")
+    visits = _with_stay_ends(rows.where(~hot.matches()).repartition("card_id"), ["card_id"], "second", "second")
+    totals = _with_trailing_totals(visits, ["card_id"]).select("seq", "card_id", *VELOCITY_MEASURES)
+    if not hot:
+        return totals
+    hot_rows = rows.where(hot.matches())
+    return totals.unionByName(hot_rows.join(_totals_per_second(hot_rows), ["card_id", "second"]).select(*totals.columns))
 
-    def step(delay: int, hour: int, day: int, is_reading: bool = False) -> Column:
-        changes = (F.lit(hour), F.col("amount") * hour, F.lit(day), F.col("amount") * day)
-        return F.struct(
-            (F.col("second") + delay).alias("second"),
-            F.lit(is_reading).alias("is_reading"),
-            *(change.alias(name) for change, name in zip(changes, measures)),
-        )
 
-    steps = F.array(step(0, 1, 1), step(0, 0, 0, is_reading=True), step(HOUR_S + 1, -1, 0), step(DAY_S + 1, 0, -1))
-    timeline = rows.select("seq", "card_id", F.inline(steps)).unionByName(_terminal_changes(rows), allowMissingColumns=True)
-    sums = {f"running_{name}": sum_before(F.col(name)) for name in measures}
-    summed = with_running(timeline, "card_id", ["second", "is_reading", "seq"], **sums)
-    return summed.where("is_reading").select("seq", "card_id", *(F.col(f"running_{name}").alias(name) for name in measures))
+def _with_stay_ends(visits: DataFrame, group: list[str], first: str, last: str) -> DataFrame:
+    """Mark where a card's *stay* at a terminal begins and ends: a chain of visits at most a day apart.
 
+    The terminals in a 24-hour window are the stays begun by its end, less those ended before its start.
+    """
+    terminal = Window.partitionBy(*group, "pos_id").orderBy(first)
+    gaps = {"begun": F.col(first) - F.lag(last).over(terminal), "ended": F.lead(first).over(terminal) - F.col(last)}
+    return visits.withColumns({name: F.when(gap <= DAY_S, 0).otherwise(1) for name, gap in gaps.items()})
 
-def _terminal_changes(rows: DataFrame) -> DataFrame:
-    """+1 when a terminal enters a card's 24-hour window and -1 when it leaves.
 
-    The visits of one calendar day keep the terminal in the window without a gap. That stay is cut short
-    where the next day's begins, so the terminal never counts twice.
-    """
-    days = rows.groupBy("card_id", "pos_id", floor_div(F.col("second"), DAY_S)).agg(
-        F.min("seq").alias("seq"), F.min("second").alias("enters"), F.max("second").alias("last_visit")
+def _with_trailing_totals(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Add each measure as a difference of running sums. Spark would add up a sliding frame afresh for every row."""
+
+    def sum_up_to(column: str, offset_s: int) -> Column:
+        frame = Window.partitionBy(*group).orderBy("second").rangeBetween(Window.unboundedPreceding, offset_s)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    return rows.withColumns(
+        {
+            name: sum_up_to(entering, 0) - sum_up_to(leaving, -length_s - 1)
+            for name, (entering, leaving, length_s) in VELOCITY_MEASURES.items()
+        }
+    )
+
+
+def _totals_per_second(rows: DataFrame) -> DataFrame:
+    """The measures at every second in which a card paid. No window here spans more than two days of seconds."""
+    own_day, group = floor_div(F.col("second"), DAY_S), ["card_id", "day"]
+    two_days = rows.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
+    visits = two_days.groupBy(*group, "pos_id", own_day).agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    ends = F.stack(F.lit(2), "first", "begun", F.lit(0), "last", F.lit(0), "ended").alias("second", "begun", "ended")
+    seconds = (
+        _with_stay_ends(visits, group, "first", "last")
+        .select(*group, ends)
+        .unionByName(two_days, allowMissingColumns=True)
+        .groupBy(*group, "second")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "amount", "begun", "ended")))
     )
-    next_stay = F.lead("enters").over(Window.partitionBy("card_id", "pos_id").orderBy("enters"))
-    stays = days.withColumn("leaves", F.least(F.col("last_visit") + DAY_S + 1, next_stay))
-    changes = F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("second", "terminals_24h")
-    return stays.select("seq", "card_id", F.lit(False).alias("is_reading"), changes)
+    totals = _with_trailing_totals(seconds, group).where(F.col("day") == own_day)
+    return totals.select("card_id", "second", *VELOCITY_MEASURES)

@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import Limits
 from tillwatch.functions.aggregates import sum_if
-from tillwatch.functions.control import exceeds_limit, scatter, square
+from tillwatch.functions.control import exceeds_limit, square
 from tillwatch.operators.enrich import geocode, in_known_states, with_elapsed
 from tillwatch.operators.ledger import LEDGER_ORDER
-from tillwatch.operators.ordered import last_before, with_lookback, with_running
+from tillwatch.operators.ordered import own_rows, with_borrowed_rows
 from tillwatch.operators.payments import dated_only
 from tillwatch.operators.recurrence import carry_state
-from tillwatch.operators.rules import first_reason, genuine_only, is_fraud, is_genuine, status_of
+from tillwatch.operators.rules import decided_only, first_reason, is_fraud, is_genuine, status_of
 from tillwatch.operators.scoring import ARRIVAL_ORDER, SCORING_COLUMNS, profile_seeds
+from tillwatch.operators.skew import PIECE
 from tillwatch.operators.walks import LAST_USE, TravelWalk
 from tillwatch.schemas import FRAUD, GENUINE, UNSCORED
 
@@ -77,7 +78,8 @@ def _reasons_per_setting(
     seeds = profile_seeds(profiles, postcodes).withColumns(copies).drop(*LAST_USE)
     rows = carry_state(geocode(payments.select(*SCORING_COLUMNS), postcodes), seeds, "card_id", ARRIVAL_ORDER, walks)
     for walk in walks:
-        met = with_elapsed(rows.withColumns({name: F.col(name + walk.suffix) for name in (*LAST_USE, "distance_km")}))
+        last_use = {name: F.col(name + walk.suffix) for name in ("last_postcode", "last_ts", "distance_km")}
+        met = with_elapsed(rows.withColumns(last_use))
         rows = met.withColumns(
             {
                 f"reason_{index}": first_reason(setting)
@@ -95,25 +97,12 @@ def backtest_charts(
 
     An entry is tested once a full window of genuine entries lies before it, and never enters its own limit.
     """
-
-    def moments(window: WindowSpec) -> dict[str, Column]:
-        columns = {"n": F.count("amount").over(window.rowsBetween(1 - max(window_sizes), 0))}
-        for size in window_sizes:
-            frame = window.rowsBetween(1 - size, 0)
-            columns[f"total_{size}"] = total = F.sum("amount").over(frame)
-            columns[f"scatter_{size}"] = scatter(F.lit(size), total, F.sum("squared").over(frame))
-        return {"after": F.struct(*(column.alias(name) for name, column in columns.items()))}
-
-    entries = dated_only(ledger.where(F.isnotnull("card_id"))).select("card_id", *LEDGER_ORDER, "amount", "status")
-    genuine = genuine_only(entries).withColumn("squared", square(F.col("amount")))
-    windows = with_lookback(genuine, "card_id", LEDGER_ORDER, max(window_sizes) - 1, moments).drop("squared")
-    timeline = windows.unionByName(entries.where(is_fraud()), allowMissingColumns=True)
-    tested = with_running(timeline, "card_id", LEDGER_ORDER, before=last_before(F.col("after")))
+    tested = _with_windows_before(ledger, window_sizes)
 
     def totals(size: int, factor: int) -> Column:
         full = F.col("before.n") >= size
-        total, spread = F.col(f"before.total_{size}"), F.col(f"before.scatter_{size}")
-        breach = full & exceeds_limit(F.col("amount").cast("long"), F.lit(size), total, spread, factor)
+        total, squares = F.col(f"before.total_{size}"), F.col(f"before.squares_{size}")
+        breach = full & exceeds_limit(F.col("amount").cast("long"), F.lit(size), total, squares, factor)
         return F.struct(
             F.lit(size).alias("window_size"),
             F.lit(factor).alias("factor"),
@@ -127,6 +116,25 @@ def backtest_charts(
     return tested.agg(report.alias("report")).select(F.inline("report"))
 
 
+def _with_windows_before(ledger: DataFrame, window_sizes: Sequence[int]) -> DataFrame:
+    """The dated, decided entries, each with the number and the sums of the genuine amounts ``before`` it."""
+    entries = dated_only(decided_only(ledger).where(F.isnotnull("card_id"))).select("card_id", *LEDGER_ORDER, "amount", "status")
+    padded = with_borrowed_rows(entries, "card_id", LEDGER_ORDER, max(window_sizes), only=is_genuine())
+    card = Window.partitionBy("card_id", PIECE).orderBy(*LEDGER_ORDER)
+    same_status = Window.partitionBy("card_id", PIECE, "status").orderBy(*LEDGER_ORDER)
+    addends = {"n": F.lit(1), "total": F.col("amount"), "squares": square(F.col("amount"))}
+    running = padded.repartition("card_id", PIECE).withColumns(
+        {name: F.sum(addend).over(same_status.rowsBetween(Window.unboundedPreceding, 0)) for name, addend in addends.items()}
+    )
+    sums = [
+        (F.col(name) - F.lag(name, size, 0).over(same_status)).alias(f"{name}_{size}")
+        for name, size in product(("total", "squares"), window_sizes)
+    ]
+    windows = running.withColumn("after", F.when(is_genuine(), F.struct("n", *sums)))
+    before = F.last("after", ignorenulls=True).over(card.rowsBetween(Window.unboundedPreceding, -1))
+    return own_rows(windows.withColumn("before", before))
+
+
 def amount_drift(ledger: DataFrame, backlog: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Per state, the population stability index of the backlog's amounts against the ledger's.
 

@@ -17,20 +17,20 @@ def square(number: Column) -> Column:
     return wide * wide
 
 
-def scatter(count: Column, total: Column, squares: Column) -> Column:
+def _scatter(count: Column, total: Column, squares: Column) -> Column:
     """nQ - S^2, which is n^2 times the population variance."""
     return count * squares - square(total)
 
 
-def exceeds_limit(amount: Column, count: Column, total: Column, spread: Column, factor: int) -> Column:
-    """Whether ``amount`` is strictly above the exact limit. ``spread`` is the amounts' :func:`scatter`."""
+def exceeds_limit(amount: Column, count: Column, total: Column, squares: Column, factor: int) -> Column:
+    """Whether ``amount`` is strictly above the exact limit."""
     excess = count * amount - total
-    return (excess > 0) & (square(excess) > spread * factor**2)
+    return (excess > 0) & (square(excess) > _scatter(count, total, squares) * factor**2)
 
 
 def floored_limit(count: Column, total: Column, squares: Column, factor: int) -> Column:
     """The exact limit rounded down, and at most the greatest amount that a payment can have."""
-    radicand = scatter(count, total, squares) * factor**2
+    radicand = _scatter(count, total, squares) * factor**2
     nearest = F.round(F.sqrt(radicand)).cast("long")
     numerator = total + F.when(square(nearest) > radicand, nearest - 1).otherwise(nearest)
     limit = F.call_function("div", numerator - F.pmod(numerator, count), count)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import km_between
 from tillwatch.functions.times import seconds_between, utc_hour
-from tillwatch.operators.enrich import against_snapshot
+from tillwatch.operators.enrich import against_snapshot, geocode
 from tillwatch.operators.ordered import last_before, sum_before, with_running
 
 # For each feature, the rising values at which a new band starts.

@@ -1,6 +1,6 @@
 """Window functions over a key's ordered rows that don't put a hot key into one task.
 
-In both operators the key is never null, and the last ``order`` column tells a key's rows apart.
+Throughout, the key is never null, and the last ``order`` column tells a key's rows apart.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillwatch.operators.keyed import latest_per_key
 from tillwatch.operators.skew import PIECE, cut_into_pieces
 
+BORROWED = "_borrowed"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -94,14 +96,34 @@ def with_lookback(
 ) -> DataFrame:
     """Add window expressions that look at most ``reach`` rows back, such as lags and moving averages.
 
-    ``columns`` gets the key's ordered window and returns the new columns. Each piece of a hot key lends
-    its last rows to the next ``reach`` pieces, which is far enough even if each has a single row.
+    ``columns`` gets the key's ordered window and returns the new columns.
     """
-    pieces = cut_into_pieces(rows, key, order)
-    padded = pieces.rows.withColumn("_lent", F.lit(False))
-    if pieces.hot_rows is not None and reach > 0:
-        tails = latest_per_key(pieces.hot_rows, [key, PIECE], order, reach)
-        borrowers = F.explode(F.sequence(F.col(PIECE) + 1, F.col(PIECE) + reach))
-        padded = padded.unionByName(tails.withColumn(PIECE, borrowers).withColumn("_lent", F.lit(True)))
     window = Window.partitionBy(key, PIECE).orderBy(*order)
-    return padded.withColumns(columns(window)).where(~F.col("_lent")).drop("_lent", PIECE)
+    return own_rows(with_borrowed_rows(rows, key, order, reach).withColumns(columns(window)))
+
+
+def with_borrowed_rows(rows: DataFrame, key: str, order: Sequence[str], reach: int, only: Column | None = None) -> DataFrame:
+    """Cut hot keys into pieces, and give each a copy of the ``reach`` rows before it that meet ``only``.
+
+    Windows partitioned by the key and ``PIECE`` then see as far back as that. :func:`own_rows` undoes it.
+    """
+    pieces = cut_into_pieces(rows, key, order)
+    own = pieces.rows.withColumn(BORROWED, F.lit(False))
+    if pieces.hot_rows is None or reach == 0:
+        return own
+    lenders = pieces.hot_rows if only is None else pieces.hot_rows.where(only)
+    last_pieces = pieces.hot_rows.groupBy(key).agg(F.max(PIECE).alias("_last_piece"))
+    tails = latest_per_key(lenders, [key, PIECE], order, reach).join(last_pieces, key)
+    # A row is needed up to the piece in which enough newer rows have taken its place.
+    needed_until = F.coalesce(F.lead(PIECE, reach).over(Window.partitionBy(key).orderBy(*order)), "_last_piece")
+    borrowed = (
+        tails.withColumn("_last_piece", needed_until)
+        .where(F.col("_last_piece") > F.col(PIECE))
+        .withColumn(PIECE, F.explode(F.sequence(F.col(PIECE) + 1, "_last_piece")))
+    )
+    return own.unionByName(borrowed.withColumn(BORROWED, F.lit(True)).drop("_last_piece"))
+
+
+def own_rows(rows: DataFrame) -> DataFrame:
+    """Drop the copies and columns that :func:`with_borrowed_rows` added."""
+    return rows.where(~F.col(BORROWED)).drop(BORROWED, PIECE)

@@ -36,10 +36,12 @@ class Walk(Protocol):
     Attributes:
         state: the seed columns that it advances.
         adds: names and types of the further columns that it returns.
+        private: columns that only the walk needs, which aren't sent back with the rows.
     """
 
     state: Sequence[str]
     adds: dict[str, DataType]
+    private: Sequence[str]
 
     def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
         """Return the state in force just *before* each row.
@@ -62,7 +64,7 @@ def carry_state(rows: DataFrame, seeds: DataFrame, key: str, order: Sequence[str
     openings = seeds.withColumn(PIECE, F.lit(0))
     if pieces.hot_rows is not None:
         openings = openings.unionByName(recurrence.exact_openings(pieces.hot_rows, seeds))
-    return recurrence.walk(pieces.rows, openings, emit=ROW).drop(PIECE)
+    return recurrence.walk(pieces.rows, openings, emit=ROW)
 
 
 @dataclass(frozen=True)
@@ -83,11 +85,12 @@ class _Recurrence:
         types = {field.name: field.dataType for field in merged.schema if field.name != ROLE}
         for walk in self.walks:
             types |= walk.adds
-        return (
-            merged.repartition(self.key, PIECE)
-            .sortWithinPartitions(self.key, PIECE, ROLE, *self.order)
-            .mapInArrow(_PartitionWalker(self.key, self.seed_columns, self.walks, emit, list(types)), schema_of(**types))
-        )
+        if emit == ROW:
+            private = {PIECE}.union(*(walk.private for walk in self.walks))
+            types = {name: data_type for name, data_type in types.items() if name not in private}
+        walker = _PartitionWalker(self.key, self.seed_columns, self.walks, emit, list(types))
+        in_order = merged.repartition(self.key, PIECE).sortWithinPartitions(self.key, PIECE, ROLE, *self.order)
+        return in_order.mapInArrow(walker, schema_of(**types))
 
     def exact_openings(self, hot_rows: DataFrame, seeds: DataFrame) -> DataFrame:
         """The true opening state of every piece of the hot keys.

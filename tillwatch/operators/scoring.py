@@ -34,8 +34,8 @@ def meet_profiles(
     events: DataFrame, profiles: DataFrame, postcodes: DataFrame, order: Sequence[str], walks: Sequence[Walk]
 ) -> DataFrame:
     """Give each event its card's profile as the card's earlier events have left it."""
-    met = carry_state(geocode(events, postcodes), profile_seeds(profiles, postcodes), "card_id", order, walks)
-    return with_elapsed(met).drop("lat", "lon", "last_lat", "last_lon")
+    seeds = profile_seeds(profiles, postcodes)
+    return with_elapsed(carry_state(geocode(events, postcodes), seeds, "card_id", order, walks))
 
 
 def score_history(

@@ -46,6 +46,10 @@ class TravelWalk:
     def adds(self) -> dict:
         return {"distance_km" + self.suffix: DOUBLE}
 
+    @property
+    def private(self) -> list[str]:
+        return ["lat", "lon", "last_lat" + self.suffix, "last_lon" + self.suffix]
+
     def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
         slots = {name: _slots(rows[name + self.suffix], rows[own]) for name, own in LAST_USE.items()}
         postcode, lat, lon, second = map(_floats, slots.values())
@@ -79,6 +83,7 @@ class RatingWalk:
 
     state = ("has_profile", "score", "ucl")
     adds: dict = {}
+    private = ()
 
     def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
         is_write = rows["cell"].is_valid()
@@ -102,40 +107,61 @@ class AdaptiveLimitWalk:
 
     state = (*LAST_USE, "recent_amounts")
     adds = {"distance_km": DOUBLE}
+    private = ("lat", "lon", "last_lat", "last_lon", "recent_amounts")
 
     def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
         slots = {name: _slots(rows[name], rows[own]) for name, own in LAST_USE.items()}
         postcode, lat, lon, second = (_floats(column).tolist() for column in slots.values())
         payments = zip(opens.tolist(), *(_floats(rows[name]).tolist() for name in ("score", "ucl", "amount")))
         histories = iter(rows["recent_amounts"].filter(opens).to_pylist())
-        met = []
+        window, lasts, ucls, spans = _AmountWindow(self.chart), [], [], []
+
+        def in_reach(last: int, here: int) -> bool:
+            km = _km(math, lat[last], lon[last], lat[here], lon[here])
+            return km <= self.limits.max_speed * abs(second[here] - second[last])
+
         for row, (is_opening, score, stored_ucl, amount) in enumerate(payments):
             if is_opening:
-                last, recent = 2 * row, next(histories) or []
-                ucl = self._limit(recent, stored_ucl)
-            met.append((last, recent, ucl))
-            here = 2 * row + 1
-            is_new = score == ucl == postcode[last] == 0 and not math.isnan(amount)
-            if is_new or (
-                score >= self.limits.min_score
-                and amount <= ucl
-                and _km(math, lat[last], lon[last], lat[here], lon[here])
-                <= self.limits.max_speed * abs(second[here] - second[last])
-            ):
-                last, recent = here, [*recent, int(amount)][-self.chart.window :]
-                ucl = self._limit(recent, stored_ucl)
-        lasts, recents, ucls = zip(*met)
+                last = 2 * row
+                window.restart(next(histories) or [], stored_ucl)
+            lasts.append(last)
+            ucls.append(window.ucl)
+            spans += window.start, len(window.amounts)
+            is_new = score == window.ucl == postcode[last] == 0 and not math.isnan(amount)
+            if is_new or (score >= self.limits.min_score and amount <= window.ucl and in_reach(last, 2 * row + 1)):
+                last = 2 * row + 1
+                window.add(int(amount))
         return _last_use(slots, np.array(lasts), np.array(lasts)) | {
-            "recent_amounts": pa.array(recents, rows["recent_amounts"].type),
+            "recent_amounts": _sublists(window.amounts, *np.reshape(spans, (-1, 2)).T, rows["recent_amounts"].type),
             "ucl": pa.array(np.array(ucls, dtype=float), from_pandas=True).cast(rows["ucl"].type),
         }
 
-    def _limit(self, amounts: list[int], stored_ucl: float) -> float:
-        count, total = len(amounts), sum(amounts)
-        if count < self.chart.window:
-            return stored_ucl
-        scatter = count * sum([amount * amount for amount in amounts]) - total * total
-        return min((total + math.isqrt(self.chart.factor**2 * scatter)) // count, MAX_AMOUNT)
+
+class _AmountWindow:
+    """A card's latest genuine amounts, ``amounts[start:]``, and the exact limit that they give."""
+
+    def __init__(self, chart: ControlChart):
+        self._size, self._factor_squared = chart.window, chart.factor**2
+        self.amounts: list[int] = []
+        self.restart([], math.nan)
+
+    def restart(self, history: list[int], stored_ucl: float) -> None:
+        """Turn to the next card, whose stored limit holds until its window is full."""
+        self.start, self.ucl, self._total, self._squares = len(self.amounts), stored_ucl, 0, 0
+        for amount in history:
+            self.add(amount)
+
+    def add(self, amount: int) -> None:
+        self.amounts.append(amount)
+        count, oldest = len(self.amounts) - self.start, 0
+        if count > self._size:
+            oldest = self.amounts[self.start]
+            self.start += 1
+        self._total += amount - oldest
+        self._squares += amount * amount - oldest * oldest
+        if count >= self._size:
+            root = math.isqrt(self._factor_squared * (self._size * self._squares - self._total * self._total))
+            self.ucl = min((self._total + root) // self._size, MAX_AMOUNT)
 
 
 def accepted_chain(size: int, accepts: Callable[[np.ndarray | int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -192,6 +218,13 @@ def _last_use(slots: Columns, place: np.ndarray, time: np.ndarray) -> Columns:
     return last_use | {"distance_km": pa.array(km, from_pandas=True)}
 
 
+def _sublists(values: list[int], starts: np.ndarray, ends: np.ndarray, list_type: pa.ListType) -> pa.Array:
+    """``values[start:end]`` for each pair of bounds."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    picked = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.ListArray.from_arrays(offsets, pa.array(values, list_type.value_type).take(picked), list_type)
+
+
 def _floats(column: pa.Array) -> np.ndarray:
     if pa.types.is_timestamp(column.type):
         column = pc.divide(column.cast(pa.int64()), 1_000_000)

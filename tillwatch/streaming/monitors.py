@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.analytics.estimates import QUANTILE_ACCURACY
 from tillwatch.functions.times import DAY_S, floor_time, seconds_between, utc_date
+from tillwatch.operators.payments import any_null
 from tillwatch.schemas import PAYMENT_FIELDS
 
 SESSION_GAP_S = 1800
@@ -99,8 +100,8 @@ def match_chargebacks(backlog: DataFrame, reports: DataFrame, dispute_days: int
     Either stream may deliver first. By default both are remembered for good. Where rows are known to be
     delivered at most ``lateness`` after their time, such as "2 days", that lets Spark forget old ones.
     """
-    payments = backlog.select("seq", "arrived_at", "card_id", "amount")
-    claims = reports.where(F.isnotnull("txn_seq")).select("report_id", "txn_seq", "reported_at")
+    payments = _required(backlog.select("seq", "arrived_at", "card_id", "amount"), "seq", "arrived_at")
+    claims = _required(reports.select("report_id", "txn_seq", "reported_at"), "txn_seq", "reported_at")
     if lateness:
         payments, claims = payments.withWatermark("arrived_at", lateness), claims.withWatermark("reported_at", lateness)
     arrived, reported = F.col("arrived_at"), F.col("reported_at")
@@ -118,3 +119,13 @@ def match_chargebacks(backlog: DataFrame, reports: DataFrame, dispute_days: int
 def with_arrival_date(messages: DataFrame) -> DataFrame:
     """Raw messages in the archive's layout: verbatim, with the UTC day of their arrival."""
     return messages.select("seq", "arrived_at", utc_date("arrived_at").alias("arrival_date"), "payload")
+
+
+def _required(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows that have the named columns, with those columns declared as never null.
+
+    Left to itself, Spark infers this only in batches where the stream has rows, and a restarted join then
+    rejects its own state because the schema differs.
+    """
+    declared = {name: F.coalesce(name, F.lit(0).cast(rows.schema[name].dataType)) for name in names}
+    return rows.where(~any_null(*names)).withColumns(declared)
