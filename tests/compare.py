@@ -20,7 +20,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows. Doubles may differ in their last few digits."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.schema.names:
         if pa.types.is_floating(actual[name].type):

@@ -96,7 +96,7 @@ def build(seed: int) -> dict[str, list[dict]]:
         "lookup_puts": _with_repeats(rng, [_put(rng, put_id) for put_id in range(-40, 80)]),
         "txn_ledger": _ledger(rng, [*_payments(rng, 500), *rng.sample(backlog, 40)]),
         "chargebacks": _with_repeats(rng, [_report(rng, report_id, backlog) for report_id in range(45)]),
-        "postcode_lines": [{"line_no": 3 * number, "line_text": text} for number, text in enumerate(POSTCODE_LINES)][::-1],
+        "postcode_lines": [{"line_no": 3 * n, "line_text": text} for n, text in enumerate(POSTCODE_LINES)][::-1],
     }
 
 
@@ -113,7 +113,8 @@ def date_text(moment: datetime) -> str:
 
 
 def _moment(rng: random.Random) -> datetime:
-    return START + timedelta(days=rng.randrange(3), minutes=30 * rng.randrange(20), seconds=rng.choice([0, 0, 1, 300, 445]))
+    seconds = rng.choice([0, 0, 1, 300, 445])
+    return START + timedelta(days=rng.randrange(3), minutes=30 * rng.randrange(20), seconds=seconds)
 
 
 def _arrival(rng: random.Random) -> datetime:
@@ -203,7 +204,9 @@ def _ledger(rng: random.Random, payments: list[dict]) -> list[dict]:
     entries = {}
     for payment in payments:
         parts = [payment[name] for name in ("member_id", "transaction_dt", "amount")]
-        fraud_rate = 0 if payment["card_id"] in (HOT_CARD, LONG_MAX, 1, 5) else 0.5 if payment["postcode"] in (0, 4, 5, 6, 7) else 0.1
+        fraud_rate = 0.5 if payment["postcode"] in (0, 4, 5, 6, 7) else 0.1
+        if payment["card_id"] in (HOT_CARD, LONG_MAX, 1, 5):
+            fraud_rate = 0
         status = "FRAUD" if rng.random() < fraud_rate else rng.choice(["GENUINE"] * 20 + ["genuine", "FRAUD "])
         if None not in parts:
             key = "\x02".join(map(str, parts))

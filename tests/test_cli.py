@@ -31,13 +31,15 @@ def test_store_is_initialised_screened_into_and_compacted(spark, odd_dir, tmp_pa
     inbox.mkdir()
     shutil.copy(f"{odd_dir}/pos_messages.parquet", inbox)
     postcodes.write_text("\n".join(POSTCODE_LINES), encoding="utf-8")
-    screen = ["screen", "--source", str(inbox), "--postcodes", str(postcodes), "--store", store, "--consumer", "tills", "--drain"]
+    screen = ["screen", "--source", str(inbox), "--postcodes", str(postcodes), "--store", store]
+    screen += ["--consumer", "tills", "--drain"]
 
     with pytest.raises(SystemExit):
         main(screen, spark)
     assert "initialise it first" in capsys.readouterr().err
 
-    main(["init", "--store", store, "--cards", f"{odd_dir}/card_lookup.parquet", "--ledger", f"{odd_dir}/txn_ledger.parquet"], spark)
+    tables = ["--cards", f"{odd_dir}/card_lookup.parquet", "--ledger", f"{odd_dir}/txn_ledger.parquet"]
+    main(["init", "--store", store, *tables], spark)
     main(screen, spark)
     main(["compact", "--store", store], spark)
     assert len(capsys.readouterr().out.splitlines()) == 4

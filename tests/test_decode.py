@@ -11,7 +11,10 @@ from tillwatch.analytics.quality import field_census
 from tillwatch.operators.decode import check_messages
 from tillwatch.schemas import MESSAGES, PAYMENT_FIELDS
 
-GOOD = '{"card_id": 9000000000000001, "member_id": 22, "amount": 333, "pos_id": 4, "postcode": 55, "transaction_dt": "11-02-2024 00:00:00"}'
+GOOD = (
+    '{"card_id": 9000000000000001, "member_id": 22, "amount": 333, "pos_id": 4, "postcode": 55,'
+    ' "transaction_dt": "11-02-2024 00:00:00"}'
+)
 
 CASES = {
     "plain": (GOOD, None),
@@ -74,7 +77,7 @@ def is_one_object(text: str) -> bool:
 
 def test_randomly_damaged_messages_are_bad_json_exactly_when_python_says_so(spark):
     rng = random.Random(0)
-    originals = [GOOD, '{"amount": [1, {"a": null}], "z": {"b": [true, -0.5e3]}, "card_id": "a\\u0041\\n", "pos_id": 10}']
+    originals = [GOOD, '{"amount": [1, {"a": null}], "z": {"b": [true, -0.5e3, 10]}, "card_id": "a\\u0041\\n"}']
     payloads = []
     for _ in range(5000):
         text = rng.choice(originals)
@@ -87,7 +90,7 @@ def test_randomly_damaged_messages_are_bad_json_exactly_when_python_says_so(spar
 
 
 def test_census_tells_json_types_apart_and_counts_a_repeated_key_once(spark):
-    payload = '{"a": "1", "b": 007, "c": "null", "d": null, "e": [], "f": {"g": 1}, "\\u0068 ": false, "i": 1, "i": "{}"}'
+    payload = '{"a":"1", "b":007, "c":"null", "d":null, "e":[], "f":{"g":1}, "\\u0068 ":false, "i":1, "i":"{}"}'
     census = field_census(as_messages(spark, [payload, "[]", None])).collect()
     assert {row.n_messages for row in census} == {1}
     assert {(row.field_name, row.json_type) for row in census} == {

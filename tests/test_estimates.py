@@ -55,7 +55,8 @@ def test_weekly_active_cards(spark, folder):
                count(DISTINCT card_id) OVER (PARTITION BY state_name ORDER BY arrival_date RANGE 6 PRECEDING) AS weekly
         FROM card_txns JOIN @places USING (postcode) WHERE card_id NOTNULL"""
     for row in paired(estimates.approx_weekly_active_cards(spark, folder), folder, query, "state_name", "arrival_date"):
-        assert (row["approx_cards_1d"], row["approx_cards_7d"]) == (close_count(row["daily"]), close_count(row["weekly"]))
+        assert row["approx_cards_1d"] == close_count(row["daily"])
+        assert row["approx_cards_7d"] == close_count(row["weekly"])
 
 
 def test_amount_quantiles(spark, folder):
@@ -101,7 +102,8 @@ def test_fraud_history_filter(spark, folder):
 def test_stored_bloom_filter_misses_nothing_and_seldom_errs(spark, tmp_path, members):
     BloomFilter.build(spark.range(members), "id").save(str(tmp_path / "filter"))
     answers = BloomFilter.load(spark, str(tmp_path / "filter")).probe(spark.range(200_000), "id", "maybe")
-    found, false_alarms = answers.where("maybe").agg(F.count_if(F.col("id") < members), F.count_if(F.col("id") >= members)).first()
+    is_member = F.col("id") < members
+    found, false_alarms = answers.where("maybe").agg(F.count_if(is_member), F.count_if(~is_member)).first()
     assert found == members
     assert false_alarms <= (0.002 * 150_000 if members else 0)
 
@@ -118,5 +120,6 @@ def test_review_sample(spark, folder):
 
 
 def test_review_sample_ignores_row_order(spark):
-    verdicts = spark.range(2000).selectExpr("id AS seq", "id AS card_id", "1 AS amount", "'' AS status", "id % 3 AS reason")
+    columns = ["id AS seq", "id AS card_id", "1 AS amount", "'FRAUD' AS status", "id % 3 AS reason"]
+    verdicts = spark.range(2000).selectExpr(*columns)
     assert_same_rows(sample_per_reason(verdicts), sample_per_reason(verdicts.orderBy(F.desc("seq")).repartition(3)))

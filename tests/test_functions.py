@@ -42,7 +42,8 @@ def test_times_are_utc_in_any_session_zone(strained):
 
     def parts(text):
         moment = parse_event_time(text)
-        return F.struct(F.unix_seconds(moment), utc_date(moment), utc_hour(moment), F.unix_seconds(floor_time(moment, 3600)))
+        hour_start = floor_time(moment, 3600)
+        return F.struct(F.unix_seconds(moment), utc_date(moment), utc_hour(moment), F.unix_seconds(hour_start))
 
     expected = [(m.timestamp(), m.date(), m.hour, m.replace(minute=0, second=0).timestamp()) for m in moments]
     assert [tuple(row) for row in evaluate(strained, parts, texts)] == expected
@@ -50,14 +51,16 @@ def test_times_are_utc_in_any_session_zone(strained):
 
 def test_distance_is_zero_for_equal_points_and_finite_for_opposite_ones(spark):
     lat, lon = F.col("id") / 25, F.col("id") / 13
-    distances = spark.range(-2250, 2251).select(great_circle_km(lat, lon, lat, lon), great_circle_km(lat, lon, -lat, lon + 180))
+    to_itself, to_antipode = great_circle_km(lat, lon, lat, lon), great_circle_km(lat, lon, -lat, lon + 180)
+    distances = spark.range(-2250, 2251).select(to_itself, to_antipode)
     same, opposite = zip(*distances.collect())
     assert set(same) == {0.0}
     assert opposite == pytest.approx([180 * KM_PER_DEGREE] * len(opposite))
 
 
 def test_distance_crosses_longitude_180_and_keeps_nulls(spark):
-    points = spark.createDataFrame([(0.0, 179.5, 0.0, -179.5), (None, 0.0, 0.0, 0.0)], "a double, b double, c double, d double")
+    pairs = [(0.0, 179.5, 0.0, -179.5), (None, 0.0, 0.0, 0.0)]
+    points = spark.createDataFrame(pairs, "a double, b double, c double, d double")
     distances = [row[0] for row in points.select(great_circle_km(*map(F.col, "abcd"))).collect()]
     assert distances == [pytest.approx(KM_PER_DEGREE), None]
 
@@ -85,7 +88,8 @@ def test_limits_are_rounded_down_from_their_exact_value(spark):
 
 
 @pytest.mark.parametrize(
-    "make", [lambda: Limits(max_speed=-1), lambda: Limits(max_speed=math.nan), lambda: ControlChart(0), lambda: ControlChart(10, 2.5)]
+    "make",
+    [lambda: Limits(200, -1), lambda: Limits(200, math.nan), lambda: ControlChart(0), lambda: ControlChart(10, 2.5)],
 )
 def test_senseless_settings_are_refused(make):
     with pytest.raises(ValueError):

@@ -49,7 +49,7 @@ def test_nearby_links_connect_what_all_pairs_connect(spark):
 
     ids = range(len(spots))
     all_pairs = [*zip(ids, ids), *(pair for pair in combinations(ids, 2) if km(*pair) <= 25)]
-    points = spark.createDataFrame([(index, *spot) for index, spot in enumerate(spots)], "id int, lat double, lon double")
+    points = spark.createDataFrame([(index, *spots[index]) for index in ids], "id int, lat double, lon double")
     links = list(map(tuple, nearby_links(points, 25).collect()))
     assert components_of(links) == components_of(all_pairs)
     assert len(links) < 3 * len(spots)

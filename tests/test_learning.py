@@ -33,15 +33,18 @@ def test_fraud_probability_ranks_later_fraud_high(spark, data_dir):
 def test_labels_of_scored_payments_affect_no_probability(spark, strained, odd_dir, tmp_path):
     tables = odd_tables.build(seed=1)
     later = [row for row in tables["card_txns"] if row["arrived_at"] >= models.TRAIN_UNTIL.replace(tzinfo=None)]
-    tables["chargebacks"] += [{"report_id": 9000 + row["seq"], "txn_seq": row["seq"], "reported_at": row["arrived_at"]} for row in later]
+    for report_id, row in enumerate(later, start=9000):
+        tables["chargebacks"].append({"report_id": report_id, "txn_seq": row["seq"], "reported_at": row["arrived_at"]})
     relabelled = models.learn_fraud_probability(spark, odd_tables.write_tables(tmp_path, tables))
     assert relabelled.where("fraud_probability IS NULL OR NOT charged_back").isEmpty()
-    assert_same_rows(relabelled.drop("charged_back"), models.learn_fraud_probability(strained, odd_dir).drop("charged_back"))
+    original = models.learn_fraud_probability(strained, odd_dir)
+    assert_same_rows(relabelled.drop("charged_back"), original.drop("charged_back"))
 
 
 def test_features_ignore_later_payments(spark, odd_dir):
     data = Dataset(spark, odd_dir)
-    whole, early = (with_all_features(rows, data.profiles, data.postcodes) for rows in (data.payments, data.payments.where("seq < 0")))
+    whole = with_all_features(data.payments, data.profiles, data.postcodes)
+    early = with_all_features(data.payments.where("seq < 0"), data.profiles, data.postcodes)
     assert_same_rows(whole.where("seq < 0"), early)
 
 
@@ -79,7 +82,9 @@ def test_segments_are_tight_around_their_means(spark, request, tables):
     folder = request.getfixturevalue(tables)
     segments = models.learn_card_segments(spark, folder)
     habits = """
-        SELECT card_id, avg(ln(1.0 + greatest(amount, 0))) AS mean_log_amount, avg((hour(event_ts) < 6)::INT) AS night_share,
+        SELECT card_id,
+               avg(ln(1.0 + greatest(amount, 0))) AS mean_log_amount,
+               avg((hour(event_ts) < 6)::INT) AS night_share,
                1 - max(visits) / count(*) AS away_share
         FROM (SELECT *, count(*) OVER (PARTITION BY card_id, postcode) AS visits FROM @payments) GROUP BY card_id"""
     assert_same_rows(segments.drop("segment"), run_sql(folder, habits))
@@ -93,12 +98,14 @@ def test_segments_are_tight_around_their_means(spark, request, tables):
 
 
 def test_cards_with_equal_habits_share_a_segment(spark):
-    payments = spark.range(60).selectExpr("id % 7 AS card_id", "5 AS amount", "1 AS postcode", "timestamp(0) AS event_ts")
+    columns = ["id % 7 AS card_id", "5 AS amount", "1 AS postcode", "timestamp(0) AS event_ts"]
+    payments = spark.range(60).selectExpr(*columns)
     assert segment_cards(payments).select("segment").distinct().count() == 1
 
 
 def test_planted_rule_is_found_and_reads_as_sql(spark):
-    rows = spark.range(20_000).selectExpr("nullif(id % 101, 0) AS a", "id % 89 AS b", "id % 7 AS noise", "id > 15000 AS held_out")
+    columns = ["nullif(id % 101, 0) AS a", "id % 89 AS b", "id % 7 AS noise", "id > 15000 AS held_out"]
+    rows = spark.range(20_000).selectExpr(*columns)
     bands, planted = {"a": (10, 30, 60), "b": (20, 50, 80), "noise": (2, 4)}, F.expr("a < 10 AND b >= 80")
     cells = count_cells(rows, bands, planted, "held_out")
     (found,) = assess_rules(cells, mine_rules(cells.where("NOT held_out"), bands)).collect()
@@ -115,7 +122,13 @@ def test_learned_rules_catch_later_fraud_that_passed(spark, data_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [models.learn_fraud_probability, models.learn_screening_rules, models.stream_model_scoring, models.learn_card_segments, models.learn_anomaly_scores],
+    [
+        models.learn_fraud_probability,
+        models.learn_screening_rules,
+        models.stream_model_scoring,
+        models.learn_card_segments,
+        models.learn_anomaly_scores,
+    ],
 )
 def test_nothing_is_learned_from_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

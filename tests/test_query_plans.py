@@ -32,7 +32,8 @@ def plan(capsys):
 def test_scoring_shuffles_the_payments_once_and_broadcasts_only_postcodes(large, data_dir, plan):
     text = plan(backlog.backlog_verdicts(Dataset(large, data_dir), Limits()))
     assert text.count("Exchange hashpartitioning(card_id") == text.count("MapInArrow") == 1
-    assert sorted(re.findall(r"(\w+Join) \[([a-z_]+)", text)) == [("BroadcastHashJoin", "last_postcode"), ("BroadcastHashJoin", "postcode")]
+    joins = sorted(re.findall(r"(\w+Join) \[([a-z_]+)", text))
+    assert joins == [("BroadcastHashJoin", "last_postcode"), ("BroadcastHashJoin", "postcode")]
 
 
 def test_large_postcode_file_is_not_broadcast(large, data_dir, plan, monkeypatch):

@@ -3,10 +3,8 @@
 from datetime import datetime, timedelta
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillwatch import Limits
@@ -54,7 +52,8 @@ def judge(spark, payments, limits=Limits()):
     usual, new = (500, 1000, 1, at(0)), (0, 0, 0, None)
     special = {2: new, 13: new, 3: (199, *usual[1:]), 4: (200, *usual[1:]), 12: (500, None, 1, at(0))}
     profiles = spark.createDataFrame([(card, *special.get(card, usual)) for card in range(2, 14)], PROFILES)
-    places = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 0.0, 10.0)], "postcode int, lat double, lon double")
+    on_the_equator = [(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 0.0, 10.0)]
+    places = spark.createDataFrame(on_the_equator, "postcode int, lat double, lon double")
     rows = [(seq, card, amount, postcode, at(second)) for seq, (card, amount, postcode, second) in enumerate(payments)]
     verdicts = score_history(spark.createDataFrame(rows[::-1], PAYMENTS), profiles, places, limits)
     return [(row.status, row.reason) for row in sorted(verdicts.collect(), key=lambda row: row.seq)]

@@ -23,13 +23,15 @@ def test_postcode_file_keeps_its_line_numbers_when_it_is_split(strained, odd_dir
 def test_topic_is_read_under_the_consumer_group_from_the_earliest_offsets():
     options = Topic.parse("kafka://a.example:9092,b.example:9092/payments").reader_options("tills")
     assert options["kafka.bootstrap.servers"] == "a.example:9092,b.example:9092"
-    assert (options["subscribe"], options["kafka.group.id"], options["startingOffsets"]) == ("payments", "tills", "earliest")
+    assert (options["subscribe"], options["kafka.group.id"]) == ("payments", "tills")
+    assert options["startingOffsets"] == "earliest"
 
 
 def test_records_keep_the_order_of_their_partition_whatever_their_timestamps(spark):
     records = [(1, 7, 3, "é".encode()), (1, 8, 1, None), (0, 8, 2, b"{}"), (0, 2**40, 1, b"\xff")]
     rows = [(partition, offset, datetime(2024, 4, day), value) for partition, offset, day, value in records]
-    messages = extract_payload(spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary"))
+    layout = "partition int, offset long, timestamp timestamp, value binary"
+    messages = extract_payload(spark.createDataFrame(rows, layout))
     seqs, payloads = zip(*messages.select("seq", "payload").collect())
     assert len(set(seqs)) == 4 and seqs[0] < seqs[1] and seqs[2] < seqs[3]
     assert payloads == ("é", None, "{}", "�")

@@ -120,7 +120,8 @@ def test_every_backlog_row_is_judged_or_quarantined(spark, odd_dir, tmp_path):
     verdicts = backlog.score_backlog(spark, odd_dir, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert {row.reject_reason for row in quarantine.select("reject_reason").collect()} == {"missing_field", "bad_date"}
-    assert_same_rows(verdicts.select("seq").union(quarantine.select("seq")), Dataset(spark, odd_dir).backlog.select("seq"))
+    written = verdicts.select("seq").union(quarantine.select("seq"))
+    assert_same_rows(written, Dataset(spark, odd_dir).backlog.select("seq"))
 
 
 def test_job_refuses_to_overwrite_an_earlier_output(spark, odd_dir, tmp_path):

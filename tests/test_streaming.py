@@ -18,7 +18,10 @@ from tillwatch.streaming.sinks import DRAIN, drain_to_files, start_upserts
 
 MONITORS = {
     "message_counts_per_second": (monitors.counts_per_second, ["interval_start"]),
-    "stream_velocity_alerts": (lambda feed: monitors.velocity_alerts(decode_payments(feed)), ["card_id", "window_start"]),
+    "stream_velocity_alerts": (
+        lambda feed: monitors.velocity_alerts(decode_payments(feed)),
+        ["card_id", "window_start"],
+    ),
     "stream_card_sessions": (lambda feed: monitors.session_fragments(decode_payments(feed)), ["card_id", "slot"]),
 }
 
@@ -32,7 +35,8 @@ def data(spark, odd_dir):
 def test_monitor_accepts_messages_in_any_order_and_across_restarts(spark, data, tmp_path, job):
     monitor, key = MONITORS[job]
     table = KeyedTable(spark, str(tmp_path / "table"), monitor(data.messages).schema, key)
-    Replay(data.messages, F.hash("seq"), str(tmp_path / "feed"), 3).run(lambda feed: start_upserts(monitor(feed), table, DRAIN))
+    shuffled = Replay(data.messages, F.hash("seq"), str(tmp_path / "feed"), slices=3)
+    shuffled.run(lambda feed: start_upserts(monitor(feed), table, DRAIN))
     assert table.has("batch.2")
     stored = monitors.join_fragments(table.read()) if job == "stream_card_sessions" else table.read()
     assert_matches_sql(stored, data.folder, job)
@@ -40,7 +44,8 @@ def test_monitor_accepts_messages_in_any_order_and_across_restarts(spark, data,
 
 def test_late_ledger_entries_take_their_place_in_live_limits(spark, data, tmp_path):
     limits = LiveLimits(spark, str(tmp_path / "limits"))
-    Replay(data.ledger, F.hash("ledger_key"), str(tmp_path / "feed"), 3).run(lambda entries: limits.start(entries, DRAIN))
+    shuffled = Replay(data.ledger, F.hash("ledger_key"), str(tmp_path / "feed"), slices=3)
+    shuffled.run(lambda entries: limits.start(entries, DRAIN))
     assert_matches_sql(limits.read(), data.folder, "stream_control_limits")
 
 
@@ -98,7 +103,12 @@ def test_running_job_counts_judges_and_compacts_as_files_arrive(spark, data, tmp
 )
 def test_screening_checks_its_arguments_before_it_starts(spark, data, tmp_path, argument, value, message):
     Store(spark, str(tmp_path)).initialise(data.cards)
-    good = {"source": data.folder, "postcode_file": data.path("postcode_lines"), "store_dir": str(tmp_path), "consumer": "tills"}
+    good = {
+        "source": data.folder,
+        "postcode_file": data.path("postcode_lines"),
+        "store_dir": str(tmp_path),
+        "consumer": "tills",
+    }
     with pytest.raises((FileNotFoundError, ValueError), match=message):
         screening.start_screening(spark, **(good | {argument: value}))
     assert not spark.streams.active

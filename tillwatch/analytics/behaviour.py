@@ -49,7 +49,8 @@ def velocity(payments: DataFrame) -> DataFrame:
     if not hot:
         return totals
     hot_rows = rows.where(hot.matches())
-    return totals.unionByName(hot_rows.join(_totals_per_second(hot_rows), ["card_id", "second"]).select(*totals.columns))
+    hot_totals = hot_rows.join(_totals_per_second(hot_rows), ["card_id", "second"])
+    return totals.unionByName(hot_totals.select(*totals.columns))
 
 
 def _with_stay_ends(visits: DataFrame, group: list[str], first: str, last: str) -> DataFrame:
@@ -81,7 +82,9 @@ def _totals_per_second(rows: DataFrame) -> DataFrame:
     """The measures at every second in which a card paid. No window here spans more than two days of seconds."""
     own_day, group = floor_div(F.col("second"), DAY_S), ["card_id", "day"]
     two_days = rows.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
-    visits = two_days.groupBy(*group, "pos_id", own_day).agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    visits = two_days.groupBy(*group, "pos_id", own_day).agg(
+        F.min("second").alias("first"), F.max("second").alias("last")
+    )
     ends = F.stack(F.lit(2), "first", "begun", F.lit(0), "last", F.lit(0), "ended").alias("second", "begun", "ended")
     seconds = (
         _with_stay_ends(visits, group, "first", "last")

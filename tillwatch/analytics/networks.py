@@ -39,16 +39,22 @@ def purchase_points(
 
 def rings(backlog: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Group the cards that are connected through the terminals of their charged-back payments."""
-    links = materialize(charged_back_only(_card_terminal_rows(backlog), chargebacks).select("card_id", "pos_id").distinct())
+    frauds = charged_back_only(_card_terminal_rows(backlog), chargebacks)
+    links = materialize(frauds.select("card_id", "pos_id").distinct())
     # Tying a terminal's cards to the first of them connects them with one edge each.
     terminals = links.groupBy("pos_id").agg(F.min("card_id").alias("dst"))
-    edges = lookup_join(links, terminals, "pos_id", "inner", row_id="card_id").select(F.col("card_id").alias("src"), "dst")
+    tied = lookup_join(links, terminals, "pos_id", "inner", row_id="card_id")
+    edges = tied.select(F.col("card_id").alias("src"), "dst")
     terminals_led = terminals.groupBy(F.col("dst").alias("card_id")).agg(F.count("*").alias("n_terminals"))
     members = connected_components(edges).withColumnRenamed("node", "card_id")
     sizes = (
         members.join(terminals_led, "card_id", "left")
         .groupBy("component")
-        .agg(F.min("card_id").alias("ring_id"), F.count("*").alias("ring_cards"), F.sum("n_terminals").alias("ring_terminals"))
+        .agg(
+            F.min("card_id").alias("ring_id"),
+            F.count("*").alias("ring_cards"),
+            F.sum("n_terminals").alias("ring_terminals"),
+        )
     )
     return lookup_join(members, sizes, "component", "inner", row_id="card_id").drop("component")
 
@@ -67,7 +73,10 @@ def spread_risk(backlog: DataFrame, chargebacks: DataFrame, steps: int = 10, res
     start = F.col("is_victim").cast("double")
     mixed = (restart * start + (1 - restart) * F.avg("risk")).alias("risk")
     cards = links.select("card_id", "is_victim").distinct().withColumn("risk", start)
-    with repeated_join(links, "card_id", "pos_id") as to_terminals, repeated_join(links, "pos_id", "card_id") as to_cards:
+    with (
+        repeated_join(links, "card_id", row_id="pos_id") as to_terminals,
+        repeated_join(links, "pos_id", row_id="card_id") as to_cards,
+    ):
         for _ in range(steps):
             terminals = to_terminals(cards.drop("is_victim")).groupBy("pos_id").agg(F.avg("risk").alias("risk"))
             cards = checkpoint(to_cards(terminals).groupBy("card_id", "is_victim").agg(mixed))
@@ -103,14 +112,18 @@ def nearby_links(points: DataFrame, radius_km: float) -> DataFrame:
     side = chord / 1.8  # The diagonal, 1.74 sides, is within the radius; two sides are beyond it.
     axes = ["x", "y", "z"]
     position = unit_vector(F.col("lat"), F.col("lon"))
-    placed = points.select("*", F.struct(*(F.floor(p / side).alias(axis) for p, axis in zip(position, axes))).alias("cube"))
+    cube = F.struct(*(F.floor(coordinate / side).alias(axis) for coordinate, axis in zip(position, axes)))
+    placed = points.withColumn("cube", cube)
     led = placed.join(placed.groupBy("cube").agg(F.min("id").alias("leader")), "cube")
 
     sites = led.select("cube", "leader", "lat", "lon").distinct()
     forward = [list(offset) for offset in product(range(-2, 3), repeat=3) if offset > (0, 0, 0)]
     shifted = F.struct(*((F.col("cube")[axis] + F.col("offset")[index]).alias(axis) for index, axis in enumerate(axes)))
     visitors = sites.withColumn("offset", F.explode(F.lit(forward))).select(
-        shifted.alias("cube"), F.col("leader").alias("src"), F.col("lat").alias("src_lat"), F.col("lon").alias("src_lon")
+        shifted.alias("cube"),
+        F.col("leader").alias("src"),
+        F.col("lat").alias("src_lat"),
+        F.col("lon").alias("src_lon"),
     )
     across = visitors.join(sites, "cube").where(km_between("src_") <= radius_km).select("src", "leader").distinct()
     return across.union(led.select("id", "leader")).toDF("src", "dst")

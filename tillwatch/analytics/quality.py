@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import km_between
 from tillwatch.functions.json_text import object_types
-from tillwatch.functions.times import utc_date
+from tillwatch.functions.times import DAY_S, seconds_between, utc_date
 from tillwatch.operators.enrich import geocode
 from tillwatch.operators.keyed import top_per_key
 from tillwatch.operators.ledger import last_genuine_use
 from tillwatch.operators.projection import compute_once
-from tillwatch.operators.rules import genuine_only, rule_new_card
+from tillwatch.operators.rules import genuine_only, is_genuine, rule_new_card
 from tillwatch.operators.skew import lookup_join
 from tillwatch.schemas import PAYMENT_FIELDS
 
@@ -103,11 +103,29 @@ def location_conflicts(backlog: DataFrame, postcodes: DataFrame) -> DataFrame:
     return placed.groupBy(*terminals.columns).agg(F.max(km_between("usual_")).alias("max_km"))
 
 
+def clock_faults(verdicts: DataFrame, max_ahead_s: int = 300, max_delay_s: int = 365 * DAY_S) -> DataFrame:
+    """The terminals that date payments after their ``arrived_at``, or so long before it that their clock was reset.
+
+    A wrong date makes any journey look slow enough. If the payment passes, the date is also stored as the
+    card's last time (``n_stored``), and blinds the speed rule for the card's next payment as well.
+    """
+    delay_s = seconds_between("event_ts", "arrived_at")
+    ahead, reset = delay_s < -max_ahead_s, delay_s > max_delay_s
+    terminals = verdicts.groupBy("pos_id").agg(
+        F.count("*").alias("n_txns"),
+        F.count_if(ahead).alias("n_ahead"),
+        F.count_if(reset).alias("n_reset"),
+        F.count_if((ahead | reset) & is_genuine()).alias("n_stored"),
+        F.max(F.when(ahead | reset, F.abs(delay_s))).alias("max_error_s"),
+    )
+    return terminals.where(F.isnotnull("max_error_s"))
+
+
 def member_mismatches(backlog: DataFrame, ledger: DataFrame) -> DataFrame:
     """The payments that name another member than the one under whom their card mostly paid genuinely."""
     entries = genuine_only(ledger).where(F.isnotnull("card_id"))
-    members = entries.groupBy("card_id", F.col("member_id").alias("holder_id")).agg(F.count("*").alias("holder_entries"))
-    holders = top_per_key(members, ["card_id"], [F.desc("holder_entries"), F.asc("holder_id")], 1, "place").drop("place")
+    members = entries.groupBy("card_id", "member_id").count().toDF("card_id", "holder_id", "holder_entries")
+    holders = top_per_key(members, ["card_id"], [F.desc("holder_entries"), F.asc("holder_id")], 1, "rank")
     claims = backlog.where(F.isnotnull("card_id") & F.isnotnull("member_id"))
     return (
         lookup_join(claims, holders, "card_id", "inner")

@@ -118,13 +118,15 @@ def backtest_charts(
 
 def _with_windows_before(ledger: DataFrame, window_sizes: Sequence[int]) -> DataFrame:
     """The dated, decided entries, each with the number and the sums of the genuine amounts ``before`` it."""
-    entries = dated_only(decided_only(ledger).where(F.isnotnull("card_id"))).select("card_id", *LEDGER_ORDER, "amount", "status")
+    decided = dated_only(decided_only(ledger).where(F.isnotnull("card_id")))
+    entries = decided.select("card_id", *LEDGER_ORDER, "amount", "status")
     padded = with_borrowed_rows(entries, "card_id", LEDGER_ORDER, max(window_sizes), only=is_genuine())
     card = Window.partitionBy("card_id", PIECE).orderBy(*LEDGER_ORDER)
     same_status = Window.partitionBy("card_id", PIECE, "status").orderBy(*LEDGER_ORDER)
     addends = {"n": F.lit(1), "total": F.col("amount"), "squares": square(F.col("amount"))}
+    so_far = same_status.rowsBetween(Window.unboundedPreceding, 0)
     running = padded.repartition("card_id", PIECE).withColumns(
-        {name: F.sum(addend).over(same_status.rowsBetween(Window.unboundedPreceding, 0)) for name, addend in addends.items()}
+        {name: F.sum(addend).over(so_far) for name, addend in addends.items()}
     )
     sums = [
         (F.col(name) - F.lag(name, size, 0).over(same_status)).alias(f"{name}_{size}")

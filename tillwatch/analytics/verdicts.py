@@ -126,7 +126,8 @@ def corridors(verdicts: DataFrame, postcodes: DataFrame) -> DataFrame:
     """The journeys that the speed rule refused, by the states in which they start and end."""
     origins = postcodes.select(F.col("postcode").alias("last_postcode"), F.col("state_name").alias("from_state"))
     destinations = postcodes.select("postcode", F.col("state_name").alias("to_state"))
-    journeys = verdicts.where(F.col("reason") == "too_fast").join(origins, "last_postcode").join(destinations, "postcode")
+    refusals = verdicts.where(F.col("reason") == "too_fast")
+    journeys = refusals.join(origins, "last_postcode").join(destinations, "postcode")
     return journeys.groupBy("from_state", "to_state").agg(
         F.count("*").alias("n_txns"),
         F.count_distinct("card_id").alias("n_cards"),
@@ -183,15 +184,16 @@ def rule_accuracy(verdicts: DataFrame, chargebacks: DataFrame) -> DataFrame:
         )
     )
     hits = F.col("n_charged_back")
-    # This window spans one row per reason.
-    all_hits = F.sum(hits).over(Window.partitionBy())
-    return totals.withColumns({"hit_rate": hits / F.col("n_txns"), "chargeback_share": F.try_divide(hits, all_hits)})
+    # There are eight reasons at most, so their rows fit into one beside the grand total.
+    report = totals.agg(F.collect_list(F.struct("*")).alias("reasons"), F.sum(hits).alias("all_hits"))
+    rates = {"hit_rate": hits / F.col("n_txns"), "chargeback_share": F.try_divide(hits, "all_hits")}
+    return report.select(F.inline("reasons"), "all_hits").withColumns(rates).drop("all_hits")
 
 
 def changed_verdicts(first: DataFrame, second: DataFrame, names: tuple[str, str]) -> DataFrame:
     """The payments whose reason differs between two judgements, with both verdicts under the given names."""
     left, right = (
-        verdicts.select("seq", "card_id", F.col("status").alias(f"{name}_status"), F.col("reason").alias(f"{name}_reason"))
+        verdicts.select("seq", "card_id", "status", "reason").toDF("seq", "card_id", f"{name}_status", f"{name}_reason")
         for verdicts, name in zip((first, second), names)
     )
     return left.join(right.drop("card_id"), "seq").where(F.col(f"{names[0]}_reason") != F.col(f"{names[1]}_reason"))
@@ -203,6 +205,6 @@ def sample_per_reason(verdicts: DataFrame, size: int = 100, seed: int = 0) -> Da
     The draw takes the smallest hashes of ``seq``, so it depends on neither row order nor partitioning.
     """
     lottery = [F.xxhash64("seq", F.lit(seed)), F.col("seq")]
-    drawn = top_per_key(verdicts.select("seq", "card_id", "amount", "status", "reason"), ["reason"], lottery, size, "draw")
+    drawn = top_per_key(verdicts, ["reason"], lottery, size, "draw")
     weights = verdicts.groupBy("reason").agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("sample_weight"))
     return drawn.join(weights, "reason").select("seq", "card_id", "amount", "status", "reason", "sample_weight")

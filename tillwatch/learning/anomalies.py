@@ -44,12 +44,13 @@ def _with_measures(payments: DataFrame, postcodes: DataFrame) -> DataFrame:
     position = dict(zip("xyz", unit_vector(F.col("lat"), F.col("lon"))))
     placed = geocode(payments, postcodes).withColumns(position | {"log_amount": log_amount()})
     habits = placed.groupBy("card_id").agg(
-        F.stddev_pop("log_amount").alias("spread"), *(F.avg(name).alias(f"mean_{name}") for name in (*position, "log_amount"))
+        F.hypot(F.stddev_pop("log_amount"), LEAST_SPREAD).alias("spread"),
+        *(F.avg(name).alias(f"mean_{name}") for name in (*position, "log_amount")),
     )
     offset = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in position))
     return lookup_join(placed, habits, "card_id").withColumns(
         {
-            "amount_deviations": F.abs(F.col("log_amount") - F.col("mean_log_amount")) / F.hypot("spread", LEAST_SPREAD),
+            "amount_deviations": F.abs(F.col("log_amount") - F.col("mean_log_amount")) / F.col("spread"),
             "km_from_centre": F.degrees(offset) * KM_PER_DEGREE,
             "hour": utc_hour("event_ts"),
         }

@@ -5,16 +5,25 @@ each feature, are fetched to choose the next condition.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.aggregates import sum_if
 from tillwatch.learning.features import Bands
 
+MAX_CONDITIONS = 3
+
+# A rule must catch this many positives that the earlier rules miss, at this multiple of the rate among the rest.
+MIN_CAUGHT = 5
+MIN_LIFT = 3.0
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -35,24 +44,10 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def mine_rules(
-    cells: DataFrame, bands: Bands, max_rules: int = 4, max_conditions: int = 3, min_caught: int = 5, min_lift: float = 3.0
-) -> list[Rule]:
-    """Learn rules from the counted cells of ``features.count_cells``.
-
-    Each rule must catch ``min_caught`` positives that the earlier ones miss, at ``min_lift`` times the rate
-    among all that those miss.
-    """
+def mine_rules(cells: DataFrame, bands: Bands, max_rules: int = 4) -> list[Rule]:
+    """Learn rules from the counted cells of ``features.count_cells``, the most useful first."""
     rules: list[Rule] = []
-    while len(rules) < max_rules:
-        rule: Rule = ()
-        rows, positives = (number or 0 for number in cells.agg(F.sum("rows"), F.sum("positives")).first())
-        base_rate = rate = positives / max(rows, 1)
-        while len(rule) < max_conditions and (best := _best_condition(cells.where(_matches(rule)), bands, rate, min_caught)):
-            condition, rate = best
-            rule = (*(old for old in rule if (old.feature, old.below) != (condition.feature, condition.below)), condition)
-        if not rule or rate < min_lift * base_rate:
-            break
+    while len(rules) < max_rules and (rule := _grow_rule(cells, bands)):
         rules.append(rule)
         cells = cells.where(~_matches(rule))
     return rules
@@ -90,24 +85,47 @@ def _matches(rule: Rule) -> Column:
     return reduce(and_, (condition.admits(F.col(condition.feature)) for condition in rule), F.lit(True))
 
 
-def _best_condition(cells: DataFrame, bands: Bands, rate: float, min_caught: int) -> tuple[Condition, float] | None:
-    """The condition with the greatest information gain (as in Quinlan's FOIL), and the rate under it."""
-    counts = (
+def _grow_rule(cells: DataFrame, bands: Bands) -> Rule:
+    """Add the condition with the greatest information gain, as in Quinlan's FOIL, while there is one.
+
+    The result is empty if the rule doesn't reach :data:`MIN_LIFT`.
+    """
+    rule: Rule = ()
+    lift = 1.0
+    while len(rule) < MAX_CONDITIONS:
+        options = _options(cells.where(_matches(rule)), bands)
+        best = max(options, key=lambda option: option.caught * math.log(option.lift), default=None)
+        if best is None:
+            break
+        new = best.condition
+        rule = (*(old for old in rule if (old.feature, old.below) != (new.feature, new.below)), new)
+        lift *= best.lift
+    return rule if lift >= MIN_LIFT else ()
+
+
+class _Option(NamedTuple):
+    condition: Condition
+    caught: int
+    lift: float
+
+
+def _options(cells: DataFrame, bands: Bands) -> Iterator[_Option]:
+    """The conditions that raise the rate of positives in ``cells`` and keep enough of them."""
+    tallies = (
         cells.unpivot(["rows", "positives"], list(bands), "feature", "band")
         .groupBy("feature", "band")
         .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
         .collect()
     )
-    conditions = [
-        Condition(feature, below, edge, band)
-        for feature, edges in bands.items()
-        for band, edge in enumerate(edges, start=2)
-        for below in (True, False)
-    ]
-    best, best_gain = None, 0.0
-    for condition in conditions:
-        admitted = [count for count in counts if count.feature == condition.feature and condition.admits(count.band)]
-        rows, caught = sum(count.rows for count in admitted), sum(count.positives for count in admitted)
-        if caught >= min_caught and (gain := caught * math.log(caught / rows / rate)) > best_gain:
-            best, best_gain = (condition, caught / rows), gain
-    return best
+
+    def totals(chosen: list[Row]) -> tuple[int, int]:
+        return sum(tally.rows for tally in chosen), sum(tally.positives for tally in chosen)
+
+    for feature, edges in bands.items():
+        own = [tally for tally in tallies if tally.feature == feature]
+        all_rows, all_positives = totals(own)
+        for (band, edge), below in product(enumerate(edges, start=2), (True, False)):
+            condition = Condition(feature, below, edge, band)
+            rows, caught = totals([tally for tally in own if condition.admits(tally.band)])
+            if caught >= MIN_CAUGHT and caught * all_rows > all_positives * rows:
+                yield _Option(condition, caught, caught * all_rows / (all_positives * rows))

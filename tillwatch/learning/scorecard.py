@@ -37,11 +37,14 @@ class Scorecard:
             total, positives = (number or 0 for number in cells.agg(F.sum("rows"), F.sum("positives")).first())
             if positives in (0, total):
                 return cls(bands, math.log((positives + 1) / (total - positives + 1)), {})
-            regression = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=RIDGE_PENALTY, tol=0.01)
+            regression = GeneralizedLinearRegression(
+                family="binomial", weightCol="rows", regParam=RIDGE_PENALTY, tol=0.01
+            )
             with cached(_indicators(cells, bands)) as examples:
                 model = regression.fit(examples)
         weights = iter(model.coefficients.toArray().tolist())
-        return cls(bands, model.intercept, {name: list(islice(weights, band_count(edges))) for name, edges in bands.items()})
+        points = {feature: list(islice(weights, band_count(edges))) for feature, edges in bands.items()}
+        return cls(bands, model.intercept, points)
 
     def probability(self) -> Column:
         """The probability of fraud for a row that has the feature columns; never null."""
@@ -50,7 +53,8 @@ class Scorecard:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the scorecard, as JSON, as the newest version under ``path``."""
-        _versions(spark, path).replace(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))).alias("json")))
+        text = F.lit(json.dumps(asdict(self))).alias("json")
+        _versions(spark, path).replace(spark.range(1, numPartitions=1).select(text))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
@@ -80,4 +84,5 @@ def _indicators(cells: DataFrame, bands: Bands) -> DataFrame:
     )
     vectors = [f"{feature}_bands" for feature in bands]
     encoded = OneHotEncoder(inputCols=list(bands), outputCols=vectors, dropLast=False).fit(declared).transform(declared)
-    return VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded).select("features", "label", "rows")
+    assembled = VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
+    return assembled.select("features", "label", "rows")

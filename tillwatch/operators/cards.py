@@ -49,7 +49,8 @@ def upsert_card_state(cards: DataFrame, verdicts: DataFrame, changed_only: bool
         F.col("postcode").alias("new_postcode"),
         F.col("transaction_dt").alias("new_date"),
     )
-    return cards.join(latest_per_key(uses, ["card_id"], ["seq"]), "card_id", "inner" if changed_only else "left").select(
+    last_uses = latest_per_key(uses, ["card_id"], ["seq"])
+    return cards.join(last_uses, "card_id", "inner" if changed_only else "left").select(
         "card_id",
         "score",
         "ucl",

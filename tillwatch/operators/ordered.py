@@ -102,7 +102,9 @@ def with_lookback(
     return own_rows(with_borrowed_rows(rows, key, order, reach).withColumns(columns(window)))
 
 
-def with_borrowed_rows(rows: DataFrame, key: str, order: Sequence[str], reach: int, only: Column | None = None) -> DataFrame:
+def with_borrowed_rows(
+    rows: DataFrame, key: str, order: Sequence[str], reach: int, only: Column | None = None
+) -> DataFrame:
     """Cut hot keys into pieces, and give each a copy of the ``reach`` rows before it that meet ``only``.
 
     Windows partitioned by the key and ``PIECE`` then see as far back as that. :func:`own_rows` undoes it.

@@ -64,7 +64,9 @@ def first_reason(limits: Limits) -> Column:
 
 def status_of(reason: Column) -> Column:
     """The status that a reason stands for. UNSCORED means that the rules lacked the data to judge."""
-    return F.when(reason.isin(*GENUINE_REASONS), GENUINE).when(reason.isin(*UNSCORED_REASONS), UNSCORED).otherwise(FRAUD)
+    return (
+        F.when(reason.isin(*GENUINE_REASONS), GENUINE).when(reason.isin(*UNSCORED_REASONS), UNSCORED).otherwise(FRAUD)
+    )
 
 
 def classify(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:

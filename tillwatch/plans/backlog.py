@@ -29,7 +29,9 @@ def backlog_verdicts(data: Dataset, limits: Limits, *extra_columns: str) -> Data
     return score_history(data.payments.select(*SCORING_COLUMNS, *extra_columns), data.profiles, data.postcodes, limits)
 
 
-def score_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def score_backlog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Judge every valid backlog payment by score, spending limit and speed since the card's last genuine use.
 
     Writes ``verdicts``, and the rows that can't be judged to ``quarantine`` with the reason.
@@ -86,7 +88,9 @@ def score_with_adaptive_limits(
     return verdicts.select("seq", "card_id", "amount", "ucl", "status", "reason")
 
 
-def verdict_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def verdict_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Write to ``audit`` why each verdict fell: the deciding rule, the state it met, the value and the limit."""
     trail = audit_trail(backlog_verdicts(Dataset(spark, data_dir), limits), limits)
     return write_folder(trail, f"{output_path(spark, out_dir)}/audit")

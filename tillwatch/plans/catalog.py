@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillwatch.plans import backlog, estimates, ingest, live, models, monitoring, networks, quality, reports, tuning, upkeep
+from tillwatch.plans import (
+    backlog,
+    estimates,
+    ingest,
+    live,
+    models,
+    monitoring,
+    networks,
+    quality,
+    reports,
+    tuning,
+    upkeep,
+)
 
 MODULES = (live, backlog, upkeep, ingest, monitoring, reports, quality, tuning, networks, estimates, models)
 

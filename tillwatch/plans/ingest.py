@@ -1,7 +1,6 @@
 """Jobs that turn raw inputs into typed tables and set aside what can't be used."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.analytics.quality import field_census
 from tillwatch.operators.cards import latest_cells, profile_kind
@@ -47,7 +46,8 @@ def validate_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = N
     valid, rejected = write_folders(
         output_path(spark, out_dir), valid=with_ledger_key(data.payments), rejected=invalid_payments(data.backlog)
     )
-    return valid.unionByName(rejected, allowMissingColumns=True).select("seq", "reject_reason", "event_ts", "ledger_key")
+    stored = valid.unionByName(rejected, allowMissingColumns=True)
+    return stored.select("seq", "reject_reason", "event_ts", "ledger_key")
 
 
 def latest_lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ class RecordedScreening:
     def drain(self, consumer: str = CONSUMER, **options) -> None:
         """Screen what has been delivered and ``consumer`` hasn't seen."""
         paths = self.feed.inbox, self.data.path("postcode_lines"), self.path
-        start_screening(self.data.spark, *paths, consumer, limits=self.limits, interval=DRAIN, **options).awaitTermination()
+        query = start_screening(self.data.spark, *paths, consumer, limits=self.limits, interval=DRAIN, **options)
+        query.awaitTermination()
 
     def run(self, **options) -> "RecordedScreening":
         """Deliver and screen the rest of the feed."""
@@ -181,7 +182,8 @@ def _clear_backlog(data: Dataset, store: Store, limits: Limits) -> None:
         invalid = invalid_payments(data.backlog)
         Table(data.spark, f"{journal.path}/invalid_rows", invalid.schema).append(invalid, label)
         profiles = type_profiles(store.cards.read())
-        journal.verdicts.append(score_history(data.payments.drop("arrived_at"), profiles, data.postcodes, limits), label)
+        verdicts = score_history(data.payments.drop("arrived_at"), profiles, data.postcodes, limits)
+        journal.verdicts.append(verdicts, label)
     store.apply(journal.verdicts.read_batch(label), label)
 
 

@@ -29,7 +29,8 @@ def learn_fraud_probability(spark: SparkSession, data_dir: str, train_until: dat
     data = Dataset(spark, data_dir)
     examples = materialize(_examples(data, train_until))
     model = Scorecard.fit(examples.where(~F.col("held_out")), ALL_BANDS, F.col("charged_back"))
-    return examples.where("held_out").select("seq", "card_id", "charged_back", model.probability().alias("fraud_probability"))
+    probability = model.probability().alias("fraud_probability")
+    return examples.where("held_out").select("seq", "card_id", "charged_back", probability)
 
 
 def learn_screening_rules(

@@ -18,7 +18,9 @@ from tillwatch.streaming.rollups import LiveLimits
 from tillwatch.streaming.sinks import DRAIN, drain_to_files, start_appends, start_files, start_upserts
 
 
-def archive_raw_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = MIN_SLICES) -> DataFrame:
+def archive_raw_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = MIN_SLICES
+) -> DataFrame:
     """Land the raw feed in ``archive``, one folder per day of arrival and each message exactly once."""
     messages, out = Dataset(spark, data_dir).messages, output_path(spark, out_dir)
     archive, checkpoint = f"{out}/archive", f"{out}/checkpoint"
@@ -35,7 +37,9 @@ def message_counts_per_second(spark: SparkSession, data_dir: str, out_dir: str |
     return _drain_totals(counts, ["interval_start"], out_dir, "message_counts")
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = MIN_SLICES) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = MIN_SLICES
+) -> DataFrame:
     """Pass each payment of the feed on once, under the first ``seq`` that carried it."""
     out = output_path(spark, out_dir)
     table = Table(spark, f"{out}/first_copies", schema_of(seq=LONG, **PAYMENT_FIELDS))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analytics import quality
+from tillwatch.config import Limits
+from tillwatch.plans.backlog import backlog_verdicts
 from tillwatch.sources.dataset import Dataset
 
 
@@ -30,6 +32,11 @@ def terminal_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.location_conflicts(data.backlog, data.postcodes)
 
 
+def terminal_clock_faults(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """Find the terminals whose clocks run ahead or were reset, and so let any journey pass the speed rule."""
+    return quality.clock_faults(backlog_verdicts(Dataset(spark, data_dir), limits, "pos_id", "arrived_at"))
+
+
 def card_member_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the payments that name another member than the card's holder, which no rule checks."""
     data = Dataset(spark, data_dir)

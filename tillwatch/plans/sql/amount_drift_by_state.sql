@@ -1,8 +1,12 @@
 WITH states AS (
     SELECT state_name, list(band) FILTER (is_ledger) AS old, list(band) FILTER (NOT is_ledger) AS new
     FROM (
-        SELECT is_ledger, postcode, CASE WHEN amount <= 0 THEN 1 ELSE least(greatest(length(amount::VARCHAR), 2), 6) END AS band
-        FROM (SELECT true AS is_ledger, postcode, amount FROM txn_ledger UNION ALL SELECT false, postcode, amount FROM card_txns)
+        SELECT is_ledger, postcode, if(amount <= 0, 1, least(greatest(length(amount::VARCHAR), 2), 6)) AS band
+        FROM (
+            SELECT true AS is_ledger, postcode, amount FROM txn_ledger
+            UNION ALL
+            SELECT false, postcode, amount FROM card_txns
+        )
         WHERE amount IS NOT NULL
     ) JOIN @places USING (postcode)
     GROUP BY state_name

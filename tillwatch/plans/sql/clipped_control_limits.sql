@@ -12,6 +12,9 @@ WITH RECURSIVE remaining AS (
     )
     QUALIFY bool_or(is_above) OVER (PARTITION BY card_id) AND NOT is_above
 )
-SELECT card_id, min(n) AS n_kept, max(n) - min(n) AS n_dropped, max(clippings) AS n_rounds, arg_max(bound, clippings) AS ucl
-FROM (SELECT card_id, clippings, count(*) AS n, avg(amount) + 3 * stddev_pop(amount) AS bound FROM remaining GROUP BY ALL)
+SELECT card_id, min(n) AS n_kept, max(n) - min(n) AS n_dropped, max(clippings) AS n_rounds,
+       arg_max(bound, clippings) AS ucl
+FROM (
+    SELECT card_id, clippings, count(*) AS n, avg(amount) + 3 * stddev_pop(amount) AS bound FROM remaining GROUP BY ALL
+)
 GROUP BY card_id

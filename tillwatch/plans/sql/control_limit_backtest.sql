@@ -2,7 +2,7 @@ WITH numbered AS (
     SELECT *, count(*) FILTER (status = 'GENUINE') OVER earlier AS genuine_before
     FROM @entries
     WHERE card_id IS NOT NULL AND event_ts IS NOT NULL AND status IN ('GENUINE', 'FRAUD')
-    WINDOW earlier AS (PARTITION BY card_id ORDER BY event_ts, ledger_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY card_id ORDER BY event_ts, ledger_key ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
 ), tests AS (
     SELECT window_size, t.status,
            window_size * t.amount::HUGEINT - sum(g.amount) AS excess,

@@ -6,7 +6,10 @@ WITH RECURSIVE links AS MATERIALIZED (
     SELECT DISTINCT card_id, is_victim, is_victim::DOUBLE AS risk, 0 AS step FROM links
     UNION ALL
     SELECT card_id, is_victim, 0.15 * is_victim::DOUBLE + 0.85 * avg(terminal_risk), step + 1
-    FROM (SELECT links.*, step, avg(risk) OVER (PARTITION BY pos_id) AS terminal_risk FROM spread JOIN links USING (card_id))
+    FROM (
+        SELECT links.*, step, avg(risk) OVER (PARTITION BY pos_id) AS terminal_risk
+        FROM spread JOIN links USING (card_id)
+    )
     WHERE step < 10
     GROUP BY card_id, is_victim, step
 )

@@ -7,7 +7,9 @@ WITH RECURSIVE turns AS MATERIALIZED (
            NULL::INT AS ucl_met, NULL::VARCHAR[] AS verdict
     FROM (SELECT DISTINCT card_id FROM turns)
     LEFT JOIN @profiles c USING (card_id)
-    LEFT JOIN (SELECT card_id, list(amount ORDER BY age DESC) AS amounts FROM @history WHERE age <= 10 GROUP BY 1) USING (card_id)
+    LEFT JOIN (
+        SELECT card_id, list(amount ORDER BY age DESC) AS amounts FROM @history WHERE age <= 10 GROUP BY card_id
+    ) USING (card_id)
     LEFT JOIN @places ON postcode = last_postcode
     UNION ALL
     SELECT card_id, turn + 1, known, score, stored_ucl,
@@ -33,7 +35,8 @@ WITH RECURSIVE turns AS MATERIALIZED (
                    round(sqrt(if(len(amounts) = 10, radicand, 0)))::HUGEINT AS root,
                    CASE WHEN NOT known THEN NULL
                         WHEN len(amounts) < 10 THEN stored_ucl
-                        ELSE least(floor((total + root - (root * root > radicand)::INT) / 10), 2147483647)::INT END AS ucl
+                        ELSE least(floor((total + root - (root * root > radicand)::INT) / 10), 2147483647)::INT
+                   END AS ucl
             FROM walk w JOIN turns t ON t.card_id = w.card_id AND t.turn = w.turn + 1
         )
     )

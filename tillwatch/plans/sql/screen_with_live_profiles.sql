@@ -3,7 +3,8 @@ WITH RECURSIVE turns AS MATERIALIZED (
     FROM (
         SELECT *, 'payment' AS kind FROM @decoded
         UNION ALL BY NAME
-        SELECT card_id, put_id, written_at AS arrived_at, qualifier AS kind, number, number AS postcode, moment AS event_ts
+        SELECT card_id, put_id, written_at AS arrived_at, qualifier AS kind,
+               number, number AS postcode, moment AS event_ts
         FROM @writes
     ) e LEFT JOIN @places USING (postcode)
 ), walk AS (

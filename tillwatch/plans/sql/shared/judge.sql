@@ -17,7 +17,8 @@ WITH RECURSIVE turns AS MATERIALIZED (
            last_postcode, last_ts, distance, decision
     FROM (
         SELECT w.*, t.postcode, t.event_ts, t.point,
-               111.18957696 * degrees(2 * asin(list_distance(last_point, t.point) / nextafter(2::DOUBLE, 3))) AS distance,
+               list_distance(last_point, t.point) AS chord,
+               111.18957696 * degrees(2 * asin(chord / nextafter(2::DOUBLE, 3))) AS distance,
                CASE WHEN NOT known THEN 'unknown_card'
                     WHEN score = 0 AND ucl = 0 AND last_postcode = 0 THEN 'new_card'
                     WHEN score IS NULL OR ucl IS NULL OR last_postcode IS NULL OR last_ts IS NULL THEN 'bad_profile'

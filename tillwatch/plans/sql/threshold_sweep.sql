@@ -1,6 +1,8 @@
 WITH queue AS (SELECT *, seq AS position FROM @payments),
      seeds AS @profiles,
-     settings AS (SELECT min_score, unnest([0.125, 0.25, 0.5])::DOUBLE AS max_speed FROM unnest([150, 200, 250]) AS s (min_score))
+     settings AS (
+         SELECT min_score, unnest([0.125, 0.25, 0.5])::DOUBLE AS max_speed FROM unnest([150, 200, 250]) AS s (min_score)
+     )
 SELECT min_score,
        (max_speed * 3600)::INT AS max_speed_kmh,
        count(*) FILTER (status = 'GENUINE') AS n_genuine,

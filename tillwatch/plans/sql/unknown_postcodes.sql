@@ -1,4 +1,5 @@
-SELECT postcode, coalesce(n_txns, 0) AS n_txns, coalesce(n_terminals, 0) AS n_terminals, coalesce(n_profiles, 0) AS n_profiles
+SELECT postcode,
+       coalesce(n_txns, 0) AS n_txns, coalesce(n_terminals, 0) AS n_terminals, coalesce(n_profiles, 0) AS n_profiles
 FROM (SELECT postcode, count(*) AS n_txns, count(DISTINCT pos_id) AS n_terminals FROM card_txns GROUP BY ALL)
 FULL JOIN (
     SELECT last_postcode AS postcode, count(*) AS n_profiles

@@ -1,7 +1,8 @@
 """Jobs that maintain the ledger and the card table.
 
 ``out_dir`` is a store. A job works on the store's table if there is one, and else starts from the input
-table. The previous version stays readable until the new one is complete.
+table. The previous version stays readable until the new one is complete. The backlog is always judged
+against the input card table, so that running a job again changes nothing.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from tillwatch.config import ControlChart, Limits
 from tillwatch.functions.text import parse_integer
 from tillwatch.operators import cards, ledger
 from tillwatch.operators.control_limits import rebuild_cards, refresh_limits
+from tillwatch.operators.repair import repair_writes
 from tillwatch.plans.backlog import backlog_verdicts
 from tillwatch.sources.dataset import Dataset
 from tillwatch.storage.scratch import materialize, output_path
@@ -21,7 +23,9 @@ from tillwatch.storage.store import Store
 from tillwatch.storage.tables import KeyedTable, PartitionedTable
 
 
-def upsert_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def upsert_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Merge the backlog's GENUINE and FRAUD verdicts into the ledger, the last write per key winning."""
     data = Dataset(spark, data_dir)
     table = Store(spark, output_path(spark, out_dir)).ledger
@@ -30,11 +34,14 @@ def upsert_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return table.read()
 
 
-def upsert_card_state(spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
+def upsert_card_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()
+) -> DataFrame:
     """Store each card's last genuine place and date from the backlog in the card table."""
     data = Dataset(spark, data_dir)
     table = Store(spark, output_path(spark, out_dir)).cards
-    table.replace(cards.upsert_card_state(_stored_or(table, data.cards), backlog_verdicts(data, limits, "transaction_dt")))
+    verdicts = backlog_verdicts(data, limits, "transaction_dt")
+    table.replace(cards.upsert_card_state(_stored_or(table, data.cards), verdicts))
     return table.read()
 
 
@@ -44,7 +51,8 @@ def refresh_control_limits(
     """Recompute and store each card's limit from its latest genuine amounts; return the old and the new."""
     data = Dataset(spark, data_dir)
     store = Store(spark, output_path(spark, out_dir))
-    refreshed = materialize(refresh_limits(_stored_or(store.cards, data.cards), _stored_or(store.ledger, data.ledger), chart))
+    table, history = _stored_or(store.cards, data.cards), _stored_or(store.ledger, data.ledger)
+    refreshed = materialize(refresh_limits(table, history, chart))
     store.cards.replace(refreshed)
     return refreshed.select("card_id", "n_used", "old_ucl", parse_integer(F.col("ucl")).alias("ucl"))
 
@@ -67,6 +75,18 @@ def merge_profile_puts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
+def repair_card_profiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chart: ControlChart = ControlChart()
+) -> DataFrame:
+    """Mend the cells that leave a card unscored, from the ledger and the score feed; return the cells written."""
+    data = Dataset(spark, data_dir)
+    store = Store(spark, output_path(spark, out_dir))
+    table, history = _stored_or(store.cards, data.cards), _stored_or(store.ledger, data.ledger)
+    repairs = materialize(repair_writes(table, history, data.puts, data.postcodes, chart))
+    store.cards.replace(cards.merge_writes(table, repairs, order=()))
+    return repairs
+
+
 def publish_ledger_by_month(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:

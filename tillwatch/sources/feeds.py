@@ -21,7 +21,8 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Each batch takes all that has arrived, so that rows delivered together are ordered together.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    # By default Spark would skip a file that was written more than a week before the newest one.
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
 
 
 def read_unordered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,7 +42,8 @@ class Replay:
 
     def __init__(self, rows: DataFrame, position: Column, path: str, slices: int = MIN_SLICES):
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._staged = PartitionedTable(self._spark, f"{path}/staged", rows.withColumn("slice", F.lit(0)).schema, "slice")
+        layout = rows.withColumn("slice", F.lit(0)).schema
+        self._staged = PartitionedTable(self._spark, f"{path}/staged", layout, "slice")
         if not self._staged.exists():
             slices = max(slices, math.ceil(input_bytes(rows, unknown=0) / _batch_bytes(self._spark)))
             number = slice_number(position, cut_points(rows, position, slices))

@@ -9,6 +9,7 @@ from tillwatch.operators.ordered import sum_before, with_running
 from tillwatch.operators.projection import compute_once
 from tillwatch.schemas import POSTCODE_LINES
 from tillwatch.storage.files import Location
+from tillwatch.storage.scratch import materialize
 
 # The fields of a line, by position.
 FIELDS = ("postcode", "lat", "lon", "city", "state_name", "post_id")
@@ -63,9 +64,14 @@ def bad_postcode_lines(lines: DataFrame) -> DataFrame:
     return bad.select("line_no", F.col("reject_reason").alias("reason"), "line_text")
 
 
-def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
-    """The known postcodes, ready to join: broadcast if the file is small, else left to a shuffle join."""
+def read_postcodes(spark: SparkSession, path: str, load_now: bool = False) -> DataFrame:
+    """The known postcodes, ready to join: broadcast if the file is small, else left to a shuffle join.
+
+    ``load_now`` parses the file once and for all, for a job that will join it again and again.
+    """
     places = known_postcodes(read_postcode_lines(spark, path))
+    if load_now:
+        places = materialize(places)
     return F.broadcast(places) if Location(spark, path).size() <= MAX_BROADCAST_BYTES else places
 
 

@@ -32,11 +32,9 @@ class Store:
 
     def initialise(self, cards: DataFrame, ledger: DataFrame | None = None) -> "Store":
         """Load the starting tables. A table that has been written before is left as it is."""
-        loads = [(self.cards, cards), (self.ledger, ledger)]
-        side_by_side(
-            self.spark,
-            *(partial(table.replace, rows, "initial") for table, rows in loads if rows is not None and not table.exists()),
-        )
+        starts = [(self.cards, cards), (self.ledger, ledger)]
+        missing = [(table, rows) for table, rows in starts if rows is not None and not table.exists()]
+        side_by_side(self.spark, *(partial(table.replace, rows, "initial") for table, rows in missing))
         return self
 
     def journal(self, name: str) -> "Journal":

@@ -112,9 +112,9 @@ class KeyedTable(Table):
 
         Several rows may share a key if the whole-number column ``order`` tells which of them is last.
         """
-        stamp = (F.lit(self._next_number), F.col(order) if order else F.lit(0))
-        stamped = rows.select(*self.schema.names, *(part.cast(LONG).alias(name) for part, name in zip(stamp, STAMP.names)))
-        self._write(stamped, PART, label)
+        write_no = F.lit(self._next_number).cast(LONG).alias("write_no")
+        row_no = (F.col(order) if order else F.lit(0)).cast(LONG).alias("row_no")
+        self._write(rows.select(*self.schema.names, write_no, row_no), PART, label)
 
     def read(self) -> DataFrame:
         """The current rows. If the changes are small, the whole version is read without a shuffle."""
@@ -173,7 +173,10 @@ class PartitionedTable(Table):
         prefix = f"{self.column}="
         folders = (Location(self.spark, write.path) for write in self._writes.values())
         return {
-            name.removeprefix(prefix): folder / name for folder in folders for name in folder.names() if name.startswith(prefix)
+            name.removeprefix(prefix): folder / name
+            for folder in folders
+            for name in folder.names()
+            if name.startswith(prefix)
         }
 
     def read(self) -> DataFrame:
@@ -181,5 +184,6 @@ class PartitionedTable(Table):
         by_write = defaultdict(list)
         for folder in self.partitions().values():
             by_write[folder.path.rpartition("/")[0]].append(folder.path)
-        parts = [self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths) for base, paths in by_write.items()]
+        reader = self.spark.read.schema(self.schema)
+        parts = [reader.option("basePath", base).parquet(*paths) for base, paths in by_write.items()]
         return reduce(DataFrame.unionByName, parts or [self._scan([], self.schema)]).select(*self.schema.names)

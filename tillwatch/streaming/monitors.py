@@ -18,8 +18,11 @@ SESSION_GAP_S = 1800
 
 def counts_per_second(messages: DataFrame) -> DataFrame:
     """The number of raw messages, broken ones too, in each second in which any arrived."""
-    seconds = messages.groupBy(floor_time("arrived_at", 1).alias("interval_start"))
-    return seconds.agg(F.count("*").alias("n_messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    return messages.groupBy(floor_time("arrived_at", 1).alias("interval_start")).agg(
+        F.count("*").alias("n_messages"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    )
 
 
 def first_copies(payments: DataFrame) -> DataFrame:
@@ -36,7 +39,9 @@ def first_copies(payments: DataFrame) -> DataFrame:
     return seen.where(F.col("first_batch_time") == F.current_timestamp()).select("seq", *PAYMENT_FIELDS)
 
 
-def velocity_alerts(payments: DataFrame, min_payments: int = 4, length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+def velocity_alerts(
+    payments: DataFrame, min_payments: int = 4, length: str = "10 minutes", slide: str = "5 minutes"
+) -> DataFrame:
     """The sliding windows of event time in which a card paid at least ``min_payments`` times."""
     return (
         payments.groupBy("card_id", F.window("event_ts", length, slide))
@@ -94,7 +99,9 @@ def arrival_delays(payments: DataFrame) -> DataFrame:
     )
 
 
-def match_chargebacks(backlog: DataFrame, reports: DataFrame, dispute_days: int = 30, lateness: str | None = None) -> DataFrame:
+def match_chargebacks(
+    backlog: DataFrame, reports: DataFrame, dispute_days: int = 30, lateness: str | None = None
+) -> DataFrame:
     """Join two streams: each distinct report to the payment that it names, if it came within the dispute period.
 
     Either stream may deliver first. By default both are remembered for good. Where rows are known to be

@@ -44,7 +44,8 @@ class HourlyTotals:
             sum_if(is_fraud(), "amount").alias("fraud_amount"),
         )
         both = additions.unionByName(self.table.lookup(additions.select(*self.table.key)))
-        self.table.upsert(both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in HOURLY_MEASURES)), label)
+        totals = both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in HOURLY_MEASURES))
+        self.table.upsert(totals, label)
         self.table.compact(UPSERTS_PER_COMPACTION)
 
 

@@ -28,7 +28,7 @@ from tillwatch.sources.postcodes import read_postcodes
 from tillwatch.storage.files import Location, side_by_side
 from tillwatch.storage.scratch import cached
 from tillwatch.storage.store import Store
-from tillwatch.streaming.sinks import EVERY_SECOND, UPSERTS_PER_COMPACTION, writer_for
+from tillwatch.streaming.sinks import DRAIN, EVERY_SECOND, UPSERTS_PER_COMPACTION, writer_for
 
 log = logging.getLogger(__name__)
 
@@ -65,15 +65,21 @@ def start_screening(
     if not store.cards.exists():
         raise FileNotFoundError(f"the store {store_dir} has no card table; initialise it first")
     messages = read_messages(spark, source, consumer)
+    postcodes = read_postcodes(spark, postcode_file, load_now=interval is not DRAIN)
     job = FraudHistoryScreener if fraud_history else Screener
-    return job(store, read_postcodes(spark, postcode_file), consumer, limits, followers).start(messages, interval)
+    return job(store, postcodes, consumer, limits, followers).start(messages, interval)
 
 
 class Screener:
     """Judges a stream of raw messages and keeps a store up to date."""
 
     def __init__(
-        self, store: Store, postcodes: DataFrame, consumer: str, limits: Limits = Limits(), followers: Sequence[Follower] = ()
+        self,
+        store: Store,
+        postcodes: DataFrame,
+        consumer: str,
+        limits: Limits = Limits(),
+        followers: Sequence[Follower] = (),
     ):
         self.store = store
         self.postcodes = postcodes
@@ -95,11 +101,10 @@ class Screener:
             log.info("batch %s: %d messages", label, count)
             card_ids = lookup_keys(checked, "card_id", count)
             with cached(self.store.cards.lookup(card_ids)) as cards:
-                side_by_side(
-                    self.store.spark,
-                    lambda: self._judge(checked, cards, card_ids, label),
-                    lambda: self.journal.quarantine.append(refused(checked), label),
-                )
+                writes = [lambda: self.journal.quarantine.append(refused(checked), label)]
+                if not self.journal.verdicts.has(label):
+                    writes.append(lambda: self._judge(checked, cards, card_ids, label))
+                side_by_side(self.store.spark, *writes)
                 verdicts = self.journal.verdicts.read_batch(label)
                 self._apply(checked, cards, verdicts, label)
         self.store.cards.compact(UPSERTS_PER_COMPACTION)
