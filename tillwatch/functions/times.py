@@ -14,7 +14,7 @@ def parse_event_time(text: Column) -> Column:
     """A terminal's date text as a timestamp; null unless it has the exact form and names a real moment."""
     year, month, day, clock = text.substr(7, 4), text.substr(4, 2), text.substr(1, 2), text.substr(12, 8)
     iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit("T"), clock, F.lit("Z"))
-    return F.when(text.rlike(DATE_PATTERN), iso.try_cast("timestamp"))
+    return F.when(text.rlike(DATE_PATTERN), iso.try_cast("timestamp_ltz"))
 
 
 def floor_div(number: Column, divisor: int) -> Column:

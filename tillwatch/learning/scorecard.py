@@ -5,17 +5,18 @@ import math
 from dataclasses import asdict, dataclass
 from itertools import islice
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.learning.features import Bands, band_count, band_of, count_cells
 from tillwatch.schemas import TEXT, schema_of
-from tillwatch.storage.scratch import cached
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import KeyedTable
 
 RIDGE_PENALTY = 0.001
+MAX_ITERATIONS = 25
 
 
 @dataclass(frozen=True)
@@ -33,15 +34,12 @@ class Scorecard:
     @classmethod
     def fit(cls, rows: DataFrame, bands: Bands, label: Column) -> "Scorecard":
         """Fit on all ``rows``. If they lack either label, every row gets their smoothed base rate."""
-        with cached(count_cells(rows, bands, label)) as cells:
-            total, positives = (number or 0 for number in cells.agg(F.sum("rows"), F.sum("positives")).first())
-            if positives in (0, total):
-                return cls(bands, math.log((positives + 1) / (total - positives + 1)), {})
-            regression = GeneralizedLinearRegression(
-                family="binomial", weightCol="rows", regParam=RIDGE_PENALTY, tol=0.01
-            )
-            with cached(_indicators(cells, bands)) as examples:
-                model = regression.fit(examples)
+        cells = materialize(count_cells(rows, bands, label))
+        total, positives = (number or 0 for number in cells.agg(F.sum("rows"), F.sum("positives")).first())
+        if positives in (0, total):
+            return cls(bands, math.log((positives + 1) / (total - positives + 1)), {})
+        regression = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS)
+        model = regression.fit(_examples(cells, bands))
         weights = iter(model.coefficients.toArray().tolist())
         points = {feature: list(islice(weights, band_count(edges))) for feature, edges in bands.items()}
         return cls(bands, model.intercept, points)
@@ -72,11 +70,11 @@ def _versions(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema_of(json=TEXT), ["json"])
 
 
-def _indicators(cells: DataFrame, bands: Bands) -> DataFrame:
-    """The cells as weighted examples, with one indicator per band and their share of positives as the label."""
+def _examples(cells: DataFrame, bands: Bands) -> DataFrame:
+    """Each cell as a positive and a negative example with one indicator per band, weighted by its counts."""
+    outcomes = F.stack(F.lit(2), F.lit(1.0), "positives", F.lit(0.0), F.col("rows") - F.col("positives"))
     declared = cells.select(
-        "rows",
-        (F.col("positives") / F.col("rows")).alias("label"),
+        outcomes.alias("label", "weight"),
         *(
             F.col(feature).alias(feature, metadata={"ml_attr": {"type": "nominal", "num_vals": band_count(edges)}})
             for feature, edges in bands.items()
@@ -85,4 +83,4 @@ def _indicators(cells: DataFrame, bands: Bands) -> DataFrame:
     vectors = [f"{feature}_bands" for feature in bands]
     encoded = OneHotEncoder(inputCols=list(bands), outputCols=vectors, dropLast=False).fit(declared).transform(declared)
     assembled = VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
-    return assembled.select("features", "label", "rows")
+    return assembled.where(F.col("weight") > 0).select("features", "label", "weight")
