@@ -1,5 +1,6 @@
 """The rules and the way in which genuine payments move a card's state."""
 
+import logging
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -52,8 +53,9 @@ def judge(spark, payments, limits=Limits()):
     usual, new = (500, 1000, 1, at(0)), (0, 0, 0, None)
     special = {2: new, 13: new, 3: (199, *usual[1:]), 4: (200, *usual[1:]), 12: (500, None, 1, at(0))}
     profiles = spark.createDataFrame([(card, *special.get(card, usual)) for card in range(2, 14)], PROFILES)
-    on_the_equator = [(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 0.0, 10.0)]
-    places = spark.createDataFrame(on_the_equator, "postcode int, lat double, lon double")
+    street = [(100 + door, door / 10_000, door / 10_000) for door in range(200)]
+    points = [(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 0.0, 10.0), *street]
+    places = spark.createDataFrame(points, "postcode int, lat double, lon double")
     rows = [(seq, card, amount, postcode, at(second)) for seq, (card, amount, postcode, second) in enumerate(payments)]
     verdicts = score_history(spark.createDataFrame(rows[::-1], PAYMENTS), profiles, places, limits)
     return [(row.status, row.reason) for row in sorted(verdicts.collect(), key=lambda row: row.seq)]
@@ -73,10 +75,13 @@ def test_hot_card_keeps_its_state_through_pieces_that_accept_nothing(strained):
     assert [reason for _, reason in judge(strained, payments)] == ["passed", *["over_ucl"] * 300, "too_fast", "passed"]
 
 
-def test_hot_card_in_constant_use_in_two_places_stays_where_it_first_went(strained):
-    # Walks from the two places never accept the same payment, so no piece can forget its opening state.
-    payments = [(5, 10, postcode, 10_000 + step) for step in range(15) for postcode in (3, 1)]
-    assert [reason for _, reason in judge(strained, payments)] == ["passed", "too_fast"] * 15
+def test_hot_card_in_constant_use_in_two_places_is_settled_in_a_few_passes(strained, caplog):
+    # The card leaves for postcode 3 at once. A walk from its seed follows a copy down its home street.
+    caplog.set_level(logging.INFO, "tillwatch")
+    payments = [(5, 10, 3, 10_000)]
+    payments += [(5, 10, postcode, second) for second in range(1, 129) for postcode in (3, 100 + second)]
+    assert [reason for _, reason in judge(strained, payments)] == ["passed", *["passed", "too_fast"] * 128]
+    assert "walking 64 pieces" in caplog.messages[0] and 3 < len(caplog.messages) < 8
 
 
 def test_payments_that_are_not_genuine_leave_no_trace(spark, odd_dir):

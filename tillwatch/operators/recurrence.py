@@ -5,9 +5,11 @@ the rest: one shuffle brings each key's seed and rows together and sorts them, a
 in Arrow batches that hold many keys at once. A task never holds more than one batch.
 
 A hot key is cut into pieces that are walked in parallel from a guessed opening state. The guesses are
-corrected from the closing states of the earlier pieces until none changes, which makes them exact.
+corrected from the closing states of the earlier pieces until none changes, which makes them exact. The
+number of pieces is bounded by the number of shuffle partitions (see ``skew``), not by the data.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -22,7 +24,11 @@ from pyspark.sql.types import DataType
 from tillwatch.operators.ordered import earlier_pieces
 from tillwatch.operators.skew import PIECE, cut_into_pieces
 from tillwatch.schemas import schema_of
-from tillwatch.storage.scratch import materialize_counting
+from tillwatch.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+PASSES_BEFORE_FRESH_GUESS = 4
 
 ROLE = "_role"
 SEED, ROW, END = 0, 1, 2
@@ -95,34 +101,55 @@ class _Recurrence:
     def exact_openings(self, hot_rows: DataFrame, seeds: DataFrame) -> DataFrame:
         """The true opening state of every piece of the hot keys.
 
-        Walks from different openings meet for good at the first row that both accept, so two passes
-        usually do. Each pass settles at least the first open piece of every key, so the loop ends.
+        ``guesses`` has a row per piece: the key's seed, the guessed ``_opening``, the ``_closing`` that the
+        last walk reached, and whether that walk is ``_stale``. A key's first stale piece always has its true
+        opening, so every pass settles at least that one. Usually two passes settle all, because walks from
+        different openings meet for good at the first row that both accept.
+        """
+        seeded = F.struct(*self._state)
+        pieces = hot_rows.select(self.key, PIECE).distinct().join(seeds, self.key, "left")
+        guesses = materialize(pieces.withColumns({"_opening": seeded, "_closing": seeded, "_stale": F.lit(True)}))
+        passes, patience = 0, PASSES_BEFORE_FRESH_GUESS
+        while stale := [piece for (piece,) in guesses.where("_stale").select(PIECE).collect()]:
+            passes += 1
+            log.info("hot keys, pass %d: walking %d pieces", passes, len(stale))
+            chosen = F.col(PIECE).isin(stale)
+            closings = self.walk(hot_rows.where(chosen), self._openings(guesses.where(chosen)), emit=END)
+            guesses = self._corrected(guesses, closings)
+            if passes == patience:
+                guesses, patience = self._guessed_afresh(guesses), 2 * patience
+            guesses = materialize(guesses)
+        return self._openings(guesses)
+
+    @property
+    def _state(self) -> list[str]:
+        return [name for walk in self.walks for name in walk.state]
+
+    def _openings(self, guesses: DataFrame) -> DataFrame:
+        fixed = [name for name in self.seed_columns if name not in self._state]
+        return guesses.select(self.key, PIECE, *fixed, "_opening.*")
+
+    def _corrected(self, guesses: DataFrame, closings: DataFrame) -> DataFrame:
+        """Let each piece open with what the earlier ones now close with. If that is news, it is stale."""
+        walked = closings.select(self.key, PIECE, F.struct(*self._state).alias("_walked"))
+        inherited = F.struct(*(self._inherited(name).alias(name) for name in self._state))
+        return (
+            guesses.join(walked, [self.key, PIECE], "left")
+            .withColumn("_closing", F.coalesce("_walked", "_closing"))
+            .withColumns({"_opening": inherited, "_stale": ~inherited.eqNullSafe(F.col("_opening"))})
+            .drop("_walked")
+        )
+
+    def _guessed_afresh(self, guesses: DataFrame) -> DataFrame:
+        """Guess the last state known to be true for all the pieces after it.
+
+        Corrections that keep coming mean that the state has moved for good, say to another city. Walks from
+        the seed never get there, and would be put right only one piece per pass.
         """
-        state = [name for walk in self.walks for name in walk.state]
-        fixed = [name for name in self.seed_columns if name not in state]
-        ids = [self.key, PIECE]
-        seeded = F.struct(*state)
-        guesses, stale = materialize_counting(
-            hot_rows.select(*ids)
-            .distinct()
-            .join(seeds, self.key, "left")
-            .withColumns({"_opening": seeded, "_closing": seeded, "_stale": F.lit(True)})
+        known = F.first(F.when(F.col("_stale"), F.col("_opening")), ignorenulls=True).over(earlier_pieces(self.key))
+        return guesses.withColumns(
+            {"_opening": F.coalesce(known, "_opening"), "_stale": F.col("_stale") | known.isNotNull()}
         )
-        while stale:
-            openings = guesses.where("_stale").select(*ids, *fixed, "_opening.*")
-            # One row per piece, so the number of shuffle partitions bounds this broadcast.
-            rows = hot_rows.join(F.broadcast(openings.select(*ids)), ids, "left_semi")
-            closings = self.walk(rows, openings, emit=END).select(*ids, F.struct(*state).alias("_walked"))
-            revised = (
-                guesses.join(closings, ids, "left")
-                .withColumn("_closing", F.coalesce("_walked", "_closing"))
-                .withColumn("_inherited", F.struct(*(self._inherited(name).alias(name) for name in state)))
-                .withColumn("_stale", ~F.col("_inherited").eqNullSafe(F.col("_opening")))
-                .withColumn("_opening", F.col("_inherited"))
-                .drop("_walked", "_inherited")
-            )
-            guesses, stale = materialize_counting(revised, F.col("_stale"))
-        return guesses.select(*ids, *fixed, "_opening.*")
 
     def _inherited(self, name: str) -> Column:
         """A state column as the last earlier piece that changed it left it, or else as it was seeded."""
