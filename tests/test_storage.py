@@ -9,7 +9,7 @@ from tillwatch.operators.cards import type_profiles
 from tillwatch.plans import backlog, ingest, upkeep
 from tillwatch.schemas import LONG, TEXT, schema_of
 from tillwatch.sources.dataset import Dataset
-from tillwatch.storage.scratch import materialize
+from tillwatch.storage.scratch import materialize, scratch_scope
 from tillwatch.storage.store import Store
 from tillwatch.storage.tables import KeyedTable, PartitionedTable, Table
 
@@ -91,12 +91,16 @@ def test_publishing_a_partition_again_leaves_the_others_untouched(spark, tmp_pat
     assert table.partitions()["2024-01"].path == january
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path):
+def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    files = materialize(session.range(3)).inputFiles()
-    assert files and all(str(tmp_path) in file for file in files)
+    lasting = materialize(session.range(3))
+    with scratch_scope():
+        assert materialize(lasting).count() == 3
+        assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1
+    assert lasting.count() == 3
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -45,13 +46,22 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not deliver {self.path} to {target.path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A folder with a new random name that is removed, at the latest, when the application ends.
+
+    It is the only kind of path that this package ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillwatch-scratch-{uuid.uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
 
 def write_folder(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return its rows as stored. An existing path is an error."""

@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.storage.files import Location, write_folder
+from tillwatch.storage.files import TemporaryFolder, write_folder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,14 +26,9 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared root."""
-    return f"{shared_root(spark)}/tillwatch-{purpose}-{uuid.uuid4().hex}"
-
-
 def output_path(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir`` if it is given, else a fresh folder under the shared root."""
-    return str(out_dir).rstrip("/") if out_dir else fresh_path(spark, "output")
+    return str(out_dir).rstrip("/") if out_dir else f"{shared_root(spark)}/tillwatch-output-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,9 +40,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts until the application ends, and cut their lineage."""
-    folder = Location(rows.sparkSession, fresh_path(rows.sparkSession, "scratch"))
-    folder.make_temporary_folder()
+    """Compute ``rows`` once into a scratch table, which cuts their lineage.
+
+    The table lasts until the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
+    folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return write_folder(rows, f"{folder.path}/rows")
 
 
@@ -56,6 +58,14 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return stored, counter.get["rows"]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within a block, so that a stream doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Their lineage stays, so a loss is recomputed."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.cards import merge_writes, profile_writes, type_profiles, typed_writes, verdict_writes
 from tillwatch.operators.decode import accepted, check_messages
 from tillwatch.operators.scoring import score_between_writes
-from tillwatch.streaming.screening import Screener
+from tillwatch.streaming.screening import Batch, Screener
 
 # At equal times writes go first, by put id, and then messages, by seq.
 FEED_ORDER = ("at", "is_message", "seq")
@@ -36,16 +36,16 @@ class LiveProfileScreener(Screener):
             }
         )
 
-    def _score(self, checked: DataFrame, cards: DataFrame) -> DataFrame:
-        payments = accepted(checked.where("is_message")).drop("write")
-        writes = typed_writes(_writes(checked))
-        return score_between_writes(payments, writes, type_profiles(cards), self.postcodes, FEED_ORDER, self.limits)
+    def _score(self, batch: Batch) -> DataFrame:
+        payments = accepted(batch.checked.where("is_message")).drop("write")
+        writes, profiles = typed_writes(_writes_in(batch)), type_profiles(batch.cards)
+        return score_between_writes(payments, writes, profiles, self.postcodes, FEED_ORDER, self.limits)
 
-    def _apply(self, checked: DataFrame, cards: DataFrame, verdicts: DataFrame, label: str) -> None:
-        timed = verdicts.join(checked.where("is_message").select(*FEED_ORDER), "seq")
-        writes = _writes(checked).unionByName(verdict_writes(timed, FEED_ORDER))
-        self.store.apply(verdicts, label, merge_writes(cards, writes, FEED_ORDER))
+    def _apply(self, batch: Batch, verdicts: DataFrame) -> None:
+        timed = verdicts.join(batch.checked.where("is_message").select(*FEED_ORDER), "seq")
+        writes = _writes_in(batch).unionByName(verdict_writes(timed, FEED_ORDER))
+        self.store.apply(verdicts, batch.label, merge_writes(batch.cards, writes, FEED_ORDER))
 
 
-def _writes(checked: DataFrame) -> DataFrame:
-    return checked.where(~F.col("is_message")).select(*FEED_ORDER, "write.*").distinct()
+def _writes_in(batch: Batch) -> DataFrame:
+    return batch.checked.where(~F.col("is_message")).select(*FEED_ORDER, "write.*").distinct()

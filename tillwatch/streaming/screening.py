@@ -10,6 +10,7 @@ state that it has itself moved; it only makes the writes that are still missing.
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tillwatch.sources.broker import Topic
 from tillwatch.sources.messages import read_messages
 from tillwatch.sources.postcodes import read_postcodes
 from tillwatch.storage.files import Location, side_by_side
-from tillwatch.storage.scratch import cached
+from tillwatch.storage.scratch import cached, materialize, scratch_scope
 from tillwatch.storage.store import Store
 from tillwatch.streaming.sinks import DRAIN, EVERY_SECOND, UPSERTS_PER_COMPACTION, writer_for
 
@@ -70,8 +71,21 @@ def start_screening(
     return job(store, postcodes, consumer, limits, followers).start(messages, interval)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch: its label, its checked messages, their card ids and those cards' stored rows."""
+
+    label: str
+    checked: DataFrame
+    card_ids: DataFrame
+    cards: DataFrame
+
+
 class Screener:
-    """Judges a stream of raw messages and keeps a store up to date."""
+    """Judges a stream of raw messages and keeps a store up to date.
+
+    A variant overrides how the feed is checked, how a batch is scored, or how its verdicts are applied.
+    """
 
     def __init__(
         self,
@@ -94,38 +108,41 @@ class Screener:
         slim = checked.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
         return writer_for(slim, self.journal.checkpoint, interval).foreachBatch(self._screen_batch).start()
 
-    def _screen_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _screen_batch(self, rows: DataFrame, batch_id: int) -> None:
         label = f"{self.consumer}.{batch_id}"
-        with cached(batch) as checked:
+        with cached(rows) as checked:
             count = checked.count()
             log.info("batch %s: %d messages", label, count)
             card_ids = lookup_keys(checked, "card_id", count)
             with cached(self.store.cards.lookup(card_ids)) as cards:
-                writes = [lambda: self.journal.quarantine.append(refused(checked), label)]
-                if not self.journal.verdicts.has(label):
-                    writes.append(lambda: self._judge(checked, cards, card_ids, label))
-                side_by_side(self.store.spark, *writes)
-                verdicts = self.journal.verdicts.read_batch(label)
-                self._apply(checked, cards, verdicts, label)
+                batch = Batch(label, checked, card_ids, cards)
+                verdicts, _ = side_by_side(
+                    self.store.spark,
+                    lambda: self._stored_verdicts(batch),
+                    lambda: self.journal.quarantine.append(refused(checked), label),
+                )
+                self._apply(batch, verdicts)
         self.store.cards.compact(UPSERTS_PER_COMPACTION)
         for follower in self.followers:
             follower(verdicts, label)
 
+    def _stored_verdicts(self, batch: Batch) -> DataFrame:
+        """The batch's verdicts from the journal, which are made and stored first unless this is a retry."""
+        table = self.journal.verdicts
+        if not table.has(batch.label):
+            rejections = refused(batch.checked).select("seq", F.lit(REJECTED).alias("status"), "reason")
+            with scratch_scope():
+                table.append(self._score(batch).unionByName(rejections, allowMissingColumns=True), batch.label)
+        return table.read_batch(batch.label)
+
     def _check(self, messages: DataFrame) -> DataFrame:
         return check_messages(messages.select("seq", "payload"))
 
-    def _score(self, checked: DataFrame, cards: DataFrame) -> DataFrame:
-        return score_history(accepted(checked), type_profiles(cards), self.postcodes, self.limits)
-
-    def _judge(self, checked: DataFrame, cards: DataFrame, card_ids: DataFrame, label: str) -> None:
-        self._record(self._score(checked, cards), checked, label)
-
-    def _record(self, verdicts: DataFrame, checked: DataFrame, label: str) -> None:
-        rejections = refused(checked).select("seq", F.lit(REJECTED).alias("status"), "reason")
-        self.journal.verdicts.append(verdicts.unionByName(rejections, allowMissingColumns=True), label)
+    def _score(self, batch: Batch) -> DataFrame:
+        return score_history(accepted(batch.checked), type_profiles(batch.cards), self.postcodes, self.limits)
 
-    def _apply(self, checked: DataFrame, cards: DataFrame, verdicts: DataFrame, label: str) -> None:
-        self.store.apply(verdicts, label, upsert_card_state(cards, verdicts, changed_only=True))
+    def _apply(self, batch: Batch, verdicts: DataFrame) -> None:
+        self.store.apply(verdicts, batch.label, upsert_card_state(batch.cards, verdicts, changed_only=True))
 
 
 class FraudHistoryScreener(Screener):
@@ -138,12 +155,10 @@ class FraudHistoryScreener(Screener):
         self.store.defrauded.upsert(defrauded_cards(self.store.ledger.read()), f"{self.consumer}.start")
         return super().start(messages, interval)
 
-    def _judge(self, checked: DataFrame, cards: DataFrame, card_ids: DataFrame, label: str) -> None:
-        with cached(self._score(checked, cards)) as verdicts:
-            verdicts.count()
-            self._record(rule_fraud_history(verdicts, self.store.defrauded.lookup(card_ids)), checked, label)
+    def _score(self, batch: Batch) -> DataFrame:
+        return rule_fraud_history(materialize(super()._score(batch)), self.store.defrauded.lookup(batch.card_ids))
 
-    def _apply(self, checked: DataFrame, cards: DataFrame, verdicts: DataFrame, label: str) -> None:
-        super()._apply(checked, cards, verdicts, label)
-        self.store.defrauded.upsert(defrauded_cards(verdicts), label)
+    def _apply(self, batch: Batch, verdicts: DataFrame) -> None:
+        super()._apply(batch, verdicts)
+        self.store.defrauded.upsert(defrauded_cards(verdicts), batch.label)
         self.store.defrauded.compact(UPSERTS_PER_COMPACTION)
