@@ -77,6 +77,13 @@ def test_superseded_folders_are_not_needed_after_compaction(open_table, frame):
     assert open_table().has("change")
 
 
+def test_stream_cannot_go_on_in_a_table_whose_progress_is_lost(open_table, frame):
+    assert open_table().checkpoint()
+    open_table().upsert(frame((1, "a")), "batch.0")
+    with pytest.raises(FileNotFoundError, match="saved progress"):
+        open_table().checkpoint()
+
+
 def test_label_cannot_leave_the_table_folder(spark, tmp_path, frame):
     with pytest.raises(ValueError):
         Table(spark, str(tmp_path), SCHEMA).append(frame((1, "a")), "../elsewhere")

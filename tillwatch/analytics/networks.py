@@ -84,7 +84,10 @@ def spread_risk(backlog: DataFrame, chargebacks: DataFrame, steps: int = 10, res
 
 
 def hotspots(ledger: DataFrame, postcodes: DataFrame, radius_km: float = 25.0, min_frauds: int = 2) -> DataFrame:
-    """Join the postcodes with above-average fraud into chains of neighbours at most ``radius_km`` apart."""
+    """Join the postcodes with above-average fraud into chains of neighbours at most ``radius_km`` apart.
+
+    The ledger is first reduced to one row per known postcode, so the geometry doesn't grow with it.
+    """
     places = materialize(fraud_by_postcode(ledger).join(postcodes.select("postcode", "lat", "lon"), "postcode"))
     all_frauds, all_entries = places.agg(F.sum("n_fraud"), F.sum("n_entries")).first()
     frauds, entries = F.col("n_fraud").cast("decimal(19,0)"), F.col("n_entries").cast("decimal(19,0)")

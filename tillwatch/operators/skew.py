@@ -20,6 +20,8 @@ from tillwatch.storage.scratch import cached, materialize
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 SAMPLES_PER_HOT_KEY = 500
+
+# About what a payment takes in Parquet. It only decides which inputs are too small to be worth sampling.
 STORED_BYTES_PER_ROW = 40
 
 PIECE = "_piece"
@@ -65,8 +67,8 @@ def find_hot_keys(rows: DataFrame, key: str, row_id: str) -> HotKeys:
     """Estimate the hot values of ``key`` from a thin, repeatable sample.
 
     The sample is picked by a hash of ``row_id``, a column that tells a key's rows apart. Unlike a
-    random sample, such a filter is pushed below parsing and joins, so it costs a scan of two columns.
-    An input that is smaller than a single hot key isn't sampled at all.
+    random sample, such a filter is pushed below parsing and joins, so it costs little more than a scan.
+    An input of a few megabytes isn't sampled at all.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -1,6 +1,5 @@
 """The stored state of one screening installation."""
 
-import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +8,7 @@ from tillwatch import schemas
 from tillwatch.operators.cards import upsert_card_state
 from tillwatch.operators.ledger import ledger_writes
 from tillwatch.storage.files import side_by_side
-from tillwatch.storage.tables import KeyedTable, Table
-
-JOURNAL_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+from tillwatch.storage.tables import LABEL, KeyedTable, Table
 
 
 class Store:
@@ -39,7 +36,7 @@ class Store:
 
     def journal(self, name: str) -> "Journal":
         """The records of one consumer or backlog job."""
-        if not JOURNAL_NAME.fullmatch(name):
+        if not LABEL.fullmatch(name):
             raise ValueError(f"a consumer name may hold only letters, digits, '_', '.' and '-', got {name!r}")
         return Journal(self.spark, f"{self.path}/journals/{name}")
 
@@ -58,10 +55,9 @@ class Store:
 
 
 class Journal:
-    """What one consumer has done: its verdicts, its refused messages and where its progress is saved."""
+    """What one consumer has done: its verdicts, with which its progress is saved, and its refused messages."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.verdicts = Table(spark, f"{path}/verdicts", schemas.VERDICTS)
         self.quarantine = Table(spark, f"{path}/quarantine", schemas.QUARANTINE)
-        self.checkpoint = f"{path}/checkpoint"

@@ -4,7 +4,7 @@ Plain Parquet has no MERGE, and overwriting a folder loses it if the job fails h
 goes to a new numbered folder, and counts only once an empty marker file stands beside it::
 
     ledger/00000001/    ledger/_00000001.whole.initial
-    ledger/00000002/    ledger/_00000002.part.tills-0
+    ledger/00000002/    ledger/_00000002.part.tills.0
 
 A write has a label, and repeating a label does nothing: that is what makes a retried micro-batch or a
 restarted job harmless. Nothing is overwritten or deleted, so readers are never disturbed. A table has
@@ -52,10 +52,16 @@ class Table:
         markers = sorted(filter(None, map(MARKER.fullmatch, names)), key=lambda marker: int(marker[1]))
         self._writes = {marker[3]: Write(f"{self.location.path}/{marker[1]}", marker[2]) for marker in markers}
 
-    @property
     def checkpoint(self) -> str:
-        """Where a stream that fills this table saves its progress, so that the two stay together."""
-        return f"{self.location.path}/_checkpoint"
+        """Where the stream that fills this table saves its progress.
+
+        A stream that had lost its progress would number its batches from 0 again, and have them ignored as
+        repeats. So a table with rows but no checkpoint is an error.
+        """
+        folder = self.location / "_checkpoint"
+        if self.exists() and not folder.exists():
+            raise FileNotFoundError(f"the saved progress {folder.path} is missing; start again under a new name")
+        return folder.path
 
     def exists(self) -> bool:
         """Whether any write has finished."""

@@ -42,7 +42,10 @@ def first_copies(payments: DataFrame) -> DataFrame:
 def velocity_alerts(
     payments: DataFrame, min_payments: int = 4, length: str = "10 minutes", slide: str = "5 minutes"
 ) -> DataFrame:
-    """The sliding windows of event time in which a card paid at least ``min_payments`` times."""
+    """The sliding windows of event time in which a card paid at least ``min_payments`` times.
+
+    A window's state is two totals and the set of postcodes seen, however many payments it has.
+    """
     return (
         payments.groupBy("card_id", F.window("event_ts", length, slide))
         .agg(

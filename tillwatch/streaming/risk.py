@@ -31,4 +31,4 @@ def start_risk_scoring(
             scored = with_own_features(rows, profiles, postcodes).withColumn("risk", model.probability())
             risks.append(scored, f"batch.{batch_id}")
 
-    return writer_for(payments, risks.checkpoint, interval).foreachBatch(score_batch).start()
+    return writer_for(payments, risks.checkpoint(), interval).foreachBatch(score_batch).start()

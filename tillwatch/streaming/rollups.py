@@ -60,7 +60,7 @@ class LiveLimits:
         self.chart = chart
 
     def start(self, ledger: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
-        writer = writer_for(ledger, self.table.checkpoint, interval)
+        writer = writer_for(ledger, self.table.checkpoint(), interval)
         return writer.foreachBatch(lambda entries, batch_id: self.add(entries, f"batch.{batch_id}")).start()
 
     def add(self, entries: DataFrame, label: str) -> None:

@@ -106,7 +106,8 @@ class Screener:
         """Start the query. Each batch's raw count is logged, and is in its progress as ``feed.messages``."""
         checked = self._check(messages.observe("feed", F.count("*").alias("messages")))
         slim = checked.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
-        return writer_for(slim, self.journal.checkpoint, interval).foreachBatch(self._screen_batch).start()
+        writer = writer_for(slim, self.journal.verdicts.checkpoint(), interval)
+        return writer.foreachBatch(self._screen_batch).start()
 
     def _screen_batch(self, rows: DataFrame, batch_id: int) -> None:
         label = f"{self.consumer}.{batch_id}"

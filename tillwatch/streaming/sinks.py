@@ -35,14 +35,14 @@ def writer_for(stream: DataFrame, checkpoint: str, interval: str | None) -> Data
 
 def start_upserts(totals: DataFrame, table: KeyedTable, interval: str | None = EVERY_SECOND) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, writing only the rows that each batch changes."""
-    writer = writer_for(totals, table.checkpoint, interval).outputMode("update")
+    writer = writer_for(totals, table.checkpoint(), interval).outputMode("update")
     with _state_on_disk(totals.sparkSession):
         return writer.foreachBatch(lambda rows, batch_id: table.upsert(rows, f"batch.{batch_id}")).start()
 
 
 def start_appends(updates: DataFrame, table: Table, interval: str | None = EVERY_SECOND) -> StreamingQuery:
     """Append all that a stream emits in update mode to ``table``."""
-    writer = writer_for(updates, table.checkpoint, interval).outputMode("update")
+    writer = writer_for(updates, table.checkpoint(), interval).outputMode("update")
     with _state_on_disk(updates.sparkSession):
         return writer.foreachBatch(lambda rows, batch_id: table.append(rows, f"batch.{batch_id}")).start()
 
