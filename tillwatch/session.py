@@ -9,7 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every expression is a large part of a micro-batch's latency.
+    # Leaves room for all the code that a micro-batch generates, so that the next one compiles none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression adds to every micro-batch's latency.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
