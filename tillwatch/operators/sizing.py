@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.constants import constant
+
 UNKNOWN_BYTES = 2**63 - 1
 
 # Spark gives a scan at most one task per this many bytes, by default.
@@ -37,11 +39,21 @@ def cut_points(rows: DataFrame, position: Column, slices: int) -> list[int]:
     """The ``slices - 1`` rising values of a whole-number column that divide the rows about evenly."""
     if slices < 1:
         raise ValueError(f"there must be at least one slice, got {slices}")
-    fractions = [number / slices for number in range(1, slices + 1)]
-    (quantiles,) = rows.agg(F.percentile_approx(position, fractions)).first()
+    fractions = constant([number / slices for number in range(1, slices + 1)], "array<double>")
+    (quantiles,) = rows.agg(F.percentile_approx(position, fractions, max(10_000, 10 * slices))).first()
     return (quantiles or [0] * slices)[:-1]
 
 
 def slice_number(position: Column, cuts: list[int]) -> Column:
     """The slice that ``position`` falls into, from 0. A cut point is the last value of its slice."""
-    return F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: position > cut))
+    return count_below(constant(cuts, "array<long>"), position, len(cuts))
+
+
+def count_below(rising: Column, position: Column, longest: int) -> Column:
+    """How many values of a sorted array of at most ``longest`` lie below ``position``, by bisection; 0 for nulls."""
+    strides = constant([2**power for power in reversed(range(longest.bit_length()))], "array<int>")
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda passed, stride: F.when(F.get(rising, passed + stride - 1) < position, passed + stride).otherwise(passed),
+    )

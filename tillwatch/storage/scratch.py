@@ -1,7 +1,6 @@
 """Working folders under ``spark.checkpoint.dir``, which outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -27,8 +26,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes: ``out_dir`` if it is given, else a fresh folder under the shared root."""
-    return str(out_dir).rstrip("/") if out_dir else f"{shared_root(spark)}/tillwatch-output-{uuid.uuid4().hex}"
+    """Where a job writes: ``out_dir`` if it is given, else a new shared folder that goes with the application."""
+    return str(out_dir).rstrip("/") if out_dir else f"{TemporaryFolder(spark, shared_root(spark)).path}/output"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
