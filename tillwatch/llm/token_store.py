@@ -5,6 +5,7 @@ commits a manifest of the files that successful attempts wrote, with each one's
 the manifest alone, so a lost executor or a speculative task leaves at worst a file that nothing names.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -24,13 +25,16 @@ from tillwatch.llm.ragged import from_lists, list_bounds, to_lists
 from tillwatch.llm.running import with_totals_before
 from tillwatch.llm.texts import id_and_text, text_blocks
 from tillwatch.llm.tokenizing import StretchEncoder, TokenizerFile
-from tillwatch.operators.sizing import cut_points, slice_number
+from tillwatch.operators.sizing import cut_points, input_bytes, slice_number
 from tillwatch.operators.skew import shuffle_partitions
 from tillwatch.storage.files import Location
 from tillwatch.storage.scratch import materialize
 
 MANIFEST = "file string, first_token long, tokens long, documents long, bytes long"
 
+# The stored text that one task encodes. The longer it runs, the more of the words it has met before.
+RANGE_BYTES = 128 * 2**20
+
 # Wanted positions meet their file by a join on the position divided by this.
 POSITIONS_PER_KEY = 2**20
 
@@ -62,7 +66,9 @@ class TokenStore:
         store = cls(spark, folder.path)
 
         # Unlike a sort, finding the ranges by quantiles reads only the ids.
-        texts, parts = id_and_text(documents), shuffle_partitions(spark)
+        texts = id_and_text(documents)
+        stored_bytes = input_bytes(texts, unknown=shuffle_partitions(spark) * RANGE_BYTES)
+        parts = max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes / RANGE_BYTES))
         part = slice_number(F.col("doc_id"), cut_points(texts, F.col("doc_id"), parts))
         ordered = texts.repartitionById(parts, part).sortWithinPartitions("doc_id", "text")
         write = partial(_write_files, store._folder(), tokenizer, tokenizer.cuts_at_spaces(), end_id, file_tokens)
