@@ -116,7 +116,7 @@ def move_to_best_class(state: WordClasses, unit: int, neighbours: np.ndarray, co
         bigrams[target, target] += sign * repeats
 
     shift(state.of_unit[unit], -1)
-    now, within, totals = _x_log_x(bigrams), bigrams.diagonal(), bigrams.sum(axis=1)
+    now, within, totals = _x_log_x(bigrams), bigrams.diagonal(), bigrams.sum(axis=1) + before
     in_row, in_column = _x_log_x(bigrams + after) - now, _x_log_x(bigrams.T + before) - now.T
     gain = (
         (in_row + in_column).sum(axis=1, where=~np.eye(classes, dtype=bool))
