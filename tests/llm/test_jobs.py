@@ -84,7 +84,8 @@ def test_balanced_shards_hold_near_equal_bytes(spark, data_dir, texts):
 
 
 def test_license_findings_count_every_key_phrase(spark, data_dir, texts):
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    wordings = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
+    phrases = {label: wording.split() for label, wording in wordings.items()}
     rows = per_document(jobs.license_findings(spark, data_dir), texts)
     for row in rows:
         words = brute_force.license_words(texts[row.doc_id])
@@ -95,7 +96,8 @@ def test_license_findings_count_every_key_phrase(spark, data_dir, texts):
             if words[start : start + len(phrase)] == phrase
         }
         labels = sorted(set(places.values()))
-        assert row[1:6] == (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(labels))
+        extent = min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(places), *extent, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and (0 < row.score <= 1) == bool(row.labels)
     assert any(row.labels != row.base_labels for row in rows)
 

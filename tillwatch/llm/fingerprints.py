@@ -5,14 +5,15 @@ minimum-hash signature of that dictionary, and the likeness of two fingerprints
 of the dictionaries. Unrelated texts in one language share their shortest phrases, so they score about 0.2 to 0.3.
 """
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.hashing import NO_MINIMUM, bucket_minima
+from tillwatch.llm.hashing import NO_MINIMUM, bucket_minima, scramble
 from tillwatch.llm.ragged import bounds_of
 from tillwatch.llm.texts import block_slices, pack_rows, raw_bytes, unpack_rows, whole_text
 
@@ -20,6 +21,9 @@ from tillwatch.llm.texts import block_slices, pack_rows, raw_bytes, unpack_rows,
 BUCKETS = 128
 MARK, MARKS = "<u2", 2**16 - 1
 
+# The phrases of so many bytes of text are hashed together, while they are still in the processor's cache.
+PARSED_AT_ONCE = 2**14
+
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """``doc_id`` and :func:`phrase_fingerprint` of every row, repeated ones and null ids too, without a shuffle."""
@@ -49,16 +53,21 @@ def lz_phrases(text: str) -> set[str]:
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
     signatures = np.zeros((len(texts), BUCKETS), MARK)
-    for rows in block_slices(raw_bytes(texts)[1]):
-        hashes = [
-            np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, phrases)), np.uint64, len(phrases))
-            for phrases in map(lz_phrases, texts[rows].to_pylist())
-        ]
-        minima = bucket_minima(np.concatenate(hashes), bounds_of([len(one) for one in hashes]), BUCKETS)
+    for rows in block_slices(raw_bytes(texts)[1], PARSED_AT_ONCE):
+        dictionaries = [list(lz_phrases(text)) for text in texts[rows].to_pylist()]
+        hashes = _phrase_hashes(list(chain.from_iterable(dictionaries)))
+        minima = bucket_minima(hashes, bounds_of(list(map(len, dictionaries))), BUCKETS)
         signatures[rows] = np.where(minima == NO_MINIMUM, 0, minima % MARKS + 1)
     return pack_rows(signatures)
 
 
+def _phrase_hashes(phrases: list[str]) -> np.ndarray:
+    """A 64-bit hash of each phrase, from the sum of those of its bytes, each with its place."""
+    data, bounds = raw_bytes(pa.array(phrases, pa.string()))
+    places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds)) + 1
+    return scramble(np.add.reduceat(scramble((places << 8 | data).view(np.uint64)), bounds[:-1]))
+
+
 def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     ours, theirs = (unpack_rows(side.fill_null(bytes(2 * BUCKETS)), MARK, BUCKETS) for side in (left, right))
     used = np.count_nonzero(ours | theirs, axis=1)

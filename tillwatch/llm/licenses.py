@@ -124,7 +124,8 @@ class _Scanner:
         places = np.arange(len(known)) + np.cumsum(np.diff(known + rows, prepend=-1) > 1)
         stream = np.full(places.max(initial=-1) + 1, UNKNOWN_WORD)
         stream[places] = tokens[known]
-        states, lengths = (np.array(found, int)[places] for found in self.automaton.matching_statistics(stream.tolist()))
+        statistics = self.automaton.matching_statistics(stream.tolist())
+        states, lengths = (np.array(column, int)[places] for column in statistics)
         notable = self.notable[states]
         return zip(*(column[notable].tolist() for column in (rows, known - words.bounds[rows], states, lengths)))
 

@@ -23,7 +23,9 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, importance: np.ndarray, prior: Linear, ridge: float) -> Linear:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, importance: np.ndarray, prior: Linear, ridge: float
+) -> Linear:
     """Minimise the weighted log loss plus ``ridge / 2`` times the squared distance from ``prior``, by Newton steps."""
     design = np.column_stack([features, np.ones(len(features))])
     centre = np.append(prior.weights, prior.intercept)

@@ -70,9 +70,10 @@ class Mix:
 
     def allocation(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``inclusion``, ``copies``, ``taken``."""
-        planned = _with_sources(self.tickets, self.sources).withColumns({"inclusion": _inclusion(), "copies": _copies()})
-        taken = (F.col("copies") * F.col("size")).alias("taken")
-        return planned.select("doc_id", "size", "source_size", "target", "inclusion", "copies", taken)
+        planned = _with_sources(self.tickets, self.sources).select(
+            "doc_id", "size", "source_size", "target", _inclusion().alias("inclusion"), _copies().alias("copies")
+        )
+        return planned.withColumn("taken", F.col("copies") * F.col("size"))
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mixed corpus: each row of ``documents``, unchanged, as many times as the mix takes it."""
@@ -112,7 +113,7 @@ def plan_mix(
     sources = materialize(_targets(kinds, weights, share, max_copies))
 
     # Probabilities grow with importance until they reach 1, and in expectation they take the sample's words.
-    candidates = kinds.select("source_key", (F.col("importance") * F.col("size")).alias("rate"), F.col("size").alias("cap"))
+    candidates = kinds.selectExpr("source_key", "importance * size AS rate", "size AS cap")
     scales = _fill_levels(candidates, sources.select("source_key", F.col("sample_words").alias("amount")), "source_key")
     sources = materialize(sources.join(scales.withColumnRenamed("level", "scale"), "source_key", "left"))
 

@@ -137,7 +137,8 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 
 def _examples(pupils: DataFrame, chosen: DataFrame, weight: float = 1.0) -> pa.RecordBatch:
     """Collect the views of a bounded number of ``chosen`` documents, in an order that reruns repeat."""
-    rows = pupils.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns).agg(F.min(F.struct(*VIEWS)).alias("views"))
+    found = pupils.join(F.broadcast(chosen), "doc_id")
+    rows = found.groupBy(*chosen.columns).agg(F.min(F.struct(*VIEWS)).alias("views"))
     table = rows.select(*chosen.columns, "views.*", F.lit(weight).alias("weight")).toArrow()
     table = table.sort_by([("label", "ascending"), ("doc_id", "ascending")])
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})

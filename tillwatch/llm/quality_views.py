@@ -62,8 +62,9 @@ def _describe(texts: pa.Array, sources: pa.Array, languages: pa.Array, lengths:
     has_words = np.zeros(len(texts), bool)
     for rows in block_slices(raw_bytes(texts)[1]):
         content[rows], has_words[rows] = _content(texts[rows])
-        origin = [np.eye(SOURCE_BUCKETS)[sources[rows].to_numpy()], np.eye(LANGUAGE_BUCKETS)[languages[rows].to_numpy()]]
-        metadata[rows] = np.hstack([*origin, _layout(texts[rows], lengths[rows].to_numpy())])
+        source, language, length = (column[rows].to_numpy() for column in (sources, languages, lengths))
+        origin = [np.eye(SOURCE_BUCKETS)[source], np.eye(LANGUAGE_BUCKETS)[language]]
+        metadata[rows] = np.hstack([*origin, _layout(texts[rows], length)])
     return pa.StructArray.from_arrays([pack_rows(content), pack_rows(metadata), has_words], [*VIEWS, "has_words"])
 
 

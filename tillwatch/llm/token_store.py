@@ -77,7 +77,7 @@ class TokenStore:
         return store
 
     def manifest(self) -> DataFrame:
-        """One row per ``file``: the position of its ``first_token``, and its ``tokens``, ``documents`` and ``bytes``."""
+        """For each ``file``: the position of its ``first_token``, and its ``tokens``, ``documents`` and ``bytes``."""
         return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
 
     def documents(self) -> DataFrame:
@@ -86,7 +86,7 @@ class TokenStore:
         return files.mapInArrow(partial(_read_documents, self._folder()), "doc_id long, start long, ids array<int>")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The ``token`` at each row's ``position`` among all ids. Positions that are null or beyond them give no row."""
+        """The ``token`` at each row's ``position`` among all ids. A null position or one beyond them gives no row."""
         first, end = F.col("first_token"), F.col("first_token") + F.col("tokens")
         keys = F.sequence(F.floor(first / POSITIONS_PER_KEY), F.floor((end - 1) / POSITIONS_PER_KEY))
         position = F.col("position").cast("long")
@@ -163,7 +163,8 @@ def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for entry in batch.to_pylist():
             with _opened(system, entry["file"]) as file:
                 doc_ids, ids = file.documents()
-            yield pa.record_batch({"doc_id": doc_ids, "start": entry["first_token"] + list_bounds(ids)[:-1], "ids": ids})
+            starts = entry["first_token"] + list_bounds(ids)[:-1]
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids})
 
 
 def _read_tokens(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
