@@ -78,7 +78,7 @@ UNUSED_CARD, UNKNOWN_CARDS = 11, [12, 13]
 
 
 def build(seed: int) -> dict[str, list[dict]]:
-    """The rows of all seven tables."""
+    """The rows of all eight tables."""
     rng = random.Random(seed)
     backlog = [
         {"seq": seq, "arrived_at": _arrival(rng)} | _with_holes(rng, payment, PAYMENT_FIELDS)
@@ -96,12 +96,13 @@ def build(seed: int) -> dict[str, list[dict]]:
         "lookup_puts": _with_repeats(rng, [_put(rng, put_id) for put_id in range(-40, 80)]),
         "txn_ledger": _ledger(rng, [*_payments(rng, 500), *rng.sample(backlog, 40)]),
         "chargebacks": _with_repeats(rng, [_report(rng, report_id, backlog) for report_id in range(45)]),
+        "topic_records": _with_repeats(rng, [_record(rng, message) for message in messages]),
         "postcode_lines": [{"line_no": 3 * n, "line_text": text} for n, text in enumerate(POSTCODE_LINES)][::-1],
     }
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Store all seven tables in ``folder``; those not given are empty."""
+    """Store all eight tables in ``folder``; those not given are empty."""
     for name, schema in TABLES.items():
         rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema, timestamp_utc=False))
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -112,6 +113,14 @@ def date_text(moment: datetime) -> str:
     return moment.strftime("%d-%m-%Y %H:%M:%S")
 
 
+def payment_fields(card: int, amount: int, postcode: int, moment: datetime, terminal: int = 1) -> dict:
+    return dict(zip(PAYMENT_FIELDS, (card, 1, amount, terminal, postcode, date_text(moment))))
+
+
+def payload(card: int, amount: int, postcode: int, moment: datetime) -> str:
+    return json.dumps(payment_fields(card, amount, postcode, moment))
+
+
 def _moment(rng: random.Random) -> datetime:
     seconds = rng.choice([0, 0, 1, 300, 445])
     return START + timedelta(days=rng.randrange(3), minutes=30 * rng.randrange(20), seconds=seconds)
@@ -180,6 +189,18 @@ def _payload(rng: random.Random, payment: dict) -> str | None:
     return rng.choice(rng.choice([tolerated, broken]))
 
 
+def _record(rng: random.Random, message: dict) -> dict:
+    """A message in any partition, with a stamp that mostly rises with the offset."""
+    partition, value = rng.randrange(3), message["payload"] and message["payload"].encode()
+    return {
+        "topic": "payments" if rng.random() < 0.95 else "payments-test",
+        "partition_no": partition,
+        "msg_offset": 2000 + message["seq"] + (2**40 if partition == 1 else 0),
+        "msg_ts": START + timedelta(minutes=message["seq"] // 20 + rng.choice([0, 0, 0, 3, -600])),
+        "msg_value": value.replace(b"{", b'{"memo": "\xff", ', 1) if value and rng.random() < 0.05 else value,
+    }
+
+
 def _put(rng: random.Random, put_id: int) -> dict:
     family, qualifier, value = rng.choice(
         [

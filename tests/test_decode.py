@@ -87,6 +87,9 @@ def test_randomly_damaged_messages_are_bad_json_exactly_when_python_says_so(spar
         payloads.append(text)
     rows = check_messages(as_messages(spark, payloads)).select("payload", "reject_reason").collect()
     assert [text for text, reason in rows if (reason != "bad_json") != is_one_object(text)] == []
+    counted = field_census(as_messages(spark, payloads)).groupBy().sum("n_messages").first()[0]
+    unpadded = (re.sub(r"(?<=[:,\[\s-])0+(?=[0-9])", "", text) for text in filter(is_one_object, payloads))
+    assert counted == sum(len(json.loads(text)) for text in unpadded)
 
 
 def test_census_tells_json_types_apart_and_counts_a_repeated_key_once(spark):
@@ -103,3 +106,15 @@ def test_census_tells_json_types_apart_and_counts_a_repeated_key_once(spark):
         ("h ", "boolean"),
         ("i", "string"),
     }
+
+
+@pytest.mark.parametrize("key", ["k" * 60_000, 'é"\n' * 30_000], ids=["plain", "escaped"])
+def test_very_long_key_hinders_neither_decoding_nor_the_census(spark, key):
+    quoted = json.dumps(key, ensure_ascii=False)
+    valid = [GOOD.replace("{", f"{{{quoted} : {{{quoted}: 1}}, ", 1), GOOD.replace("}", f", {quoted}: {quoted}}}")]
+    invalid = [GOOD.replace("}", f", {quoted}}}"), GOOD.replace("}", f', "a": [{quoted}: 1]}}')]
+    messages = as_messages(spark, valid + invalid)
+    checked = sorted(check_messages(messages).select("seq", "amount", "reject_reason").collect())
+    assert [row[1:] for row in checked] == [(333, None)] * 2 + [(None, "bad_json")] * 2
+    extra = field_census(messages).where("NOT is_expected").select("field_name", "json_type").collect()
+    assert sorted(extra) == [(key, "object"), (key, "string")]

@@ -66,3 +66,10 @@ def test_latest_rows_are_picked_before_the_shuffle_from_a_filtered_scan(large, d
 )
 def test_job_without_a_recurrence_needs_no_python_and_pairs_no_rows(large, data_dir, plan, job):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan(job(large, data_dir)))
+
+
+@pytest.mark.parametrize("job", [reports.late_arrival_verdicts, reports.card_state_history, reports.fraud_streaks])
+def test_report_along_a_card_takes_its_running_totals_from_the_scoring_pass(large, data_dir, plan, job):
+    text = plan(job(large, data_dir))
+    assert text.count("MapInArrow") == len(re.findall(r"Sort \[card_id", text)) == 1
+    assert not re.search(r"Window \[[^\n]*card_id|scratch", text)

@@ -1,12 +1,14 @@
 """Jobs that are interrupted end with the same tables as jobs that aren't."""
 
+import logging
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tillwatch.plans import backlog, live
+from tillwatch.operators.cards import type_profiles
+from tillwatch.plans import backlog, live, sql, upkeep
 from tillwatch.storage.files import Location
 from tillwatch.storage.store import Store
 
@@ -51,10 +53,41 @@ def test_slices_resume_at_the_first_unfinished_one(spark, odd_dir, tmp_path):
 
 
 def test_catching_up_skips_finished_stages(spark, odd_dir, tmp_path):
-    for table, label in [("ledger", "backlog"), ("cards", "screening.1")]:
+    for table, label in [("ledger", "backlog"), ("cards", "screening.0.1")]:
         with power_cut_before(table, label):
             live.catch_up_refresh_and_screen(spark, odd_dir, str(tmp_path))
     verdicts = live.catch_up_refresh_and_screen(spark, odd_dir, str(tmp_path))
     assert_matches_sql(verdicts, odd_dir, "catch_up_refresh_and_screen")
     labels = [marker.name.split(".", 2)[2] for marker in sorted((tmp_path / "cards").glob("_0*"))]
-    assert labels == ["initial", "backlog", "refresh", "screening.0", "screening.1"]
+    assert labels == ["initial", "backlog", "refresh", "screening.0", "screening.0.1"]
+
+
+def test_recovery_drill_does_crash(spark, odd_dir, caplog):
+    caplog.set_level(logging.INFO, "tillwatch")
+    live.resume_screening_after_stop(spark, odd_dir)
+    steps = [message.partition(":")[0].partition(" has")[0] for message in caplog.messages]
+    assert steps == ["batch drill.0", "batch drill.1", "the drill's crash", "batch drill.1", "batch drill.2"]
+
+
+def test_resends_stay_dropped_across_a_crash(spark, odd_dir, tmp_path):
+    with power_cut_before("verdicts", "without-resends.0.1"):
+        live.screen_without_resends(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(live.screen_without_resends(spark, odd_dir, str(tmp_path)), odd_dir, "screen_without_resends")
+
+
+def test_reports_applied_again_or_after_a_crash_change_nothing_more(spark, odd_dir, tmp_path):
+    with power_cut_before("ledger", ".00000003"):
+        upkeep.apply_chargebacks(spark, odd_dir, str(tmp_path))
+    corrected = upkeep.apply_chargebacks(spark, odd_dir, str(tmp_path)).drop("rolled_back")
+    wanted = run_sql(odd_dir, sql.statement("apply_chargebacks")).drop_columns("rolled_back")
+    assert_same_rows(corrected, wanted)
+
+    store = Store(spark, str(tmp_path))
+    stored = type_profiles(store.cards.read()).join(corrected, "card_id", "left_semi").drop("score")
+    assert_same_rows(stored, wanted.select(stored.columns))
+    frauds = run_sql(odd_dir, "WITH judged AS @verdicts SELECT * FROM @ledger_after WHERE status = 'FRAUD'").num_rows
+    reversals = sum(wanted["n_reversed"].to_pylist())
+    assert reversals and store.ledger.read().where("status = 'FRAUD'").count() == frauds + reversals
+    assert upkeep.apply_chargebacks(spark, odd_dir, str(tmp_path)).isEmpty()
+    for before, after in zip(store.tables, Store(spark, str(tmp_path)).tables):
+        assert before.labels() == after.labels()

@@ -2,8 +2,10 @@
 
 import logging
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,7 +13,9 @@ from tests.compare import assert_same_rows
 from tillwatch import Limits
 from tillwatch.operators.rules import genuine_only
 from tillwatch.operators.scoring import SCORING_COLUMNS, score_history
+from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.operators.walks import accepted_chain
+from tillwatch.plans.backlog import score_backlog
 from tillwatch.sources.dataset import Dataset
 
 PAYMENTS = "seq long, card_id long, amount int, postcode int, event_ts timestamp"
@@ -99,3 +103,24 @@ def test_accepted_chain_equals_taking_one_item_at_a_time(size, rate, seed):
         if accepts[chain[-1], item]:
             chain.append(item)
     assert np.flatnonzero(accepted_chain(size, lambda last, item: accepts[last, item])).tolist() == chain
+
+
+@pytest.mark.parametrize("partitions", [50, 200])
+def test_hot_card_costs_three_scans_and_few_passes(spark, data_dir, partitions, monkeypatch, caplog):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    unsplit = score_backlog(spark, folder)
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1000")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    table, scanned = Dataset(session, folder).backlog, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(Dataset, "backlog", table.mapInArrow(count_rows, table.schema))
+    caplog.set_level(logging.INFO, "tillwatch")
+    assert_same_rows(score_backlog(session, folder), unsplit)
+    assert scanned.value == 3 * table.count()
+    assert 1 < len(caplog.messages) <= 3

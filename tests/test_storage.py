@@ -1,14 +1,18 @@
 """Stored tables survive failed and repeated writes."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tillwatch.operators.cards import type_profiles
-from tillwatch.plans import backlog, ingest, upkeep
+from tillwatch.plans import backlog, ingest, monitoring, upkeep
 from tillwatch.schemas import LONG, TEXT, schema_of
 from tillwatch.sources.dataset import Dataset
+from tillwatch.storage.lease import LAPSE_S, StoreInUseError
 from tillwatch.storage.scratch import materialize, scratch_scope
 from tillwatch.storage.store import Store
 from tillwatch.storage.tables import KeyedTable, PartitionedTable, Table
@@ -139,3 +143,75 @@ def test_job_refuses_to_overwrite_an_earlier_output(spark, odd_dir, tmp_path):
     ingest.quarantine_messages(spark, odd_dir, str(tmp_path))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         ingest.quarantine_messages(spark, odd_dir, str(tmp_path))
+
+
+def test_starting_rows_lie_beneath_earlier_upserts_even_compacted_ones(open_table, frame):
+    table, start = open_table(), frame((1, "start"), (2, "start"))
+    table.upsert(frame((1, "a")), "first")
+    table.upsert(frame((3, "b")), "second")
+    table.compact()
+    assert not open_table().is_loaded()
+    assert content(open_table().read(start)) == [(1, "a"), (2, "start"), (3, "b")]
+    open_table().load(start)
+    open_table().load(frame((9, "too late")))
+    assert content(open_table().read()) == [(1, "a"), (2, "start"), (3, "b")]
+
+
+def test_lookup_reads_only_the_buckets_of_its_keys(spark, open_table, frame, monkeypatch):
+    monkeypatch.setattr("tillwatch.storage.tables.BUCKET_BYTES", 4000)
+    table = open_table()
+    table.load(materialize(spark.range(20_000).selectExpr("id AS key", "string(id) AS value")))
+    table.upsert(frame((3, "changed")), "change")
+    found = open_table().lookup(spark.range(10).selectExpr("int(id) AS key"))
+    assert content(found) == [(key, "changed" if key == 3 else str(key)) for key in range(10)]
+    assert len(found.inputFiles()) <= 11 and len(table.read().inputFiles()) > 60
+
+
+def test_folders_that_a_reader_opens_stay_few_over_many_batches(spark, open_table, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwatch.storage.tables.PARTS_PER_MERGE", 3)
+    keyed, journal = open_table(), Table(spark, str(tmp_path / "journal"), SCHEMA)
+    for batch in range(13):
+        rows = spark.range(1, numPartitions=1).selectExpr(f"{batch % 2}L AS key", f"'{batch}' AS value")
+        for table, write in ((keyed, keyed.upsert), (journal, journal.append)):
+            write(rows, f"batch.{batch}")
+            table.tidy()
+    journal.reload()
+    assert content(open_table().read()) == [(0, "12"), (1, "11")]
+    assert sorted(int(row.value) for row in journal.read().collect()) == list(range(13))
+    for table in (open_table(), journal):
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
+def test_lease_of_a_killed_writer_lapses(spark, tmp_path):
+    left_behind = tmp_path / "_writers" / "writer-killed"
+    left_behind.parent.mkdir()
+    left_behind.touch()
+    with pytest.raises(StoreInUseError):
+        Store(spark, str(tmp_path)).lease()
+    os.utime(left_behind, (0, time.time() - LAPSE_S - 5))
+    with Store(spark, str(tmp_path)).lease():
+        assert len(list(left_behind.parent.glob("writer-*"))) == 2
+    assert list(left_behind.parent.glob("writer-*")) == [left_behind]
+
+
+def test_merge_into_a_stored_ledger_writes_only_the_new_entries(spark, odd_dir, tmp_path):
+    Store(spark, str(tmp_path)).ledger.load(Dataset(spark, odd_dir).ledger)
+    assert_matches_sql(upkeep.upsert_ledger(spark, odd_dir, str(tmp_path)), odd_dir, "upsert_ledger")
+    _, written = sorted((tmp_path / "ledger").glob("0*"))
+    entries = run_sql(odd_dir, "SELECT ledger_key FROM @verdicts WHERE status <> 'UNSCORED'")
+    assert_same_rows(spark.read.parquet(str(written)).select("ledger_key"), entries)
+
+
+def test_chosen_months_are_published_again_and_the_others_stay(spark, odd_dir, tmp_path):
+    upkeep.publish_ledger_by_month(spark, odd_dir, str(tmp_path))
+    totals = upkeep.publish_ledger_by_month(spark, odd_dir, str(tmp_path), months=["2024-03"])
+    assert_matches_sql(totals, odd_dir, "publish_ledger_by_month")
+    assert [folder.name for folder in tmp_path.glob("ledger_by_month/00000002/txn_month=*")] == ["txn_month=2024-03"]
+
+
+def test_bad_postcode_lines_and_each_day_of_the_archive_get_a_folder(spark, odd_dir, tmp_path):
+    ingest.load_postcodes(spark, odd_dir, str(tmp_path))
+    assert {row.line_no for row in spark.read.parquet(str(tmp_path / "bad_lines")).collect()} == {0, *range(33, 57, 3)}
+    monitoring.archive_raw_messages(spark, odd_dir, str(tmp_path))
+    days = run_sql(odd_dir, "SELECT DISTINCT 'arrival_date=' || arrived_at::DATE FROM pos_messages")[0].to_pylist()
+    assert {folder.name for folder in tmp_path.glob("archive/arrival_date=*")} == set(days)

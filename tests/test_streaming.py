@@ -1,20 +1,25 @@
 """Streams give the same result however their rows are divided into batches."""
 
 import logging
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests import odd_tables
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tillwatch.operators.decode import decode_payments
 from tillwatch.schemas import BACKLOG, CHARGEBACKS
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.feeds import Replay, read_folder
+from tillwatch.sources.messages import FileFeed
 from tillwatch.storage.store import Store
 from tillwatch.storage.tables import KeyedTable
 from tillwatch.streaming import monitors, screening
+from tillwatch.streaming.disputes import Disputes
+from tillwatch.streaming.expiring import ExpiringMonitor
 from tillwatch.streaming.rollups import HourlyTotals, LiveLimits
-from tillwatch.streaming.sinks import DRAIN, drain_to_files, start_upserts
+from tillwatch.streaming.sinks import DRAIN, start_upserts
 
 MONITORS = {
     "message_counts_per_second": (monitors.counts_per_second, ["interval_start"]),
@@ -49,21 +54,49 @@ def test_late_ledger_entries_take_their_place_in_live_limits(spark, data, tmp_pa
     assert_matches_sql(limits.read(), data.folder, "stream_control_limits")
 
 
-@pytest.mark.parametrize("lateness", [None, "60 days"])
 @pytest.mark.parametrize("first", ["reports", "payments"])
-def test_either_stream_of_a_dispute_may_deliver_first(spark, data, tmp_path, first, lateness):
+def test_either_stream_of_a_dispute_may_deliver_first(spark, data, tmp_path, first):
     tables = {"payments": data.backlog, "reports": data.chargebacks}
     for name in tables:
         (tmp_path / name).mkdir()
     streams = [read_folder(spark, str(tmp_path / name), schema) for name, schema in zip(tables, (BACKLOG, CHARGEBACKS))]
     for name in sorted(tables, key=lambda name: name != first):
         tables[name].write.parquet(str(tmp_path / name / "delivery"))
-        matches = drain_to_files(monitors.match_chargebacks(*streams, lateness=lateness), str(tmp_path / "matches"))
-    assert_matches_sql(matches, data.folder, "stream_match_chargebacks")
+        disputes = Disputes(spark, str(tmp_path / "disputes"))
+        disputes.start(*streams, DRAIN).awaitTermination()
+    assert_matches_sql(disputes.matches.read(), data.folder, "stream_match_chargebacks")
+    unmatched = "SELECT DISTINCT report_id FROM chargebacks WHERE txn_seq NOT IN (SELECT seq FROM card_txns)"
+    assert_same_rows(disputes.pending.read().select("report_id"), run_sql(data.folder, unmatched))
+
+
+def test_expiring_monitor_writes_out_and_forgets_what_can_no_longer_change(spark, tmp_path):
+    # Card, minute of arrival, and seconds by which the payment's own time is ahead of that.
+    story = [*[(1, minute, 0) for minute in range(4)], (2, 4, 3601), (3, 30, 0), (2, 120, -3601), (2, 100, 0)]
+    story += [(3, 120, -3600), (4, 121, 3600), (2, 200, 0), (2, 201, 0)]
+    messages = []
+    for seq, (card, minute, lead_s) in enumerate(story):
+        arrival = odd_tables.START + timedelta(minutes=minute)
+        payload = odd_tables.payload(card, 10, 1, arrival + timedelta(seconds=lead_s))
+        messages.append({"seq": seq, "arrived_at": arrival, "payload": payload})
+    folder = odd_tables.write_tables(tmp_path, {"pos_messages": messages})
+    monitor = ExpiringMonitor(spark, str(tmp_path / "monitor"))
+    monitor.start(FileFeed(spark, f"{folder}/pos_messages.parquet"), DRAIN, slices=3).awaitTermination()
+
+    assert_matches_sql(monitor.read(), folder, "stream_alerts_with_expiry")
+    assert sorted(monitor.finished.read().select("row_kind", "card_id", "n_txns").collect()) == [
+        ("ahead", 2, 1),
+        ("alert", 1, 4),
+        ("alert", 1, 4),
+        ("late", 2, 1),
+        ("session", 1, 4),
+        ("session", 2, 1),
+        ("session", 3, 2),
+    ]
+    assert {row.first_seq for row in monitor.state.read().dropna().collect()} == {9, 10}
 
 
 def test_running_job_counts_judges_and_compacts_as_files_arrive(spark, data, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(screening, "UPSERTS_PER_COMPACTION", 2)
+    monkeypatch.setattr("tillwatch.storage.tables.PARTS_PER_MERGE", 2)
     caplog.set_level(logging.INFO, "tillwatch")
     inbox, store_dir = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()
@@ -85,7 +118,8 @@ def test_running_job_counts_judges_and_compacts_as_files_arrive(spark, data, tmp
     assert [f"batch tills.{number}: {count} messages" for number, count in enumerate(counts)] == caplog.messages
     assert [p.observedMetrics["feed"].messages for p in query.recentProgress if p.numInputRows] == counts
     store = Store(spark, store_dir)
-    assert store.cards.superseded()
+    assert all(table.superseded() for table in (store.cards, store.ledger, *store.journal("tills").tables))
+    assert_matches_sql(store.journal("tills").quarantine.read(), data.folder, "quarantine_messages")
     assert_matches_sql(store.cards.read(), data.folder, "stream_upsert_card_state")
     assert_matches_sql(store.ledger.read(), data.folder, "stream_upsert_ledger")
     assert_matches_sql(totals.table.read(), data.folder, "stream_hourly_fraud_by_state")

@@ -15,10 +15,10 @@ from tillwatch.operators.ordered import own_rows, with_borrowed_rows
 from tillwatch.operators.payments import dated_only
 from tillwatch.operators.recurrence import carry_state
 from tillwatch.operators.rules import decided_only, first_reason, is_fraud, is_genuine, status_of
-from tillwatch.operators.scoring import ARRIVAL_ORDER, SCORING_COLUMNS, profile_seeds
+from tillwatch.operators.scoring import SCORING_COLUMNS, profile_seeds
 from tillwatch.operators.skew import PIECE
 from tillwatch.operators.walks import LAST_USE, TravelWalk
-from tillwatch.schemas import FRAUD, GENUINE, UNSCORED
+from tillwatch.schemas import FRAUD, GENUINE, SEQ_ORDER, UNSCORED
 
 # The least amount of each band after the first, which holds zero and negative amounts.
 AMOUNT_BANDS = (1, 100, 1_000, 10_000, 100_000)
@@ -76,7 +76,7 @@ def _reasons_per_setting(
     walks = [TravelWalk(Limits(mildest, speed), f"_{index}") for index, speed in enumerate(speeds)]
     copies = {name + walk.suffix: F.col(name) for walk in walks for name in LAST_USE}
     seeds = profile_seeds(profiles, postcodes).withColumns(copies).drop(*LAST_USE)
-    rows = carry_state(geocode(payments.select(*SCORING_COLUMNS), postcodes), seeds, "card_id", ARRIVAL_ORDER, walks)
+    rows = carry_state(geocode(payments.select(*SCORING_COLUMNS), postcodes), seeds, "card_id", SEQ_ORDER, walks)
     for walk in walks:
         last_use = {name: F.col(name + walk.suffix) for name in ("last_postcode", "last_ts", "distance_km")}
         met = with_elapsed(rows.withColumns(last_use))

@@ -1,9 +1,9 @@
 """Reports on the verdicts of ``scoring.score_history``.
 
-Those that follow a card through time may read the verdicts more than once, so give them stored ones.
+Those that follow a card through time take the verdicts of ``scoring.score_and_tally``, and so sort nothing again.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import Limits
@@ -12,9 +12,9 @@ from tillwatch.functions.times import seconds_between, utc_date
 from tillwatch.operators.enrich import with_speed
 from tillwatch.operators.keyed import top_per_key
 from tillwatch.operators.ledger import with_ledger_key
-from tillwatch.operators.ordered import max_before, sum_before, with_running
 from tillwatch.operators.payments import with_charged_back
 from tillwatch.operators.rules import decided_only, is_fraud, is_genuine
+from tillwatch.operators.skew import lookup_join
 from tillwatch.schemas import FRAUD, GENUINE
 
 
@@ -51,11 +51,15 @@ def daily_summary(verdicts: DataFrame) -> DataFrame:
     return totals.withColumn("share_of_day", F.col("n_txns") / F.sum("n_txns").over(Window.partitionBy("event_date")))
 
 
+def is_late() -> Column:
+    """Whether a tallied payment arrived after a newer one of its card."""
+    return F.col("event_ts") < F.col("newest_ts")
+
+
 def late_arrivals(verdicts: DataFrame) -> DataFrame:
     """Payments that arrived after a newer one of their card, and whether they moved its last time back."""
-    seen = with_running(verdicts, "card_id", ["seq"], newest_ts=max_before(F.col("event_ts")))
     rewound = is_genuine() & (F.col("event_ts") < F.col("last_ts"))
-    return seen.where(F.col("event_ts") < F.col("newest_ts")).select(
+    return verdicts.where(is_late()).select(
         "seq",
         "card_id",
         "event_ts",
@@ -68,12 +72,11 @@ def late_arrivals(verdicts: DataFrame) -> DataFrame:
 
 def state_history(verdicts: DataFrame) -> DataFrame:
     """Every version of each card's last place and time, its span in ``seq`` and the frauds within it."""
-    counted = with_running(verdicts, "card_id", ["seq"], met=sum_before(is_genuine().cast("long")))
     # A row belongs to the version that it met; a genuine one closes that version and opens the next.
-    versions = F.explode(F.sequence("met", F.col("met") + is_genuine().cast("long")))
-    opens = F.col("version_no") > F.col("met")
+    versions = F.explode(F.sequence("genuine_before", F.col("genuine_before") + is_genuine().cast("long")))
+    opens = F.col("version_no") > F.col("genuine_before")
     return (
-        counted.withColumn("version_no", versions)
+        verdicts.withColumn("version_no", versions)
         .where(F.col("version_no") > 0)
         .groupBy("card_id", "version_no")
         .agg(
@@ -89,9 +92,8 @@ def state_history(verdicts: DataFrame) -> DataFrame:
 def streaks(verdicts: DataFrame, min_length: int = 3) -> DataFrame:
     """Unbroken runs of FRAUD verdicts on a card. A run is open if no verdict has ended it yet."""
     # Counting the earlier verdicts that aren't FRAUD groups each run with the verdict that ends it.
-    runs = with_running(verdicts, "card_id", ["seq"], run=sum_before((~is_fraud()).cast("long")))
     return (
-        runs.groupBy("card_id", "run")
+        verdicts.groupBy("card_id", F.col("unrefused_before").alias("run"))
         .agg(
             F.min("seq").alias("first_seq"),
             F.max(F.when(is_fraud(), F.col("seq"))).alias("last_seq"),
@@ -199,6 +201,27 @@ def changed_verdicts(first: DataFrame, second: DataFrame, names: tuple[str, str]
     return left.join(right.drop("card_id"), "seq").where(F.col(f"{names[0]}_reason") != F.col(f"{names[1]}_reason"))
 
 
+def resend_effects(verdicts: DataFrame, plain: DataFrame, ledger: DataFrame, plain_ledger: DataFrame) -> DataFrame:
+    """Each verdict and its key's final entry with resends dropped, beside those of ``plain`` screening."""
+    ours, theirs = (
+        table.select("ledger_key", F.struct(*table.columns).alias(name))
+        for table, name in ((ledger, "entry"), (plain_ledger, "plain_entry"))
+    )
+    entries = ours.join(theirs, "ledger_key", "full").select(
+        "ledger_key",
+        F.col("entry.status").alias("ledger_status"),
+        F.col("plain_entry.status").alias("plain_ledger_status"),
+        (~F.col("entry").eqNullSafe(F.col("plain_entry"))).alias("entry_changed"),
+    )
+    own = ["seq", "card_id", "first_seq", "status", "reason"]
+    return (
+        lookup_join(with_ledger_key(verdicts).select(*own, "ledger_key"), entries, "ledger_key")
+        .join(plain.selectExpr("seq", "status AS plain_status", "reason AS plain_reason"), "seq")
+        .select(*own, "plain_status", "plain_reason", "ledger_status", "plain_ledger_status", "entry_changed")
+        .fillna({"entry_changed": False})
+    )
+
+
 def sample_per_reason(verdicts: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Draw ``size`` verdicts of each reason, each weighted by the number that it stands for.
 

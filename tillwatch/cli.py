@@ -12,7 +12,8 @@ from tillwatch import schemas
 from tillwatch.config import ControlChart, Limits
 from tillwatch.plans.catalog import JOBS
 from tillwatch.session import build_session
-from tillwatch.storage.store import Store
+from tillwatch.storage.lease import StoreInUseError
+from tillwatch.storage.store import writing_to
 from tillwatch.streaming.screening import start_screening
 from tillwatch.streaming.sinks import DRAIN, EVERY_SECOND
 
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     try:
         args.action(spark or build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, StoreInUseError, ValueError) as error:
         parser.error(str(error))
 
 
@@ -43,10 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     screen.add_argument("--postcodes", required=True, help="the postcode file")
     screen.add_argument("--store", required=True, help="an initialised store")
     screen.add_argument("--consumer", required=True, help="name under which progress is saved")
+    screen.add_argument("--profile-writes", help="a folder in which other systems' puts to the card table appear")
+    screen.add_argument("--nightly-refresh", action="store_true", help="recompute the limits as each day begins")
+    screen.add_argument("--drop-resends", action="store_true", help="judge a payment only when it first arrives")
     screen.add_argument("--fraud-history", action="store_true", help="refuse cards that have had a FRAUD verdict")
     screen.add_argument("--interval", default=EVERY_SECOND, help="time between batches (default: %(default)s)")
     screen.add_argument("--drain", action="store_true", help="stop when all that has arrived is judged")
     _add_limits(screen)
+    _add_chart(screen)
 
     _command(commands, "compact", _compact).add_argument("--store", required=True, help="the store")
 
@@ -68,6 +73,11 @@ def _add_limits(command: argparse.ArgumentParser) -> None:
     command.add_argument("--max-speed", type=float, default=Limits.max_speed, help="in km/s (default: %(default)s)")
 
 
+def _add_chart(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--window", type=int, default=ControlChart.window, help="amounts behind a limit")
+    command.add_argument("--factor", type=int, default=ControlChart.factor, help="deviations above their mean")
+
+
 def _add_job_options(command: argparse.ArgumentParser, parameters) -> None:
     command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
     command.add_argument("--result", help="new folder for the returned rows; by default the first few are shown")
@@ -76,10 +86,11 @@ def _add_job_options(command: argparse.ArgumentParser, parameters) -> None:
     if "limits" in parameters:
         _add_limits(command)
     if "chart" in parameters:
-        command.add_argument("--window", type=int, default=ControlChart.window, help="amounts behind a limit")
-        command.add_argument("--factor", type=int, default=ControlChart.factor, help="deviations above their mean")
+        _add_chart(command)
     if "slices" in parameters:
         command.add_argument("--slices", type=int, help="number of parts in which the input is worked off")
+    if "topic" in parameters:
+        command.add_argument("--topic", help="the topic to take from the broker's log")
     if "months" in parameters:
         command.add_argument("--months", nargs="+", metavar="yyyy-MM", help="publish only these months")
     if "train_until" in parameters:
@@ -93,7 +104,8 @@ def _utc_midnight(day: str) -> datetime:
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create a store from a card table and a ledger."""
     ledger = spark.read.schema(schemas.LEDGER).parquet(args.ledger) if args.ledger else None
-    Store(spark, args.store).initialise(spark.read.schema(schemas.CARDS).parquet(args.cards), ledger)
+    with writing_to(spark, args.store) as store:
+        store.initialise(spark.read.schema(schemas.CARDS).parquet(args.cards), ledger)
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,18 +117,22 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
         args.store,
         args.consumer,
         limits=Limits(args.min_score, args.max_speed),
+        profile_writes=args.profile_writes,
+        nightly_refresh=ControlChart(args.window, args.factor) if args.nightly_refresh else None,
         fraud_history=args.fraud_history,
+        drop_resends=args.drop_resends,
         interval=DRAIN if args.drain else args.interval,
     ).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold a store's upserts into whole tables while screening is stopped, and list the folders now unused."""
-    store = Store(spark, args.store)
-    for table in (store.cards, store.ledger, store.defrauded):
-        table.compact()
-        for folder in table.superseded():
-            print(folder)
+    with writing_to(spark, args.store) as store:
+        for table in store.tables:
+            table.compact()
+        for table in [*store.tables, *(table for journal in store.journals() for table in journal.tables)]:
+            for folder in table.superseded():
+                print(folder)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

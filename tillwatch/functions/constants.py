@@ -4,8 +4,9 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
-def constant(value: list | dict, data_type: str) -> Column:
+def constant(value: list | dict, data_type: DataType | str) -> Column:
     """Nested lists and dicts as one literal of ``data_type``. ``lit`` would build an expression per item."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

@@ -1,6 +1,6 @@
 """Strict reading of one JSON object per text, on top of Spark's lenient ``from_json``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ OPTIONS = {
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 PADDED_FRACTION = r"[:,\[]\s*+-?0[0-9]++[.eE]"
 
+# The parser limits the length of keys, but not of values. Texts up to this size can't reach that limit, and in
+# longer ones no key up to this length does.
+SAFE_BYTES = 10_000
+
 # Put in front of every string's content, so that the text of a parsed value shows its JSON type.
 STRING_MARK = "s"
 TYPE_BY_FIRST_CHARACTER = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -30,6 +34,7 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 
     Names are case-sensitive, the last of a repeated key counts and other keys are skipped.
     """
+    text = F.when(F.octet_length(text) > SAFE_BYTES, _keys_as_values(text, SAFE_BYTES)).otherwise(text)
     return _only_object(text, f"struct<{', '.join(f'{name}: string' for name in names)}>", names[0])
 
 
@@ -38,15 +43,33 @@ def object_types(text: Column) -> Column:
 
     Null unless ``text`` is exactly one JSON object.
     """
-    marked = F.regexp_replace(text, STRING_TOKEN, f'"{STRING_MARK}$1"')
+    marked = _keys_as_values(F.regexp_replace(text, STRING_TOKEN, f'"{STRING_MARK}$1"'), shortest=0)
     types = F.create_map(*(F.lit(item) for pair in TYPE_BY_FIRST_CHARACTER.items() for item in pair))
 
-    def describe(entry: Column) -> Column:
-        known = F.try_element_at(types, entry["value"].substr(1, 1))
-        json_type = F.when(entry["value"].isNull(), "null").otherwise(F.coalesce(known, F.lit("number")))
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+    def describe(key: Column, value: Column) -> Column:
+        known = F.try_element_at(types, value.substr(1, 1))
+        json_type = F.when(value.isNull(), "null").otherwise(F.coalesce(known, F.lit("number")))
+        return F.struct(F.substr(key, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+
+    def pair_up(items: Column) -> Column:
+        keys, values = F.filter(items, lambda _, at: at % 2 == 0), F.filter(items, lambda _, at: at % 2 == 1)
+        return F.zip_with(keys, values, describe)
+
+    return _named(F.map_values(_only_object(marked, "map<string, string>", "guard")), pair_up)
+
+
+def _keys_as_values(text: Column, shortest: int) -> Column:
+    """Rewrite ``"key": value`` as ``"": "key", "": value`` for keys of at least ``shortest`` characters.
+
+    The result is valid JSON exactly if the text is. Each match runs on from the last, over whole strings.
+    """
+    key = rf'"(?:[^"\\]|\\.){{{shortest},}}+"(?=\s*+:)'
+    return F.regexp_replace(text, rf'\G((?:[^"]++|(?!{key}){STRING_TOKEN})*+)({key})', '$1"":$3,""')
+
 
-    return F.transform(F.map_entries(_only_object(marked, "map<string, string>", "guard")), describe)
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _only_object(text: Column, object_type: str, guard_key: str) -> Column:
@@ -66,5 +89,4 @@ def _only_object(text: Column, object_type: str, guard_key: str) -> Column:
         guarded = (F.get(items, 0)[guard_key] == digest) & (F.get(items, 2)[guard_key] == digest)
         return F.when(frame["error"].isNull() & guarded & ~padded_fraction, F.get(items, 1))
 
-    # A one-item transform names the parse result, so that the text is parsed once.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return _named(parsed, unwrap)

@@ -10,6 +10,7 @@ from tillwatch.functions.times import parse_event_time
 from tillwatch.operators.keyed import latest_per_key
 from tillwatch.operators.ordered import last_before, with_running
 from tillwatch.operators.rules import genuine_only, rule_bad_profile, rule_new_card
+from tillwatch.schemas import SEQ_ORDER
 
 # The card table's columns, each with the column family and qualifier under which other systems write it.
 PROFILE_CELLS = {
@@ -21,14 +22,15 @@ PROFILE_CELLS = {
 PUT_ORDER = ("written_at", "put_id")
 
 
-def type_profiles(cards: DataFrame) -> DataFrame:
-    """The card table as typed profiles. An unreadable cell gives null and affects no other."""
+def type_profiles(cards: DataFrame, *kept: str) -> DataFrame:
+    """Typed profiles and the ``kept`` columns of the card table. An unreadable cell is null and affects no other."""
     return cards.select(
         "card_id",
         parse_integer(F.col("score")).alias("score"),
         parse_integer(F.col("ucl")).alias("ucl"),
         parse_integer(F.col("postcode")).alias("last_postcode"),
         parse_event_time(F.col("transaction_dt")).alias("last_ts"),
+        *kept,
     )
 
 
@@ -37,19 +39,21 @@ def profile_kind() -> Column:
     return F.when(rule_new_card(), "new").when(rule_bad_profile(), "damaged").otherwise("complete")
 
 
-def upsert_card_state(cards: DataFrame, verdicts: DataFrame, changed_only: bool = False) -> DataFrame:
-    """The card table with each card's postcode and date taken from its last GENUINE verdict by ``seq``.
+def upsert_card_state(
+    cards: DataFrame, verdicts: DataFrame, changed_only: bool = False, order: Sequence[str] = SEQ_ORDER
+) -> DataFrame:
+    """The card table with each card's postcode and date taken from its last GENUINE verdict in ``order``.
 
     Scores and limits keep their text, and no card is added. ``changed_only`` leaves out the cards that
     have no such verdict.
     """
     uses = genuine_only(verdicts).select(
         "card_id",
-        "seq",
+        *order,
         F.col("postcode").alias("new_postcode"),
         F.col("transaction_dt").alias("new_date"),
     )
-    last_uses = latest_per_key(uses, ["card_id"], ["seq"])
+    last_uses = latest_per_key(uses, ["card_id"], order)
     return cards.join(last_uses, "card_id", "inner" if changed_only else "left").select(
         "card_id",
         "score",

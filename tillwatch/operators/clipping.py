@@ -3,6 +3,7 @@
 Clipping only ever removes a card's largest amounts. So a pass needs the card's totals and the top of its
 histogram, both of which are reduced before the shuffle, and can clip again and again within that top.
 Only a card that clips its way through the whole top needs another pass, over what it has left.
+Most cards have nothing to clip, which their totals alone show.
 """
 
 import math
@@ -10,7 +11,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.control import square
@@ -20,6 +21,7 @@ from tillwatch.operators.skew import lookup_join
 from tillwatch.storage.scratch import materialize, materialize_counting
 
 AMOUNTS_PER_PASS = 1000
+ROUNDING_MARGIN = 1e-12
 
 OUTCOME = "card_id long, n_kept long, n_dropped long, n_rounds long, ucl double, cutoff long, settled boolean"
 
@@ -30,8 +32,10 @@ def clipped_limits(ledger: DataFrame, factor: int = 3, amounts_per_pass: int = A
     ``n_rounds`` counts the clippings that dropped something. ``amounts_per_pass`` affects only the speed.
     """
     entries = genuine_only(ledger).where(F.isnotnull("card_id"))
-    histogram = entries.groupBy("card_id", "amount").agg(F.count("*").alias("copies"))
-    passes = []
+    histogram = materialize(entries.groupBy("card_id", "amount").agg(F.count("*").alias("copies")))
+    first_look = materialize(_unclipped(histogram, factor))
+    passes = [first_look.where("settled")]
+    histogram = lookup_join(histogram, first_look.where(~F.col("settled")), "card_id", "left_semi", row_id="amount")
     while True:
         outcome, unsettled = materialize_counting(_clip_tops(histogram, factor, amounts_per_pass), ~F.col("settled"))
         passes.append(outcome)
@@ -50,13 +54,34 @@ def clipped_limits(ledger: DataFrame, factor: int = 3, amounts_per_pass: int = A
     )
 
 
-def _clip_tops(histogram: DataFrame, factor: int, top_size: int) -> DataFrame:
+def _totals(histogram: DataFrame, *more: Column) -> DataFrame:
     amount, copies = F.col("amount"), F.col("copies").cast("decimal(19,0)")
-    totals = histogram.groupBy("card_id").agg(
+    return histogram.groupBy("card_id").agg(
         F.sum("copies").alias("count"),
         F.sum(amount * copies).alias("total"),
         F.sum(square(amount) * copies).alias("squares"),
+        *more,
+    )
+
+
+def _unclipped(histogram: DataFrame, factor: int) -> DataFrame:
+    """Each card's outcome if nothing is dropped; ``settled`` if its largest amount is clearly within that limit."""
+    count, total = F.col("count"), F.col("total")
+    reach = factor * F.sqrt(F.try_multiply(count, F.col("squares")) - F.try_multiply(total, total))
+    excess = count.cast("decimal(19,0)") * F.col("largest") - total
+    return _totals(histogram, F.max("amount").alias("largest")).select(
+        "card_id",
+        count.alias("n_kept"),
+        F.lit(0).alias("n_dropped"),
+        F.lit(0).alias("n_rounds"),
+        ((total + reach) / count).alias("ucl"),
+        F.col("largest").alias("cutoff"),
+        (excess <= reach * (1 - ROUNDING_MARGIN)).eqNullSafe(True).alias("settled"),
     )
+
+
+def _clip_tops(histogram: DataFrame, factor: int, top_size: int) -> DataFrame:
+    totals = _totals(histogram)
     tops = (
         latest_per_key(histogram, ["card_id"], ["amount"], top_size)
         .groupBy("card_id")

@@ -1,5 +1,7 @@
 """The optional rule that refuses every payment of a card with a history of fraud."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillwatch.operators.ordered import max_before, sum_before, with_running
 from tillwatch.operators.payments import with_event_time
 from tillwatch.operators.rules import is_fraud
 from tillwatch.operators.skew import lookup_join
-from tillwatch.schemas import FRAUD
+from tillwatch.schemas import FRAUD, SEQ_ORDER
 
 REASON = "fraud_history"
 
@@ -17,17 +19,17 @@ def defrauded_cards(entries: DataFrame) -> DataFrame:
     return entries.where(is_fraud() & F.isnotnull("card_id")).select("card_id").distinct()
 
 
-def rule_fraud_history(verdicts: DataFrame, defrauded: DataFrame) -> DataFrame:
+def rule_fraud_history(verdicts: DataFrame, defrauded: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
     """Overrule the verdicts of ``defrauded`` cards, and those after a card's first FRAUD in ``verdicts``.
 
     Up to its first FRAUD a card is judged as usual, and nothing after it can be genuine. The rule can
     therefore be applied after the others although it takes precedence. ``verdicts`` is read twice.
     """
     sources = defrauded.withColumn("known_before", F.lit(True)).unionByName(
-        verdicts.where(is_fraud()).select("card_id", "seq"), allowMissingColumns=True
+        verdicts.where(is_fraud()).select("card_id", F.struct(*order).alias("since")), allowMissingColumns=True
     )
-    history = sources.groupBy("card_id").agg(F.max("known_before").alias("known_before"), F.min("seq").alias("since"))
-    overruled = F.col("known_before") | (F.col("seq") > F.col("since"))
+    history = sources.groupBy("card_id").agg(F.max("known_before").alias("known_before"), F.min("since").alias("since"))
+    overruled = F.col("known_before") | (F.struct(*order) > F.col("since"))
     changes = {
         "status": F.when(overruled, FRAUD).otherwise(F.col("status")),
         "reason": F.when(overruled, REASON).otherwise(F.col("reason")),

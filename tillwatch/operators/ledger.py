@@ -1,5 +1,7 @@
 """The ledger: one entry per key, where the last write wins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillwatch.functions.times import utc_date
 from tillwatch.operators.keyed import latest_per_key
 from tillwatch.operators.payments import dated_only, with_event_time
 from tillwatch.operators.rules import decided_only, genuine_only
-from tillwatch.schemas import LEDGER
+from tillwatch.schemas import LEDGER, SEQ_ORDER
 
 # Joins the member id, the date text and the amount in a ledger key.
 KEY_SEPARATOR = "\u0002"
@@ -22,15 +24,9 @@ def with_ledger_key(payments: DataFrame) -> DataFrame:
     return payments.withColumn("ledger_key", F.concat(member, separator, "transaction_dt", separator, amount))
 
 
-def ledger_writes(verdicts: DataFrame) -> DataFrame:
-    """One entry, with its ``seq``, for each GENUINE or FRAUD verdict."""
-    return with_ledger_key(decided_only(verdicts)).select("seq", *LEDGER.names)
-
-
-def upsert_ledger(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The ledger after the verdicts' writes. Under each key, the write with the greatest ``seq`` wins whole."""
-    versions = ledger.unionByName(ledger_writes(verdicts), allowMissingColumns=True)
-    return latest_per_key(versions, ["ledger_key"], ["seq"]).drop("seq")
+def ledger_writes(verdicts: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
+    """One entry, with its ``order`` columns, for each GENUINE or FRAUD verdict."""
+    return with_ledger_key(decided_only(verdicts)).select(*order, *LEDGER.names)
 
 
 def genuine_history(ledger: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.keyed import latest_per_key
 from tillwatch.operators.skew import PIECE, cut_into_pieces
+from tillwatch.storage.scratch import materialize
 
 BORROWED = "_borrowed"
 
@@ -113,8 +114,9 @@ def with_borrowed_rows(
     own = pieces.rows.withColumn(BORROWED, F.lit(False))
     if pieces.hot_rows is None or reach == 0:
         return own
-    lenders = pieces.hot_rows if only is None else pieces.hot_rows.where(only)
-    last_pieces = pieces.hot_rows.groupBy(key).agg(F.max(PIECE).alias("_last_piece"))
+    hot_rows = materialize(pieces.hot_rows)
+    lenders = hot_rows if only is None else hot_rows.where(only)
+    last_pieces = hot_rows.groupBy(key).agg(F.max(PIECE).alias("_last_piece"))
     tails = latest_per_key(lenders, [key, PIECE], order, reach).join(last_pieces, key)
     # A row is needed up to the piece in which enough newer rows have taken its place.
     needed_until = F.coalesce(F.lead(PIECE, reach).over(Window.partitionBy(key).orderBy(*order)), "_last_piece")

@@ -12,42 +12,43 @@ number of pieces is bounded by the number of shuffle partitions (see ``skew``),
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillwatch.operators.ordered import earlier_pieces
 from tillwatch.operators.skew import PIECE, cut_into_pieces
 from tillwatch.schemas import schema_of
-from tillwatch.storage.scratch import materialize
+from tillwatch.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
 PASSES_BEFORE_FRESH_GUESS = 4
 
-ROLE = "_role"
-SEED, ROW, END = 0, 1, 2
+IS_ROW = "_is_row"
 
 Columns = dict[str, pa.Array]
+State = dict[str, object]
 
 
-class Walk(Protocol):
+class Walk:
     """Advances some of the seed's columns through one batch of sorted rows.
 
     Attributes:
         state: the seed columns that it advances.
         adds: names and types of the further columns that it returns.
         private: columns that only the walk needs, which aren't sent back with the rows.
+        steers: whether its state decides what happens to later rows, rather than only keeping count.
     """
 
     state: Sequence[str]
-    adds: dict[str, DataType]
-    private: Sequence[str]
+    adds: dict[str, DataType] = {}
+    private: Sequence[str] = ()
+    steers = True
 
     def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
         """Return the state in force just *before* each row.
@@ -55,138 +56,169 @@ class Walk(Protocol):
         ``opens`` marks the rows where a key starts; their state columns hold its opening state. A row
         whose own columns are all null must leave the state as it is.
         """
-
-
-def carry_state(rows: DataFrame, seeds: DataFrame, key: str, order: Sequence[str], walks: Sequence[Walk]) -> DataFrame:
+        raise NotImplementedError
+
+    def hand_on(self, opening: State, guessed: State, closing: State) -> State:
+        """What a piece likely closes with from ``opening``, given that a walk from ``guessed`` reached ``closing``."""
+        moved = any(closing[name] != guessed[name] for name in self.state)
+        return {name: (closing if moved else opening)[name] for name in self.state}
+
+
+def carry_state(
+    rows: DataFrame,
+    seeds: DataFrame,
+    key: str,
+    order: Sequence[str],
+    walks: Sequence[Walk],
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """Give each row the columns of its key's seed, as ``walks`` have advanced them up to that row.
 
     Args:
         rows: events with a non-null ``key``; the last ``order`` column tells a key's rows apart.
         seeds: at most one row per key. A key without one starts from nulls.
         walks: applied in turn to each batch, each seeing the results of those before it.
+        sample: as for ``skew.cut_into_pieces``.
     """
-    pieces = cut_into_pieces(rows, key, order)
-    recurrence = _Recurrence(key, order, [name for name in seeds.columns if name != key], walks)
+    pieces = cut_into_pieces(rows, key, order, sample)
+    walker = _Walker(key, [name for name in seeds.columns if name != key], walks)
     openings = seeds.withColumn(PIECE, F.lit(0))
     if pieces.hot_rows is not None:
-        openings = openings.unionByName(recurrence.exact_openings(pieces.hot_rows, seeds))
-    return recurrence.walk(pieces.rows, openings, emit=ROW)
+        openings = openings.unionByName(_exact_openings(pieces.hot_rows, seeds, order, walker))
 
+    merged = pieces.rows.withColumn(IS_ROW, F.lit(True)).unionByName(
+        openings.withColumn(IS_ROW, F.lit(False)), allowMissingColumns=True
+    )
+    types = {field.name: field.dataType for field in merged.schema}
+    for walk in walks:
+        types |= walk.adds
+    private = {PIECE, IS_ROW}.union(*(walk.private for walk in walks))
+    types = {name: data_type for name, data_type in types.items() if name not in private}
 
-@dataclass(frozen=True)
-class _Recurrence:
-    key: str
-    order: Sequence[str]
-    seed_columns: Sequence[str]
-    walks: Sequence[Walk]
+    def met_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for walked in walker.walk(batches):
+            yield walked.select(list(types)).filter(walked[IS_ROW])
+
+    in_order = merged.repartition(key, PIECE).sortWithinPartitions(key, PIECE, IS_ROW, *order)
+    return in_order.mapInArrow(met_states, schema_of(**types))
+
+
+@dataclass
+class _Piece:
+    """A piece of a hot key: the state it is now thought to open with, and what its last walk began and ended with."""
+
+    opening: State
+    guessed: State | None = None
+    closing: State | None = None
+
+
+def _exact_openings(hot_rows: DataFrame, seeds: DataFrame, order: Sequence[str], walker: "_Walker") -> DataFrame:
+    """The true opening state of every piece of the hot keys.
+
+    The rows are sorted once, and each pass walks the pieces whose opening has changed, without a shuffle. A key's
+    first such piece always has its true opening, so every pass settles at least that one. Two passes settle all
+    if walks from different openings meet within a piece, which they do at the first row that both accept.
+    """
+    key, spark = walker.key, hot_rows.sparkSession
+    with cached(hot_rows.repartition(key, PIECE).sortWithinPartitions(key, PIECE, *order)) as placed:
+        listed = placed.select(key, PIECE).distinct()
+        seeded = listed.join(seeds.join(F.broadcast(listed), key, "left_semi"), key, "left")
+        first_guesses = seeded.toArrow().sort_by([(key, "ascending"), (PIECE, "ascending")])
+        pieces = {(state[key], state[PIECE]): _Piece(state) for state in first_guesses.to_pylist()}
+        chains = [list(chain) for _, chain in groupby(pieces.values(), lambda piece: piece.opening[key])]
 
-    def walk(self, rows: DataFrame, openings: DataFrame, emit: int) -> DataFrame:
-        """Walk every piece from its opening; return its rows (ROW) or just its closing state (END)."""
-        merged = rows.withColumn(ROLE, F.lit(ROW)).unionByName(
-            openings.withColumn(ROLE, F.lit(SEED)), allowMissingColumns=True
-        )
-        if emit == END:
-            ends = openings.select(self.key, PIECE, F.lit(END).alias(ROLE))
-            merged = merged.unionByName(ends, allowMissingColumns=True)
-        types = {field.name: field.dataType for field in merged.schema if field.name != ROLE}
-        for walk in self.walks:
-            types |= walk.adds
-        if emit == ROW:
-            private = {PIECE}.union(*(walk.private for walk in self.walks))
-            types = {name: data_type for name, data_type in types.items() if name not in private}
-        walker = _PartitionWalker(self.key, self.seed_columns, self.walks, emit, list(types))
-        in_order = merged.repartition(self.key, PIECE).sortWithinPartitions(self.key, PIECE, ROLE, *self.order)
-        return in_order.mapInArrow(walker, schema_of(**types))
-
-    def exact_openings(self, hot_rows: DataFrame, seeds: DataFrame) -> DataFrame:
-        """The true opening state of every piece of the hot keys.
-
-        ``guesses`` has a row per piece: the key's seed, the guessed ``_opening``, the ``_closing`` that the
-        last walk reached, and whether that walk is ``_stale``. A key's first stale piece always has its true
-        opening, so every pass settles at least that one. Usually two passes settle all, because walks from
-        different openings meet for good at the first row that both accept.
-        """
-        seeded = F.struct(*self._state)
-        pieces = hot_rows.select(self.key, PIECE).distinct().join(seeds, self.key, "left")
-        guesses = materialize(pieces.withColumns({"_opening": seeded, "_closing": seeded, "_stale": F.lit(True)}))
         passes, patience = 0, PASSES_BEFORE_FRESH_GUESS
-        while stale := [piece for (piece,) in guesses.where("_stale").select(PIECE).collect()]:
+        while stale := [piece.opening for piece in pieces.values() if walker.is_stale(piece)]:
             passes += 1
             log.info("hot keys, pass %d: walking %d pieces", passes, len(stale))
-            chosen = F.col(PIECE).isin(stale)
-            closings = self.walk(hot_rows.where(chosen), self._openings(guesses.where(chosen)), emit=END)
-            guesses = self._corrected(guesses, closings)
-            if passes == patience:
-                guesses, patience = self._guessed_afresh(guesses), 2 * patience
-            guesses = materialize(guesses)
-        return self._openings(guesses)
-
-    @property
-    def _state(self) -> list[str]:
-        return [name for walk in self.walks for name in walk.state]
-
-    def _openings(self, guesses: DataFrame) -> DataFrame:
-        fixed = [name for name in self.seed_columns if name not in self._state]
-        return guesses.select(self.key, PIECE, *fixed, "_opening.*")
-
-    def _corrected(self, guesses: DataFrame, closings: DataFrame) -> DataFrame:
-        """Let each piece open with what the earlier ones now close with. If that is news, it is stale."""
-        walked = closings.select(self.key, PIECE, F.struct(*self._state).alias("_walked"))
-        inherited = F.struct(*(self._inherited(name).alias(name) for name in self._state))
-        return (
-            guesses.join(walked, [self.key, PIECE], "left")
-            .withColumn("_closing", F.coalesce("_walked", "_closing"))
-            .withColumns({"_opening": inherited, "_stale": ~inherited.eqNullSafe(F.col("_opening"))})
-            .drop("_walked")
-        )
-
-    def _guessed_afresh(self, guesses: DataFrame) -> DataFrame:
-        """Guess the last state known to be true for all the pieces after it.
-
-        Corrections that keep coming mean that the state has moved for good, say to another city. Walks from
-        the seed never get there, and would be put right only one piece per pass.
-        """
-        known = F.first(F.when(F.col("_stale"), F.col("_opening")), ignorenulls=True).over(earlier_pieces(self.key))
-        return guesses.withColumns(
-            {"_opening": F.coalesce(known, "_opening"), "_stale": F.col("_stale") | known.isNotNull()}
-        )
-
-    def _inherited(self, name: str) -> Column:
-        """A state column as the last earlier piece that changed it left it, or else as it was seeded."""
-        opening, closing = F.col("_opening")[name], F.col("_closing")[name]
-        change = F.when(~closing.eqNullSafe(opening), F.struct(closing.alias("value")))
-        last_change = F.last(change, ignorenulls=True).over(earlier_pieces(self.key))
-        return F.coalesce(last_change, F.struct(F.col(name).alias("value")))["value"]
+            closer = _Closer(walker, pa.RecordBatch.from_pylist(stale, first_guesses.schema))
+            chosen = placed.where(f"{PIECE} IN ({', '.join(str(state[PIECE]) for state in stale)})")
+            for closing in chosen.mapInArrow(closer, seeded.schema).toArrow().to_pylist():
+                piece = pieces[closing[key], closing[PIECE]]
+                piece.guessed, piece.closing = piece.opening, closing
+            for chain in chains:
+                walker.correct(chain, afresh=passes == patience)
+            patience *= 2 if passes == patience else 1
+    openings = pa.Table.from_pylist([piece.opening for piece in pieces.values()], first_guesses.schema)
+    return spark.createDataFrame(openings, seeded.schema)
 
 
 @dataclass(frozen=True)
-class _PartitionWalker:
+class _Walker:
     """Runs the walks over the Arrow batches of one sorted partition."""
 
     key: str
     seed_columns: Sequence[str]
     walks: Sequence[Walk]
-    emit: int
-    output: Sequence[str]
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row with the state before it. A piece's first row holds its opening state."""
         # A batch's last row, with the state before it, opens the next batch in the role of a seed.
         held: Columns = {}
         for batch in batches:
             rows = dict(zip(batch.schema.names, batch.columns))
-            wanted = rows[ROLE].to_numpy() == self.emit
             if held:
                 rows = {name: pa.concat_arrays([held[name], column]) for name, column in rows.items()}
-                wanted = np.concatenate([[False], wanted])
-            opens = self._opens(rows)
+            opens = self.opens(rows)
             opening_row = np.maximum.accumulate(np.where(opens, np.arange(len(opens)), 0))
             rows |= {name: rows[name].take(opening_row) for name in self.seed_columns}
             for walk in self.walks:
                 rows |= walk(rows, opens)
+            yield pa.RecordBatch.from_pydict(rows)[1 if held else 0 :]
             held = {name: column[-1:] for name, column in rows.items()}
-            yield pa.RecordBatch.from_pydict({name: rows[name] for name in self.output}).filter(wanted)
 
-    def _opens(self, rows: Columns) -> np.ndarray:
+    def opens(self, rows: Columns | pa.RecordBatch) -> np.ndarray:
         key, piece = rows[self.key], rows[PIECE]
         changes = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(piece[1:], piece[:-1]))
         return np.concatenate([[True], changes.to_numpy(zero_copy_only=False)])
+
+    def is_stale(self, piece: _Piece) -> bool:
+        """Whether the piece has yet to be walked from the opening that it has now."""
+        steering = (name for walk in self.walks if walk.steers for name in walk.state)
+        return piece.guessed is None or any(piece.opening[name] != piece.guessed[name] for name in steering)
+
+    def correct(self, chain: list[_Piece], afresh: bool) -> None:
+        """Let each piece of a key open with what the one before likely closes with.
+
+        Corrections that keep coming mean that the state has moved for good, say to another city, where walks from
+        the seed never get. Guessing ``afresh`` gives the last state known to be true to all the pieces after it.
+        """
+        is_true = True
+        for piece, following in zip(chain, chain[1:]):
+            is_true = is_true and not self.is_stale(piece)
+            closing = piece.guessed if afresh and not is_true else piece.closing
+            for walk in self.walks:
+                handed = walk.hand_on(piece.opening, piece.guessed, closing if walk.steers else piece.closing)
+                following.opening = following.opening | handed
+
+
+@dataclass(frozen=True)
+class _Closer:
+    """Walks the pieces of a sorted partition that have one of ``openings``, and returns each one's closing state."""
+
+    walker: _Walker
+    openings: pa.RecordBatch
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        closings = {self._name(run): run.take([run.num_rows - 1]) for run in self.walker.walk(self._framed(batches))}
+        return (closing.select(self.openings.schema.names) for closing in closings.values())
+
+    def _framed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each run of a piece's rows with its opening beside them, and then a blank row, which shows the state."""
+        names = zip(self.openings[self.walker.key].to_pylist(), self.openings[PIECE].to_pylist())
+        place_of = {name: place for place, name in enumerate(names)}
+        for batch in map(_in_utc, batches):
+            for run in np.split(np.arange(batch.num_rows), np.flatnonzero(self.walker.opens(batch))[1:]):
+                rows = batch.take(pa.concat_arrays([pa.array(run), pa.nulls(1, pa.int64())]))
+                if (place := place_of.get(self._name(rows))) is not None:
+                    opening = self.openings.take(np.full(rows.num_rows, place))
+                    yield pa.record_batch({name: part[name] for part in (rows, opening) for name in part.schema.names})
+
+    def _name(self, rows: pa.RecordBatch) -> tuple:
+        return rows[self.walker.key][0].as_py(), rows[PIECE][0].as_py()
+
+
+def _in_utc(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Label times as collected ones are. A task gets them labelled with the session's zone."""
+    utc = pa.timestamp("us", "UTC")
+    return batch.cast(pa.schema(f.with_type(utc) if pa.types.is_timestamp(f.type) else f for f in batch.schema))

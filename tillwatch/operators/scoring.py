@@ -18,9 +18,9 @@ from tillwatch.config import ControlChart, Limits
 from tillwatch.operators.enrich import geocode, with_elapsed
 from tillwatch.operators.recurrence import Walk, carry_state
 from tillwatch.operators.rules import classify
-from tillwatch.operators.walks import AdaptiveLimitWalk, RatingWalk, TravelWalk
+from tillwatch.operators.walks import AdaptiveLimitWalk, RatingWalk, TallyWalk, TravelWalk
+from tillwatch.schemas import SEQ_ORDER
 
-ARRIVAL_ORDER = ("seq",)
 EVENT_ORDER = ("event_ts", "seq")
 SCORING_COLUMNS = ("seq", "card_id", "amount", "postcode", "event_ts")
 
@@ -31,11 +31,16 @@ def profile_seeds(profiles: DataFrame, postcodes: DataFrame) -> DataFrame:
 
 
 def meet_profiles(
-    events: DataFrame, profiles: DataFrame, postcodes: DataFrame, order: Sequence[str], walks: Sequence[Walk]
+    events: DataFrame,
+    profiles: DataFrame,
+    postcodes: DataFrame,
+    order: Sequence[str],
+    walks: Sequence[Walk],
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event its card's profile as the card's earlier events have left it."""
     seeds = profile_seeds(profiles, postcodes)
-    return with_elapsed(carry_state(geocode(events, postcodes), seeds, "card_id", order, walks))
+    return with_elapsed(carry_state(geocode(events, postcodes), seeds, "card_id", order, walks, sample))
 
 
 def score_history(
@@ -43,14 +48,28 @@ def score_history(
     profiles: DataFrame,
     postcodes: DataFrame,
     limits: Limits = Limits(),
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = SEQ_ORDER,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every payment, card by card in ``order``.
 
     In arrival order a late payment is judged like any other, on the absolute time gap, and if it is
-    genuine it moves the card's last time backwards. Resent payments are judged again.
+    genuine it moves the card's last time backwards. Resent payments are judged again. A caller that has
+    stored the payments ``skew.in_sample`` saves a scan by passing that ``sample``.
+    """
+    met = meet_profiles(payments, profiles, postcodes, order, [TravelWalk(limits)], sample)
+    return classify(met, limits).drop("has_profile")
+
+
+def score_and_tally(
+    payments: DataFrame, profiles: DataFrame, postcodes: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
+    """:func:`score_history`, and from the same pass what the card's earlier payments add up to.
+
+    That is their ``newest_ts``, the number ``genuine_before``, and ``unrefused_before``: those that weren't FRAUD.
     """
-    met = meet_profiles(payments, profiles, postcodes, order, [TravelWalk(limits)])
+    untallied = profiles.withColumns({name: F.lit(None).cast(kind) for name, kind in TallyWalk.types.items()})
+    met = meet_profiles(payments, untallied, postcodes, SEQ_ORDER, [TravelWalk(limits), TallyWalk(limits)])
     return classify(met, limits).drop("has_profile")
 
 
@@ -66,7 +85,7 @@ def score_adaptively(
     ``profiles`` carry ``recent_amounts``, oldest first. Once a card has a full window of amounts, its
     ``ucl`` is computed from them before each payment; until then the stored one holds.
     """
-    met = meet_profiles(payments, profiles, postcodes, ARRIVAL_ORDER, [AdaptiveLimitWalk(limits, chart)])
+    met = meet_profiles(payments, profiles, postcodes, SEQ_ORDER, [AdaptiveLimitWalk(limits, chart)])
     return classify(met, limits).drop("has_profile")
 
 

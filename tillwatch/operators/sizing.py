@@ -1,5 +1,7 @@
 """Decisions that depend on how large an input is. They change the layout of work, never a result."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ def cut_points(rows: DataFrame, position: Column, slices: int) -> list[int]:
     return (quantiles or [0] * slices)[:-1]
 
 
+def between_cuts(rows: DataFrame, position: Column, cuts: list[int]) -> Iterator[DataFrame]:
+    """The rows of each slice in turn, picked by filters that a scan can use to skip data."""
+    for after, up_to in zip([None, *cuts], [*cuts, None]):
+        later = rows if after is None else rows.where(position > after)
+        yield later if up_to is None else later.where(position <= up_to)
+
+
 def slice_number(position: Column, cuts: list[int]) -> Column:
     """The slice that ``position`` falls into, from 0. A cut point is the last value of its slice."""
     return count_below(constant(cuts, "array<long>"), position, len(cuts))

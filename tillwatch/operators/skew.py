@@ -13,13 +13,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillwatch.operators.sizing import input_bytes
+from tillwatch.functions.constants import constant
+from tillwatch.operators.sizing import count_below, input_bytes
+from tillwatch.schemas import TIME
 from tillwatch.storage.scratch import cached, materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 SAMPLES_PER_HOT_KEY = 500
+SAMPLES_PER_PIECE = 40
 
 # About what a payment takes in Parquet. It only decides which inputs are too small to be worth sampling.
 STORED_BYTES_PER_ROW = 40
@@ -63,27 +67,40 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, key: str, row_id: str) -> HotKeys:
-    """Estimate the hot values of ``key`` from a thin, repeatable sample.
+def in_sample(rows: DataFrame, key: str, row_id: str) -> Column | None:
+    """Whether a row is in the thin, repeatable sample that shows hot keys; None for an input of a few megabytes.
 
     The sample is picked by a hash of ``row_id``, a column that tells a key's rows apart. Unlike a
     random sample, such a filter is pushed below parsing and joins, so it costs little more than a scan.
-    An input of a few megabytes isn't sampled at all.
     """
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < least_rows * STORED_BYTES_PER_ROW:
-        return HotKeys(key, {})
-    shares = 2 * shuffle_partitions(spark)
-    stride = max(1, least_rows // SAMPLES_PER_HOT_KEY)
+    if input_bytes(rows) < _least_hot_rows(rows) * STORED_BYTES_PER_ROW:
+        return None
+    return F.pmod(F.xxhash64(key, row_id), F.lit(_sample_stride(rows))) == 0
+
+
+def find_hot_keys(rows: DataFrame, key: str, row_id: str) -> HotKeys:
+    """Estimate the hot values of ``key`` from the rows :func:`in_sample`."""
+    sampled = in_sample(rows, key, row_id)
+    return HotKeys(key, {}) if sampled is None else _hot_keys_of_sample(rows.where(sampled), key)
+
+
+def _least_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _sample_stride(rows: DataFrame) -> int:
+    return max(1, _least_hot_rows(rows) // SAMPLES_PER_HOT_KEY)
+
+
+def _hot_keys_of_sample(sample: DataFrame, key: str) -> HotKeys:
+    shares = 2 * shuffle_partitions(sample.sparkSession)
     sizes = (
-        rows.where(F.pmod(F.xxhash64(key, row_id), F.lit(stride)) == 0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), (F.count("*") * stride).alias("size"))
+        sample.rollup(key)
+        .agg(F.grouping(key).alias("is_total"), (F.count("*") * _sample_stride(sample)).alias("size"))
         .orderBy(F.desc("is_total"), F.desc("size"))
         .take(shares + 1)
     )
-    threshold = max(least_rows, sizes[0].size / shares) if sizes else least_rows
+    threshold = max(_least_hot_rows(sample), sizes[0].size / shares if sizes else 0)
     return HotKeys(key, {row[key]: math.ceil(4 * row.size / threshold) for row in sizes[1:] if row.size > threshold})
 
 
@@ -117,23 +134,32 @@ class Pieces:
 
     Attributes:
         rows: all the rows. A key that isn't hot lies whole in piece 0.
-        hot_rows: the stored rows of the hot keys, in consecutive pieces from 1; None if no key is hot.
+        hot_rows: the rows of the hot keys alone, in pieces from 1; None if no key is hot.
     """
 
     rows: DataFrame
     hot_rows: DataFrame | None
 
 
-def cut_into_pieces(rows: DataFrame, key: str, order: Sequence[str]) -> Pieces:
+def cut_into_pieces(rows: DataFrame, key: str, order: Sequence[str], sample: DataFrame | None = None) -> Pieces:
     """Cut each hot key's rows into consecutive ranges of ``order`` that are about equally large.
 
-    The last ``order`` column must tell a key's rows apart. The hot rows are stored once, because Spark
-    would draw different range bounds each time that they were computed.
+    The last ``order`` column must tell a key's rows apart. Hot keys and cut points come from one ``sample``: the
+    rows :func:`in_sample`, which are drawn here unless the caller has stored them. A row's piece then follows from
+    its own columns, so it is the same whenever the row is computed.
     """
-    hot = find_hot_keys(rows, key, order[-1])
-    whole = rows.withColumn(PIECE, F.lit(0))
-    if not hot:
-        return Pieces(whole, None)
-    ranges = rows.where(hot.matches()).repartitionByRange(sum(hot.pieces.values()), key, *order)
-    hot_rows = materialize(ranges.withColumn(PIECE, F.spark_partition_id() + 1))
-    return Pieces(whole.where(~hot.matches()).unionByName(hot_rows), hot_rows)
+    if sample is None and (sampled := in_sample(rows, key, order[-1])) is not None:
+        sample = materialize(rows.where(sampled).select(key, *order))
+    if sample is None or not (hot := _hot_keys_of_sample(sample, key)):
+        return Pieces(rows.withColumn(PIECE, F.lit(0)), None)
+
+    times = {field.name for field in rows.schema if field.dataType == TIME}
+    position = F.struct(*(F.unix_micros(name).alias(name) if name in times else name for name in (key, *order)))
+    drawn = sample.where(hot.matches()).select(position.alias("position"))
+    wanted = sum(hot.pieces.values())
+    lottery = drawn.orderBy(F.hash("position")).limit(SAMPLES_PER_PIECE * wanted)
+    rising = lottery.agg(F.sort_array(F.collect_list("position"))).toArrow()[0][0].values
+    cuts = rising.take([len(rising) * number // wanted for number in range(1, wanted)]).to_pylist()
+    piece = 1 + count_below(constant(cuts, ArrayType(drawn.schema[0].dataType)), position, len(cuts))
+    every_row = rows.withColumn(PIECE, F.when(hot.matches(), piece).otherwise(0))
+    return Pieces(every_row, rows.where(hot.matches()).withColumn(PIECE, piece))

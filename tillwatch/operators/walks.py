@@ -18,17 +18,18 @@ import pyarrow.compute as pc
 
 from tillwatch.config import ControlChart, Limits
 from tillwatch.functions.geo import KM_PER_DEGREE
-from tillwatch.operators.recurrence import Columns
-from tillwatch.schemas import DOUBLE, MAX_AMOUNT
+from tillwatch.operators.recurrence import Columns, State, Walk
+from tillwatch.schemas import DOUBLE, LONG, MAX_AMOUNT, TIME
 
 # The profile columns that a genuine payment overwrites, and the payment's columns that it takes them from.
 LAST_USE = {"last_postcode": "postcode", "last_lat": "lat", "last_lon": "lon", "last_ts": "event_ts"}
 
 LOOKAHEAD = 4
+LANE_ROWS = 48
 
 
 @dataclass(frozen=True)
-class TravelWalk:
+class TravelWalk(Walk):
     """Moves the last place and time at each genuine payment, and at each write to those cells.
 
     Rows with a ``cell`` are writes by other systems. ``suffix`` tells apart the state of several walks
@@ -67,7 +68,7 @@ class TravelWalk:
             row = here // 2
             place = np.maximum(own_slot[previous], place_set[row])
             time = np.maximum(own_slot[previous], time_set[row])
-            km = _km(np, lat[place], lon[place], lat[here], lon[here])
+            km = _km(lat[place], lon[place], lat[here], lon[here])
             in_reach = km <= self.limits.max_speed * np.abs(second[here] - second[time])
             return (unrated[row] & (postcode[place] == 0)) | (affordable[row] & in_reach)
 
@@ -75,15 +76,13 @@ class TravelWalk:
         genuine[candidates] = accepted_chain(len(own_slot), is_genuine)[1:]
         moved = _slot_in_force(opens, genuine)
         last_use = _last_use(slots, np.maximum(moved, place_set), np.maximum(moved, time_set))
-        return {name + self.suffix: column for name, column in last_use.items()}
+        return {name + self.suffix: column for name, column in (last_use | {"genuine": pa.array(genuine)}).items()}
 
 
-class RatingWalk:
+class RatingWalk(Walk):
     """Applies other systems' writes to the score and the limit. Any write enrols a missing card."""
 
     state = ("has_profile", "score", "ucl")
-    adds: dict = {}
-    private = ()
 
     def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
         is_write = rows["cell"].is_valid()
@@ -94,12 +93,54 @@ class RatingWalk:
         }
         return cells | {"has_profile": _slots(rows["has_profile"], is_write).take(enrolled)}
 
+    def hand_on(self, opening: State, guessed: State, closing: State) -> State:
+        """Cells are written one by one, so each is handed on by itself."""
+        return {name: (opening if closing[name] == guessed[name] else closing)[name] for name in self.state}
+
 
 @dataclass(frozen=True)
-class AdaptiveLimitWalk:
+class TallyWalk(Walk):
+    """Follows a :class:`TravelWalk`, and keeps count of the card's earlier payments for reports.
+
+    Its state is their newest event time, how many were genuine, and how many weren't refused as fraud.
+    """
+
+    limits: Limits
+
+    types = {"newest_ts": TIME, "genuine_before": LONG, "unrefused_before": LONG}
+    state = tuple(types)
+    steers = False
+
+    def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
+        cells = score, ucl, *_ = [_floats(rows[name]) for name in ("score", "ucl", "last_postcode", "last_ts")]
+        amount, genuine = _floats(rows["amount"]), rows["genuine"].to_numpy(zero_copy_only=False)
+        damaged = (_floats(rows["has_profile"]) == 1) & np.isnan(cells).any(axis=0) & ~np.isnan(amount)
+        unplaced = (score >= self.limits.min_score) & (amount <= ucl) & np.isnan(_floats(rows["distance_km"]))
+        counted = {"genuine_before": genuine, "unrefused_before": genuine | damaged | unplaced}
+
+        card, firsts = np.cumsum(opens) - 1, np.flatnonzero(opens)
+        tallies = {}
+        for name, counts in counted.items():
+            before = np.cumsum(counts) - counts
+            tallies[name] = pa.array(rows[name].fill_null(0).to_numpy() + before - before[firsts][card])
+
+        # In the order of card and then time, the greatest rank so far belongs to the card's newest slot so far.
+        times = _slots(rows["newest_ts"], rows["event_ts"])
+        by_age = np.lexsort([np.nan_to_num(_floats(times), nan=-np.inf), np.repeat(card, 2)])
+        return tallies | {"newest_ts": times.take(by_age[np.maximum.accumulate(np.argsort(by_age))[::2]])}
+
+    def hand_on(self, opening: State, guessed: State, closing: State) -> State:
+        counts = {name: (opening[name] or 0) + closing[name] - (guessed[name] or 0) for name in self.state[1:]}
+        return counts | {"newest_ts": max(filter(None, [opening["newest_ts"], closing["newest_ts"]]))}
+
+
+@dataclass(frozen=True)
+class AdaptiveLimitWalk(Walk):
     """Makes ``ucl`` follow the card's ``recent_amounts``, to which each genuine payment is added.
 
-    Every accepted amount changes the next limit, so this is the one walk that takes a row at a time.
+    Every accepted amount changes the next limit. So a batch is cut into *lanes* of a few rows of one card, and
+    all lanes take a step together. A card's later lanes start from a guess, and are walked again while the lane
+    before ends in another state than they began with.
     """
 
     limits: Limits
@@ -111,57 +152,75 @@ class AdaptiveLimitWalk:
 
     def __call__(self, rows: Columns, opens: np.ndarray) -> Columns:
         slots = {name: _slots(rows[name], rows[own]) for name, own in LAST_USE.items()}
-        postcode, lat, lon, second = (_floats(column).tolist() for column in slots.values())
-        payments = zip(opens.tolist(), *(_floats(rows[name]).tolist() for name in ("score", "ucl", "amount")))
-        histories = iter(rows["recent_amounts"].filter(opens).to_pylist())
-        window, lasts, ucls, spans = _AmountWindow(self.chart), [], [], []
-
-        def in_reach(last: int, here: int) -> bool:
-            km = _km(math, lat[last], lon[last], lat[here], lon[here])
-            return km <= self.limits.max_speed * abs(second[here] - second[last])
-
-        for row, (is_opening, score, stored_ucl, amount) in enumerate(payments):
-            if is_opening:
-                last = 2 * row
-                window.restart(next(histories) or [], stored_ucl)
-            lasts.append(last)
-            ucls.append(window.ucl)
-            spans += window.start, len(window.amounts)
-            is_new = score == window.ucl == postcode[last] == 0 and not math.isnan(amount)
-            if is_new or (score >= self.limits.min_score and amount <= window.ucl and in_reach(last, 2 * row + 1)):
-                last = 2 * row + 1
-                window.add(int(amount))
-        return _last_use(slots, np.array(lasts), np.array(lasts)) | {
-            "recent_amounts": _sublists(window.amounts, *np.reshape(spans, (-1, 2)).T, rows["recent_amounts"].type),
-            "ucl": pa.array(np.array(ucls, dtype=float), from_pandas=True).cast(rows["ucl"].type),
+        postcode, lat, lon, second = map(_floats, slots.values())
+        score, stored_ucl, amount = (_floats(rows[name]) for name in ("score", "ucl", "amount"))
+
+        def advance(states: np.ndarray, row: np.ndarray) -> np.ndarray:
+            """A state is the slot of the last use, the limit, and the window, whose empty places are NaN."""
+            last, ucl, here = states[:, 0].astype(int), states[:, 1], 2 * row + 1
+            km = _km(lat[last], lon[last], lat[here], lon[here])
+            in_reach = km <= self.limits.max_speed * np.abs(second[here] - second[last])
+            is_new = (score[row] == 0) & (ucl == 0) & (postcode[last] == 0) & ~np.isnan(amount[row])
+            moves = is_new | ((score[row] >= self.limits.min_score) & (amount[row] <= ucl) & in_reach)
+            windows = np.column_stack([states[moves, 3:], amount[row[moves]]])
+            states[moves] = np.column_stack([here[moves], self._limits(windows, ucl[moves]), windows])
+            return states
+
+        numbers = np.arange(len(opens))
+        opening_row = np.maximum.accumulate(np.where(opens, numbers, 0))
+        starts = np.flatnonzero((numbers - opening_row) % LANE_ROWS == 0)
+        windows = _right_aligned(rows["recent_amounts"].take(starts), self.chart.window)
+        seeded = np.column_stack([2 * opening_row[starts], self._limits(windows, stored_ucl[starts]), windows])
+        met = _walk_lanes(seeded, starts, opens, advance)
+
+        last, windows = met[:, 0].astype(int), met[:, 2:]
+        held, list_type = ~np.isnan(windows), rows["recent_amounts"].type
+        amounts = pa.array(windows[held]).cast(list_type.value_type)
+        return _last_use(slots, last, last) | {
+            "recent_amounts": pa.ListArray.from_arrays(np.append(0, held.sum(axis=1).cumsum()), amounts, list_type),
+            "ucl": pa.array(met[:, 1], from_pandas=True).cast(rows["ucl"].type),
         }
 
-
-class _AmountWindow:
-    """A card's latest genuine amounts, ``amounts[start:]``, and the exact limit that they give."""
-
-    def __init__(self, chart: ControlChart):
-        self._size, self._factor_squared = chart.window, chart.factor**2
-        self.amounts: list[int] = []
-        self.restart([], math.nan)
-
-    def restart(self, history: list[int], stored_ucl: float) -> None:
-        """Turn to the next card, whose stored limit holds until its window is full."""
-        self.start, self.ucl, self._total, self._squares = len(self.amounts), stored_ucl, 0, 0
-        for amount in history:
-            self.add(amount)
-
-    def add(self, amount: int) -> None:
-        self.amounts.append(amount)
-        count, oldest = len(self.amounts) - self.start, 0
-        if count > self._size:
-            oldest = self.amounts[self.start]
-            self.start += 1
-        self._total += amount - oldest
-        self._squares += amount * amount - oldest * oldest
-        if count >= self._size:
-            root = math.isqrt(self._factor_squared * (self._size * self._squares - self._total * self._total))
-            self.ucl = min((self._total + root) // self._size, MAX_AMOUNT)
+    def _limits(self, windows: np.ndarray, stored: np.ndarray) -> np.ndarray:
+        """The exact limit of each full window, rounded down, and the ``stored`` one for the others.
+
+        Doubles are exact here until the squares grow large. Those few windows go through Python's integers.
+        """
+        size, factor = self.chart.window, self.chart.factor
+        total, squares = windows.sum(axis=1), np.square(windows).sum(axis=1)
+        root = np.floor(np.sqrt(factor**2 * np.maximum(size * squares - total**2, 0)))
+        for large in np.flatnonzero(factor**2 * size * squares >= 2**52):
+            amounts = list(map(int, windows[large]))
+            root[large] = math.isqrt(factor**2 * (size * sum(amount**2 for amount in amounts) - sum(amounts) ** 2))
+        return np.where(np.isnan(total), stored, np.minimum((total + root) // size, MAX_AMOUNT))
+
+
+def _walk_lanes(
+    openings: np.ndarray, starts: np.ndarray, opens: np.ndarray, advance: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The state that each row meets. Lanes begin at ``starts``; one that ``opens`` a card has its true opening."""
+    lengths, is_continued = np.diff(starts, append=len(opens)), np.append(~opens[starts[1:]], False)
+    met, stale = np.empty((len(opens), openings.shape[1])), np.arange(len(starts))
+    while stale.size:
+        states = openings[stale]
+        for step in range(lengths[stale].max()):
+            running = lengths[stale] > step
+            row = starts[stale[running]] + step
+            met[row] = states[running]
+            states[running] = advance(states[running], row)
+        closings, following = states[is_continued[stale]], stale[is_continued[stale]] + 1
+        stale = following[~np.isclose(closings, openings[following], rtol=0, atol=0, equal_nan=True).all(axis=1)]
+        openings[following] = closings
+    return met
+
+
+def _right_aligned(lists: pa.Array, width: int) -> np.ndarray:
+    """The last ``width`` items of each list as the end of a row of NaN."""
+    items, owner = _floats(lists.flatten()), pc.list_parent_indices(lists).to_numpy()
+    column = width + np.arange(len(items)) - np.searchsorted(owner, owner, side="right")
+    matrix = np.full((len(lists), width), np.nan)
+    matrix[owner[column >= 0], column[column >= 0]] = items[column >= 0]
+    return matrix
 
 
 def accepted_chain(size: int, accepts: Callable[[np.ndarray | int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -213,26 +272,19 @@ def _writes_to(rows: Columns, cell: str) -> np.ndarray:
 def _last_use(slots: Columns, place: np.ndarray, time: np.ndarray) -> Columns:
     """The last place and time at the given slots, and the distance from there to each row."""
     lat, lon = _floats(slots["last_lat"]), _floats(slots["last_lon"])
-    km = _km(np, lat[place], lon[place], lat[1::2], lon[1::2])
+    km = _km(lat[place], lon[place], lat[1::2], lon[1::2])
     last_use = {name: column.take(time if name == "last_ts" else place) for name, column in slots.items()}
     return last_use | {"distance_km": pa.array(km, from_pandas=True)}
 
 
-def _sublists(values: list[int], starts: np.ndarray, ends: np.ndarray, list_type: pa.ListType) -> pa.Array:
-    """``values[start:end]`` for each pair of bounds."""
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    picked = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    return pa.ListArray.from_arrays(offsets, pa.array(values, list_type.value_type).take(picked), list_type)
-
-
 def _floats(column: pa.Array) -> np.ndarray:
     if pa.types.is_timestamp(column.type):
         column = pc.divide(column.cast(pa.int64()), 1_000_000)
     return column.cast(pa.float64()).to_numpy(zero_copy_only=False)
 
 
-def _km(lib, lat1, lon1, lat2, lon2):
-    """``geo.great_circle_km`` for arrays (``lib`` is numpy) or single numbers (``lib`` is math)."""
-    north, east = lib.sin(lib.radians(lat2 - lat1) / 2), lib.sin(lib.radians(lon2 - lon1) / 2)
-    haversine = north * north + lib.cos(lib.radians(lat1)) * lib.cos(lib.radians(lat2)) * east * east
-    return lib.degrees(2 * lib.atan2(lib.sqrt(haversine), lib.sqrt(abs(1 - haversine)))) * KM_PER_DEGREE
+def _km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """``geo.great_circle_km`` for arrays."""
+    north, east = np.sin(np.radians(lat2 - lat1) / 2), np.sin(np.radians(lon2 - lon1) / 2)
+    haversine = north * north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east * east
+    return np.degrees(2 * np.atan2(np.sqrt(haversine), np.sqrt(np.abs(1 - haversine)))) * KM_PER_DEGREE

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillwatch.analytics.verdicts import audit_trail
 from tillwatch.config import ControlChart, Limits
@@ -10,25 +9,40 @@ from tillwatch.operators.cards import ratings_as_of_arrival, type_profiles, upse
 from tillwatch.operators.control_limits import with_recent_amounts
 from tillwatch.operators.enrich import against_snapshot, geocode_pairs, join_profiles
 from tillwatch.operators.fraud_history import prior_fraud
-from tillwatch.operators.payments import invalid_payments
+from tillwatch.operators.payments import invalid_payments, valid_payments, validate_payments
 from tillwatch.operators.rules import classify, with_rule_flags
-from tillwatch.operators.scoring import SCORING_COLUMNS, score_adaptively, score_history
-from tillwatch.operators.sizing import cut_points, slice_number
-from tillwatch.schemas import LONG, schema_of
+from tillwatch.operators.scoring import SCORING_COLUMNS, score_adaptively, score_and_tally, score_history
+from tillwatch.operators.sizing import between_cuts, cut_points, slice_number
+from tillwatch.operators.skew import in_sample
 from tillwatch.sources.dataset import Dataset
+from tillwatch.storage.cuts import SavedCuts
 from tillwatch.storage.files import write_folder, write_folders
-from tillwatch.storage.scratch import output_path
-from tillwatch.storage.store import Store
+from tillwatch.storage.scratch import materialize, output_path
+from tillwatch.storage.store import Store, writing_to
 from tillwatch.storage.tables import Table
 
-SLICE_PLAN = schema_of(cuts=ArrayType(LONG))
-
 
 def backlog_verdicts(data: Dataset, limits: Limits, *extra_columns: str) -> DataFrame:
     """The verdicts on all valid backlog rows, carrying the named payment columns beside those that scoring needs."""
     return score_history(data.payments.select(*SCORING_COLUMNS, *extra_columns), data.profiles, data.postcodes, limits)
 
 
+def tallied_verdicts(data: Dataset, limits: Limits) -> DataFrame:
+    """The verdicts on all valid backlog rows, each with the tallies of its card's earlier ones."""
+    return score_and_tally(data.payments.select(*SCORING_COLUMNS), data.profiles, data.postcodes, limits)
+
+
+def clear_backlog(data: Dataset, store: Store, limits: Limits) -> None:
+    """Judge the backlog against a store's card table and apply the verdicts. Finished steps are skipped."""
+    label = "backlog"
+    journal = store.journal(label)
+    if not journal.verdicts.has(label):
+        invalid = invalid_payments(data.backlog)
+        Table(data.spark, f"{journal.path}/invalid_rows", invalid.schema).append(invalid, label)
+        journal.record(score_history(data.payments, type_profiles(store.cards.read()), data.postcodes, limits), label)
+    store.apply(journal.verdicts.read_batch(label), label)
+
+
 def score_backlog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits()
 ) -> DataFrame:
@@ -37,10 +51,18 @@ def score_backlog(
     Writes ``verdicts``, and the rows that can't be judged to ``quarantine`` with the reason.
     """
     data = Dataset(spark, data_dir)
+    suspect_rows, sample = data.backlog, None
+    if (sampled := in_sample(data.backlog, "card_id", "seq")) is not None:
+        # One scan finds both the invalid rows and the sample that shows the hot cards.
+        checked = validate_payments(data.backlog)
+        suspect_rows = materialize(checked.where(F.isnotnull("reject_reason") | sampled).select(*data.backlog.columns))
+        sample = valid_payments(suspect_rows)
+    payments = data.payments.select(*SCORING_COLUMNS)
+    judged = score_history(payments, data.profiles, data.postcodes, limits, sample=sample)
     verdicts, _ = write_folders(
         output_path(spark, out_dir),
-        verdicts=backlog_verdicts(data, limits).select(*SCORING_COLUMNS, "status", "reason"),
-        quarantine=invalid_payments(data.backlog),
+        verdicts=judged.select(*SCORING_COLUMNS, "status", "reason"),
+        quarantine=invalid_payments(suspect_rows),
     )
     return verdicts
 
@@ -54,25 +76,16 @@ def score_backlog_in_slices(
     again with the same ``out_dir``, the job keeps its cut points and resumes at the first unfinished slice.
     """
     data = Dataset(spark, data_dir)
-    store = Store(spark, output_path(spark, out_dir)).initialise(data.cards)
-    journal = store.journal("slices")
-    plan = Table(spark, f"{journal.path}/plan", SLICE_PLAN)
-    if not plan.exists():
-        ends = F.lit(cut_points(data.backlog, F.col("seq"), slices)).cast(SLICE_PLAN["cuts"].dataType)
-        plan.append(spark.range(1).select(ends.alias("cuts")), "plan")
-    cuts = plan.read().first().cuts
-
     seq = F.col("seq")
-    for number, (after, up_to) in enumerate(zip([None, *cuts], [*cuts, None]), start=1):
-        label = f"slice-{number}"
-        if store.cards.has(label):
-            continue
-        payments = data.payments.drop("arrived_at")
-        payments = payments if after is None else payments.where(seq > after)
-        payments = payments if up_to is None else payments.where(seq <= up_to)
-        cards = store.cards.read()
-        journal.verdicts.append(score_history(payments, type_profiles(cards), data.postcodes, limits), label)
-        store.cards.upsert(upsert_card_state(cards, journal.verdicts.read_batch(label), changed_only=True), label)
+    with writing_to(spark, out_dir) as store:
+        journal = store.initialise(data.cards).journal("slices")
+        cuts = SavedCuts(spark, f"{journal.path}/plan").recall("plan", lambda: cut_points(data.backlog, seq, slices))
+        for number, payments in enumerate(between_cuts(data.payments, seq, cuts), start=1):
+            label = f"slice-{number}"
+            if not store.cards.has(label):
+                cards = store.cards.read()
+                verdicts = journal.record(score_history(payments, type_profiles(cards), data.postcodes, limits), label)
+                store.cards.upsert(upsert_card_state(cards, verdicts, changed_only=True), label)
 
     slice_no = slice_number(seq, cuts) + 1
     return journal.verdicts.read().select("seq", slice_no.alias("slice_no"), "card_id", "status", "reason")

@@ -1,31 +1,34 @@
-"""Jobs that put the recorded feed through live screening, in order and in several micro-batches.
+"""Jobs that put the recorded feed through live screening, where it lies, in order and in several batches.
 
 ``out_dir`` becomes a store. A job that is called again with the same one resumes where it stopped.
-``slices`` is the least number of deliveries in which the feed arrives; it affects no result.
+``slices`` is the least number of batches in which the feed is judged; it affects no result.
 """
 
+import logging
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.analytics.verdicts import audit_trail, changed_verdicts
+from tillwatch.analytics.verdicts import audit_trail, changed_verdicts, resend_effects
 from tillwatch.config import ControlChart, Limits
-from tillwatch.operators.cards import type_profiles
 from tillwatch.operators.control_limits import refresh_limits
-from tillwatch.operators.payments import invalid_payments
-from tillwatch.operators.scoring import score_history
+from tillwatch.operators.skew import lookup_join
+from tillwatch.plans.backlog import clear_backlog
 from tillwatch.schemas import REJECTED
+from tillwatch.sources.broker import record_offset
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.feeds import MIN_SLICES, Replay
+from tillwatch.sources.messages import Feed, TopicLogFeed
 from tillwatch.storage.files import side_by_side
-from tillwatch.storage.scratch import output_path
-from tillwatch.storage.store import Store
-from tillwatch.storage.tables import Table
-from tillwatch.streaming.live_profiles import LiveProfileScreener, interleave
+from tillwatch.storage.store import Store, writing_to
+from tillwatch.streaming.extensions import DropResends, payment_key
 from tillwatch.streaming.rollups import HourlyTotals
 from tillwatch.streaming.screening import start_screening
 from tillwatch.streaming.sinks import DRAIN
 
+log = logging.getLogger(__name__)
+
 CONSUMER = "screening"
 
 
@@ -34,17 +37,13 @@ class DrillFailure(RuntimeError):
 
 
 class RecordedScreening:
-    """A store and a replay of the recorded feed. Every run of the query knows only what is in storage."""
+    """A store into which the recorded feed is screened. Every run knows only what is in storage."""
 
     def __init__(self, data: Dataset, out_dir: str | None, limits: Limits, slices: int, with_ledger: bool = True):
         self.data = data
-        self.limits = limits
-        self.path = output_path(data.spark, out_dir)
-        _, self.feed = side_by_side(
-            data.spark,
-            lambda: self.store().initialise(data.cards, data.ledger if with_ledger else None),
-            lambda: Replay(data.messages, F.col("seq"), f"{self.path}/feed", slices),
-        )
+        self.options = {"limits": limits, "slices": slices, "interval": DRAIN}
+        with writing_to(data.spark, out_dir) as store:
+            self.path = store.initialise(data.cards, data.ledger if with_ledger else None).path
 
     def store(self) -> Store:
         return Store(self.data.spark, self.path)
@@ -52,16 +51,10 @@ class RecordedScreening:
     def verdicts(self, consumer: str = CONSUMER) -> DataFrame:
         return self.store().journal(consumer).verdicts.read()
 
-    def drain(self, consumer: str = CONSUMER, **options) -> None:
-        """Screen what has been delivered and ``consumer`` hasn't seen."""
-        paths = self.feed.inbox, self.data.path("postcode_lines"), self.path
-        query = start_screening(self.data.spark, *paths, consumer, limits=self.limits, interval=DRAIN, **options)
-        query.awaitTermination()
-
-    def run(self, **options) -> "RecordedScreening":
-        """Deliver and screen the rest of the feed."""
-        for _ in self.feed.deliveries():
-            self.drain(**options)
+    def run(self, consumer: str = CONSUMER, source: str | Feed | None = None, **options) -> "RecordedScreening":
+        """Screen all that ``consumer`` hasn't seen of ``source``, by default the table of messages."""
+        places = source or self.data.path("pos_messages"), self.data.path("postcode_lines"), self.path
+        start_screening(self.data.spark, *places, consumer, **self.options, **options).awaitTermination()
         return self
 
 
@@ -92,20 +85,70 @@ def screen_with_fraud_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits(), slices: int = MIN_SLICES
 ) -> DataFrame:
     """Screen the feed, refusing every payment of a card that has had a FRAUD verdict before."""
-    screening = RecordedScreening(Dataset(spark, data_dir), out_dir, limits, slices).run(fraud_history=True)
-    return _judged(screening.verdicts()).select("seq", "card_id", "status", "reason")
+    consumer = "fraud-history"
+    screening = RecordedScreening(Dataset(spark, data_dir), out_dir, limits, slices).run(consumer, fraud_history=True)
+    return _judged(screening.verdicts(consumer)).select("seq", "card_id", "status", "reason")
 
 
 def screen_with_live_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits(), slices: int = MIN_SLICES
 ) -> DataFrame:
     """Screen the feed while other systems change profiles; return the score and limit that each payment met."""
-    data = Dataset(spark, data_dir)
-    store = Store(spark, output_path(spark, out_dir)).initialise(data.cards)
-    screener = LiveProfileScreener(store, data.postcodes, "live-profiles", limits)
-    feed = Replay(interleave(data.messages, data.puts), F.unix_micros("at"), f"{store.path}/feed_with_puts", slices)
-    feed.run(lambda events: screener.start(events, DRAIN))
-    return _judged(screener.journal.verdicts.read()).select("seq", "card_id", "score", "ucl", "status", "reason")
+    data, consumer = Dataset(spark, data_dir), "live-profiles"
+    screening = RecordedScreening(data, out_dir, limits, slices, with_ledger=False)
+    screening.run(consumer, profile_writes=data.path("lookup_puts"))
+    return _judged(screening.verdicts(consumer)).select("seq", "card_id", "score", "ucl", "status", "reason")
+
+
+def screen_with_nightly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: Limits = Limits(),
+    chart: ControlChart = ControlChart(),
+) -> DataFrame:
+    """Screen the feed while other systems change profiles and the limits are recomputed from the ledger every night."""
+    data, consumer = Dataset(spark, data_dir), "nightly-refresh"
+    screening = RecordedScreening(data, out_dir, limits, slices=1)
+    screening.run(consumer, profile_writes=data.path("lookup_puts"), nightly_refresh=chart)
+    return _judged(screening.verdicts(consumer)).select("seq", "card_id", "amount", "score", "ucl", "status", "reason")
+
+
+def screen_without_resends(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = Limits(), slices: int = MIN_SLICES
+) -> DataFrame:
+    """Screen the feed with resent messages dropped, and show which verdicts and ledger entries that changes.
+
+    Plain screening, for comparison, runs beside it into a second store in the folder ``plain``.
+    """
+    data, consumer = Dataset(spark, data_dir), "without-resends"
+    screening = RecordedScreening(data, out_dir, limits, slices)
+    _, plain = side_by_side(
+        spark,
+        lambda: screening.run(consumer, drop_resends=True),
+        lambda: RecordedScreening(data, f"{screening.path}/plain", limits, slices).run(),
+    )
+    first_seqs = DropResends(screening.store(), consumer).seen.read()
+    verdicts = lookup_join(_judged(screening.verdicts(consumer)).select("*", payment_key()), first_seqs, "payment_key")
+    return resend_effects(verdicts, plain.verdicts(), screening.store().ledger.read(), plain.store().ledger.read())
+
+
+def screen_topic_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: Limits = Limits(),
+    slices: int = MIN_SLICES,
+    topic: str = "payments",
+) -> DataFrame:
+    """Screen one topic of a broker's exported log in order of arrival, from the saved offsets or else the earliest."""
+    data, consumer = Dataset(spark, data_dir), f"topic-{topic}"
+    screening = RecordedScreening(data, out_dir, limits, slices)
+    offsets = f"{screening.store().journal(consumer).path}/offsets"
+    feed = TopicLogFeed(spark, data.path("topic_records"), topic, offsets)
+    verdicts = screening.run(consumer, feed).verdicts(consumer)
+    record = F.col("lane").alias("partition_no"), record_offset().alias("msg_offset")
+    return verdicts.select(*record, "card_id", "amount", "event_ts", "status", "reason")
 
 
 def stream_hourly_fraud_by_state(
@@ -131,15 +174,18 @@ def resume_screening_after_stop(
     def crash(verdicts: DataFrame, label: str) -> None:
         raise DrillFailure(f"failing on purpose after the writes of batch {label}")
 
-    screening = RecordedScreening(Dataset(spark, data_dir), out_dir, limits, slices)
-    for delivery, _ in enumerate(screening.feed.deliveries()):
+    data = Dataset(spark, data_dir)
+    screening = RecordedScreening(data, out_dir, limits, slices=1)
+    replay = Replay(data.messages, F.col("seq"), f"{screening.path}/feed", slices)
+    for delivery, inbox in enumerate(replay.deliveries()):
         try:
-            screening.drain(followers=[crash] if delivery == 1 else [])
+            screening.run("drill", inbox, followers=[crash] if delivery == 1 else [])
         except StreamingQueryException as error:
             if DrillFailure.__name__ not in str(error):
                 raise
-            screening.drain()
-    return audit_trail(screening.verdicts(), limits).drop("observed", "threshold")
+            log.info("the drill's crash has stopped the stream; restarting it")
+            screening.run("drill", inbox)
+    return audit_trail(screening.verdicts("drill"), limits).drop("observed", "threshold")
 
 
 def replay_verdict_changes(
@@ -150,7 +196,7 @@ def replay_verdict_changes(
     A new name starts from the earliest message but meets the card table as the first pass left it.
     """
     screening = RecordedScreening(Dataset(spark, data_dir), out_dir, limits, slices, with_ledger=False).run()
-    screening.drain("replay")
+    screening.run("replay")
     return changed_verdicts(screening.verdicts(), screening.verdicts("replay"), ("first", "replay"))
 
 
@@ -168,24 +214,11 @@ def catch_up_refresh_and_screen(
     """
     data = Dataset(spark, data_dir)
     screening = RecordedScreening(data, out_dir, limits, slices)
-    store = screening.store()
-    _clear_backlog(data, store, limits)
-    if not store.cards.has("refresh"):
+    with writing_to(spark, screening.path) as store:
+        clear_backlog(data, store, limits)
         store.cards.replace(refresh_limits(store.cards.read(), store.ledger.read(), chart), "refresh")
     return _judged(screening.run().verdicts()).select("seq", "card_id", "amount", "ucl", "status", "reason")
 
 
-def _clear_backlog(data: Dataset, store: Store, limits: Limits) -> None:
-    label = "backlog"
-    journal = store.journal(label)
-    if not journal.verdicts.has(label):
-        invalid = invalid_payments(data.backlog)
-        Table(data.spark, f"{journal.path}/invalid_rows", invalid.schema).append(invalid, label)
-        profiles = type_profiles(store.cards.read())
-        verdicts = score_history(data.payments.drop("arrived_at"), profiles, data.postcodes, limits)
-        journal.verdicts.append(verdicts, label)
-    store.apply(journal.verdicts.read_batch(label), label)
-
-
 def _judged(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("status") != REJECTED)

@@ -11,11 +11,14 @@ from tillwatch.operators.decode import decode_payments
 from tillwatch.schemas import LONG, PAYMENT_FIELDS, schema_of
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.feeds import MIN_SLICES, Replay
+from tillwatch.sources.messages import FileFeed
 from tillwatch.storage.scratch import output_path
 from tillwatch.storage.tables import KeyedTable, Table
 from tillwatch.streaming import monitors
+from tillwatch.streaming.disputes import Disputes
+from tillwatch.streaming.expiring import ExpiringMonitor
 from tillwatch.streaming.rollups import LiveLimits
-from tillwatch.streaming.sinks import DRAIN, drain_to_files, start_appends, start_files, start_upserts
+from tillwatch.streaming.sinks import DRAIN, start_appends, start_files, start_upserts
 
 
 def archive_raw_messages(
@@ -61,6 +64,15 @@ def stream_card_sessions(spark: SparkSession, data_dir: str, out_dir: str | None
     return monitors.join_fragments(_drain_totals(fragments, ["card_id", "slot"], out_dir, "session_fragments"))
 
 
+def stream_alerts_with_expiry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = MIN_SLICES
+) -> DataFrame:
+    """Raise alerts and build sessions in state that expires, setting aside payments over an hour off the clock."""
+    monitor = ExpiringMonitor(spark, f"{output_path(spark, out_dir)}/expiring_alerts")
+    monitor.start(FileFeed(spark, Dataset(spark, data_dir).path("pos_messages")), DRAIN, slices).awaitTermination()
+    return monitor.read()
+
+
 def approx_arrival_delay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate, day by day, how long after their event time the messages arrive."""
     delays = monitors.arrival_delays(Dataset(spark, data_dir).payment_stream())
@@ -70,8 +82,9 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_match_chargebacks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match the stream of fraud reports to the stream of payments within the 30-day dispute period."""
     data = Dataset(spark, data_dir)
-    matches = monitors.match_chargebacks(data.stream("card_txns"), data.stream("chargebacks"))
-    return drain_to_files(matches, f"{output_path(spark, out_dir)}/disputes")
+    disputes = Disputes(spark, f"{output_path(spark, out_dir)}/disputes")
+    disputes.start(data.stream("card_txns"), data.stream("chargebacks"), DRAIN).awaitTermination()
+    return disputes.matches.read()
 
 
 def stream_control_limits(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analytics import behaviour, exposure, verdicts
 from tillwatch.config import Limits
-from tillwatch.plans.backlog import backlog_verdicts
+from tillwatch.plans.backlog import backlog_verdicts, tallied_verdicts
 from tillwatch.sources.dataset import Dataset
 from tillwatch.storage.scratch import materialize
 
@@ -16,22 +16,23 @@ def daily_verdict_summary(spark: SparkSession, data_dir: str, limits: Limits = L
 
 def late_arrival_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """List the payments that arrived after a newer one of their card, and what they did to its state."""
-    return verdicts.late_arrivals(_stored_verdicts(spark, data_dir, limits, "event_ts", "last_ts", "reason"))
+    return verdicts.late_arrivals(tallied_verdicts(Dataset(spark, data_dir), limits))
 
 
 def card_state_history(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """List every version of each card's last genuine place and time, with the span in which it held."""
-    return verdicts.state_history(_stored_verdicts(spark, data_dir, limits, "postcode", "event_ts"))
+    return verdicts.state_history(tallied_verdicts(Dataset(spark, data_dir), limits))
 
 
 def fraud_streaks(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Find runs of three or more refusals on a card: an attack, or a holder stuck behind a stale profile."""
-    return verdicts.streaks(_stored_verdicts(spark, data_dir, limits, "postcode", "amount"))
+    return verdicts.streaks(tallied_verdicts(Dataset(spark, data_dir), limits))
 
 
 def review_sample(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Draw a repeatable sample of a hundred verdicts per reason, for checking by hand."""
-    return verdicts.sample_per_reason(_stored_verdicts(spark, data_dir, limits, "amount", "reason"))
+    judged = backlog_verdicts(Dataset(spark, data_dir), limits)
+    return verdicts.sample_per_reason(materialize(judged.select("seq", "card_id", "amount", "status", "reason")))
 
 
 def new_card_lockouts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
@@ -77,8 +78,3 @@ def riskiest_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each member's genuine and fraudulent spending over all their cards."""
     return exposure.member_totals(Dataset(spark, data_dir).ledger)
-
-
-def _stored_verdicts(spark: SparkSession, data_dir: str, limits: Limits, *columns: str) -> DataFrame:
-    """Judge the backlog once, for a report that reads the verdicts several times."""
-    return materialize(backlog_verdicts(Dataset(spark, data_dir), limits).select("seq", "card_id", "status", *columns))

@@ -1,15 +1,18 @@
 """Jobs that measure the rules and try out other limits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.analytics import tuning
-from tillwatch.analytics.verdicts import changed_verdicts, rule_accuracy
+from tillwatch.analytics.verdicts import is_late, rule_accuracy
 from tillwatch.config import ControlChart, Limits
 from tillwatch.operators.clipping import clipped_limits
 from tillwatch.operators.control_limits import moving_limits
 from tillwatch.operators.scoring import EVENT_ORDER, SCORING_COLUMNS, score_history
-from tillwatch.plans.backlog import backlog_verdicts
+from tillwatch.operators.skew import lookup_join
+from tillwatch.plans.backlog import backlog_verdicts, tallied_verdicts
 from tillwatch.sources.dataset import Dataset
+from tillwatch.storage.scratch import materialize
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
@@ -21,8 +24,15 @@ def threshold_sweep(spark: SparkSession, data_dir: str, limits: Limits = Limits(
 def event_order_verdict_changes(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Judge the backlog again in the order in which payments happened; list what late arrival changed."""
     data = Dataset(spark, data_dir)
-    by_event = score_history(data.payments.select(*SCORING_COLUMNS), data.profiles, data.postcodes, limits, EVENT_ORDER)
-    return changed_verdicts(backlog_verdicts(data, limits), by_event, ("arrival", "event"))
+    first = tallied_verdicts(data, limits).withColumnsRenamed({"status": "arrival_status", "reason": "arrival_reason"})
+    first = materialize(first.select(*SCORING_COLUMNS, "arrival_status", "arrival_reason", is_late().alias("late")))
+
+    # The two orders agree on a card without late payments. The others take their first verdicts along.
+    unsorted = lookup_join(first, materialize(first.where("late").select("card_id").distinct()), "card_id", "left_semi")
+    second = score_history(unsorted, data.profiles, data.postcodes, limits, EVENT_ORDER)
+    return second.where(F.col("reason") != F.col("arrival_reason")).selectExpr(
+        "seq", "card_id", "arrival_status", "arrival_reason", "status AS event_status", "reason AS event_reason"
+    )
 
 
 def rule_precision_recall(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:

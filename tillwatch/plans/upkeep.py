@@ -1,8 +1,9 @@
 """Jobs that maintain the ledger and the card table.
 
-``out_dir`` is a store. A job works on the store's table if there is one, and else starts from the input
-table. The previous version stays readable until the new one is complete. The backlog is always judged
-against the input card table, so that running a job again changes nothing.
+``out_dir`` is a store. A job works on the store's table if that has been loaded, and else on the input table
+beneath whatever has been upserted. The previous version stays readable until the new one is complete. The
+backlog is always judged against the input card table, so that running a job again changes nothing. A job is
+refused while another, such as live screening, writes to the store.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,13 @@ from tillwatch.functions.text import parse_integer
 from tillwatch.operators import cards, ledger
 from tillwatch.operators.control_limits import rebuild_cards, refresh_limits
 from tillwatch.operators.repair import repair_writes
-from tillwatch.plans.backlog import backlog_verdicts
+from tillwatch.operators.reversals import corrected_cards, reversed_entries
+from tillwatch.plans.backlog import backlog_verdicts, clear_backlog
 from tillwatch.sources.dataset import Dataset
+from tillwatch.storage.files import side_by_side
 from tillwatch.storage.scratch import materialize, output_path
-from tillwatch.storage.store import Store
-from tillwatch.storage.tables import KeyedTable, PartitionedTable
+from tillwatch.storage.store import Store, writing_to
+from tillwatch.storage.tables import PartitionedTable
 
 
 def upsert_ledger(
@@ -28,10 +31,14 @@ def upsert_ledger(
 ) -> DataFrame:
     """Merge the backlog's GENUINE and FRAUD verdicts into the ledger, the last write per key winning."""
     data = Dataset(spark, data_dir)
-    table = Store(spark, output_path(spark, out_dir)).ledger
-    verdicts = backlog_verdicts(data, limits, "member_id", "pos_id", "transaction_dt")
-    table.replace(ledger.upsert_ledger(_stored_or(table, data.ledger), verdicts))
-    return table.read()
+
+    def write_verdicts() -> None:
+        verdicts = backlog_verdicts(data, limits, "member_id", "pos_id", "transaction_dt")
+        store.ledger.upsert(ledger.ledger_writes(verdicts), order="seq")
+
+    with writing_to(spark, out_dir) as store:
+        side_by_side(spark, lambda: store.ledger.load(data.ledger), write_verdicts)
+    return store.ledger.read()
 
 
 def upsert_card_state(
@@ -39,10 +46,9 @@ def upsert_card_state(
 ) -> DataFrame:
     """Store each card's last genuine place and date from the backlog in the card table."""
     data = Dataset(spark, data_dir)
-    table = Store(spark, output_path(spark, out_dir)).cards
-    verdicts = backlog_verdicts(data, limits, "transaction_dt")
-    table.replace(cards.upsert_card_state(_stored_or(table, data.cards), verdicts))
-    return table.read()
+    with writing_to(spark, out_dir) as store:
+        verdicts = backlog_verdicts(data, limits, "transaction_dt")
+        return store.cards.replace(cards.upsert_card_state(store.cards.read(data.cards), verdicts))
 
 
 def refresh_control_limits(
@@ -50,11 +56,10 @@ def refresh_control_limits(
 ) -> DataFrame:
     """Recompute and store each card's limit from its latest genuine amounts; return the old and the new."""
     data = Dataset(spark, data_dir)
-    store = Store(spark, output_path(spark, out_dir))
-    table, history = _stored_or(store.cards, data.cards), _stored_or(store.ledger, data.ledger)
-    refreshed = materialize(refresh_limits(table, history, chart))
-    store.cards.replace(refreshed)
-    return refreshed.select("card_id", "n_used", "old_ucl", parse_integer(F.col("ucl")).alias("ucl"))
+    with writing_to(spark, out_dir) as store:
+        refreshed = refresh_limits(store.cards.read(data.cards), store.ledger.read(data.ledger), chart)
+        stored = store.cards.replace(refreshed, notes=["n_used", "old_ucl"])
+    return stored.select("card_id", "n_used", "old_ucl", parse_integer(F.col("ucl")).alias("ucl"))
 
 
 def build_card_lookup(
@@ -62,17 +67,15 @@ def build_card_lookup(
 ) -> DataFrame:
     """Build and store a card table from the ledger and the score feed, for a first start or after a loss."""
     data = Dataset(spark, data_dir)
-    store = Store(spark, output_path(spark, out_dir))
-    store.cards.replace(rebuild_cards(_stored_or(store.ledger, data.ledger), data.puts, chart))
-    return cards.type_profiles(store.cards.read())
+    with writing_to(spark, out_dir) as store:
+        return cards.type_profiles(store.cards.replace(rebuild_cards(store.ledger.read(data.ledger), data.puts, chart)))
 
 
 def merge_profile_puts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge other systems' writes into the card table: change cells, delete cells and enrol cards."""
     data = Dataset(spark, data_dir)
-    table = Store(spark, output_path(spark, out_dir)).cards
-    table.replace(cards.merge_writes(_stored_or(table, data.cards), cards.profile_writes(data.puts)))
-    return table.read()
+    with writing_to(spark, out_dir) as store:
+        return store.cards.replace(cards.merge_writes(store.cards.read(data.cards), cards.profile_writes(data.puts)))
 
 
 def repair_card_profiles(
@@ -80,26 +83,47 @@ def repair_card_profiles(
 ) -> DataFrame:
     """Mend the cells that leave a card unscored, from the ledger and the score feed; return the cells written."""
     data = Dataset(spark, data_dir)
-    store = Store(spark, output_path(spark, out_dir))
-    table, history = _stored_or(store.cards, data.cards), _stored_or(store.ledger, data.ledger)
-    repairs = materialize(repair_writes(table, history, data.puts, data.postcodes, chart))
-    store.cards.replace(cards.merge_writes(table, repairs, order=()))
+    with writing_to(spark, out_dir) as store:
+        table, history = store.cards.read(data.cards), store.ledger.read(data.ledger)
+        repairs = materialize(repair_writes(table, history, data.puts, data.postcodes, chart))
+        store.cards.replace(cards.merge_writes(table, repairs, order=()))
     return repairs
 
 
+def apply_chargebacks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: Limits = Limits(),
+    chart: ControlChart = ControlChart(),
+) -> DataFrame:
+    """Mark reported payments that had passed as FRAUD, and take them out of each card's limit and last place.
+
+    The backlog is cleared into the store first, unless it has been. Returns the cards that this run corrected, so
+    none if the same reports were applied before. The ledger is written last: until then a rerun does all again.
+    """
+    data = Dataset(spark, data_dir)
+    with writing_to(spark, out_dir) as store:
+        clear_backlog(data, store.initialise(data.cards, data.ledger), limits)
+        reversals = materialize(reversed_entries(store.ledger.read(), data.payments, data.chargebacks))
+        corrected = materialize(corrected_cards(store.cards.read(), store.ledger.read(), reversals, data.cards, chart))
+        if not reversals.isEmpty():
+            store.cards.upsert(corrected.where("is_stored"))
+            store.ledger.upsert(reversals)
+    profiles = cards.type_profiles(corrected, "n_reversed", "reversed_amount", "rolled_back")
+    return profiles.select("card_id", "n_reversed", "reversed_amount", "ucl", "rolled_back", "last_postcode", "last_ts")
+
+
 def publish_ledger_by_month(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
     """Publish the ledger to ``ledger_by_month``, one folder per month, and return its control totals.
 
-    With ``months`` (yyyy-MM), only those are published again and the others stay as they are.
+    With ``months`` (yyyy-MM), only those are published again and the others stay as they are. The store's own
+    tables are only read, so this may run beside live screening.
     """
     store = Store(spark, output_path(spark, out_dir))
-    entries = ledger.with_month(_stored_or(store.ledger, Dataset(spark, data_dir).ledger))
+    entries = ledger.with_month(store.ledger.read(Dataset(spark, data_dir).ledger))
     table = PartitionedTable(spark, f"{store.path}/ledger_by_month", entries.schema, "txn_month")
     table.publish(entries.where(F.col("txn_month").isin(*months)) if months else entries)
     return monthly_totals(table.read())
-
-
-def _stored_or(table: KeyedTable, initial: DataFrame) -> DataFrame:
-    return table.read() if table.exists() else initial

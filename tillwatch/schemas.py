@@ -1,6 +1,7 @@
 """Fixed schemas of everything that is read or stored, and the vocabulary of verdicts."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -15,6 +16,7 @@ GENUINE = "GENUINE"
 FRAUD = "FRAUD"
 UNSCORED = "UNSCORED"
 REJECTED = "REJECTED"
+DROPPED = "DROPPED"
 
 MAX_AMOUNT = 2**31 - 1
 
@@ -36,8 +38,14 @@ PAYMENT_FIELDS = {
     "transaction_dt": TEXT,
 }
 
+# Messages are judged in order of ``seq``. Where several lanes bring them, such as a topic's partitions, they are
+# judged by time of arrival, and at equal times lane by lane.
+SEQ_ORDER = ("seq",)
+TIME_ORDER = ("arrived_at", "lane", "seq")
+
 BACKLOG = schema_of(seq=LONG, arrived_at=TIME, **PAYMENT_FIELDS)
 MESSAGES = schema_of(seq=LONG, arrived_at=TIME, payload=TEXT)
+TOPIC_LOG = schema_of(topic=TEXT, partition_no=INT, msg_offset=LONG, msg_ts=TIME, msg_value=BinaryType())
 CARDS = schema_of(card_id=LONG, score=TEXT, ucl=TEXT, postcode=TEXT, transaction_dt=TEXT)
 PUTS = schema_of(put_id=LONG, card_id=LONG, col_family=TEXT, qualifier=TEXT, cell_value=TEXT, written_at=TIME)
 CHARGEBACKS = schema_of(report_id=LONG, txn_seq=LONG, reported_at=TIME, narrative=TEXT)
@@ -57,6 +65,8 @@ LEDGER = schema_of(
 # A stored verdict keeps the payment, the profile that it met and the outcome.
 VERDICTS = schema_of(
     seq=LONG,
+    arrived_at=TIME,
+    lane=INT,
     **PAYMENT_FIELDS,
     event_ts=TIME,
     score=INT,

@@ -4,9 +4,12 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import floor_div
+from tillwatch.operators.ordered import max_before, with_running
+
 SCHEME = "kafka://"
 ADDRESS = re.compile(rf"{SCHEME}(?P<servers>[^/\s]+)/(?P<name>[A-Za-z0-9._-]+)")
 
@@ -49,11 +52,26 @@ class Topic:
 def extract_payload(records: DataFrame) -> DataFrame:
     """Turn broker records into messages: the value as text, without the key.
 
-    ``seq`` is unique and follows the offsets within each partition, the only order that a broker keeps.
-    Senders should key their messages by card, so that a card's messages share a partition.
+    ``seq`` tells the messages apart, and follows the offsets within each ``lane``, which is the partition. Offsets
+    of different partitions say nothing about order; for that see :func:`in_arrival_order`.
     """
     return records.select(
         (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq"),
+        F.col("partition").alias("lane"),
         F.col("timestamp").alias("arrived_at"),
-        F.col("value").cast("string").alias("payload"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
+
+
+def record_offset() -> Column:
+    """The offset of the record that a message's ``seq`` names."""
+    return floor_div(F.col("seq"), MAX_PARTITIONS)
+
+
+def in_arrival_order(messages: DataFrame) -> DataFrame:
+    """Make ``arrived_at`` never fall within a partition, so that time, lane and ``seq`` give the order of arrival.
+
+    A record's stamp is the sender's and may lag, but the record can't have arrived before the one ahead of it.
+    """
+    stamped = with_running(messages, "lane", ["seq"], _ahead=max_before(F.col("arrived_at")))
+    return stamped.withColumn("arrived_at", F.greatest("arrived_at", "_ahead")).drop("_ahead")

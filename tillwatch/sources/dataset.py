@@ -16,6 +16,7 @@ from tillwatch.sources.postcodes import read_postcodes
 TABLES = {
     "card_txns": schemas.BACKLOG,
     "pos_messages": schemas.MESSAGES,
+    "topic_records": schemas.TOPIC_LOG,
     "card_lookup": schemas.CARDS,
     "lookup_puts": schemas.PUTS,
     "txn_ledger": schemas.LEDGER,

@@ -1,7 +1,10 @@
 """Streams of Parquet files: a folder that fills up, and a stored table replayed in order."""
 
 import math
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +19,45 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 MIN_SLICES = 2
 
 
+class ArrivedFile(NamedTuple):
+    """A file that has appeared, with its number of rows and the first and last position among them."""
+
+    path: str
+    rows: int
+    first: int
+    last: int
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the files that appear anywhere below ``path``, starting with those already there.
+    """Stream a file, or the files that appear anywhere below a folder, starting with those already there.
 
-    Each batch takes all that has arrived, so that rows delivered together are ordered together.
+    Each micro-batch takes all that has arrived, so that rows delivered together are ordered together.
     """
     # By default Spark would skip a file that was written more than a week before the newest one.
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.parquet(_as_pattern(path))
+
+
+def watch_files(spark: SparkSession, path: str, schema: StructType, position: str) -> DataFrame:
+    """Like :func:`read_folder`, but of each row only its file and the whole-number column ``position``."""
+    return read_folder(spark, path, schema).selectExpr("_metadata.file_path AS file", f"{position} AS position")
+
+
+def arrived_files(batch: DataFrame) -> list[ArrivedFile]:
+    """The files in one micro-batch of :func:`watch_files`, which Spark has just listed."""
+    position = F.coalesce("position", F.lit(0))
+    files = batch.groupBy("file").agg(F.count("*"), F.min(position), F.max(position)).collect()
+    return [ArrivedFile(unquote(uri), *extent) for uri, *extent in files]
+
+
+def read_files(spark: SparkSession, files: Sequence[ArrivedFile], schema: StructType) -> DataFrame:
+    """The rows of these very files, as a table."""
+    return spark.read.schema(schema).parquet(*(_literally(file.path) for file in files))
 
 
 def read_unordered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream a Parquet file or folder where it lies, in batches of bounded size and in no particular order."""
-    parent, _, name = path.rpartition("/")
-    # The file source takes a single file only if it is named by a pattern.
-    pattern = f"{parent}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(_as_pattern(path))
 
 
 class Replay:
@@ -45,7 +72,7 @@ class Replay:
         layout = rows.withColumn("slice", F.lit(0)).schema
         self._staged = PartitionedTable(self._spark, f"{path}/staged", layout, "slice")
         if not self._staged.exists():
-            slices = max(slices, math.ceil(input_bytes(rows, unknown=0) / _batch_bytes(self._spark)))
+            slices = max(slices, math.ceil(input_bytes(rows, unknown=0) / batch_bytes(self._spark)))
             number = slice_number(position, cut_points(rows, position, slices))
             self._staged.publish(spread_if_small(rows).withColumn("slice", number))
         self._inbox = Location(self._spark, f"{path}/inbox")
@@ -70,5 +97,16 @@ class Replay:
             start(read_folder(self._spark, inbox, self._schema)).awaitTermination()
 
 
-def _batch_bytes(spark: SparkSession) -> int:
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input one batch should have at most."""
     return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+
+
+def _as_pattern(path: str) -> str:
+    """The file source takes a single file only if it is named by a pattern."""
+    parent, slash, name = _literally(path.rstrip("/")).rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

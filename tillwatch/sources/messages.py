@@ -1,22 +1,176 @@
-"""The stream of raw point-of-sale messages, from a broker or from files."""
+"""Feeds of raw point-of-sale messages: from files, from a broker or its log, and together with profile writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field
+from typing import Protocol
 
-from tillwatch.schemas import MESSAGES
-from tillwatch.sources.broker import SCHEME, Topic, extract_payload
-from tillwatch.sources.feeds import read_folder
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.functions.times import DAY_S, floor_time
+from tillwatch.operators.cards import profile_writes
+from tillwatch.operators.sizing import spread_if_small
+from tillwatch.schemas import INT, LONG, MESSAGES, PUTS, SEQ_ORDER, TIME, TIME_ORDER, TOPIC_LOG, schema_of
+from tillwatch.sources.broker import SCHEME, Topic, extract_payload, in_arrival_order
+from tillwatch.sources.feeds import ArrivedFile, arrived_files, read_files, watch_files
 from tillwatch.storage.files import Location
+from tillwatch.storage.scratch import cached, materialize
+from tillwatch.storage.tables import KeyedTable
+
+# Profile writes come in a lane of their own, which goes first at equal times.
+WRITES_LANE = -1
 
 
-def read_messages(spark: SparkSession, source: str | Topic, consumer: str) -> DataFrame:
-    """Stream ``seq``, ``arrived_at`` and ``payload`` from the earliest message on.
+@dataclass(frozen=True)
+class Arrivals:
+    """What one micro-batch brought.
 
-    ``source`` is a topic, its ``kafka://`` address, or a folder of Parquet files with those columns.
+    Attributes:
+        rows: the feed's order columns and ``payload``.
+        position: a whole number that never falls along that order, by which the rows can be divided.
+        files: the files that hold the rows, if a filter on ``position`` lets a scan skip the others.
+        breaks: positions after which the rows must be divided, however few they are.
     """
-    if isinstance(source, str) and source.startswith(SCHEME):
-        source = Topic.parse(source)
-    if isinstance(source, Topic):
-        return extract_payload(source.records(spark, consumer))
-    if not Location(spark, source).exists():
-        raise FileNotFoundError(f"the message folder {source} doesn't exist")
-    return read_folder(spark, source, MESSAGES)
+
+    rows: DataFrame
+    position: Column = field(default_factory=lambda: F.unix_micros("arrived_at"))
+    files: Sequence[ArrivedFile] = ()
+    breaks: Sequence[int] = ()
+
+
+class Feed(Protocol):
+    """A source of messages that are to be judged in ``order``."""
+
+    order: Sequence[str]
+
+    def stream(self) -> DataFrame:
+        """The stream whose progress Spark saves. It reports each micro-batch's raw count as ``feed.messages``."""
+
+    def open(self, batch: DataFrame, label: str) -> AbstractContextManager[Arrivals]:
+        """The messages of one of the stream's micro-batches, for as long as they are being worked on."""
+
+
+def read_messages(spark: SparkSession, source: str | Topic | Feed, consumer: str) -> Feed:
+    """The feed, from its earliest message on, of a topic, its ``kafka://`` address, or a Parquet file or folder."""
+    if isinstance(source, str):
+        source = Topic.parse(source) if source.startswith(SCHEME) else FileFeed(spark, source)
+    return TopicFeed(source.records(spark, consumer)) if isinstance(source, Topic) else source
+
+
+class FileFeed:
+    """Parquet files with ``seq``, ``arrived_at`` and ``payload``. Files that appear later have greater ``seq``."""
+
+    order = SEQ_ORDER
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, _existing(spark, path, "message folder")
+
+    def stream(self) -> DataFrame:
+        return _counted(watch_files(self.spark, self.path, MESSAGES, "seq"))
+
+    @contextmanager
+    def open(self, batch: DataFrame, label: str) -> Iterator[Arrivals]:
+        files = arrived_files(batch)
+        yield Arrivals(spread_if_small(read_files(self.spark, files, MESSAGES)), F.col("seq"), files)
+
+
+class TopicFeed:
+    """A stream of broker ``records``, in the layout of Spark's Kafka source."""
+
+    order = TIME_ORDER
+
+    def __init__(self, records: DataFrame):
+        self.records = records
+
+    def stream(self) -> DataFrame:
+        return _counted(extract_payload(self.records))
+
+    @contextmanager
+    def open(self, batch: DataFrame, label: str) -> Iterator[Arrivals]:
+        with cached(batch) as messages:
+            yield Arrivals(in_arrival_order(messages))
+
+
+class TopicLogFeed:
+    """One ``topic`` of a broker's log that has been exported to Parquet files, which may overlap.
+
+    The last record taken from each partition is saved in the table ``progress_dir``. Records up to it are skipped,
+    and a partition without one is read from its earliest record.
+    """
+
+    order = TIME_ORDER
+
+    def __init__(self, spark: SparkSession, path: str, topic: str, progress_dir: str):
+        self.spark, self.path, self.topic = spark, _existing(spark, path, "broker log"), topic
+        self.progress = KeyedTable(spark, progress_dir, schema_of(lane=INT, last_seq=LONG, clock=TIME), ["lane"])
+
+    def stream(self) -> DataFrame:
+        return _counted(watch_files(self.spark, self.path, TOPIC_LOG, "msg_offset"))
+
+    @contextmanager
+    def open(self, batch: DataFrame, label: str) -> Iterator[Arrivals]:
+        log = read_files(self.spark, arrived_files(batch), TOPIC_LOG).where(F.col("topic") == self.topic)
+        records = log.toDF("topic", "partition", "offset", "timestamp", "value")
+        fresh = (
+            extract_payload(records)
+            .join(F.broadcast(self.progress.read()), "lane", "left")
+            .where(F.isnull("last_seq") | (F.col("seq") > F.col("last_seq")))
+            .select("seq", "lane", F.greatest("arrived_at", "clock").alias("arrived_at"), "payload")
+        )
+        messages = materialize(in_arrival_order(fresh.distinct()))
+        yield Arrivals(spread_if_small(messages))
+        reached = messages.groupBy("lane").agg(F.max("seq").alias("last_seq"), F.max("arrived_at").alias("clock"))
+        self.progress.upsert(reached, label)
+        self.progress.tidy()
+
+
+class TimedFeed:
+    """The messages of another feed by time of arrival, and between them other systems' writes to the card table.
+
+    A profile write has no ``payload`` but a ``write``. Puts to other cells are left out.
+
+    Args:
+        puts_path: a Parquet file or folder in which the puts appear, if there are any.
+        daily: divide the rows at each midnight, so that something can be done between the days.
+    """
+
+    order = TIME_ORDER
+
+    def __init__(self, spark: SparkSession, messages: Feed, puts_path: str | None, daily: bool = False):
+        self.spark, self.messages, self.daily = spark, messages, daily
+        self.puts_path = puts_path and _existing(spark, puts_path, "folder of profile writes")
+
+    def stream(self) -> DataFrame:
+        messages = self.messages.stream().withColumn("is_put", F.lit(False))
+        if not self.puts_path:
+            return messages
+        puts = watch_files(self.spark, self.puts_path, PUTS, "put_id").withColumn("is_put", F.lit(True))
+        return messages.unionByName(puts, allowMissingColumns=True)
+
+    @contextmanager
+    def open(self, batch: DataFrame, label: str) -> Iterator[Arrivals]:
+        with cached(batch) as both, self.messages.open(both.where("NOT is_put").drop("is_put"), label) as sent:
+            puts = read_files(self.spark, arrived_files(both.where("is_put")) if self.puts_path else [], PUTS)
+            writes = profile_writes(puts).select(
+                F.col("written_at").alias("arrived_at"),
+                F.lit(WRITES_LANE).alias("lane"),
+                F.col("put_id").alias("seq"),
+                F.struct("card_id", "cell", "cell_value").alias("write"),
+            )
+            messages = sent.rows if "lane" in sent.rows.columns else sent.rows.withColumn("lane", F.lit(0))
+            midnights = messages.select(F.unix_micros(floor_time("arrived_at", DAY_S))).distinct()
+            yield Arrivals(
+                messages.select(*TIME_ORDER, "payload").unionByName(writes, allowMissingColumns=True),
+                breaks=[midnight - 1 for (midnight,) in midnights.collect()] if self.daily else (),
+            )
+
+
+def _existing(spark: SparkSession, path: str, what: str) -> str:
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"the {what} {path} doesn't exist")
+    return path
+
+
+def _counted(stream: DataFrame) -> DataFrame:
+    return stream.observe("feed", F.count("*").alias("messages"))

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
@@ -38,6 +43,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def modification_times(self) -> dict[str, float]:
+        """For each name in this folder, when it was last written, in seconds."""
+        listed = self._fs.listStatus(self._path)
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in listed}
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -51,25 +61,44 @@ class Location:
             raise OSError(f"could not deliver {self.path} to {target.path}")
 
 
-class TemporaryFolder(Location):
-    """A folder with a new random name that is removed, at the latest, when the application ends.
+class _Temporary(Location):
+    """A path with a new random name that is removed, at the latest, when the application ends.
 
     It is the only kind of path that this package ever removes.
     """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/tillwatch-scratch-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
 
 
-def write_folder(rows: DataFrame, path: str) -> DataFrame:
+class TemporaryFolder(_Temporary):
+    """A new folder for intermediate results."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "tillwatch-scratch")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+
+class TemporaryFile(_Temporary):
+    """A new empty file, whose time of writing is all that it tells."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self.create_marker()
+        self._fs.deleteOnExit(self._path)
+
+    def touch(self) -> None:
+        self._fs.create(self._path, True).close()
+
+
+def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet folder and return its rows as stored. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -82,5 +111,5 @@ def write_folders(parent: str, **folders: DataFrame) -> list[DataFrame]:
 def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run independent writes as concurrent Spark jobs. All have ended when it returns or raises."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]
     return [write.result() for write in running]

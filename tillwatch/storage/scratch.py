@@ -38,7 +38,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage.
 
     The table lasts until the end of the enclosing :func:`scratch_scope`, or else of the application.
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return write_folder(rows, f"{folder.path}/rows")
+    return write_folder(rows, f"{folder.path}/rows", partition_by)
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -59,7 +59,7 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that this thread makes within a block, so that a stream doesn't pile them up."""
+    """Remove the scratch tables that are made within a block, so that a stream doesn't pile them up."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -1,18 +1,25 @@
 """The stored state of one screening installation."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.operators.cards import upsert_card_state
+from tillwatch.operators.keyed import latest_per_key
 from tillwatch.operators.ledger import ledger_writes
-from tillwatch.storage.files import side_by_side
+from tillwatch.schemas import SEQ_ORDER
+from tillwatch.storage.files import Location, side_by_side
+from tillwatch.storage.lease import Lease
+from tillwatch.storage.scratch import output_path
 from tillwatch.storage.tables import LABEL, KeyedTable, Table
 
 
 class Store:
-    """The tables under one folder. One job at a time may write to them.
+    """The tables under one folder. Anyone may read them; a job that writes takes the :meth:`lease` first.
 
     Attributes:
         cards: the card table, which is the only state that screening has.
@@ -26,12 +33,19 @@ class Store:
         self.cards = KeyedTable(spark, f"{path}/cards", schemas.CARDS, ["card_id"])
         self.ledger = KeyedTable(spark, f"{path}/ledger", schemas.LEDGER, ["ledger_key"])
         self.defrauded = KeyedTable(spark, f"{path}/defrauded", schemas.schema_of(card_id=schemas.LONG), ["card_id"])
+        self.tables = [self.cards, self.ledger, self.defrauded]
+
+    def lease(self) -> Lease:
+        """Become the store's one writer and see all earlier writes, or raise ``StoreInUseError``."""
+        lease = Lease(Location(self.spark, f"{self.path}/_writers"))
+        for table in self.tables:
+            table.reload()
+        return lease
 
     def initialise(self, cards: DataFrame, ledger: DataFrame | None = None) -> "Store":
-        """Load the starting tables. A table that has been written before is left as it is."""
+        """Load the starting tables, beneath any upserts made so far. A table that has been loaded stays as it is."""
         starts = [(self.cards, cards), (self.ledger, ledger)]
-        missing = [(table, rows) for table, rows in starts if rows is not None and not table.exists()]
-        side_by_side(self.spark, *(partial(table.replace, rows, "initial") for table, rows in missing))
+        side_by_side(self.spark, *(partial(table.load, rows) for table, rows in starts if rows is not None))
         return self
 
     def journal(self, name: str) -> "Journal":
@@ -40,20 +54,36 @@ class Store:
             raise ValueError(f"a consumer name may hold only letters, digits, '_', '.' and '-', got {name!r}")
         return Journal(self.spark, f"{self.path}/journals/{name}")
 
-    def apply(self, verdicts: DataFrame, label: str, changed_cards: DataFrame | None = None) -> None:
+    def journals(self) -> list["Journal"]:
+        return [self.journal(name) for name in Location(self.spark, f"{self.path}/journals").names()]
+
+    def apply(
+        self, verdicts: DataFrame, label: str, changed_cards: DataFrame | None = None, order: Sequence[str] = SEQ_ORDER
+    ) -> None:
         """Upsert stored verdicts into the card table and the ledger. Either is skipped if it has ``label``.
 
-        ``changed_cards`` replaces the usual change to the card table: the last GENUINE place and date.
+        ``changed_cards`` replaces the usual change to the card table: the last GENUINE place and date in ``order``.
         """
         if changed_cards is None:
-            changed_cards = upsert_card_state(self.cards.read(), verdicts, changed_only=True)
+            changed_cards = upsert_card_state(self.cards.read(), verdicts, changed_only=True, order=order)
+        entries = ledger_writes(verdicts, order)
+        if tuple(order) != SEQ_ORDER:
+            entries = latest_per_key(entries, self.ledger.key, order)
         side_by_side(
             self.spark,
             lambda: self.cards.upsert(changed_cards, label),
-            lambda: self.ledger.upsert(ledger_writes(verdicts), label, order="seq"),
+            lambda: self.ledger.upsert(entries, label, order="seq"),
         )
 
 
+@contextmanager
+def writing_to(spark: SparkSession, out_dir: str | None) -> Iterator[Store]:
+    """The store in a job's output folder, leased for the length of a block."""
+    store = Store(spark, output_path(spark, out_dir))
+    with store.lease():
+        yield store
+
+
 class Journal:
     """What one consumer has done: its verdicts, with which its progress is saved, and its refused messages."""
 
@@ -61,3 +91,12 @@ class Journal:
         self.path = path
         self.verdicts = Table(spark, f"{path}/verdicts", schemas.VERDICTS)
         self.quarantine = Table(spark, f"{path}/quarantine", schemas.QUARANTINE)
+        self.tables = [self.verdicts, self.quarantine]
+
+    def record(self, verdicts: DataFrame, label: str) -> DataFrame:
+        """Store verdicts, unless ``label`` has been, and return that label's. Columns that they lack stay empty."""
+        lacking = {field.name: F.lit(None).cast(field.dataType) for field in schemas.VERDICTS}
+        for name in verdicts.columns:
+            lacking.pop(name, None)
+        self.verdicts.append(verdicts.withColumns(lacking), label)
+        return self.verdicts.read_batch(label)

@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and overwriting a folder loses it if the job fails half-way. So each write
 goes to a new numbered folder, and counts only once an empty marker file stands beside it::
 
-    ledger/00000001/    ledger/_00000001.whole.initial
+    ledger/00000001/    ledger/_00000001.base.initial
     ledger/00000002/    ledger/_00000002.part.tills.0
 
 A write has a label, and repeating a label does nothing: that is what makes a retried micro-batch or a
@@ -11,33 +11,45 @@ restarted job harmless. Nothing is overwritten or deleted, so readers are never
 one writer at a time, and a table object sees the writes that existed when it was made, plus its own.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.keyed import latest_per_key, upsert
+from tillwatch.operators.sizing import input_bytes
 from tillwatch.schemas import LONG, schema_of
 from tillwatch.storage.files import Location
 
-WHOLE, PART = "whole", "part"
+# A write is the table's starting rows, which lie beneath all parts; the whole table, which replaces all before
+# it; a further part; or the newest parts merged into one, with their number at the end of its label.
+BASE, WHOLE, PART, MERGED = "base", "whole", "part", "merged"
 LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-MARKER = re.compile(rf"_([0-9]+)\.({WHOLE}|{PART})\.({LABEL.pattern})")
+MARKER = re.compile(rf"_([0-9]+)\.({BASE}|{WHOLE}|{PART}|{MERGED})\.({LABEL.pattern})")
+
+PARTS_PER_MERGE = 16
+
+# A large write to a keyed table is divided by a hash of the key into folders of about this size.
+BUCKET_BYTES = 64 * 2**20
+BUCKET = re.compile(r"bucket_of_([0-9]+)=([0-9]+)")
 
 # Orders the upserted versions of a key. Rows of a whole version have no stamp, and so come first.
 STAMP = schema_of(write_no=LONG, row_no=LONG)
 
 
 class Write(NamedTuple):
-    """A finished write: where it lies, and whether it holds the whole table or a part."""
+    """A finished write, and how many batches have been merged into it."""
 
+    number: int
     path: str
-    kind: str
+    batches: int = 1
 
 
 class Table:
@@ -47,10 +59,17 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.location = Location(spark, path)
+        self.reload()
+
+    def reload(self) -> None:
+        """See the writes that other table objects have made."""
         names = self.location.names()
-        self._next_number = 1 + max((int(name) for name in names if name.isdecimal()), default=0)
-        markers = sorted(filter(None, map(MARKER.fullmatch, names)), key=lambda marker: int(marker[1]))
-        self._writes = {marker[3]: Write(f"{self.location.path}/{marker[1]}", marker[2]) for marker in markers}
+        self._numbers = count(1 + max((int(name) for name in names if name.isdecimal()), default=0))
+        self._writes: dict[str, Write] = {}
+        self._base: list[Write] = []
+        self._parts: list[Write] = []
+        for marker in sorted(filter(None, map(MARKER.fullmatch, names)), key=lambda marker: int(marker[1])):
+            self._admit(int(marker[1]), marker[2], marker[3])
 
     def checkpoint(self) -> str:
         """Where the stream that fills this table saves its progress.
@@ -71,31 +90,79 @@ class Table:
         """Whether the write with this label has finished."""
         return label in self._writes
 
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return list(self._writes)
+
+    def version(self) -> int:
+        """The number of the newest write, which only ever rises; 0 if there is none."""
+        return max((write.number for write in self._base + self._parts), default=0)
+
     def append(self, rows: DataFrame, label: str) -> None:
         self._write(rows.select(*self.schema.names), PART, label)
 
     def read(self) -> DataFrame:
-        return self._scan(list(self._writes.values()), self.schema)
+        return self._scan(_paths(self._parts), self.schema)
 
     def read_batch(self, label: str) -> DataFrame:
         """Only the rows that were written under ``label``."""
-        return self._scan([self._writes[label]], self.schema)
+        return self._scan([self._writes[label].path], self.schema)
+
+    def tidy(self) -> None:
+        """Merge the newest parts once ``PARTS_PER_MERGE`` of them hold equally many batches.
+
+        Called after every batch, this keeps the folders that a reader opens, and the times that a row is rewritten,
+        in proportion to the logarithm of the number of batches. The table's whole version is never touched.
+        """
+        while True:
+            alike = list(takewhile(lambda part: part.batches == self._parts[-1].batches, reversed(self._parts)))
+            if len(alike) < PARTS_PER_MERGE:
+                return
+            self._merge_newest(len(alike))
+
+    def superseded(self) -> list[str]:
+        """Folders that no new reader needs, for a retention policy to expire. Their markers must stay."""
+        needed = set(_paths(self._base + self._parts))
+        return [path for path in _paths(self._writes.values()) if path not in needed]
 
-    def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(write.path for write in writes))
+    def _merge_newest(self, parts: int) -> None:
+        self._write(self._merged(self._parts[-parts:]), MERGED, f"after-{self.version()}.{parts}")
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: str | None = None) -> None:
+    def _merged(self, parts: Sequence[Write]) -> DataFrame:
+        return self._scan(_paths(parts), self.schema)
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         if label in self._writes:
-            return
-        folder = f"{self._next_number:08d}"
-        label = label or folder
-        if not LABEL.fullmatch(label):
+            return self._writes[label]
+        if label and not LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
-        self._next_number += 1
-        path = f"{self.location.path}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        (self.location / f"_{folder}.{kind}.{label}").create_marker()
-        self._writes[label] = Write(path, kind)
+        number = next(self._numbers)
+        label = label or f"{number:08d}"
+        self._store(rows, kind, number, self._folder(number))
+        (self.location / f"_{number:08d}.{kind}.{label}").create_marker()
+        return self._admit(number, kind, label)
+
+    def _store(self, rows: DataFrame, kind: str, number: int, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.location.path}/{number:08d}"
+
+    def _admit(self, number: int, kind: str, label: str) -> Write:
+        write = self._writes[label] = Write(number, self._folder(number))
+        if kind == PART:
+            self._parts.append(write)
+        elif kind == MERGED:
+            newest = slice(-int(label.rpartition(".")[2]), None)
+            self._parts[newest] = [write._replace(batches=sum(part.batches for part in self._parts[newest]))]
+        elif kind == BASE:
+            self._base = [write]
+        else:
+            self._base, self._parts = [write], []
+        return write
 
 
 class KeyedTable(Table):
@@ -108,59 +175,102 @@ class KeyedTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._buckets: dict[str, tuple[int, dict[int, str]]] = {}
+
+    def is_loaded(self) -> bool:
+        """Whether the table has its starting rows, and not only upserts."""
+        return bool(self._base)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store ``rows`` as the whole table. They may be derived from the table itself."""
-        self._write(rows.select(*self.schema.names), WHOLE, label)
+    def load(self, rows: DataFrame) -> None:
+        """Lay the starting rows beneath any upserts, unless the table is loaded. It may run beside an upsert."""
+        if not self.is_loaded():
+            self._write(rows.select(*self.schema.names), BASE, "initial")
 
-    def upsert(self, rows: DataFrame, label: str, order: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, notes: Sequence[str] = ()) -> DataFrame:
+        """Store ``rows`` as the whole table. They may be derived from the table itself.
+
+        Returns them as stored, with the further columns ``notes``, which are no part of the table.
+        """
+        rows = rows.select(*self.schema.names, *notes)
+        return self._scan([self._write(rows, WHOLE, label).path], rows.schema)
+
+    def upsert(self, rows: DataFrame, label: str | None = None, order: str | None = None) -> None:
         """Insert ``rows`` or replace those with the same key, which must not be null.
 
         Several rows may share a key if the whole-number column ``order`` tells which of them is last.
         """
-        write_no = F.lit(self._next_number).cast(LONG).alias("write_no")
         row_no = (F.col(order) if order else F.lit(0)).cast(LONG).alias("row_no")
-        self._write(rows.select(*self.schema.names, write_no, row_no), PART, label)
+        self._write(rows.select(*self.schema.names, row_no), PART, label)
 
-    def read(self) -> DataFrame:
-        """The current rows. If the changes are small, the whole version is read without a shuffle."""
-        base, changes = self._current()
-        rows = self._scan(base, self.schema)
-        if not changes:
+    def read(self, start: DataFrame | None = None) -> DataFrame:
+        """The current rows; ``start`` stands in for the starting rows of a table that isn't loaded.
+
+        If the changes are small, the whole version is read without a shuffle.
+        """
+        rows = self._scan(_paths(self._base), self.schema) if self._base or start is None else start
+        if not self._parts:
             return rows
-        changed = self._newest(self._scan_stamped(changes))
-        return upsert(rows, changed, self.key) if base else changed
+        changed = self._merged(self._parts).select(*self.schema.names)
+        return upsert(rows, changed, self.key) if self._base or start is not None else changed
+
+    def written_since(self, version: int) -> DataFrame:
+        """For each key that was written after ``version``, its last such row. Older ones may be among them."""
+        base, parts = ([write for write in writes if write.number > version] for writes in (self._base, self._parts))
+        return self.read() if base else self._merged(parts).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys, which are picked before anything is merged."""
-        base, changes = self._current()
-        versions = self._scan_stamped(base + changes).join(keys, self.key, "left_semi")
-        return self._newest(versions) if changes else versions.select(*self.schema.names)
+        """The current rows of the given keys. Of a large write, only the buckets that they fall into are read."""
+        layouts = {write.path: self._layout(write) for write in self._base + self._parts}
+        finest = max((total for total, _ in layouts.values()), default=1)
+        wanted = [bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
+        paths = [
+            folders[bucket]
+            for total, folders in layouts.values()
+            for bucket in {bucket % total for bucket in wanted} & folders.keys()
+        ]
+        versions = self._scan_stamped(paths).join(keys, self.key, "left_semi")
+        return (latest_per_key(versions, self.key, STAMP.names) if self._parts else versions).select(*self.schema.names)
 
     def compact(self, min_upserts: int = 1) -> None:
-        """Fold the upserts since the last whole version into a new one, if at least so many wait."""
-        if len(self._current()[1]) >= min_upserts:
+        """Fold the upserts into a new whole version, if at least so many wait. Unloaded, they become one part."""
+        if len(self._parts) >= min_upserts and self.is_loaded():
             self.replace(self.read())
+        elif len(self._parts) >= max(min_upserts, 2):
+            self._merge_newest(len(self._parts))
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader needs, for a retention policy to expire. Their markers must stay."""
-        base, changes = self._current()
-        writes = list(self._writes.values())
-        return [write.path for write in writes[: len(writes) - len(base) - len(changes)]]
+    def _store(self, rows: DataFrame, kind: str, number: int, path: str) -> None:
+        if kind == PART:
+            rows.withColumn("write_no", F.lit(number).cast(LONG)).write.parquet(path)
+        elif (needed := math.ceil(input_bytes(rows, unknown=0) / BUCKET_BYTES)) > 1:
+            # With powers of two, a key's bucket in a coarse layout follows from that in a finer one.
+            total = 2 ** (needed - 1).bit_length()
+            column = f"bucket_of_{total}"
+            divided = rows.withColumn(column, self._bucket(total)).repartitionById(total, column)
+            divided.write.parquet(path, partitionBy=column)
+        else:
+            rows.write.parquet(path)
+
+    def _bucket(self, total: int) -> Column:
+        key = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*key), F.lit(total)).cast("int")
 
-    def _scan_stamped(self, writes: Sequence[Write]) -> DataFrame:
-        return self._scan(writes, StructType([*self.schema, *STAMP]))
+    def _layout(self, write: Write) -> tuple[int, dict[int, str]]:
+        """Into how many buckets a write is divided, and the folders of those that have rows."""
+        if write.path not in self._buckets:
+            found = list(filter(None, map(BUCKET.fullmatch, Location(self.spark, write.path).names())))
+            folders = {int(name[2]): f"{write.path}/{name[0]}" for name in found}
+            self._buckets[write.path] = (int(found[0][1]), folders) if found else (1, {0: write.path})
+        return self._buckets[write.path]
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.key, STAMP.names).select(*self.schema.names)
+    def _scan_stamped(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths, StructType([*self.schema, *STAMP]))
 
-    def _current(self) -> tuple[list[Write], list[Write]]:
-        changes = []
-        for write in reversed(self._writes.values()):
-            if write.kind == WHOLE:
-                return [write], changes
-            changes.append(write)
-        return [], changes
+    def _merged(self, parts: Sequence[Write]) -> DataFrame:
+        return latest_per_key(self._scan_stamped(_paths(parts)), self.key, STAMP.names)
+
+
+def _paths(writes: Sequence[Write]) -> list[str]:
+    return [write.path for write in writes]
 
 
 class PartitionedTable(Table):
@@ -172,7 +282,10 @@ class PartitionedTable(Table):
 
     def publish(self, rows: DataFrame) -> None:
         """Replace, all at once, the partitions that occur in ``rows``. The others stay as they are."""
-        self._write(rows.select(*self.schema.names), PART, None, self.column)
+        self._write(rows.select(*self.schema.names), PART, None)
+
+    def _store(self, rows: DataFrame, kind: str, number: int, path: str) -> None:
+        rows.write.parquet(path, partitionBy=self.column)
 
     def partitions(self) -> dict[str, Location]:
         """For each value, as its folder's name spells it, the folder of its newest publication."""

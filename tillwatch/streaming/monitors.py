@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.estimates import QUANTILE_ACCURACY
-from tillwatch.functions.times import DAY_S, floor_time, seconds_between, utc_date
-from tillwatch.operators.payments import any_null
+from tillwatch.functions.times import floor_time, seconds_between, utc_date
 from tillwatch.schemas import PAYMENT_FIELDS
 
 SESSION_GAP_S = 1800
+ALERT_PAYMENTS, ALERT_WINDOW_S, ALERT_SLIDE_S = 4, 600, 300
 
 
 def counts_per_second(messages: DataFrame) -> DataFrame:
@@ -40,14 +40,17 @@ def first_copies(payments: DataFrame) -> DataFrame:
 
 
 def velocity_alerts(
-    payments: DataFrame, min_payments: int = 4, length: str = "10 minutes", slide: str = "5 minutes"
+    payments: DataFrame,
+    min_payments: int = ALERT_PAYMENTS,
+    length_s: int = ALERT_WINDOW_S,
+    slide_s: int = ALERT_SLIDE_S,
 ) -> DataFrame:
     """The sliding windows of event time in which a card paid at least ``min_payments`` times.
 
     A window's state is two totals and the set of postcodes seen, however many payments it has.
     """
     return (
-        payments.groupBy("card_id", F.window("event_ts", length, slide))
+        payments.groupBy("card_id", F.window("event_ts", f"{length_s} seconds", f"{slide_s} seconds"))
         .agg(
             F.count("*").alias("n_txns"),
             F.sum("amount").alias("total_amount"),
@@ -102,40 +105,6 @@ def arrival_delays(payments: DataFrame) -> DataFrame:
     )
 
 
-def match_chargebacks(
-    backlog: DataFrame, reports: DataFrame, dispute_days: int = 30, lateness: str | None = None
-) -> DataFrame:
-    """Join two streams: each distinct report to the payment that it names, if it came within the dispute period.
-
-    Either stream may deliver first. By default both are remembered for good. Where rows are known to be
-    delivered at most ``lateness`` after their time, such as "2 days", that lets Spark forget old ones.
-    """
-    payments = _required(backlog.select("seq", "arrived_at", "card_id", "amount"), "seq", "arrived_at")
-    claims = _required(reports.select("report_id", "txn_seq", "reported_at"), "txn_seq", "reported_at")
-    if lateness:
-        payments, claims = payments.withWatermark("arrived_at", lateness), claims.withWatermark("reported_at", lateness)
-    arrived, reported = F.col("arrived_at"), F.col("reported_at")
-    # Spark adds intervals by the session's calendar, so this bound is loose; the exact one follows the join.
-    roughly_in_time = (reported >= arrived) & (reported <= arrived + F.expr(f"INTERVAL {dispute_days + 2} DAYS"))
-    in_time = F.unix_micros(reported) - F.unix_micros(arrived) <= dispute_days * DAY_S * 1_000_000
-    return (
-        claims.dropDuplicates(["report_id", "reported_at"])
-        .join(payments, (F.col("txn_seq") == F.col("seq")) & roughly_in_time)
-        .where(in_time)
-        .select("report_id", "txn_seq", "card_id", "amount", seconds_between(arrived, reported).alias("delay_s"))
-    )
-
-
 def with_arrival_date(messages: DataFrame) -> DataFrame:
     """Raw messages in the archive's layout: verbatim, with the UTC day of their arrival."""
     return messages.select("seq", "arrived_at", utc_date("arrived_at").alias("arrival_date"), "payload")
-
-
-def _required(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows that have the named columns, with those columns declared as never null.
-
-    Left to itself, Spark infers this only in batches where the stream has rows, and a restarted join then
-    rejects its own state because the schema differs.
-    """
-    declared = {name: F.coalesce(name, F.lit(0).cast(rows.schema[name].dataType)) for name in names}
-    return rows.where(~any_null(*names)).withColumns(declared)

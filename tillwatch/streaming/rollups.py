@@ -19,7 +19,7 @@ from tillwatch.operators.sizing import lookup_keys
 from tillwatch.schemas import INT, LONG, REJECTED, TEXT, TIME, UNSCORED, schema_of
 from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import KeyedTable
-from tillwatch.streaming.sinks import EVERY_SECOND, UPSERTS_PER_COMPACTION, writer_for
+from tillwatch.streaming.sinks import EVERY_SECOND, writer_for
 
 HOURLY_MEASURES = ("n_txns", "n_fraud", "n_unscored", "fraud_amount")
 HOURLY_TOTALS = schema_of(hour_start=TIME, state_name=TEXT, **dict.fromkeys(HOURLY_MEASURES, LONG))
@@ -46,7 +46,7 @@ class HourlyTotals:
         both = additions.unionByName(self.table.lookup(additions.select(*self.table.key)))
         totals = both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in HOURLY_MEASURES))
         self.table.upsert(totals, label)
-        self.table.compact(UPSERTS_PER_COMPACTION)
+        self.table.tidy()
 
 
 class LiveLimits:
@@ -74,7 +74,7 @@ class LiveLimits:
                 window_entries().alias("entries"),
             )
             self.table.upsert(limits, label)
-        self.table.compact(UPSERTS_PER_COMPACTION)
+        self.table.tidy()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("entries")

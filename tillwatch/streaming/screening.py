@@ -1,6 +1,6 @@
 """The live screening job.
 
-Each micro-batch is judged by the same code as a backlog, against the stored card table. So a hot card is
+Each batch is judged by the same code as a backlog, against the stored card table. So a hot card is
 spread over many tasks here too, and the job can take over from a backlog run or a limit refresh.
 
 A batch stores its verdicts first, and derives every other write from the stored verdicts. All writes
@@ -10,26 +10,27 @@ state that it has itself moved; it only makes the writes that are still missing.
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.config import Limits
-from tillwatch.operators.cards import type_profiles, upsert_card_state
+from tillwatch.config import ControlChart, Limits
+from tillwatch.operators.cards import merge_writes, type_profiles, typed_writes, upsert_card_state, verdict_writes
 from tillwatch.operators.decode import accepted, check_messages, refused
-from tillwatch.operators.fraud_history import defrauded_cards, rule_fraud_history
-from tillwatch.operators.scoring import score_history
+from tillwatch.operators.scoring import score_between_writes, score_history
 from tillwatch.operators.sizing import lookup_keys
 from tillwatch.schemas import REJECTED
 from tillwatch.sources.broker import Topic
-from tillwatch.sources.messages import read_messages
+from tillwatch.sources.messages import Feed, TimedFeed, read_messages
 from tillwatch.sources.postcodes import read_postcodes
 from tillwatch.storage.files import Location, side_by_side
-from tillwatch.storage.scratch import cached, materialize, scratch_scope
+from tillwatch.storage.scratch import cached
 from tillwatch.storage.store import Store
-from tillwatch.streaming.sinks import DRAIN, EVERY_SECOND, UPSERTS_PER_COMPACTION, writer_for
+from tillwatch.streaming.extensions import Batch, DropResends, Extension, FraudHistory, NightlyRefresh
+from tillwatch.streaming.ordered import start_in_order
+from tillwatch.streaming.sinks import EVERY_SECOND
 
 log = logging.getLogger(__name__)
 
@@ -39,52 +40,69 @@ Follower = Callable[[DataFrame, str], None]
 
 def start_screening(
     spark: SparkSession,
-    source: str | Topic,
+    source: str | Topic | Feed,
     postcode_file: str,
     store_dir: str,
     consumer: str,
     *,
     limits: Limits = Limits(),
+    profile_writes: str | None = None,
+    nightly_refresh: ControlChart | None = None,
     fraud_history: bool = False,
+    drop_resends: bool = False,
     followers: Sequence[Follower] = (),
     interval: str | None = EVERY_SECOND,
+    slices: int = 1,
 ) -> StreamingQuery:
     """Check the arguments and start screening; a consumer name that was used before resumes where it stopped.
 
+    The job is the store's only writer until its query ends. Each batch's raw count is logged, and each
+    micro-batch's is in the query's progress as ``feed.messages``.
+
     Args:
-        source: a broker topic, its ``kafka://`` address, or a folder of message files.
+        source: a broker topic, its ``kafka://`` address, a folder of message files, or any other feed.
         postcode_file: the headerless text file, or a Parquet table of its numbered lines.
         store_dir: a store that has been initialised with a card table.
         consumer: names the saved progress, the verdicts and the quarantine within the store.
+        profile_writes: a folder in which other systems' puts appear. Each applies to its card's next message.
+            A consumer has such a folder from its first start or never.
+        nightly_refresh: recompute the limits by this chart before each day's first message.
         fraud_history: refuse every payment of a card that has ever had a FRAUD verdict.
+        drop_resends: judge a payment only the first time that it arrives.
         followers: further consumers of each batch's verdicts.
-        interval: time between batches, or ``DRAIN`` to stop once all that has arrived is judged.
+        interval: time between micro-batches, or ``DRAIN`` to stop once all that has arrived is judged.
+        slices: the least number of batches into which a micro-batch is divided. It affects no verdict.
     """
     if not Location(spark, postcode_file).exists():
         raise FileNotFoundError(f"the postcode file {postcode_file} doesn't exist")
     store = Store(spark, store_dir)
-    if not store.cards.exists():
+    if not store.cards.is_loaded():
         raise FileNotFoundError(f"the store {store_dir} has no card table; initialise it first")
-    messages = read_messages(spark, source, consumer)
-    postcodes = read_postcodes(spark, postcode_file, load_now=interval is not DRAIN)
-    job = FraudHistoryScreener if fraud_history else Screener
-    return job(store, postcodes, consumer, limits, followers).start(messages, interval)
-
-
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch: its label, its checked messages, their card ids and those cards' stored rows."""
-
-    label: str
-    checked: DataFrame
-    card_ids: DataFrame
-    cards: DataFrame
+    feed = read_messages(spark, source, consumer)
+    if profile_writes or nightly_refresh:
+        feed = TimedFeed(spark, feed, profile_writes, daily=bool(nightly_refresh))
+
+    lease = store.lease()
+    try:
+        extensions = [
+            *([NightlyRefresh(store, consumer, nightly_refresh)] if nightly_refresh else []),
+            *([FraudHistory(store)] if fraud_history else []),
+            *([DropResends(store, consumer)] if drop_resends else []),
+        ]
+        postcodes = read_postcodes(spark, postcode_file, load_now=True)
+        screener = Screener(store, postcodes, consumer, feed.order, limits, extensions, followers)
+        query = start_in_order(feed, screener.screen, screener.journal.verdicts, consumer, interval, slices)
+    except BaseException:
+        lease.release()
+        raise
+    lease.hold_while(lambda: query.isActive)
+    return query
 
 
 class Screener:
-    """Judges a stream of raw messages and keeps a store up to date.
+    """Judges one batch of raw messages after another, and keeps a store up to date.
 
-    A variant overrides how the feed is checked, how a batch is scored, or how its verdicts are applied.
+    A later one of the ``extensions`` wraps the judging of the earlier ones.
     """
 
     def __init__(
@@ -92,74 +110,75 @@ class Screener:
         store: Store,
         postcodes: DataFrame,
         consumer: str,
+        order: Sequence[str],
         limits: Limits = Limits(),
+        extensions: Sequence[Extension] = (),
         followers: Sequence[Follower] = (),
     ):
         self.store = store
         self.postcodes = postcodes
-        self.consumer = consumer
+        self.order = order
         self.limits = limits
+        self.extensions = extensions
         self.followers = followers
         self.journal = store.journal(consumer)
 
-    def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
-        """Start the query. Each batch's raw count is logged, and is in its progress as ``feed.messages``."""
-        checked = self._check(messages.observe("feed", F.count("*").alias("messages")))
-        slim = checked.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
-        writer = writer_for(slim, self.journal.verdicts.checkpoint(), interval)
-        return writer.foreachBatch(self._screen_batch).start()
-
-    def _screen_batch(self, rows: DataFrame, batch_id: int) -> None:
-        label = f"{self.consumer}.{batch_id}"
-        with cached(rows) as checked:
-            count = checked.count()
-            log.info("batch %s: %d messages", label, count)
-            card_ids = lookup_keys(checked, "card_id", count)
-            with cached(self.store.cards.lookup(card_ids)) as cards:
-                batch = Batch(label, checked, card_ids, cards)
+    def screen(self, rows: DataFrame, label: str) -> None:
+        """Judge the messages among a feed's ``rows``, and apply their verdicts and any profile writes."""
+        with cached(self._checked(rows)) as events:
+            batch = self._batch(events, label)
+            for extension in self.extensions:
+                extension.before(batch)
+            with cached(self.store.cards.lookup(batch.card_ids)) as cards:
                 verdicts, _ = side_by_side(
                     self.store.spark,
-                    lambda: self._stored_verdicts(batch),
-                    lambda: self.journal.quarantine.append(refused(checked), label),
+                    lambda: self._stored_verdicts(batch, cards),
+                    lambda: self.journal.quarantine.append(refused(batch.checked), label),
                 )
-                self._apply(batch, verdicts)
-        self.store.cards.compact(UPSERTS_PER_COMPACTION)
+                self.store.apply(verdicts, label, self._changed_cards(batch, cards, verdicts), self.order)
+            for extension in self.extensions:
+                extension.after(batch, verdicts)
+        for table in (*self.store.tables, *self.journal.tables):
+            table.tidy()
         for follower in self.followers:
             follower(verdicts, label)
 
-    def _stored_verdicts(self, batch: Batch) -> DataFrame:
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """Decode the messages, keeping the text of refused ones only. A profile write gets its ``card_id``."""
+        checked = check_messages(rows.select(*self.order, "payload", *({"write"} & set(rows.columns))))
+        slim = checked.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
+        return slim.withColumn("card_id", F.coalesce("write.card_id", "card_id")) if "write" in rows.columns else slim
+
+    def _batch(self, events: DataFrame, label: str) -> Batch:
+        size = messages = events.count()
+        checked, writes = events, None
+        if "write" in events.columns:
+            checked = events.where(F.isnull("write")).drop("write")
+            writes = events.where(F.isnotnull("write")).select(*self.order, "write.*").distinct()
+            messages = checked.count()
+        log.info("batch %s: %d messages", label, messages)
+        return Batch(label, self.order, size, checked, writes, lookup_keys(events, "card_id", size))
+
+    def _stored_verdicts(self, batch: Batch, cards: DataFrame) -> DataFrame:
         """The batch's verdicts from the journal, which are made and stored first unless this is a retry."""
-        table = self.journal.verdicts
-        if not table.has(batch.label):
-            rejections = refused(batch.checked).select("seq", F.lit(REJECTED).alias("status"), "reason")
-            with scratch_scope():
-                table.append(self._score(batch).unionByName(rejections, allowMissingColumns=True), batch.label)
-        return table.read_batch(batch.label)
-
-    def _check(self, messages: DataFrame) -> DataFrame:
-        return check_messages(messages.select("seq", "payload"))
-
-    def _score(self, batch: Batch) -> DataFrame:
-        return score_history(accepted(batch.checked), type_profiles(batch.cards), self.postcodes, self.limits)
-
-    def _apply(self, batch: Batch, verdicts: DataFrame) -> None:
-        self.store.apply(verdicts, batch.label, upsert_card_state(batch.cards, verdicts, changed_only=True))
-
-
-class FraudHistoryScreener(Screener):
-    """Screening that also refuses every payment of a card with fraud in the ledger or in an earlier verdict.
-
-    Those cards have a table of their own, as a ledger entry can be overwritten but history never expires.
-    """
-
-    def start(self, messages: DataFrame, interval: str | None = EVERY_SECOND) -> StreamingQuery:
-        self.store.defrauded.upsert(defrauded_cards(self.store.ledger.read()), f"{self.consumer}.start")
-        return super().start(messages, interval)
-
-    def _score(self, batch: Batch) -> DataFrame:
-        return rule_fraud_history(materialize(super()._score(batch)), self.store.defrauded.lookup(batch.card_ids))
-
-    def _apply(self, batch: Batch, verdicts: DataFrame) -> None:
-        super()._apply(batch, verdicts)
-        self.store.defrauded.upsert(defrauded_cards(verdicts), batch.label)
-        self.store.defrauded.compact(UPSERTS_PER_COMPACTION)
+        if self.journal.verdicts.has(batch.label):
+            return self.journal.verdicts.read_batch(batch.label)
+        judge = partial(self._score, batch, type_profiles(cards))
+        for extension in self.extensions:
+            judge = partial(extension.judge, batch, judge)
+        rejections = batch.checked.where(F.isnotnull("reject_reason")).select(
+            *self.order, F.lit(REJECTED).alias("status"), F.col("reject_reason").alias("reason")
+        )
+        verdicts = judge(accepted(batch.checked)).unionByName(rejections, allowMissingColumns=True)
+        return self.journal.record(verdicts, batch.label)
+
+    def _score(self, batch: Batch, profiles: DataFrame, payments: DataFrame) -> DataFrame:
+        if batch.writes is None:
+            return score_history(payments, profiles, self.postcodes, self.limits, self.order)
+        writes = typed_writes(batch.writes)
+        return score_between_writes(payments, writes, profiles, self.postcodes, self.order, self.limits)
+
+    def _changed_cards(self, batch: Batch, cards: DataFrame, verdicts: DataFrame) -> DataFrame:
+        if batch.writes is None:
+            return upsert_card_state(cards, verdicts, changed_only=True, order=self.order)
+        return merge_writes(cards, batch.writes.unionByName(verdict_writes(verdicts, self.order)), self.order)

@@ -4,7 +4,7 @@ Every function takes an ``interval`` between batches. With :data:`DRAIN`, the qu
 arrived and then stops.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,6 @@ from tillwatch.storage.tables import KeyedTable, Table
 EVERY_SECOND = "1 second"
 DRAIN = None
 
-UPSERTS_PER_COMPACTION = 100
-
 # State that never expires belongs on disk, not on the executors' heap.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,16 +33,23 @@ def writer_for(stream: DataFrame, checkpoint: str, interval: str | None) -> Data
 
 def start_upserts(totals: DataFrame, table: KeyedTable, interval: str | None = EVERY_SECOND) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, writing only the rows that each batch changes."""
-    writer = writer_for(totals, table.checkpoint(), interval).outputMode("update")
-    with _state_on_disk(totals.sparkSession):
-        return writer.foreachBatch(lambda rows, batch_id: table.upsert(rows, f"batch.{batch_id}")).start()
+    return _start_updates(totals, table, table.upsert, interval)
 
 
 def start_appends(updates: DataFrame, table: Table, interval: str | None = EVERY_SECOND) -> StreamingQuery:
     """Append all that a stream emits in update mode to ``table``."""
-    writer = writer_for(updates, table.checkpoint(), interval).outputMode("update")
+    return _start_updates(updates, table, table.append, interval)
+
+
+def _start_updates(
+    updates: DataFrame, table: Table, write: Callable[[DataFrame, str], None], interval: str | None
+) -> StreamingQuery:
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        write(rows, f"batch.{batch_id}")
+        table.tidy()
+
     with _state_on_disk(updates.sparkSession):
-        return writer.foreachBatch(lambda rows, batch_id: table.append(rows, f"batch.{batch_id}")).start()
+        return writer_for(updates, table.checkpoint(), interval).outputMode("update").foreachBatch(write_batch).start()
 
 
 def start_files(
@@ -55,12 +60,6 @@ def start_files(
         return writer_for(stream, checkpoint, interval).start(path, "parquet", partitionBy=partition_by)
 
 
-def drain_to_files(stream: DataFrame, path: str) -> DataFrame:
-    """Append all that has arrived in a stream to a Parquet folder, and return the folder's rows."""
-    start_files(stream, path, f"{path}/_checkpoint", DRAIN).awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state store settings that it lacks. A query copies them when it starts."""
