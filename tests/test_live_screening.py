@@ -102,7 +102,7 @@ def test_new_consumer_replays_a_long_feed_in_bounded_batches(spark, odd_dir, tmp
     changes = live.replay_verdict_changes(spark, odd_dir, str(tmp_path), slices=1)
     assert_matches_sql(changes, odd_dir, "replay_verdict_changes")
     labels = Store(spark, str(tmp_path)).journal("replay").verdicts.labels()
-    assert labels == ["replay.0", "replay.0.1", "replay.0.2", "replay.0.3"]
+    assert labels == ["replay.0", "replay.0_1", "replay.0_2", "replay.0_3"]
 
 
 def record(partition: int, offset: int, second: int, postcode: int) -> tuple:

@@ -30,7 +30,7 @@ def power_cut_before(table: str, label: str):
 
 def test_screening_survives_a_failure_at_each_of_its_writes(spark, odd_dir, tmp_path):
     out = str(tmp_path)
-    for table, label in [("quarantine", ".0"), ("ledger", ".0"), ("verdicts", ".1"), ("cards", ".1")]:
+    for table, label in [("quarantine", ".0"), ("ledger", ".0"), ("verdicts", ".0_1"), ("cards", ".0_1")]:
         with power_cut_before(table, label):
             live.screen_message_stream(spark, odd_dir, out, slices=5)
     assert_matches_sql(live.screen_message_stream(spark, odd_dir, out), odd_dir, "screen_message_stream")
@@ -53,13 +53,13 @@ def test_slices_resume_at_the_first_unfinished_one(spark, odd_dir, tmp_path):
 
 
 def test_catching_up_skips_finished_stages(spark, odd_dir, tmp_path):
-    for table, label in [("ledger", "backlog"), ("cards", "screening.0.1")]:
+    for table, label in [("ledger", "backlog"), ("cards", "screening.0_1")]:
         with power_cut_before(table, label):
             live.catch_up_refresh_and_screen(spark, odd_dir, str(tmp_path))
     verdicts = live.catch_up_refresh_and_screen(spark, odd_dir, str(tmp_path))
     assert_matches_sql(verdicts, odd_dir, "catch_up_refresh_and_screen")
     labels = [marker.name.split(".", 2)[2] for marker in sorted((tmp_path / "cards").glob("_0*"))]
-    assert labels == ["initial", "backlog", "refresh", "screening.0", "screening.0.1"]
+    assert labels == ["initial", "backlog", "refresh", "screening.0", "screening.0_1"]
 
 
 def test_recovery_drill_does_crash(spark, odd_dir, caplog):
@@ -70,7 +70,7 @@ def test_recovery_drill_does_crash(spark, odd_dir, caplog):
 
 
 def test_resends_stay_dropped_across_a_crash(spark, odd_dir, tmp_path):
-    with power_cut_before("verdicts", "without-resends.0.1"):
+    with power_cut_before("verdicts", "without-resends.0_1"):
         live.screen_without_resends(spark, odd_dir, str(tmp_path))
     assert_matches_sql(live.screen_without_resends(spark, odd_dir, str(tmp_path)), odd_dir, "screen_without_resends")
 

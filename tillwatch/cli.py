@@ -91,6 +91,7 @@ def _add_job_options(command: argparse.ArgumentParser, parameters) -> None:
         command.add_argument("--slices", type=int, help="number of parts in which the input is worked off")
     if "topic" in parameters:
         command.add_argument("--topic", help="the topic to take from the broker's log")
+        command.add_argument("--group", help="the consumer group under which offsets are saved")
     if "months" in parameters:
         command.add_argument("--months", nargs="+", metavar="yyyy-MM", help="publish only these months")
     if "train_until" in parameters:

@@ -133,17 +133,22 @@ def screen_without_resends(
     return resend_effects(verdicts, plain.verdicts(), screening.store().ledger.read(), plain.store().ledger.read())
 
 
-def screen_topic_log(
+def screen_broker_topic(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     limits: Limits = Limits(),
     slices: int = MIN_SLICES,
     topic: str = "payments",
+    group: str = "topic-screening",
 ) -> DataFrame:
-    """Screen one topic of a broker's exported log in order of arrival, from the saved offsets or else the earliest."""
-    data, consumer = Dataset(spark, data_dir), f"topic-{topic}"
+    """Screen a topic of the broker's log in order of arrival, from a group's saved offsets or else the earliest.
+
+    The log is read from its export, ``topic_records``. For a live broker, give ``start_screening`` its address.
+    """
+    data = Dataset(spark, data_dir)
     screening = RecordedScreening(data, out_dir, limits, slices)
+    consumer = f"{group}-{topic}"
     offsets = f"{screening.store().journal(consumer).path}/offsets"
     feed = TopicLogFeed(spark, data.path("topic_records"), topic, offsets)
     verdicts = screening.run(consumer, feed).verdicts(consumer)

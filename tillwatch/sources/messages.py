@@ -21,6 +21,9 @@ from tillwatch.storage.tables import KeyedTable
 # Profile writes come in a lane of their own, which goes first at equal times.
 WRITES_LANE = -1
 
+# One task decodes so many messages sooner than they could be dealt out to several.
+MESSAGES_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -72,7 +75,8 @@ class FileFeed:
     @contextmanager
     def open(self, batch: DataFrame, label: str) -> Iterator[Arrivals]:
         files = arrived_files(batch)
-        yield Arrivals(spread_if_small(read_files(self.spark, files, MESSAGES)), F.col("seq"), files)
+        rows, is_many = read_files(self.spark, files, MESSAGES), sum(file.rows for file in files) > MESSAGES_PER_TASK
+        yield Arrivals(spread_if_small(rows) if is_many else rows, F.col("seq"), files)
 
 
 class TopicFeed:

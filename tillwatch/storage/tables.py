@@ -29,14 +29,14 @@ from tillwatch.schemas import LONG, schema_of
 from tillwatch.storage.files import Location
 
 # A write is the table's starting rows, which lie beneath all parts; the whole table, which replaces all before
-# it; a further part; or the newest parts merged into one, with their number at the end of its label.
+# it; a further part; or the newest parts merged into one, with their number at the start of its label.
 BASE, WHOLE, PART, MERGED = "base", "whole", "part", "merged"
 LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 MARKER = re.compile(rf"_([0-9]+)\.({BASE}|{WHOLE}|{PART}|{MERGED})\.({LABEL.pattern})")
 
 PARTS_PER_MERGE = 16
 
-# A large write to a keyed table is divided by a hash of the key into folders of about this size.
+# A large whole version or merged part of a keyed table is divided by a hash of the key into folders of about this size.
 BUCKET_BYTES = 64 * 2**20
 BUCKET = re.compile(r"bucket_of_([0-9]+)=([0-9]+)")
 
@@ -126,7 +126,7 @@ class Table:
         return [path for path in _paths(self._writes.values()) if path not in needed]
 
     def _merge_newest(self, parts: int) -> None:
-        self._write(self._merged(self._parts[-parts:]), MERGED, f"after-{self.version()}.{parts}")
+        self._write(self._merged(self._parts[-parts:]), MERGED, f"{parts}-parts-up-to-{self.version()}")
 
     def _merged(self, parts: Sequence[Write]) -> DataFrame:
         return self._scan(_paths(parts), self.schema)
@@ -156,7 +156,7 @@ class Table:
         if kind == PART:
             self._parts.append(write)
         elif kind == MERGED:
-            newest = slice(-int(label.rpartition(".")[2]), None)
+            newest = slice(-int(label.partition("-")[0]), None)
             self._parts[newest] = [write._replace(batches=sum(part.batches for part in self._parts[newest]))]
         elif kind == BASE:
             self._base = [write]
@@ -256,6 +256,8 @@ class KeyedTable(Table):
 
     def _layout(self, write: Write) -> tuple[int, dict[int, str]]:
         """Into how many buckets a write is divided, and the folders of those that have rows."""
+        if write.batches == 1 and write not in self._base:
+            return 1, {0: write.path}
         if write.path not in self._buckets:
             found = list(filter(None, map(BUCKET.fullmatch, Location(self.spark, write.path).names())))
             folders = {int(name[2]): f"{write.path}/{name[0]}" for name in found}

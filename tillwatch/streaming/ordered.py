@@ -46,7 +46,7 @@ def start_in_order(
             cuts = saved.recall(label, lambda: _cuts(arrivals, parts)) if is_divided else []
             for number, rows in enumerate(_ranges(arrivals, cuts)):
                 with scratch_scope():
-                    handle(rows, f"{label}.{number}" if number else label)
+                    handle(rows, f"{label}_{number}" if number else label)
 
     return writer_for(feed.stream(), table.checkpoint(), interval).foreachBatch(work_off).start()
 
