@@ -15,7 +15,7 @@ def test_likeness_estimates_the_overlap_of_the_dictionaries(spark):
     text = " ".join(prose(0, 2000))
     others = [" ".join(prose(0, kept) + prose(1, 2000 - kept)) for kept in (2000, 1800, 1000, 0)]
     others += ["0123456789" * 9, ""]
-    pairs = [(text, other) for other in others] + [("abc", "abd"), ("", None)]
+    pairs = [(text, other) for other in others] + [(text[:60], text[:40]), ("", None)]
     table = spark.createDataFrame(pairs, "one string, other string")
     estimates = table.select(likeness(phrase_fingerprint("one"), phrase_fingerprint("other"))).collect()
     for (one, other), (estimate,) in zip(pairs, estimates):

@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm import brute_force
 from tillwatch.llm import jobs
+from tillwatch.llm.__main__ import main
 from tillwatch.llm.tokenizing import TokenizerFile
 
 
@@ -135,3 +136,8 @@ def test_quality_scores_are_accurate_on_labels_that_training_never_saw(spark, da
     verdicts = Counter((row["quality"], keep[row["doc_id"]]) for row in labels[1::2].to_pylist())
     assert verdicts[1, True] >= 0.98 * (verdicts[1, True] + verdicts[1, False])
     assert verdicts[0, False] >= 0.85 * (verdicts[0, False] + verdicts[0, True])
+
+
+def test_command_line_stores_a_jobs_result(spark, data_dir, texts, tmp_path):
+    main(["document_fingerprints", "--data", data_dir, "--out", str(tmp_path)], spark)
+    assert sorted(pq.read_table(tmp_path / "result")["doc_id"].to_pylist()) == list(texts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwatch.llm.bpe import decoded_text, encode_documents
+from tillwatch.llm.fingerprints import fingerprint_documents
 from tillwatch.llm.language_model import train_class_model
 from tillwatch.llm.license_templates import KEY_PHRASES
 from tillwatch.llm.licenses import scan_licenses
@@ -56,6 +57,11 @@ def rotating_weights(documents: DataFrame, highest: int = 3) -> DataFrame:
     return numbered.select("source", (F.col("number") % highest + 1).alias("weight"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a 256-byte fingerprint of its Lempel-Ziv phrases."""
+    return fingerprint_documents(read_table(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose 5-word shingles overlap by 75% or more, and mark the one of each group to keep."""
     return group_near_duplicates(read_table(spark, data_dir))
@@ -139,3 +145,20 @@ def _checksum(ids: str, digest: Callable[[memoryview], object], result_type: pa.
         return pa.array([digest(packed[start:stop]) for start, stop in pairwise(bounds.tolist())], result_type)
 
     return F.arrow_udf(digests, from_arrow_type(result_type))(ids)
+
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    job.__name__: job
+    for job in (
+        nearest_neighbours,
+        source_mix,
+        document_fingerprints,
+        near_duplicate_groups,
+        balanced_shards,
+        license_findings,
+        bpe_round_trip,
+        language_model_scores,
+        token_files,
+        quality_scores,
+    )
+}
