@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.merge_tree import NO_SYMBOL, Merges
 from tillwatch.llm.ragged import bounds_of, join_lists, list_bounds, to_lists
 from tillwatch.llm.texts import block_slices, id_and_text, text_blocks
-from tillwatch.llm.tokenizing import StretchEncoder, TokenizerFile
+from tillwatch.llm.tokenizing import StretchEncoder, TokenizerFile, packed_ids
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -32,14 +32,21 @@ def encode_documents(documents: DataFrame, tokenizer: TokenizerFile) -> DataFram
     ids. Every row is answered, repeated ones and null ids too, without a shuffle. A tokenizer file with options
     that aren't implemented here is refused with a ``ValueError``.
     """
-    encoder, cuts_at_spaces = BpeEncoder(tokenizer), tokenizer.cuts_at_spaces()
+    return id_and_text(documents).mapInArrow(BpeEncoder(tokenizer).encode_batches, "doc_id long, ids array<int>")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_block = StretchEncoder(encoder.encode, cuts_at_spaces)
-        for block in text_blocks(batches):
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": encode_block(block["text"])})
 
-    return id_and_text(documents).mapInArrow(encode, "doc_id long, ids array<int>")
+def round_trip_documents(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """Encode as :func:`encode_documents` does and decode again, to see what a vocabulary leaves of the texts.
+
+    Returns ``doc_id``, the ``packed_ids`` as little-endian unsigned 32-bit integers, and the ``decoded`` text.
+    """
+    encoder, decoder = BpeEncoder(tokenizer), BpeDecoder(tokenizer)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids in (block.columns for block in encoder.encode_batches(batches)):
+            yield pa.record_batch({"doc_id": doc_ids, "packed_ids": packed_ids(ids), "decoded": decoder.decode(ids)})
+
+    return id_and_text(documents).mapInArrow(round_trip, "doc_id long, packed_ids binary, decoded string")
 
 
 def decoded_text(ids: Column | str, tokenizer: TokenizerFile) -> Column:
@@ -64,6 +71,7 @@ class BpeEncoder:
         if model["type"] != "BPE" or refused:
             raise ValueError(f"only plain BPE models are supported, got {model['type']} with {refused}")
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.cuts_at_spaces = file.cuts_at_spaces()
 
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -74,6 +82,12 @@ class BpeEncoder:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn one task's ``doc_id`` and ``text`` into ``doc_id`` and ``ids``."""
+        encode_block = StretchEncoder(self.encode, self.cuts_at_spaces)
+        for block in text_blocks(batches):
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": encode_block(block["text"])})
+
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
         pieces = [self._pieces(text) for text in texts]

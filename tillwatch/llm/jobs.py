@@ -4,17 +4,12 @@ Each job takes ``(spark, data_dir)`` and returns a report on every row. Bulky ou
 checksums, by which two runs can be compared; the operators themselves return them in full.
 """
 
-import hashlib
-import zlib
 from collections.abc import Callable
-from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from tillwatch.llm.bpe import decoded_text, encode_documents
+from tillwatch.llm.bpe import round_trip_documents
 from tillwatch.llm.fingerprints import fingerprint_documents
 from tillwatch.llm.language_model import train_class_model
 from tillwatch.llm.license_templates import KEY_PHRASES
@@ -23,7 +18,6 @@ from tillwatch.llm.mixing import plan_mix, source_key
 from tillwatch.llm.near_duplicates import group_near_duplicates
 from tillwatch.llm.permutation_index import PermutationIndex
 from tillwatch.llm.quality import co_train, describe
-from tillwatch.llm.ragged import from_lists
 from tillwatch.llm.running import with_totals_before
 from tillwatch.llm.sharding import shard_by_kd_tree
 from tillwatch.llm.token_store import TokenStore
@@ -98,11 +92,11 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the word-level BPE vocabulary and decode it again; return digests of both."""
     tokenizer = TokenizerFile.read(WORD_TOKENIZER, tokenizer_dir)
-    return encode_documents(read_table(spark, data_dir), tokenizer).select(
+    return round_trip_documents(read_table(spark, data_dir), tokenizer).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _checksum("ids", lambda packed: hashlib.sha256(packed).hexdigest(), pa.string()).alias("ids_sha256"),
-        F.sha2(decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -125,9 +119,8 @@ def token_files(
 ) -> DataFrame:
     """Store the byte-level BPE ids of all documents in ``token_store``; return what the files hold for each."""
     tokenizer, path = TokenizerFile.read(BYTE_TOKENIZER, tokenizer_dir), f"{output_path(spark, out_dir)}/token_store"
-    stored = TokenStore.write(read_table(spark, data_dir), path, tokenizer, end_id).documents()
-    checksum = _checksum("ids", zlib.crc32, pa.int64()).alias("ids_crc32")
-    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum)
+    stored = TokenStore.write(read_table(spark, data_dir), path, tokenizer, end_id).documents(packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +129,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_train(described, read_table(spark, data_dir, "labels")).score(described)
 
 
-def _checksum(ids: str, digest: Callable[[memoryview], object], result_type: pa.DataType) -> Column:
-    """A digest of an array of ids, written as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        items, bounds = from_lists(lists)
-        packed = items.astype("<i4", copy=False).data
-        return pa.array([digest(packed[start:stop]) for start, stop in pairwise(bounds.tolist())], result_type)
-
-    return F.arrow_udf(digests, from_arrow_type(result_type))(ids)
-
-
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (

@@ -24,7 +24,7 @@ from tillwatch.llm.addressable_codes import TokenFile, encode_file
 from tillwatch.llm.ragged import from_lists, list_bounds, to_lists
 from tillwatch.llm.running import with_totals_before
 from tillwatch.llm.texts import id_and_text, text_blocks
-from tillwatch.llm.tokenizing import StretchEncoder, TokenizerFile
+from tillwatch.llm.tokenizing import StretchEncoder, TokenizerFile, packed_ids
 from tillwatch.operators.sizing import cut_points, input_bytes, slice_number
 from tillwatch.operators.skew import shuffle_partitions
 from tillwatch.storage.files import Location
@@ -80,10 +80,14 @@ class TokenStore:
         """For each ``file``: the position of its ``first_token``, and its ``tokens``, ``documents`` and ``bytes``."""
         return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
 
-    def documents(self) -> DataFrame:
-        """Every stored document, from the files: ``doc_id``, the ``start`` of its ids among all, and the ``ids``."""
+    def documents(self, packed: bool = False) -> DataFrame:
+        """Every stored document, from the files: ``doc_id``, the ``start`` of its ids among all, and the ``ids``.
+
+        They are an array, or if ``packed`` a binary of little-endian unsigned 32-bit integers.
+        """
         files = self.manifest().repartition(shuffle_partitions(self.spark), "file")
-        return files.mapInArrow(partial(_read_documents, self._folder()), "doc_id long, start long, ids array<int>")
+        schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+        return files.mapInArrow(partial(_read_documents, self._folder(), packed), schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token`` at each row's ``position`` among all ids. A null position or one beyond them gives no row."""
@@ -157,14 +161,14 @@ def _filled(blocks: Iterator[pa.RecordBatch], file_tokens: int) -> Iterator[pa.R
         yield pa.concat_batches(held)
 
 
-def _read_documents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_documents(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system = _file_system(folder)
     for batch in batches:
         for entry in batch.to_pylist():
             with _opened(system, entry["file"]) as file:
                 doc_ids, ids = file.documents()
             starts = entry["first_token"] + list_bounds(ids)[:-1]
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids})
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": packed_ids(ids) if packed else ids})
 
 
 def _read_tokens(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillwatch.llm.ragged import bounds_of, join_lists, to_lists
+from tillwatch.llm.ragged import bounds_of, from_lists, join_lists, to_lists
 from tillwatch.llm.texts import binaries, raw_bytes
 
 # Turns texts into their lists of ids.
@@ -89,6 +89,12 @@ def _is_plain_byte_level(step: dict) -> bool:
     return step.get("type") == "ByteLevel" and not step["add_prefix_space"]
 
 
+def packed_ids(lists: pa.Array) -> pa.Array:
+    """Each list of ids as one binary of little-endian unsigned 32-bit integers, as training code maps them."""
+    ids, bounds = from_lists(lists)
+    return binaries(ids.astype("<u4").view(np.uint8), 4 * bounds)
+
+
 class StretchEncoder:
     """Encodes blocks of texts for one task.
 
