@@ -14,7 +14,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_TEXTS, in_order, odd_rows, rows_of
 from tillwatch.llm.bpe import BpeDecoder, BpeEncoder, decoded_text, encode_documents
 from tillwatch.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from tillwatch.llm.merge_tree import Merges
+from tillwatch.llm.merge_tree import FEWEST_WORDS_TOGETHER, Merges
 from tillwatch.llm.ragged import bounds_of
 from tillwatch.llm.tokenizing import StretchEncoder, TokenizerFile
 
@@ -26,12 +26,14 @@ def tokenizer(request) -> TokenizerFile:
     return TokenizerFile.read(request.param)
 
 
-@settings(deadline=None, database=None, max_examples=200)
+@settings(deadline=None, database=None, max_examples=300)
 @given(
     merges=st.lists(st.tuples(SYMBOLS, SYMBOLS, SYMBOLS), max_size=15),
     words=st.lists(st.lists(SYMBOLS, max_size=35), max_size=8),
+    copies=st.sampled_from([1, FEWEST_WORDS_TOGETHER]),
 )
-def test_tree_always_takes_the_leftmost_merge_of_the_lowest_rank(merges, words):
+def test_tree_always_takes_the_leftmost_merge_of_the_lowest_rank(merges, words, copies):
+    words = words * copies
     symbols, bounds = Merges(merges).apply(np.array([*chain(*words)], int), bounds_of(list(map(len, words))))
     found = [symbols[start:stop].tolist() for start, stop in pairwise(bounds)]
     assert found == [brute_force.merged(word, merges) for word in words]

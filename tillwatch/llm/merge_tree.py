@@ -3,7 +3,8 @@
 Each word has a tree whose leaf ``i`` holds the rank of the pair that starts at symbol ``i``, followed by ``i``
 itself. An inner node holds the least of its children, so the root names the leftmost pair of the lowest rank.
 A merge changes three leaves and their paths to the root, so a word of n symbols takes O(n log n) steps. Words
-of about the same length take their steps together, as rows of one array.
+of about the same length take their steps together, as rows of one array. A word with few such companions,
+as a very long one is, goes faster by itself.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ NO_MERGE = np.iinfo(np.int64).max
 
 # So many leaves are worked on at once, which keeps the trees within the processor's cache.
 LEAVES_AT_ONCE = 2**16
+FEWEST_WORDS_TOGETHER = 12
 
 
 class Merges:
@@ -24,6 +26,7 @@ class Merges:
 
     def __init__(self, merges: Sequence[tuple[int, int, int]]):
         rank_of = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)} | {NO_MERGE: 0}
+        self.rank_of = rank_of
         self.pairs = np.array(sorted(rank_of), np.int64)
         self.ranks = np.array([rank_of[pair] for pair in self.pairs.tolist()], np.int64)
         self.unions = np.array([union for _, _, union in merges], np.int64)
@@ -40,7 +43,11 @@ class Merges:
                 cells = ranges(np.arange(len(words)) * width, lengths[words])
                 padded = np.full(len(words) * width, NO_SYMBOL, np.int64)
                 padded[cells] = merged[places]
-                self._merge_rows(padded, height)
+                if len(words) >= FEWEST_WORDS_TOGETHER:
+                    self._merge_rows(padded, height)
+                else:
+                    for word in padded.reshape(-1, width):
+                        word[:] = self._merge_word(word, height)
                 merged[places] = padded[cells]
         remaining = merged != NO_SYMBOL
         return merged[remaining], bounds_of(remaining)[bounds]
@@ -50,20 +57,43 @@ class Merges:
         found = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[found] == pairs, self.ranks[found] << height | position, NO_MERGE)
 
-    def _merge_rows(self, symbols: np.ndarray, height: int) -> None:
-        """Merge, in place, rows of ``2 ** height`` symbols. A symbol that joins its left neighbour becomes a blank."""
+    def _trees(self, symbols: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rows of ``2 ** height`` symbols: their trees, and the place after and before each symbol in its row.
+
+        A tree's root is node 1, the children of node i are 2i and 2i + 1, and its leaves are its second half.
+        """
         width = 2**height
         position = np.arange(len(symbols)) % width
-        following, preceding = (position + 1) % width, (position - 1) % width
-
-        trees = np.empty((len(symbols) // width, 2 * width), np.int64)
+        trees = np.zeros((len(symbols) // width, 2 * width), np.int64)
         trees[:, width:] = self._leaves(symbols, np.roll(symbols, -1), position, height).reshape(-1, width)
         for level in (width >> up for up in range(1, height + 1)):
             children = trees[:, 2 * level : 4 * level]
             trees[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
+        return trees.ravel(), (position + 1) % width, (position - 1) % width
 
-        # A row that starts at ``row`` among the symbols has its tree at ``2 * row``, with the root at 1.
-        nodes, row = trees.ravel(), np.arange(0, len(symbols), width)
+    def _merge_word(self, word: np.ndarray, height: int) -> list[int]:
+        """Merge one row. A symbol that joins its left neighbour becomes a blank."""
+        symbols, width = word.tolist(), len(word)
+        nodes, following, preceding = (array.tolist() for array in self._trees(word, height))
+        while nodes[1] != NO_MERGE:
+            rank, left = divmod(nodes[1], width)
+            right = following[left]
+            symbols[left], symbols[right] = int(self.unions[rank]), NO_SYMBOL
+            following[left], preceding[following[right]] = following[right], left
+            for place in (preceding[left], left, right):
+                rank = self.rank_of.get(symbols[place] << 32 | symbols[following[place]])
+                node, least = width + place, NO_MERGE if rank is None else rank << height | place
+                while node and nodes[node] != least:
+                    nodes[node] = least
+                    node, least = node // 2, min(least, nodes[node ^ 1])
+        return symbols
+
+    def _merge_rows(self, symbols: np.ndarray, height: int) -> None:
+        """:meth:`_merge_word` for many rows at once, in place."""
+        width = 2**height
+        nodes, following, preceding = self._trees(symbols, height)
+        # A row that starts at ``row`` among the symbols has its tree at ``2 * row``.
+        row = np.arange(0, len(symbols), width)
         while (row := row[nodes[2 * row + 1] != NO_MERGE]).size:
             tree = 2 * row
             rank, left = np.divmod(nodes[tree + 1], width)
