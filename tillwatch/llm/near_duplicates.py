@@ -4,12 +4,13 @@ Documents with equal sets collapse into one node first. Nodes that agree on a ba
 in a bucket is accounted for, without listing the pairs of a large one:
 
 1. Each member is compared with the bucket's leader, its most typical member. That joins a family of copies of
-   any size with a few comparisons per member.
-2. Members that are connected by now need no comparison. Of the others, a member is ruled out if too few of its
-   shingles occur in any other group, which is exact. That clears buckets that only boilerplate holds together.
-3. What is left is compared across groups, in tiles of bounded size.
+   any size with a few comparisons per member. The followers of one leader, from all its buckets, form a *circle*.
+2. Followers that are connected by now need no comparison. Of the others, one is ruled out if too few of its
+   shingles occur in any other group, which is exact. That clears circles that only boilerplate holds together.
+3. What is left of a circle is compared across groups, in tiles of bounded size. A tile reports only the links
+   that join groups, which are fewer than its members.
 
-A comparison goes by the sketches first, so that only likely pairs have their shingles fetched. Both sides of each
+A comparison goes by the sketches first, so that only likely pairs have their shingles read. Both sides of each
 join are plain stored tables, which lets adaptive execution split a hot key.
 """
 
@@ -20,11 +21,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm import hyperminhash
-from tillwatch.llm.ragged import to_lists
+from tillwatch.llm.ragged import bounds_of, from_lists, ranges, to_lists
 from tillwatch.llm.shingles import shingle_sets
 from tillwatch.llm.texts import id_and_text, pack_rows, text_blocks, unpack_rows
 from tillwatch.operators.components import connected_components
@@ -32,7 +33,7 @@ from tillwatch.operators.sizing import lookup_keys
 from tillwatch.storage.scratch import materialize, materialize_counting
 
 SKETCH = "doc_id long, n_shingles long, digest binary, registers binary"
-PAIR = "src long, dst long"
+PAIR, ENDS = "src long, dst long", ("src", "dst")
 
 
 @dataclass(frozen=True)
@@ -44,17 +45,21 @@ class Likeness:
         shingle_words: words per shingle. Words are split at ASCII white space, with A to Z in lower case.
         miss_rate: sets the bands, so that a pair of just that similarity shares none with about this chance.
             The chance falls steeply for more similar pairs.
-        tile_rows: about how many members of a bucket are compared with as many others in one call.
+        tile_shingles: about how many shingles each side of a tile holds. It affects no result.
     """
 
     percent: int = 75
     shingle_words: int = 5
     miss_rate: float = 2e-6
-    tile_rows: int = 512
+    tile_shingles: int = 2**19
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.tile_rows) < 1:
-            raise ValueError("percent must be from 1 to 100, and shingle_words and tile_rows at least 1")
+        if not 0 < self.percent <= 100 or min(self.shingle_words, self.tile_shingles) < 1:
+            raise ValueError("percent must be from 1 to 100, and shingle_words and tile_shingles at least 1")
+
+    @property
+    def similarity(self) -> float:
+        return self.percent / 100
 
     def is_met(self, shared, size, other_size):
         """Whether sets of these sizes with ``shared`` items in common are linked. Takes columns or arrays."""
@@ -77,9 +82,9 @@ def group_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
             F.min("doc_id").alias("node"), F.min("n_shingles").alias("size"), F.min("registers").alias("registers")
         )
     )
-    copies = materialize(linkable.select("doc_id", "digest").join(nodes.select("digest", "node"), "digest").drop("digest"))
+    copies = materialize(linkable.join(nodes, "digest").select("doc_id", "node"))
     homes = materialize(copies.groupBy("doc_id").agg(F.min("node").alias("home")))
-    same_id = copies.join(homes, "doc_id").where(F.col("node") != F.col("home")).selectExpr("node AS src", "home AS dst")
+    same_id = copies.join(homes, "doc_id").where("node != home").selectExpr("node AS src", "home AS dst")
 
     groups = connected_components(materialize(_links(texts, nodes, likeness).union(same_id)))
     smallest = materialize(groups.groupBy("component").agg(F.min("node").alias("smallest")))
@@ -116,19 +121,19 @@ def _links(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
     leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("leader"))
-    followers = materialize(members.join(materialize(leaders), "bucket").where("node != leader").drop("company"))
-    to_leaders = followers.selectExpr("node AS src", "leader AS dst").distinct()
+    led = members.join(materialize(leaders), "bucket").where("node != leader")
+    followers = materialize(led.select("leader", "node", "size").distinct())
+    to_leaders = followers.selectExpr("node AS src", "leader AS dst")
     groups = connected_components(_confirmed(_likely(to_leaders, suspects, likeness), suspects, likeness))
     links = groups.toDF("src", "dst")
 
-    grouped = followers.join(groups, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("component", "node").alias("group")
-    )
-    unsettled, count = _in_mixed_buckets(grouped)
+    grouped = followers.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    unsettled, count = _in_mixed_circles(grouped.drop("component"))
     if count:
-        unsettled, count = _in_mixed_buckets(_able_to_link(unsettled, suspects, likeness))
+        unsettled, count = _in_mixed_circles(_able_to_link(unsettled, suspects, likeness))
     if count:
-        links = links.union(_confirmed(_likely_across_groups(unsettled, suspects, likeness), suspects, likeness))
+        sets = suspects.join(lookup_keys(unsettled, "node", count), "node", "left_semi")
+        links = links.union(_links_across_groups(unsettled, sets, likeness))
     return links
 
 
@@ -155,7 +160,7 @@ def _registers(packed: pa.Array) -> np.ndarray:
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of the buckets that have several. A node's ``company`` is the size of all its buckets together."""
-    width = hyperminhash.band_width(likeness.percent / 100, likeness.miss_rate)
+    width = hyperminhash.band_width(likeness.similarity, likeness.miss_rate)
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +177,7 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _with_both_ends(pairs: DataFrame, suspects: DataFrame, column: str) -> DataFrame:
     """Add ``src_<column>``, ``src_size`` and the same for ``dst``, which may be a hot key and so is joined last."""
-    for end in ("src", "dst"):
+    for end in ENDS:
         pairs = pairs.join(suspects.select("node", "size", column).toDF(end, f"{end}_size", f"{end}_{column}"), end)
     return pairs
 
@@ -182,8 +187,8 @@ def _likely(pairs: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFr
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            src, dst = ((_registers(batch[f"{end}_registers"]), batch[f"{end}_size"].to_numpy()) for end in ("src", "dst"))
-            yield batch.select(["src", "dst"]).filter(hyperminhash.may_reach(likeness.percent / 100, *src, *dst))
+            src, dst = ((_registers(batch[f"{end}_registers"]), batch[f"{end}_size"].to_numpy()) for end in ENDS)
+            yield batch.select(["src", "dst"]).filter(hyperminhash.may_reach(likeness.similarity, *src, *dst))
 
     return _with_both_ends(pairs, suspects, "registers").mapInArrow(sift, PAIR)
 
@@ -198,64 +203,78 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, likeness: Likeness) -> Dat
     return overlaps.where(likeness.is_met(F.col("shared"), F.col("src_size"), F.col("dst_size"))).select("src", "dst")
 
 
-def _in_mixed_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of the buckets that hold several groups, with the ``least_size`` in their bucket, and their count."""
+def _in_mixed_circles(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of the circles that hold several groups, with the ``least_size`` in their circle, and their count."""
     members = materialize(members)
-    buckets = members.groupBy("bucket").agg(
+    circles = members.groupBy("leader").agg(
         F.min("size").alias("least_size"), (F.min("group") != F.max("group")).alias("mixed")
     )
-    return materialize_counting(members.join(materialize(buckets.where("mixed").drop("mixed")), "bucket"))
+    return materialize_counting(members.join(materialize(circles.where("mixed").drop("mixed")), "leader"))
 
 
 def _able_to_link(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
     """Add ``common``, how many of a node's shingles occur in another group, and keep those for which it may suffice.
 
     No node of another group can share more than that. The best partner would have those shingles and as few
-    others as the bucket's smallest member allows.
+    others as the circle's smallest member allows.
     """
     nodes, count = materialize_counting(members.select("node", "group").distinct())
     sets = suspects.join(lookup_keys(nodes, "node", count), "node", "left_semi").join(nodes, "node")
     shingles = materialize(sets.select("node", "group", "shingles")).withColumn("shingles", F.explode("shingles"))
     spread = shingles.groupBy("shingles").agg((F.min("group") != F.max("group")).alias("mixed"))
-    common = shingles.join(materialize(spread.where("mixed")), "shingles").groupBy("node").agg(F.count("*").alias("common"))
+    common = shingles.join(materialize(spread.where("mixed")), "shingles")
+    counted = members.join(materialize(common.groupBy("node").agg(F.count("*").alias("common"))), "node")
     best_partner = F.greatest("common", "least_size")
-    able = members.join(materialize(common), "node").where(likeness.is_met(F.col("common"), F.col("size"), best_partner))
-    return able.drop("least_size")
+    return counted.where(likeness.is_met(F.col("common"), F.col("size"), best_partner)).drop("least_size")
 
 
-def _likely_across_groups(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Compare each bucket's outsiders, those not in its largest group, with all its members, tile by tile."""
-    buckets = (
-        members.groupBy("bucket", "group")
-        .agg(F.count("*").alias("members"))
-        .groupBy("bucket")
+def _links_across_groups(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare each circle's outsiders, those not in its largest group, with all its members, tile by tile."""
+    circles = (
+        members.groupBy("leader", "group")
+        .agg(F.sum(F.col("size") + hyperminhash.BUCKETS).alias("weight"))
+        .groupBy("leader")
         .agg(
-            F.max_by("group", F.struct("members", "group")).alias("largest"),
-            F.ceil((F.sum("members") - F.max("members")) / likeness.tile_rows).alias("tiles_down"),
-            F.ceil(F.sum("members") / likeness.tile_rows).alias("tiles_across"),
+            F.max_by("group", F.struct("weight", "group")).alias("largest"),
+            F.ceil((F.sum("weight") - F.max("weight")) / likeness.tile_shingles).alias("down"),
+            F.ceil(F.sum("weight") / likeness.tile_shingles).alias("across"),
         )
     )
-    placed = members.join(materialize(buckets), "bucket").join(suspects.select("node", "registers"), "node")
+    placed = members.join(materialize(circles), "leader").drop("size").join(sets, "node")
     placed = placed.withColumn("outsider", F.col("group") != F.col("largest"))
 
-    def tiled(rows: DataFrame, own: str, every: str):
+    def tiled(rows: DataFrame, own: str, every: str) -> GroupedData:
         own_tile, all_tiles = F.pmod(F.xxhash64("node"), own), F.explode(F.sequence(F.lit(0), F.col(every) - 1))
-        return rows.withColumn(own, own_tile).withColumn(every, all_tiles).groupBy("bucket", "tiles_down", "tiles_across")
-
-    outsiders = tiled(placed.where("outsider"), "tiles_down", "tiles_across")
-    everyone = tiled(placed.toDF(*placed.columns), "tiles_across", "tiles_down")
-    return outsiders.cogroup(everyone).applyInArrow(lambda a, b: _likely_in_tile(a, b, likeness), PAIR).distinct()
-
-
-def _likely_in_tile(outsiders: pa.Table, members: pa.Table, likeness: Likeness) -> pa.Table:
-    names = ("node", "group", "size", "common")
-    nodes, groups, sizes, commons = (members[name].to_numpy() for name in names)
-    insider, registers = ~members["outsider"].to_numpy(), _registers(members["registers"].combine_chunks())
-    own_registers = _registers(outsiders["registers"].combine_chunks())
-    pairs = [np.empty((2, 0), np.int64)]
-    for own, node, group, size, common in zip(own_registers, *(outsiders[name].to_numpy() for name in names)):
-        is_due = (groups != group) & (insider | (nodes > node))
-        due = np.flatnonzero(is_due & likeness.is_met(np.minimum(common, commons), size, sizes))
-        partners = nodes[due[hyperminhash.may_reach(likeness.percent / 100, own, size, registers[due], sizes[due])]]
-        pairs.append(np.stack([np.full_like(partners, node), partners]))
-    return pa.table(list(np.concatenate(pairs, axis=1)), ["src", "dst"])
+        copied = rows.withColumn(own, own_tile).withColumn(every, all_tiles)
+        # Naming the columns anew lets Spark tell the two sides apart.
+        return copied.toDF(*copied.columns).groupBy("leader", "down", "across")
+
+    outsiders, everyone = tiled(placed.where("outsider"), "down", "across"), tiled(placed, "across", "down")
+    return outsiders.cogroup(everyone).applyInArrow(lambda some, all_: _links_in_tile(some, all_, likeness), PAIR)
+
+
+def _links_in_tile(outsiders: pa.Table, members: pa.Table, likeness: Likeness) -> pa.Table:
+    """One link for every two groups that the tile's pairs join. Groups that are joined aren't compared further."""
+    tile = pa.concat_tables([members, outsiders.select(members.column_names).cast(members.schema)])
+    nodes, sizes, commons, outsider = (tile[name].to_numpy() for name in ("node", "size", "common", "outsider"))
+    groups, registers = tile["group"].to_numpy().copy(), _registers(tile["registers"].combine_chunks())
+    hashes, bounds = from_lists(tile["shingles"].combine_chunks())
+    shingles, is_member = np.unique(hashes, return_inverse=True)[1], np.arange(len(nodes)) < members.num_rows
+
+    links, is_own = [], np.zeros(len(shingles), bool)
+    for row in range(members.num_rows, len(nodes)):
+        is_due = is_member & (groups != groups[row]) & (~outsider | (nodes > nodes[row]))
+        due = np.flatnonzero(is_due & likeness.is_met(np.minimum(commons[row], commons), sizes[row], sizes))
+        due = due[hyperminhash.may_reach(likeness.similarity, registers[row], sizes[row], registers[due], sizes[due])]
+
+        own = shingles[bounds[row] : bounds[row + 1]]
+        is_own[own] = True
+        is_shared = is_own[shingles[ranges(bounds[due], sizes[due])]]
+        shared = np.diff(bounds_of(is_shared)[bounds_of(sizes[due])])
+        is_own[own] = False
+
+        linked = due[likeness.is_met(shared, sizes[row], sizes[due])]
+        joined, firsts = np.unique(groups[linked], return_index=True)
+        links += [(nodes[row], partner) for partner in nodes[linked[firsts]]]
+        groups[np.isin(groups, joined)] = groups[row]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
