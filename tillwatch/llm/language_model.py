@@ -10,6 +10,7 @@ words, which are also the keys that would skew a join. The others are looked up
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -155,7 +156,11 @@ def train_class_model(
 
 def _commonest(vocabulary: DataFrame, carried_words: int, clustered_words: int) -> Lexicon:
     eligible = vocabulary.where((F.col("count") >= MIN_OCCURRENCES) & (F.length("word") <= LONGEST_CARRIED_WORD))
-    top = eligible.orderBy(F.desc("count"), "word").limit(carried_words).toArrow()
+    # Narrowing by powers of two first keeps every task from sending a whole list of its own.
+    octave = F.floor(F.log2("count"))
+    octaves = sorted(eligible.groupBy(octave).count().collect(), reverse=True)
+    enough = (low for (low, _), words in zip(octaves, accumulate(row[1] for row in octaves)) if words >= carried_words)
+    top = eligible.where(octave >= next(enough, 0)).orderBy(F.desc("count"), "word").limit(carried_words).toArrow()
     return Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), min(top.num_rows, clustered_words))
 
 

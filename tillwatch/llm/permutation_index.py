@@ -73,9 +73,10 @@ class PermutationIndex:
         """
         if min(pivots, prefix, segment_rows) < 1 or prefix >= 2**15:
             raise ValueError("pivots, prefix and segment_rows must be at least 1, and prefix below 32,768")
-        usable = _usable(vectors)
-        rows, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-        sample = usable.orderBy(F.xxhash64("id"), "vector").limit(SAMPLES_PER_PIVOT * pivots).toArrow()
+        usable, wanted = _usable(vectors), SAMPLES_PER_PIVOT * pivots
+        rows, width, least_id = usable.agg(F.count("*"), F.max(F.size("vector")), F.min("id")).first()
+        thinned = usable.where((F.hash("id") % max(1, rows // (2 * wanted)) == 0) | (F.col("id") == least_id))
+        sample = thinned.orderBy(F.xxhash64("id"), "vector").limit(wanted).toArrow()
         directions = _directions(_matrix(sample["vector"].combine_chunks(), width or 1))[:pivots]
         chosen = Pivots(directions, min(prefix, math.ceil(len(directions) / 2)))
         count = math.ceil(rows / segment_rows)
