@@ -65,7 +65,8 @@ def test_catching_up_skips_finished_stages(spark, odd_dir, tmp_path):
 def test_recovery_drill_does_crash(spark, odd_dir, caplog):
     caplog.set_level(logging.INFO, "tillwatch")
     live.resume_screening_after_stop(spark, odd_dir)
-    steps = [message.partition(":")[0].partition(" has")[0] for message in caplog.messages]
+    logged = [message for name, _, message in caplog.record_tuples if name.startswith("tillwatch")]
+    steps = [message.partition(":")[0].partition(" has")[0] for message in logged]
     assert steps == ["batch drill.0", "batch drill.1", "the drill's crash", "batch drill.1", "batch drill.2"]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillwatch.operators.ordered import last_before, max_before, sum_before, with_lookback, with_running
+from tillwatch.operators.sizing import cut_points, slice_number
 from tillwatch.operators.skew import PIECE, cut_into_pieces, find_hot_keys, lookup_join
 
 ROWS = 3000
@@ -65,3 +66,10 @@ def test_salted_join_equals_plain_join_when_null_is_hot_too(strained, rows, how)
     table = strained.range(0, 120, 2).selectExpr("id AS key", "id * 10 AS detail")
     assert set(find_hot_keys(rows, "key", "seq").pieces) == {0, None}
     assert_same_rows(lookup_join(rows, table, "key", how), rows.join(table, "key", how))
+
+
+def test_cut_points_from_a_sample_divide_the_rows_about_evenly(spark, monkeypatch):
+    monkeypatch.setattr("tillwatch.operators.sizing.UNSAMPLED_BYTES", 0)
+    rows, position = spark.range(50_000), F.col("id") * F.col("id")
+    counts = rows.groupBy(slice_number(position, cut_points(rows, position, 5))).count().collect()
+    assert dict(counts) == pytest.approx(dict.fromkeys(range(5), 10_000), rel=0.25)

@@ -2,9 +2,11 @@
 
 import os
 import time
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -123,7 +125,9 @@ def test_running_an_upkeep_job_again_changes_nothing(spark, odd_dir, tmp_path, j
 
 
 def test_refresh_stores_the_new_limits_and_no_other_change(spark, odd_dir, tmp_path):
-    report = upkeep.refresh_control_limits(spark, odd_dir, str(tmp_path))
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        report = upkeep.refresh_control_limits(spark, odd_dir, str(tmp_path))
+    assert write.call_count == 1
     before, after = Dataset(spark, odd_dir).cards, Store(spark, str(tmp_path)).cards.read()
     assert_same_rows(after.drop("ucl"), before.drop("ucl"))
     assert_same_rows(type_profiles(after).select("card_id", "ucl"), report.select("card_id", "ucl"))

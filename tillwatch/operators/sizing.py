@@ -14,6 +14,9 @@ SPLIT_BYTES = 4 * 2**20
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Every task's quantile sketch goes to one reducer, so the cut points of a larger input come from a sample.
+UNSAMPLED_BYTES, SAMPLES_PER_SLICE = 2**30, 200
+
 
 def input_bytes(rows: DataFrame, unknown: int = UNKNOWN_BYTES) -> int:
     """Spark's own figure for the size of all that ``rows`` reads, or ``unknown`` if it has none."""
@@ -41,6 +44,8 @@ def cut_points(rows: DataFrame, position: Column, slices: int) -> list[int]:
     """The ``slices - 1`` rising values of a whole-number column that divide the rows about evenly."""
     if slices < 1:
         raise ValueError(f"there must be at least one slice, got {slices}")
+    if input_bytes(rows, unknown=0) > UNSAMPLED_BYTES:
+        rows = rows.sample(min(1.0, SAMPLES_PER_SLICE * slices / max(1, rows.count())), seed=0)
     fractions = constant([number / slices for number in range(1, slices + 1)], "array<double>")
     (quantiles,) = rows.agg(F.percentile_approx(position, fractions, max(10_000, 10 * slices))).first()
     return (quantiles or [0] * slices)[:-1]

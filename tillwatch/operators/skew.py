@@ -157,8 +157,8 @@ def cut_into_pieces(rows: DataFrame, key: str, order: Sequence[str], sample: Dat
     position = F.struct(*(F.unix_micros(name).alias(name) if name in times else name for name in (key, *order)))
     drawn = sample.where(hot.matches()).select(position.alias("position"))
     wanted = sum(hot.pieces.values())
-    lottery = drawn.orderBy(F.hash("position")).limit(SAMPLES_PER_PIECE * wanted)
-    rising = lottery.agg(F.sort_array(F.collect_list("position"))).toArrow()[0][0].values
+    thinned = drawn.sample(min(1.0, SAMPLES_PER_PIECE * wanted / drawn.count()), seed=0)
+    rising = thinned.agg(F.sort_array(F.collect_list("position"))).toArrow()[0][0].values
     cuts = rising.take([len(rising) * number // wanted for number in range(1, wanted)]).to_pylist()
     piece = 1 + count_below(constant(cuts, ArrayType(drawn.schema[0].dataType)), position, len(cuts))
     every_row = rows.withColumn(PIECE, F.when(hot.matches(), piece).otherwise(0))
