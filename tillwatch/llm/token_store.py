@@ -32,8 +32,8 @@ from tillwatch.storage.scratch import materialize
 
 MANIFEST = "file string, first_token long, tokens long, documents long, bytes long"
 
-# The stored text that one task encodes. The longer it runs, the more of the words it has met before.
-RANGE_BYTES = 128 * 2**20
+# The most stored text that one task sorts and encodes. The longer it runs, the more of the words it has met before.
+RANGE_BYTES = 64 * 2**20
 
 # Wanted positions meet their file by a join on the position divided by this.
 POSITIONS_PER_KEY = 2**20
@@ -68,7 +68,8 @@ class TokenStore:
         # Unlike a sort, finding the ranges by quantiles reads only the ids.
         texts = id_and_text(documents)
         stored_bytes = input_bytes(texts, unknown=shuffle_partitions(spark) * RANGE_BYTES)
-        parts = max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes / RANGE_BYTES))
+        cores = spark.sparkContext.defaultParallelism
+        parts = cores * max(1, math.ceil(stored_bytes / (cores * RANGE_BYTES)))
         part = slice_number(F.col("doc_id"), cut_points(texts, F.col("doc_id"), parts))
         ordered = texts.repartitionById(parts, part).sortWithinPartitions("doc_id", "text")
         write = partial(_write_files, store._folder(), tokenizer, tokenizer.cuts_at_spaces(), end_id, file_tokens)

@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwatch.llm.ragged import bounds_of, from_lists, join_lists, to_lists
 from tillwatch.llm.texts import binaries, raw_bytes
@@ -18,8 +20,8 @@ from tillwatch.llm.texts import binaries, raw_bytes
 # Turns texts into their lists of ids.
 Encode = Callable[[list[str]], pa.ListArray]
 
-# How many stretches a task remembers, and how many new ones it hands to the tokenizer at once.
-REMEMBERED, ENCODED_AT_ONCE = 1_000_000, 20_000
+# How many stretches a task remembers, how many new ones it hands to the tokenizer at once, and how many as one text.
+REMEMBERED, ENCODED_AT_ONCE, GLUED_AT_MOST = 500_000, 20_000, 64
 
 # Steps of a tokenizer that treat the text before a space and the text from it independently.
 LOCAL_NORMALIZERS = [
@@ -60,23 +62,39 @@ class TokenizerFile:
 
     def library_encoder(self) -> Encode:
         """Encoding by the library itself, which adds no special tokens."""
-        tokenizer = self.load()
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer, token_bytes = self.load(), self._token_bytes()
 
         def encode(texts: list[str]) -> pa.ListArray:
             ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             return to_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids))))
 
-        return encode
+        return encode if token_bytes is None else partial(_encode_in_runs, encode, token_bytes)
+
+    def _token_bytes(self) -> np.ndarray | None:
+        """For each id, how many bytes of text it stands for; None unless a text's tokens spell it out exactly."""
+        settings = self.settings()
+        model, splitter = settings["model"], settings["pre_tokenizer"]
+        is_marked = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+        if model["type"] != "BPE" or is_marked or settings["normalizer"] or not self.cuts_at_spaces():
+            return None
+        if not _is_plain_byte_level(splitter) or not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+            return None
+        lengths = {id_: len(token) for token, id_ in model["vocab"].items()}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        return np.array([lengths.get(id_, 0) for id_ in range(max(lengths) + 1)])
 
     def cuts_at_spaces(self) -> bool:
         """Whether the ids are known to stay the same when a text is cut between a word and the space after it."""
         settings = self.settings()
+        added = settings["added_tokens"]
         first, *later = _steps(settings["pre_tokenizer"], "pretokenizers") or [{}]
         return (
             all(step in LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
             and (first == WORD_SPLITTER or (_is_plain_byte_level(first) and first.get("use_regex", True)))
             and all(map(_is_plain_byte_level, later))
-            and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
             and not settings["model"].get("dropout")
         )
 
@@ -89,6 +107,15 @@ def _is_plain_byte_level(step: dict) -> bool:
     return step.get("type") == "ByteLevel" and not step["add_prefix_space"]
 
 
+def _encode_in_runs(encode: Encode, token_bytes: np.ndarray, texts: list[str]) -> pa.ListArray:
+    """A call costs the library more than a word does. So glue texts where they could be cut, and divide the ids."""
+    data, bounds = raw_bytes(pa.array(texts, pa.string()))
+    is_glued = np.isin(bounds, _safe_cuts(data))
+    is_glued[::GLUED_AT_MOST] = False
+    ids, _ = from_lists(encode(binaries(data, bounds[~is_glued]).cast(pa.string()).to_pylist()))
+    return to_lists(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))
+
+
 def packed_ids(lists: pa.Array) -> pa.Array:
     """Each list of ids as one binary of little-endian unsigned 32-bit integers, as training code maps them."""
     ids, bounds = from_lists(lists)
@@ -104,19 +131,22 @@ class StretchEncoder:
 
     def __init__(self, encode: Encode, cuts_at_spaces: bool):
         self.encode, self.cuts_at_spaces = encode, cuts_at_spaces
-        self._forget()
+        self.known, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self.cuts_at_spaces:
             return self.encode(texts.to_pylist())
         data, bounds = raw_bytes(texts)
-        cuts = _cuts(data, bounds)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = is_cut[_safe_cuts(data)] = True
+        cuts = np.flatnonzero(is_cut)
         stretches = binaries(data, cuts).dictionary_encode()
         return join_lists(self._ids_of(stretches.dictionary).take(stretches.indices), np.searchsorted(cuts, bounds))
 
     def _ids_of(self, stretches: pa.Array) -> pa.ListArray:
-        if len(self.known) > REMEMBERED or self.known.nbytes > 16 * REMEMBERED:
-            self._forget()
+        while len(self.known) > REMEMBERED or self.known.nbytes > 32 * REMEMBERED:
+            # The stretches that were met first are the common ones.
+            self.known, self.ids = self.known[: len(self.known) // 2], self.ids[: len(self.ids) // 2]
         places = pc.index_in(stretches, self.known).fill_null(-1).to_numpy().copy()
         new = stretches.filter(places < 0)
         places[places < 0] = len(self.known) + np.arange(len(new))
@@ -125,15 +155,9 @@ class StretchEncoder:
         self.known = pa.concat_arrays([self.known, new])
         return self.ids.take(places)
 
-    def _forget(self) -> None:
-        self.known, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
 
-def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space whose preceding character is certainly not white space."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """The place of each space whose preceding character is certainly not white space."""
     spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
     endings = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(endings, WIDE_SPACE_ENDINGS)]] = True
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    return spaces[~np.isin(endings, WIDE_SPACE_ENDINGS)]
