@@ -61,9 +61,11 @@ def site(spark, odd_dir, tmp_path) -> Site:
     return Site(spark, odd_dir, tmp_path)
 
 
-def test_ledger_keeps_its_history_on_a_store_that_was_first_used_without_one(spark, data_dir, tmp_path):
+def test_ledger_and_totals_are_whole_on_a_store_that_was_first_used_without_them(spark, data_dir, tmp_path):
     live.stream_upsert_card_state(spark, data_dir, str(tmp_path))
     assert_matches_sql(live.stream_upsert_ledger(spark, data_dir, str(tmp_path)), data_dir, "stream_upsert_ledger")
+    totals = live.stream_hourly_fraud_by_state(spark, data_dir, str(tmp_path))
+    assert_matches_sql(totals, data_dir, "stream_hourly_fraud_by_state")
 
 
 def test_fraud_that_another_job_stored_meanwhile_counts_after_a_restart(site):

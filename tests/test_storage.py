@@ -174,14 +174,15 @@ def test_lookup_reads_only_the_buckets_of_its_keys(spark, open_table, frame, mon
 def test_folders_that_a_reader_opens_stay_few_over_many_batches(spark, open_table, frame, tmp_path, monkeypatch):
     monkeypatch.setattr("tillwatch.storage.tables.PARTS_PER_MERGE", 3)
     keyed, journal = open_table(), Table(spark, str(tmp_path / "journal"), SCHEMA)
-    for batch in range(13):
+    for batch in range(14):
         rows = spark.range(1, numPartitions=1).selectExpr(f"{batch % 2}L AS key", f"'{batch}' AS value")
         for table, write in ((keyed, keyed.upsert), (journal, journal.append)):
             write(rows, f"batch.{batch}")
-            table.tidy()
+            if batch != 2:
+                table.tidy()
     journal.reload()
-    assert content(open_table().read()) == [(0, "12"), (1, "11")]
-    assert sorted(int(row.value) for row in journal.read().collect()) == list(range(13))
+    assert content(open_table().read()) == [(0, "12"), (1, "13")]
+    assert sorted(int(row.value) for row in journal.read().collect()) == list(range(14))
     for table in (open_table(), journal):
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
 

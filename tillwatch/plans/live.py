@@ -163,6 +163,7 @@ def stream_hourly_fraud_by_state(
     data = Dataset(spark, data_dir)
     screening = RecordedScreening(data, out_dir, limits, slices, with_ledger=False)
     totals = HourlyTotals(spark, f"{screening.path}/hourly_totals", data.postcodes)
+    totals.catch_up(screening.store().journal(CONSUMER).verdicts)
     screening.run(followers=[totals.add])
     return totals.table.read()
 

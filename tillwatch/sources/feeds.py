@@ -35,7 +35,7 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """
     # By default Spark would skip a file that was written more than a week before the newest one.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(_as_pattern(path))
+    return reader.parquet(_as_source(spark, path))
 
 
 def watch_files(spark: SparkSession, path: str, schema: StructType, position: str) -> DataFrame:
@@ -57,7 +57,8 @@ def read_files(spark: SparkSession, files: Sequence[ArrivedFile], schema: Struct
 
 def read_unordered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream a Parquet file or folder where it lies, in batches of bounded size and in no particular order."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(_as_pattern(path))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+    return reader.parquet(_as_source(spark, path))
 
 
 class Replay:
@@ -102,11 +103,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 
-def _as_pattern(path: str) -> str:
+def _as_source(spark: SparkSession, path: str) -> str:
     """The file source takes a single file only if it is named by a pattern."""
-    parent, slash, name = _literally(path.rstrip("/")).rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    parent, slash, name = _literally(path).rpartition("/")
+    return f"{parent}{slash}{{{name}}}" if Location(spark, path).is_file() else _literally(path)
 
 
 def _literally(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

@@ -163,11 +163,15 @@ class TimedFeed:
                 F.struct("card_id", "cell", "cell_value").alias("write"),
             )
             messages = sent.rows if "lane" in sent.rows.columns else sent.rows.withColumn("lane", F.lit(0))
-            midnights = messages.select(F.unix_micros(floor_time("arrived_at", DAY_S))).distinct()
-            yield Arrivals(
-                messages.select(*TIME_ORDER, "payload").unionByName(writes, allowMissingColumns=True),
-                breaks=[midnight - 1 for (midnight,) in midnights.collect()] if self.daily else (),
-            )
+            rows = messages.select(*TIME_ORDER, "payload").unionByName(writes, allowMissingColumns=True)
+            yield Arrivals(rows, breaks=_eves_of_message_days(rows) if self.daily else ())
+
+
+def _eves_of_message_days(rows: DataFrame) -> list[int]:
+    """The last microsecond before each day on which a message arrives, unless the rows begin on that day."""
+    by_day = rows.groupBy(F.unix_micros(floor_time("arrived_at", DAY_S)))
+    days = sorted(by_day.agg(F.bool_or(F.isnull("write"))).collect())
+    return [midnight - 1 for midnight, has_messages in days[1:] if has_messages]
 
 
 def _existing(spark: SparkSession, path: str, what: str) -> str:

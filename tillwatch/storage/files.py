@@ -33,6 +33,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def size(self) -> int:
         """Bytes in this file, or in all the files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

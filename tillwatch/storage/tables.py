@@ -45,11 +45,11 @@ STAMP = schema_of(write_no=LONG, row_no=LONG)
 
 
 class Write(NamedTuple):
-    """A finished write, and how many batches have been merged into it."""
+    """A finished write, and how many merges in a row have made it."""
 
     number: int
     path: str
-    batches: int = 1
+    merges: int = 0
 
 
 class Table:
@@ -91,8 +91,8 @@ class Table:
         return label in self._writes
 
     def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return list(self._writes)
+        """The labels of the finished writes, oldest first, without those of merges."""
+        return [label for label, write in self._writes.items() if not write.merges]
 
     def version(self) -> int:
         """The number of the newest write, which only ever rises; 0 if there is none."""
@@ -109,13 +109,13 @@ class Table:
         return self._scan([self._writes[label].path], self.schema)
 
     def tidy(self) -> None:
-        """Merge the newest parts once ``PARTS_PER_MERGE`` of them hold equally many batches.
+        """Merge the newest parts once ``PARTS_PER_MERGE`` of them have been merged equally often.
 
         Called after every batch, this keeps the folders that a reader opens, and the times that a row is rewritten,
         in proportion to the logarithm of the number of batches. The table's whole version is never touched.
         """
         while True:
-            alike = list(takewhile(lambda part: part.batches == self._parts[-1].batches, reversed(self._parts)))
+            alike = list(takewhile(lambda part: part.merges <= self._parts[-1].merges, reversed(self._parts)))
             if len(alike) < PARTS_PER_MERGE:
                 return
             self._merge_newest(len(alike))
@@ -152,16 +152,18 @@ class Table:
         return f"{self.location.path}/{number:08d}"
 
     def _admit(self, number: int, kind: str, label: str) -> Write:
-        write = self._writes[label] = Write(number, self._folder(number))
+        write = Write(number, self._folder(number))
         if kind == PART:
             self._parts.append(write)
         elif kind == MERGED:
             newest = slice(-int(label.partition("-")[0]), None)
-            self._parts[newest] = [write._replace(batches=sum(part.batches for part in self._parts[newest]))]
+            write = write._replace(merges=1 + max(part.merges for part in self._parts[newest]))
+            self._parts[newest] = [write]
         elif kind == BASE:
             self._base = [write]
         else:
             self._base, self._parts = [write], []
+        self._writes[label] = write
         return write
 
 
@@ -256,7 +258,7 @@ class KeyedTable(Table):
 
     def _layout(self, write: Write) -> tuple[int, dict[int, str]]:
         """Into how many buckets a write is divided, and the folders of those that have rows."""
-        if write.batches == 1 and write not in self._base:
+        if not write.merges and write not in self._base:
             return 1, {0: write.path}
         if write.path not in self._buckets:
             found = list(filter(None, map(BUCKET.fullmatch, Location(self.spark, write.path).names())))

@@ -18,7 +18,7 @@ from tillwatch.operators.rules import is_fraud
 from tillwatch.operators.sizing import lookup_keys
 from tillwatch.schemas import INT, LONG, REJECTED, TEXT, TIME, UNSCORED, schema_of
 from tillwatch.storage.scratch import cached
-from tillwatch.storage.tables import KeyedTable
+from tillwatch.storage.tables import KeyedTable, Table
 from tillwatch.streaming.sinks import EVERY_SECOND, writer_for
 
 HOURLY_MEASURES = ("n_txns", "n_fraud", "n_unscored", "fraud_amount")
@@ -48,6 +48,12 @@ class HourlyTotals:
         self.table.upsert(totals, label)
         self.table.tidy()
 
+    def catch_up(self, verdicts: Table) -> None:
+        """Add the batches of a consumer's journal that were screened while these totals didn't follow it."""
+        for label in verdicts.labels():
+            if not self.table.has(label):
+                self.add(verdicts.read_batch(label), label)
+
 
 class LiveLimits:
     """Each card's control limit, kept current from ledger entries that arrive in any order.
