@@ -113,7 +113,7 @@ class NightlyRefresh(Extension):
 
     It needs a feed that is divided at midnight. That a day has messages is known only when the first arrives, and
     profile writes may have come before. The refresh must not undo those, so the table ``shielded`` remembers when
-    a write last set each card's limit or enrolled it.
+    such a write last set each card's limit or enrolled it.
     """
 
     def __init__(self, store: Store, consumer: str, chart: ControlChart):
@@ -122,10 +122,10 @@ class NightlyRefresh(Extension):
         self.shielded = KeyedTable(store.spark, path, schema_of(card_id=LONG, written_at=TIME), ["card_id"])
 
     def before(self, batch: Batch) -> None:
-        (day,) = batch.checked.agg(F.min(utc_date("arrived_at"))).first()
-        if day:
-            self._refresh(day)
-        if batch.writes is not None:
+        message_day = _last_day(batch.checked)
+        if message_day > date.min:
+            self._refresh(message_day)
+        if batch.writes is not None and _last_day(batch.writes) > message_day:
             self._shield(batch)
 
     def _refresh(self, day: date) -> None:
@@ -145,3 +145,7 @@ class NightlyRefresh(Extension):
         shield = F.greatest("last_limit", F.when(F.isnull("is_known"), F.col("first_write"))).alias("written_at")
         self.shielded.upsert(written.join(known, "card_id", "left").select("card_id", shield).dropna(), batch.label)
         self.shielded.tidy()
+
+
+def _last_day(rows: DataFrame) -> date:
+    return rows.agg(F.max(utc_date("arrived_at"))).first()[0] or date.min

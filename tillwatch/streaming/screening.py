@@ -150,12 +150,13 @@ class Screener:
         return slim.withColumn("card_id", F.coalesce("write.card_id", "card_id")) if "write" in rows.columns else slim
 
     def _batch(self, events: DataFrame, label: str) -> Batch:
-        size = messages = events.count()
-        checked, writes = events, None
         if "write" in events.columns:
+            size, messages = events.agg(F.count("*"), F.count_if(F.isnull("write"))).first()
             checked = events.where(F.isnull("write")).drop("write")
             writes = events.where(F.isnotnull("write")).select(*self.order, "write.*").distinct()
-            messages = checked.count()
+        else:
+            size = messages = events.count()
+            checked, writes = events, None
         log.info("batch %s: %d messages", label, messages)
         return Batch(label, self.order, size, checked, writes, lookup_keys(events, "card_id", size))
 
