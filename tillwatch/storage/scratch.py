@@ -1,6 +1,7 @@
 """Working folders under ``spark.checkpoint.dir``, which outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -68,7 +69,20 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Their lineage stays, so a loss is recomputed."""
+    with cached_counting(rows) as (kept, _):
+        yield kept
+
+
+@contextmanager
+def cached_counting(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """:func:`cached`, and the number of rows.
+
+    Adaptive execution drops a join with a cache whose row count is 0, and that count lags while another reader is
+    filling the cache. So it is filled before anything reads it. Spark also shares a cache among all equal plans; a
+    filter that passes every row makes this one unique, so that no other job can fill or release it.
+    """
+    own = rows.where(f"'{uuid.uuid4().hex}' IS NOT NULL").persist()
     try:
-        yield rows.persist()
+        yield own, own.count()
     finally:
-        rows.unpersist()
+        own.unpersist()

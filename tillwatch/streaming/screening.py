@@ -26,7 +26,7 @@ from tillwatch.sources.broker import Topic
 from tillwatch.sources.messages import Feed, TimedFeed, read_messages
 from tillwatch.sources.postcodes import read_postcodes
 from tillwatch.storage.files import Location, side_by_side
-from tillwatch.storage.scratch import cached
+from tillwatch.storage.scratch import cached, cached_counting
 from tillwatch.storage.store import Store
 from tillwatch.streaming.extensions import Batch, DropResends, Extension, FraudHistory, NightlyRefresh
 from tillwatch.streaming.ordered import start_in_order
@@ -125,8 +125,8 @@ class Screener:
 
     def screen(self, rows: DataFrame, label: str) -> None:
         """Judge the messages among a feed's ``rows``, and apply their verdicts and any profile writes."""
-        with cached(self._checked(rows)) as events:
-            batch = self._batch(events, label)
+        with cached_counting(self._checked(rows)) as (events, size):
+            batch = self._batch(events, size, label)
             for extension in self.extensions:
                 extension.before(batch)
             with cached(self.store.cards.lookup(batch.card_ids)) as cards:
@@ -149,14 +149,12 @@ class Screener:
         slim = checked.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
         return slim.withColumn("card_id", F.coalesce("write.card_id", "card_id")) if "write" in rows.columns else slim
 
-    def _batch(self, events: DataFrame, label: str) -> Batch:
+    def _batch(self, events: DataFrame, size: int, label: str) -> Batch:
+        checked, writes, messages = events, None, size
         if "write" in events.columns:
-            size, messages = events.agg(F.count("*"), F.count_if(F.isnull("write"))).first()
             checked = events.where(F.isnull("write")).drop("write")
             writes = events.where(F.isnotnull("write")).select(*self.order, "write.*").distinct()
-        else:
-            size = messages = events.count()
-            checked, writes = events, None
+            messages = checked.count()
         log.info("batch %s: %d messages", label, messages)
         return Batch(label, self.order, size, checked, writes, lookup_keys(events, "card_id", size))
 
