@@ -1,6 +1,7 @@
 """Streams give the same result however their rows are divided into batches."""
 
 import logging
+import os
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tillwatch.operators.decode import decode_payments
+from tillwatch.plans import monitoring
 from tillwatch.schemas import BACKLOG, CHARGEBACKS
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.feeds import Replay, read_folder
@@ -47,6 +49,19 @@ def test_monitor_accepts_messages_in_any_order_and_across_restarts(spark, data,
     assert_matches_sql(stored, data.folder, job)
 
 
+@pytest.mark.parametrize("job", [monitoring.archive_raw_messages, monitoring.message_counts_per_second])
+def test_resumed_job_takes_new_files_once_however_long_ago_they_were_written(spark, data, tmp_path, job):
+    feed, out = tmp_path / "pos_messages.parquet", str(tmp_path / "out")
+    data.messages.where("seq > 0").write.parquet(str(feed))
+    job(spark, str(tmp_path), out)
+    delivered = set(feed.iterdir())
+    data.messages.where("seq <= 0").write.mode("append").parquet(str(feed))
+    for file in set(feed.iterdir()) - delivered:
+        month_ago = file.stat().st_mtime - timedelta(days=30).total_seconds()
+        os.utime(file, (month_ago, month_ago))
+    assert_matches_sql(job(spark, str(tmp_path), out), data.folder, job.__name__)
+
+
 def test_late_ledger_entries_take_their_place_in_live_limits(spark, data, tmp_path):
     limits = LiveLimits(spark, str(tmp_path / "limits"))
     shuffled = Replay(data.ledger, F.hash("ledger_key"), str(tmp_path / "feed"), slices=3)

@@ -21,17 +21,12 @@ from tillwatch.streaming.rollups import LiveLimits
 from tillwatch.streaming.sinks import DRAIN, start_appends, start_files, start_upserts
 
 
-def archive_raw_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = MIN_SLICES
-) -> DataFrame:
+def archive_raw_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw feed in ``archive``, one folder per day of arrival and each message exactly once."""
-    messages, out = Dataset(spark, data_dir).messages, output_path(spark, out_dir)
-    archive, checkpoint = f"{out}/archive", f"{out}/checkpoint"
-    Replay(messages, F.col("seq"), f"{out}/feed", slices).run(
-        lambda feed: start_files(monitors.with_arrival_date(feed), archive, checkpoint, DRAIN, "arrival_date")
-    )
-    layout = monitors.with_arrival_date(messages).schema
-    return spark.read.schema(layout).parquet(archive).select(*layout.names)
+    dated = monitors.with_arrival_date(Dataset(spark, data_dir).stream("pos_messages"))
+    out = output_path(spark, out_dir)
+    start_files(dated, f"{out}/archive", f"{out}/checkpoint", DRAIN, "arrival_date").awaitTermination()
+    return spark.read.schema(dated.schema).parquet(f"{out}/archive").select(*dated.columns)
 
 
 def message_counts_per_second(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,9 @@ from tillwatch.storage.tables import PartitionedTable
 BATCH_BYTES_PER_CORE = 256 * 2**20
 MIN_SLICES = 2
 
+# By default Spark would skip a file that was written more than a week before the newest one.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class ArrivedFile(NamedTuple):
     """A file that has appeared, with its number of rows and the first and last position among them."""
@@ -33,9 +36,7 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Each micro-batch takes all that has arrived, so that rows delivered together are ordered together.
     """
-    # By default Spark would skip a file that was written more than a week before the newest one.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(_as_source(spark, path))
+    return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(_as_source(spark, path))
 
 
 def watch_files(spark: SparkSession, path: str, schema: StructType, position: str) -> DataFrame:
@@ -57,7 +58,7 @@ def read_files(spark: SparkSession, files: Sequence[ArrivedFile], schema: Struct
 
 def read_unordered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream a Parquet file or folder where it lies, in batches of bounded size and in no particular order."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = spark.readStream.schema(schema).options(**EVERY_FILE, maxBytesPerTrigger=batch_bytes(spark))
     return reader.parquet(_as_source(spark, path))
 
 
