@@ -11,6 +11,7 @@ from tillwatch.llm.jobs import WORD_TOKENIZER, read_table, rotating_weights
 from tillwatch.llm.mixing import plan_mix
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.quality import co_train, describe
+from tillwatch.llm.texts import limit_text_batches
 from tillwatch.llm.tokenizing import TokenizerFile
 from tillwatch.storage.files import write_folder
 from tillwatch.storage.scratch import output_path, scratch_scope
@@ -18,6 +19,7 @@ from tillwatch.storage.scratch import output_path, scratch_scope
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, co-trained on ``docs`` and the ``labels`` table, rejects. Null and blank texts go too."""
+    limit_text_batches(spark)
     with scratch_scope():
         model = co_train(describe(docs), read_table(spark, sf_dir, "labels"))
     return model.filter(docs)
@@ -25,6 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Rows without an id stay."""
+    limit_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id``, ``n_tokens`` and ``ids`` for every row, by the word-level vocabulary in ``$TOKENIZER_DIR``."""
+    limit_text_batches(spark)
     encoded = encode_documents(docs, TokenizerFile.read(WORD_TOKENIZER))
     return encoded.selectExpr("doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids")
 

@@ -4,13 +4,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tillwatch.llm.ragged import bounds_of
 from tillwatch.llm.shingles import shingle_sets
-from tillwatch.llm.texts import LETTER_OR_DIGIT, NOT_SPACE, block_slices, split_words
+from tillwatch.llm.texts import (
+    BATCH_BYTES_SETTING,
+    BLOCK_BYTES,
+    LETTER_OR_DIGIT,
+    NOT_SPACE,
+    block_slices,
+    limit_text_batches,
+    split_words,
+)
 
 TEXTS = st.lists(st.text(" \n\x0b\x1c\x00 aAb_1.É🙂", max_size=40), min_size=1, max_size=6)
 
@@ -31,3 +40,14 @@ def test_words_and_shingles_are_those_of_the_patterns(texts):
 def test_blocks_cover_every_text_once_and_cut_none():
     assert list(block_slices(bounds_of([3, 0, 8, 50, 0, 2, 9]), 10)) == [slice(0, 3), slice(3, 4), slice(4, 7)]
     assert list(block_slices(bounds_of([]), 10)) == []
+
+
+@pytest.mark.parametrize(("own_limit", "batch_rows"), [(None, [4, 4, 4]), (2 * BLOCK_BYTES, [8, 4])])
+def test_python_gets_a_block_at_a_time_unless_the_session_has_its_own_limit(spark, own_limit, batch_rows):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(BATCH_BYTES_SETTING, own_limit)
+    limit_text_batches(session)
+    texts = session.range(12, numPartitions=1).selectExpr(f"repeat('a', {BLOCK_BYTES // 4}) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"rows": [len(rows)]}) for rows in batches), "rows long")
+    assert [batch.rows for batch in sizes.collect()] == batch_rows

@@ -7,19 +7,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.ragged import bounds_of, owners_of
 
 # Temporary arrays take some twenty times the bytes of the texts, so a batch is worked off in blocks.
 BLOCK_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Which bytes belong to a word. All bytes of a character beyond ASCII do.
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTER_OR_DIGIT = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session hand Python one block of texts at a time, unless it was given a limit of its own.
+
+    A batch is held several times over, outside the executor's heap, and by default it may have 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """The text as operators read it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
