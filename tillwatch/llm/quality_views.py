@@ -37,6 +37,9 @@ WIDTHS = {
 }
 VIEWS, VALUE = tuple(WIDTHS), "<f2"
 
+# Counting characters takes thirty times the bytes of the texts, so only so many are described together.
+DESCRIBED_AT_ONCE = 2**20
+
 
 def document_views() -> Column:
     """From ``text``, ``source``, ``lang`` and ``n_chars``: a struct of both views and whether the text ``has_words``.
@@ -60,7 +63,7 @@ def view_matrix(packed: pa.Array, view: str) -> np.ndarray:
 def _describe(texts: pa.Array, sources: pa.Array, languages: pa.Array, lengths: pa.Array) -> pa.Array:
     content, metadata = (np.zeros((len(texts), width), VALUE) for width in WIDTHS.values())
     has_words = np.zeros(len(texts), bool)
-    for rows in block_slices(raw_bytes(texts)[1]):
+    for rows in block_slices(raw_bytes(texts)[1], DESCRIBED_AT_ONCE):
         content[rows], has_words[rows] = _content(texts[rows])
         source, language, length = (column[rows].to_numpy() for column in (sources, languages, lengths))
         origin = [np.eye(SOURCE_BUCKETS)[source], np.eye(LANGUAGE_BUCKETS)[language]]
