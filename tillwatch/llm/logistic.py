@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_STEPS, TOLERANCE = 50, 1e-4
+ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,8 @@ def fit_logistic(
     for _ in range(MAX_STEPS):
         predicted = probability(design @ point)
         gradient = design.T @ (importance * (predicted - targets)) + ridge * (point - centre)
-        scaled = design * np.sqrt(importance * predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(point)), gradient)
+        curvature = _weighted_gram(design, importance * predicted * (1 - predicted))
+        step = np.linalg.solve(curvature + ridge * np.eye(len(point)), gradient)
         if gradient @ step < TOLERANCE:
             break
         before = loss(point)
@@ -47,3 +48,12 @@ def fit_logistic(
             step = step / 2
         point = point - step
     return Linear(point[:-1], float(point[-1]))
+
+
+def _weighted_gram(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each row's outer product with itself, without a second copy of all rows."""
+    gram = np.zeros((design.shape[1],) * 2)
+    for start in range(0, len(design), ROWS_AT_ONCE):
+        scaled = design[start : start + ROWS_AT_ONCE] * np.sqrt(weights[start : start + ROWS_AT_ONCE, None])
+        gram += scaled.T @ scaled
+    return gram
