@@ -141,13 +141,19 @@ class StretchEncoder:
         is_cut[bounds] = is_cut[_safe_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         stretches = binaries(data, cuts).dictionary_encode()
-        return join_lists(self._ids_of(stretches.dictionary).take(stretches.indices), np.searchsorted(cuts, bounds))
+        ids = self._ids_of(stretches.dictionary)
+        # What is remembered outgrows its buffers with every block, and Arrow's allocator would keep all the old ones.
+        pa.default_memory_pool().release_unused()
+        return join_lists(ids.take(stretches.indices), np.searchsorted(cuts, bounds))
 
     def _ids_of(self, stretches: pa.Array) -> pa.ListArray:
         while len(self.known) > REMEMBERED or self.known.nbytes > 32 * REMEMBERED:
             # The stretches that were met first are the common ones.
             self.known, self.ids = self.known[: len(self.known) // 2], self.ids[: len(self.ids) // 2]
-        places = pc.index_in(stretches, self.known).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table holds only the block's stretches. A spare last place takes misses.
+        places = np.full(len(stretches) + 1, -1)
+        places[pc.index_in(self.known, stretches).fill_null(-1).to_numpy()] = np.arange(len(self.known))
+        places = places[:-1]
         new = stretches.filter(places < 0)
         places[places < 0] = len(self.known) + np.arange(len(new))
         lots = (new[start : start + ENCODED_AT_ONCE].cast(pa.string()) for start in range(0, len(new), ENCODED_AT_ONCE))
