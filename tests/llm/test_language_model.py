@@ -48,6 +48,49 @@ def test_a_move_picks_the_likeliest_class_and_keeps_the_counts_right():
         assert (state.bigrams == counted(state.of_unit).bigrams).all()
 
 
+def test_units_that_move_together_choose_as_each_would_alone():
+    rng = np.random.default_rng(1)
+    tokens, counts = rng.integers(0, 30, 200), np.zeros((30, 30))
+    np.add.at(counts, (np.roll(tokens, 1), tokens), 1)
+    of_unit, sides = np.append(END, rng.integers(1, 8, 29)), np.hstack([counts, counts.T])
+
+    def counted(of_unit: np.ndarray) -> WordClasses:
+        return WordClasses(of_unit, np.eye(8)[of_unit].T @ counts @ np.eye(8)[of_unit])
+
+    state, (units, neighbours) = counted(of_unit.copy()), np.nonzero(sides[1:])
+    move_to_best_class(state, units + 1, neighbours, sides[units + 1, neighbours])
+    for unit in range(1, 30):
+        options = [counted(np.where(np.arange(30) == unit, target, of_unit)).likelihood() for target in range(8)]
+        assert options[state.of_unit[unit]] == pytest.approx(max(options[1:]))
+
+
+def test_every_frequent_word_chooses_its_class_however_many_there_are(spark):
+    # Made-up words with one ending, so that only their neighbours tell nouns from verbs.
+    nouns, verbs = ([f"{part}{number}ing" for number in range(3000)] for part in ("noun", "verb"))
+    texts = [f"the {noun} is {verb}" for noun, verb in zip(nouns, verbs)]
+    model = train_class_model(documents_of(spark, list(enumerate(texts * 10))), classes=8)
+    assert not {class_of(model, noun) for noun in nouns} & {class_of(model, verb) for verb in verbs}
+    assert len(set(model.lexicon.look_up(pa.array(nouns + verbs))[0])) == 6000
+
+
+def test_words_that_are_not_carried_are_counted_and_scored_by_their_own_class(spark, strained, sentences):
+    long_word = "noun" * 30
+    texts = [text.replace("noun1", long_word) for text in sentences]
+    documents = [documents_of(session, list(enumerate(texts))) for session in (spark, strained)]
+    carried, joined = (train_class_model(rows, classes=6, carried_words=n) for rows, n in zip(documents, (100, 5)))
+    units = {bytes(row.word).decode(): row.unit for row in joined.vocabulary.where("count >= 10").collect()}
+    assert long_word in units and sorted(units.values()) == list(range(1, 25))
+
+    bigrams = np.zeros((6, 6))
+    for text in texts:
+        tokens = [None, *brute_force.words(text), None]
+        classes = [joined.classes.of_unit[units[word]] if word in units else class_of(joined, word) for word in tokens]
+        np.add.at(bigrams, (classes[:-1], classes[1:]), 1)
+    assert (joined.classes.bigrams == bigrams).all()
+    wanted, got = (np.array(sorted(model.score(rows).collect())) for model, rows in zip((carried, joined), documents))
+    assert got == pytest.approx(wanted)
+
+
 def test_classes_keep_the_parts_of_speech_apart(model):
     classes = [{class_of(model, word) for word in part} for part in GRAMMAR]
     assert sum(map(len, classes)) == len(set().union(*classes))

@@ -4,13 +4,13 @@ A token's probability is that of its class after the class before, times that of
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per text.
 
 Every word of the training texts is counted, and the vocabulary stays a table. Tasks carry only the commonest
-words, which are also the keys that would skew a join. The others are looked up by a join.
+words, which are also the keys that would skew a join. The others are looked up by a join, once for each block
+of texts that has them, both in training and in scoring.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.hashing import scramble
+from tillwatch.llm.packing import pack_numbers, unpack_numbers
 from tillwatch.llm.ragged import bounds_of, to_lists
+from tillwatch.llm.running import with_totals_before
 from tillwatch.llm.texts import Words, id_and_text, raw_bytes, split_words, text_blocks, whole_text
-from tillwatch.llm.word_classes import END, WordClasses, cluster_units
-from tillwatch.storage.scratch import materialize
+from tillwatch.llm.word_classes import END, TEAM_BIGRAMS, Teams, WordClasses, cluster_units
+from tillwatch.storage.scratch import materialize, materialize_counting, scratch_scope
 
 # A word with too few occurrences to choose a class by itself is pooled with the words that end in the same bytes.
 MIN_OCCURRENCES = 10
@@ -31,13 +33,23 @@ POOLS, ENDING_BYTES = 1024, 3
 # Longer words aren't carried to the tasks, however common, so that what is carried has a bounded size.
 LONGEST_CARRIED_WORD = 64
 
+# What the vocabulary gives as the unit of a word that goes with its pool.
+POOLED = -1
+
+# A block of texts as one row: its packed tokens, and the different words that aren't carried, with their pools.
+BLOCK = "tokens binary, others array<binary>, pools binary"
+
+# The bigrams of about so many tokens are counted together.
+TOKENS_AT_ONCE = 2**20
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest ``words`` and their ``counts``, in falling order. The first ``own_units`` are clustered singly."""
+    """The commonest ``words``, with their ``counts`` and ``word_units``, of the ``own_units`` that have a unit each."""
 
     words: pa.Array
     counts: np.ndarray
+    word_units: np.ndarray
     own_units: int
 
     @property
@@ -45,14 +57,18 @@ class Lexicon:
         return 1 + self.own_units + POOLS
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is among the commonest, else 0."""
+        """Each word's unit and count if it is among the commonest, else its pool and 0."""
         places = pc.index_in(words.cast(self.words.type), self.words).fill_null(len(self.words)).to_numpy()
+        units = _own_or_pool(np.append(self.word_units, POOLED)[places], self.pools(words))
+        return units, np.append(self.counts, 0)[places]
+
+    def pools(self, words: pa.Array) -> np.ndarray:
+        """The unit that each word belongs to unless it has its own."""
         data, bounds = raw_bytes(words)
         endings = np.zeros(len(words), np.uint64)
         for back in range(1, ENDING_BYTES + 1):
             endings = endings << 8 | data[np.maximum(bounds[1:] - back, bounds[:-1])]
-        pools = self.own_units + (scramble(endings) % POOLS).astype(np.int32)
-        return 1 + np.where(places < self.own_units, places, pools), np.append(self.counts, 0)[places]
+        return 1 + self.own_units + (scramble(endings) % POOLS).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -60,7 +76,7 @@ class ClassModel:
     """A trained model.
 
     Attributes:
-        vocabulary: a stored table of every training ``word``, as bytes, with its ``count``.
+        vocabulary: a stored table of every training ``word``, as bytes, with its ``count`` and ``unit``.
         lexicon: the commonest of them.
         classes: the class of each unit, and the class bigrams of the training texts.
         class_words: how many different training tokens each class has.
@@ -97,22 +113,18 @@ class ClassModel:
         empty text is just the end token.
         """
         ends = int(self.classes.bigrams[END].sum())
-        score_common = partial(_score_common_words, self.lexicon, self.classes.of_unit, self.step_scores(), ends)
-        schema = "doc_id long, n_tokens long, known long, weight double, steps double, others array<binary>"
-        partly = id_and_text(documents).mapInArrow(score_common, schema)
-        partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
-        others = (
-            partly.select("row", F.explode("others").alias("word"))
-            .join(self.vocabulary, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("other_known"), F.sum(F.log10(F.col("count") + 1)).alias("other_weight"))
+        schema = f"{BLOCK}, doc_id array<long>, known array<long>, weight array<double>"
+        blocks = id_and_text(documents).mapInArrow(partial(_score_common_words, self.lexicon, self.classes), schema)
+        scored = _with_other_words(blocks, self.vocabulary).mapInArrow(
+            partial(_finish_scores, self.classes.of_unit, self.step_scores(), ends),
+            "doc_id long, n_tokens long, n_known long, weight double, steps double",
         )
-        weight = F.col("weight") + F.coalesce("other_weight", F.lit(0.0))
+        weight = F.col("weight")
         unigram_total = float(np.log10(self.train_tokens + self.class_words.sum() + 1))
-        return partly.join(others, "row", "left").select(
+        return scored.select(
             "doc_id",
             "n_tokens",
-            (F.col("known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
+            "n_known",
             (weight - F.col("n_tokens") * unigram_total).alias("base_score"),
             (weight + F.col("steps")).alias("score"),
             F.pow(10.0, -(weight + F.col("steps")) / F.col("n_tokens")).alias("perplexity"),
@@ -120,48 +132,59 @@ class ClassModel:
 
 
 def train_class_model(
-    documents: DataFrame, *, classes: int = 64, clustered_words: int = 4096, sweeps: int = 4, carried_words: int = 2**17
+    documents: DataFrame, *, classes: int = 64, sweeps: int = 4, carried_words: int = 2**17
 ) -> ClassModel:
     """Count all words and bigrams of every ``text``, and cluster the words by exchange.
 
+    Every word that occurs ``MIN_OCCURRENCES`` times chooses its own class. Rarer and unseen words go with those that
+    have the same ending. Each keeps its own count.
+
     Args:
         classes: how many classes there are, that of the end token included.
-        clustered_words: so many of the commonest words choose their class singly. All others, and unseen words,
-            go with the words that have the same ending. Each keeps its own count.
         sweeps: how often every word may move.
         carried_words: so many of the commonest words travel with the tasks. It doesn't affect any score.
 
     Every row counts, repeated ones too, and a null text is empty. An empty table gives a model that knows no token.
     """
-    if classes < 2 or sweeps < 0 or not 0 <= clustered_words <= carried_words:
-        raise ValueError("classes must be at least 2, sweeps at least 0, and clustered_words up to carried_words")
+    if classes < 2 or sweeps < 0 or carried_words < 0:
+        raise ValueError("classes must be at least 2, and sweeps and carried_words at least 0")
     texts = documents.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    lexicon = _commonest(vocabulary, carried_words, clustered_words)
+    vocabulary, own_units = _with_units(materialize(counted.groupBy("word").agg(F.sum("count").alias("count"))))
+    clustered = vocabulary.where(F.col("unit") != POOLED)
+    lexicon = _commonest(clustered, carried_words, own_units)
 
-    counted = texts.mapInArrow(partial(_count_bigrams, lexicon), "left int, right int, count long")
-    bigrams = counted.groupBy("left", "right").agg(F.sum("count").alias("count"))
-    word_classes = cluster_units(bigrams, lexicon.units, classes, sweeps)
+    teams = Teams.of_corpus(lexicon.units, vocabulary.agg(F.sum("count")).first()[0] or 0)
+    with scratch_scope():
+        blocks = _with_other_words(texts.mapInArrow(partial(_training_blocks, lexicon), BLOCK), clustered)
+        bigrams = blocks.mapInArrow(partial(_count_bigrams, teams), TEAM_BIGRAMS)
+        word_classes = cluster_units(bigrams, teams, classes, sweeps)
 
-    def classify(words: pa.Array) -> pa.Array:
-        return pa.array(word_classes.of_unit[lexicon.look_up(words)[0]])
+    def classify(words: pa.Array, units: pa.Array) -> pa.Array:
+        return pa.array(word_classes.of_unit[_own_or_pool(units.to_numpy(), lexicon.pools(words))], pa.int64())
 
     class_words = np.zeros(classes, np.int64)
     class_words[END] = word_classes.bigrams.any()
-    for number, words in vocabulary.groupBy(F.arrow_udf(classify, "long")("word")).count().collect():
+    for number, words in vocabulary.groupBy(F.arrow_udf(classify, "long")("word", "unit")).count().collect():
         class_words[number] = words
     return ClassModel(vocabulary, lexicon, word_classes, class_words)
 
 
-def _commonest(vocabulary: DataFrame, carried_words: int, clustered_words: int) -> Lexicon:
-    eligible = vocabulary.where((F.col("count") >= MIN_OCCURRENCES) & (F.length("word") <= LONGEST_CARRIED_WORD))
-    # Narrowing by powers of two first keeps every task from sending a whole list of its own.
-    octave = F.floor(F.log2("count"))
-    octaves = sorted(eligible.groupBy(octave).count().collect(), reverse=True)
-    enough = (low for (low, _), words in zip(octaves, accumulate(row[1] for row in octaves)) if words >= carried_words)
-    top = eligible.where(octave >= next(enough, 0)).orderBy(F.desc("count"), "word").limit(carried_words).toArrow()
-    return Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), min(top.num_rows, clustered_words))
+def _with_units(words: DataFrame) -> tuple[DataFrame, int]:
+    """Give the words that occur often enough a ``unit`` from 1, the commonest first, and tell how many they are."""
+    often = F.col("count") >= MIN_OCCURRENCES
+    ranked = with_totals_before(words.where(often), [], [F.desc("count"), "word"], unit=F.lit(1))
+    numbered, own_units = materialize_counting(ranked.withColumn("unit", F.col("unit") + 1))
+    return numbered.unionByName(words.where(~often).withColumn("unit", F.lit(POOLED))), own_units
+
+
+def _commonest(clustered: DataFrame, carried_words: int, own_units: int) -> Lexicon:
+    top = clustered.where((F.col("unit") <= carried_words) & (F.length("word") <= LONGEST_CARRIED_WORD)).toArrow()
+    return Lexicon(top["word"].combine_chunks(), top["count"].to_numpy(), top["unit"].to_numpy(), own_units)
+
+
+def _own_or_pool(units: np.ndarray, pools: np.ndarray) -> np.ndarray:
+    return np.where(units == POOLED, pools, units)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,43 +193,93 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
 
-def _steps(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Given a label per distinct word: for every token, ends included, the label before it and its own."""
-    tokens = np.insert(labels[words.codes], words.bounds[1:], END)
-    return np.roll(tokens, 1), tokens
+def _block_row(words: Words, units: np.ndarray, is_other: np.ndarray, labels: np.ndarray, label_count: int) -> dict:
+    """The columns of ``BLOCK``. A token is ``END``, its word's label, or ``label_count`` plus its place in others."""
+    labels = np.where(is_other, label_count + bounds_of(is_other)[:-1], labels)
+    return {
+        "tokens": [pack_numbers(np.insert(labels[words.codes], words.bounds[1:], END))],
+        "others": to_lists(words.distinct.filter(is_other), bounds_of([is_other.sum()])),
+        "pools": [pack_numbers(units[is_other])],
+    }
+
 
+def _with_other_words(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace each block's ``others`` by the place, unit and count of those that are ``found`` in the vocabulary."""
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    found = (
+        blocks.select("block", F.posexplode("others").alias("place", "word"))
+        .join(vocabulary, "word")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("place", "unit", "count")).alias("found"))
+    )
+    return blocks.drop("others").join(found, "block", "left")
 
-def _count_bigrams(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cell_type = np.min_scalar_type(lexicon.units**2)
+
+def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each row of :func:`_with_other_words`, its tokens, and the unit and count of each of its other words."""
     for batch in batches:
-        cells = [np.empty(0, cell_type)]
-        for block in text_blocks([batch]):
-            words = split_words(block["text"])
-            left, right = _steps(words, lexicon.look_up(words.distinct)[0].astype(cell_type))
-            cells.append(left * lexicon.units + right)
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        left, right = np.divmod(cells, lexicon.units)
-        yield pa.record_batch({"left": left.astype(np.int32), "right": right.astype(np.int32), "count": counts})
+        for values in zip(*batch.columns):
+            block = dict(zip(batch.schema.names, values))
+            tokens, units = (unpack_numbers(block[name].as_py()) for name in ("tokens", "pools"))
+            counts = np.zeros_like(units)
+            if block["found"].is_valid:
+                places, found_units, found_counts = (field.to_numpy() for field in block["found"].values.flatten())
+                units[places], counts[places] = _own_or_pool(found_units, units[places]), found_counts
+            yield block, tokens, units, counts
+
+
+def _training_blocks(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words = split_words(block["text"])
+        units, counts = lexicon.look_up(words.distinct)
+        yield pa.record_batch(_block_row(words, units, counts == 0, units, lexicon.units))
+
+
+def _count_bigrams(teams: Teams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for _, tokens, units, _ in _looked_up(batches):
+        is_other = tokens >= teams.units
+        tokens[is_other] = units[tokens[is_other] - teams.units]
+        waiting.append(tokens)
+        if sum(map(len, waiting)) >= TOKENS_AT_ONCE:
+            yield teams.bigrams(np.concatenate(waiting))
+            waiting = []
+    if waiting:
+        yield teams.bigrams(np.concatenate(waiting))
 
 
 def _score_common_words(
-    lexicon: Lexicon, class_of_unit: np.ndarray, step_scores: np.ndarray, ends: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Lexicon, classes: WordClasses, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, all its ``steps`` between classes, and the ``weight`` log10(c + 1) of its common words and its end."""
+    """Blocks labelled by class, and per text the number of common words and their ``weight``, log10(c + 1) each."""
     for block in text_blocks(batches):
         words = split_words(block["text"])
         units, counts = lexicon.look_up(words.distinct)
-        is_other = (counts == 0)[words.codes]
-        other_bounds, word_counts = bounds_of(is_other)[words.bounds], np.diff(words.bounds)
-        weights = np.bincount(words.owners(), np.log10(counts + 1)[words.codes], block.num_rows)
-        steps = step_scores[_steps(words, class_of_unit[units])]
+        per_text = {
+            "doc_id": block["doc_id"],
+            "known": np.diff(bounds_of((counts > 0)[words.codes])[words.bounds]),
+            "weight": np.bincount(words.owners(), np.log10(counts + 1)[words.codes], block.num_rows).astype(np.float64),
+        }
+        row = _block_row(words, units, counts == 0, classes.of_unit[units], len(classes.bigrams))
+        lists = {name: to_lists(values, bounds_of([block.num_rows])) for name, values in per_text.items()}
+        yield pa.record_batch(row | lists)
+
+
+def _finish_scores(
+    class_of_unit: np.ndarray, step_scores: np.ndarray, ends: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per text, all its ``steps`` between classes, and its ``weight`` with that of its other words and its end."""
+    labels = np.arange(len(step_scores))
+    for block, tokens, units, counts in _looked_up(batches):
+        classes, counts = np.append(labels, class_of_unit[units])[tokens], np.append((labels == END) * ends, counts)
+        bounds = np.append(0, 1 + np.flatnonzero(tokens == END))
+        per_text = partial(np.add.reduceat, indices=bounds[:-1])
         yield pa.record_batch(
             {
-                "doc_id": block["doc_id"],
-                "n_tokens": word_counts + 1,
-                "known": word_counts - np.diff(other_bounds) + (ends > 0),
-                "weight": weights + np.log10(ends + 1),
-                "steps": np.add.reduceat(steps, bounds_of(word_counts + 1)[:-1]),
-                "others": to_lists(words.distinct.take(words.codes[is_other]), other_bounds),
+                "doc_id": block["doc_id"].values,
+                "n_tokens": np.diff(bounds),
+                "n_known": block["known"].values.to_numpy() + per_text((counts > 0)[tokens], dtype=np.int64),
+                "weight": block["weight"].values.to_numpy() + per_text(np.log10(counts + 1)[tokens]),
+                "steps": per_text(step_scores[np.roll(classes, 1), classes]),
             }
         )

@@ -5,24 +5,44 @@ Brants (2008), each task moves its own words one after another, starting from th
 and the class bigrams are then counted anew. Only a third of the words move in a turn, so that moves made in
 ignorance of each other seldom undo each other.
 
-What moves is a *unit*: a frequent word or a pool of rare ones. Unit 0 ends each text and keeps class 0 to itself.
+What moves is a *unit*: a word or a pool of rare ones. Unit 0 ends each text and keeps class 0 to itself.
+The bigrams of the units stay a table. Tasks carry only the classes, which take a byte per unit for up to 256.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.packing import pack_numbers, unpack_numbers
+from tillwatch.llm.ragged import bounds_of
+from tillwatch.llm.texts import block_slices
 from tillwatch.storage.scratch import materialize
 
 END = 0
 TURNS = 3
-UNITS_PER_TEAM = 128
+
+# Teams are small until so many play in a turn. Beyond that their number follows the tokens, which bounds their size.
+UNITS_PER_TEAM, SMALL_TEAMS, TOKENS_PER_TEAM = 128, 16, 2**20
+
+# Units choose at the same time if their bigrams together are about this share of the corpus's, and about so many.
+SHARE_AT_ONCE, BIGRAMS_AT_ONCE = 2**-15, 4096
+
+# So many cells of a team may wait before they are added to its sums.
+WAITING_CELLS = 2**20
+
+# For the neighbours that come after a team's units and those that come before: the packed cells and their counts.
+SIDES = ("after", "before")
+TEAM_BIGRAMS = "team long, after array<binary>, before array<binary>"
+
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -37,94 +57,165 @@ class WordClasses:
         return _x_log_x(self.bigrams).sum() - 2 * _x_log_x(self.bigrams.sum(axis=1)).sum()
 
 
-def cluster_units(bigrams: DataFrame, units: int, classes: int, sweeps: int) -> WordClasses:
-    """Cluster by the ``count`` of each ``left`` and ``right`` unit. Returns the likeliest classes of any turn.
-
-    Every unit must occur as often on the left as on the right, as it does when texts begin and end with ``END``.
-    """
-    teams = _teams(bigrams, units)
-    dealt = np.concatenate([[END], np.arange(units - 1) % (classes - 1) + 1])
-    best = current = _counted(teams, dealt, classes)
+@dataclass(frozen=True)
+class Teams:
+    """So many ``units`` dealt in turn to ``count`` teams. A team has a cell for each of its units and any neighbour."""
+
+    units: int
+    count: int
+
+    @classmethod
+    def of_corpus(cls, units: int, tokens: int) -> "Teams":
+        small = min(SMALL_TEAMS, math.ceil(units / (TURNS * UNITS_PER_TEAM)))
+        return cls(units, TURNS * max(small, math.ceil(tokens / (TURNS * TOKENS_PER_TEAM))))
+
+    def bigrams(self, tokens: np.ndarray) -> pa.RecordBatch:
+        """Count, as ``TEAM_BIGRAMS``, the bigrams of whole texts that are given as units, each closed by ``END``."""
+        team_cells = math.ceil(self.units / self.count) * self.units
+        rows = tokens % self.count * team_cells + tokens // self.count * self.units
+        columns = {"team": np.arange(self.count)}
+        for side, shift in zip(SIDES, (-1, 1)):
+            cells, counts = np.unique(rows + np.roll(tokens, shift), return_counts=True)
+            cuts = np.searchsorted(cells, columns["team"][1:] * team_cells)
+            columns[side] = list(map(_packed, np.split(cells % team_cells, cuts), np.split(counts, cuts)))
+        return pa.record_batch(columns)
+
+    def entries(self, row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The units, neighbours and counts on one side of a team's row."""
+        cells, counts = _unpacked(row[side])
+        members = cells // self.units
+        return members * self.count + row["team"], cells - members * self.units, counts
+
+
+def cluster_units(bigrams: DataFrame, teams: Teams, classes: int, sweeps: int) -> WordClasses:
+    """Cluster by the :meth:`Teams.bigrams` of all parts of a corpus. Returns the likeliest classes of any turn."""
+    table = materialize(bigrams.repartition("team").sortWithinPartitions("team").mapInArrow(_sum_teams, TEAM_BIGRAMS))
+    dealt = np.arange(1, classes, dtype=np.min_scalar_type(classes - 1))
+    best = current = _counted(table, teams, np.insert(np.resize(dealt, teams.units - 1), 0, END), classes)
     for turn in range(sweeps * TURNS):
-        playing = teams.where(F.col("team") % TURNS == turn % TURNS)
-        moves = playing.mapInArrow(partial(_exchange, current), "unit long, class long").toArrow()
-        if moves.num_rows:
-            of_unit = current.of_unit.copy()
-            of_unit[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-            current = _counted(teams, of_unit, classes)
+        playing = table.where(F.col("team") % TURNS == turn % TURNS)
+        chosen = playing.mapInArrow(partial(_exchange, teams, current), "team long, classes binary").toArrow()
+        of_unit = current.of_unit.copy()
+        for row in chosen.to_pylist():
+            of_unit[row["team"] :: teams.count] = np.frombuffer(row["classes"], of_unit.dtype)
+        if (of_unit != current.of_unit).any():
+            current = _counted(table, teams, of_unit, classes)
             best = max(best, current, key=WordClasses.likelihood)
     return best
 
 
-def _teams(bigrams: DataFrame, units: int) -> DataFrame:
-    """One stored row per team of units, with all their bigrams: at most ``2 * units`` for each unit.
+def _packed(cells: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    return [pack_numbers(np.diff(cells, prepend=0)), pack_numbers(counts)]
 
-    A neighbour is given as its number if it follows the unit, and as that plus ``units`` if it precedes it.
-    """
-    teams = TURNS * math.ceil(units / (TURNS * UNITS_PER_TEAM))
-    left, right, count = F.col("left"), F.col("right"), F.col("count")
-    sides = F.array(
-        F.struct(left.alias("unit"), right.alias("neighbour"), count),
-        F.struct(right.alias("unit"), (left + units).alias("neighbour"), count),
-    )
-    entries = bigrams.select(F.explode(sides).alias("entry"))
-    grouped = entries.groupBy((F.col("entry.unit") % teams).alias("team")).agg(F.collect_list("entry").alias("entries"))
-    return materialize(grouped)
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The units, neighbours and counts of each team."""
+
+def _unpacked(side: list[bytes]) -> Tally:
+    gaps, counts = map(unpack_numbers, side)
+    return gaps.cumsum(), counts
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for team in batch["entries"]:
-            yield [field.to_numpy() for field in team.values.flatten()]
+        for row in range(batch.num_rows):
+            yield from batch.slice(row, 1).to_pylist()
+
+
+def _sum_teams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of each team's rows. Summing on the way keeps a common word's many parts from piling up."""
+    for team, rows in groupby(_rows(batches), itemgetter("team")):
+        tallies, waiting = {side: [] for side in SIDES}, 0
+        for row in rows:
+            for side, parts in tallies.items():
+                parts.append(_unpacked(row[side]))
+                waiting += len(parts[-1][0])
+            if waiting > WAITING_CELLS:
+                tallies, waiting = {side: [_summed(parts)] for side, parts in tallies.items()}, 0
+        yield pa.record_batch({"team": [team]} | {side: [_packed(*_summed(parts))] for side, parts in tallies.items()})
 
 
-def _counted(teams: DataFrame, of_unit: np.ndarray, classes: int) -> WordClasses:
+def _summed(parts: list[Tally]) -> Tally:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _counted(table: DataFrame, teams: Teams, of_unit: np.ndarray, classes: int) -> WordClasses:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for units, neighbours, counts in _entries(batches):
-            follows = neighbours < len(of_unit)
-            cells = of_unit[units[follows]] * classes + of_unit[neighbours[follows]]
-            yield pa.record_batch({"cells": [np.bincount(cells, counts[follows], classes**2).astype(np.float64)]})
+        cells = np.zeros(classes**2)
+        for row in _rows(batches):
+            units, neighbours, counts = teams.entries(row, "after")
+            cells += np.bincount(of_unit[units].astype(np.int64) * classes + of_unit[neighbours], counts, classes**2)
+        yield pa.record_batch({"cells": [cells]})
 
-    parts = teams.mapInArrow(count, "cells array<double>").toArrow()["cells"].combine_chunks()
+    parts = table.select("team", "after").mapInArrow(count, "cells array<double>").toArrow()["cells"].combine_chunks()
     return WordClasses(of_unit, parts.flatten().to_numpy().reshape(-1, classes, classes).sum(axis=0))
 
 
-def _exchange(start: WordClasses, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move each team's units in turn to their best class, and report those that end up in another."""
-    for units, neighbours, counts in _entries(batches):
+def _exchange(teams: Teams, start: WordClasses, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each team's units in turn to their best class, and report the classes that they end up in."""
+    at_once = int(np.clip(start.bigrams.sum() * SHARE_AT_ONCE, 1, BIGRAMS_AT_ONCE))
+    for row in _rows(batches):
         state = WordClasses(start.of_unit.copy(), start.bigrams.copy())
-        order = np.argsort(units, kind="stable")
-        members, firsts = np.unique(units[order], return_index=True)
-        for unit, own in zip(members, np.split(order, firsts[1:])):
-            if unit != END:
-                move_to_best_class(state, unit, neighbours[own], counts[own])
-        moved = np.flatnonzero(state.of_unit != start.of_unit)
-        yield pa.record_batch({"unit": moved, "class": state.of_unit[moved]})
-
-
-def move_to_best_class(state: WordClasses, unit: int, neighbours: np.ndarray, counts: np.ndarray) -> None:
-    """Take a unit out of its class and put it, in place, where the likelihood gains most."""
-    bigrams, classes = state.bigrams, len(state.bigrams)
-    precedes, other = np.divmod(neighbours, len(state.of_unit))
-    sides = np.bincount(precedes * classes + state.of_unit[other], counts * (other != unit), 2 * classes)
-    after, before, repeats = sides[:classes], sides[classes:], counts[neighbours == unit].sum()
-
-    def shift(target: int, sign: int) -> None:
-        bigrams[target, :] += sign * after
-        bigrams[:, target] += sign * before
-        bigrams[target, target] += sign * repeats
-
-    shift(state.of_unit[unit], -1)
-    now, within, totals = _x_log_x(bigrams), bigrams.diagonal(), bigrams.sum(axis=1) + before
-    in_row, in_column = _x_log_x(bigrams + after) - now, _x_log_x(bigrams.T + before) - now.T
-    gain = (
-        (in_row + in_column).sum(axis=1, where=~np.eye(classes, dtype=bool))
-        + (_x_log_x(within + after + before + repeats) - now.diagonal())
-        - 2 * (_x_log_x(totals + after.sum() + repeats) - _x_log_x(totals))
-    )
-    state.of_unit[unit] = 1 + np.argmax(gain[1:])
-    shift(state.of_unit[unit], 1)
+        after, (units, preceding, counts) = (teams.entries(row, side) for side in SIDES)
+        units, neighbours, counts = map(np.concatenate, zip(after, (units, preceding + teams.units, counts)))
+        order = np.argsort(units, kind="stable")[np.count_nonzero(units == END) :]
+        units, neighbours, counts = units[order], neighbours[order], counts[order]
+        bounds = np.append(np.flatnonzero(np.diff(units, prepend=-1)), len(units))
+        for members in block_slices(bounds_of(counts)[bounds], at_once):
+            own = slice(bounds[members.start], bounds[members.stop])
+            move_to_best_class(state, units[own], neighbours[own], counts[own])
+        yield pa.record_batch({"team": [row["team"]], "classes": [state.of_unit[row["team"] :: teams.count].tobytes()]})
+
+
+def move_to_best_class(state: WordClasses, units: np.ndarray | int, neighbours: np.ndarray, counts: np.ndarray) -> None:
+    """Put each unit, in place, where the likelihood gains most if all other units stay where they are.
+
+    ``units``, in rising order, tells whose neighbour each one is. A neighbour is given as its number if it follows
+    the unit, and as that plus the number of units if it precedes it.
+    """
+    bigrams, classes, units = state.bigrams, len(state.bigrams), np.broadcast_to(units, neighbours.shape)
+    is_first = np.append(True, units[1:] != units[:-1])
+    movers, owners = units[is_first], is_first.cumsum() - 1
+    precedes = neighbours >= len(state.of_unit)
+    other = neighbours - precedes * len(state.of_unit)
+    places = (2 * owners + precedes) * classes + state.of_unit[other]
+    sides = np.bincount(places, counts * (other != units), len(movers) * 2 * classes).reshape(-1, 2, classes)
+    repeats = np.bincount(owners, counts * (neighbours == units))
+
+    homes = state.of_unit[movers]
+    targets = 1 + _gains(bigrams, homes, sides, repeats)[:, 1:].argmax(axis=1)
+    state.of_unit[movers], moved = targets, targets != homes
+    for chosen, sign in ((homes[moved], -1), (targets[moved], 1)):
+        np.add.at(bigrams, chosen, sign * sides[moved, 0])
+        np.add.at(bigrams.T, chosen, sign * sides[moved, 1])
+        np.add.at(bigrams, (chosen, chosen), sign * repeats[moved])
+
+
+def _gains(bigrams: np.ndarray, homes: np.ndarray, sides: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """For each unit, once it is taken out of its home, what the likelihood gains if it is put into each class.
+
+    ``sides`` counts the classes after and before each unit, without the ``repeats`` in which it follows itself.
+    """
+    # Off the diagonal, only the columns and rows of the classes that a unit meets can change.
+    owners, side, met = np.nonzero(sides)
+    added, lines, at_home = sides[owners, side, met], np.arange(len(met)), met == homes[owners]
+    cells = np.stack([bigrams.T, bigrams])[side, met]
+    cells[lines, homes[owners]] -= added
+    cells[at_home] -= sides[owners[at_home], 1 - side[at_home]]
+    changes = _gain(cells, added[:, None])
+    changes[lines, met] = 0
+
+    is_home = homes[:, None] == np.arange(len(bigrams))
+    within, occurrences = sides.sum(axis=1) + repeats[:, None], (sides[:, 0].sum(axis=1) + repeats)[:, None]
+    gains = _gain(bigrams.diagonal() - is_home * within, within)
+    gains -= 2 * _gain(bigrams.sum(axis=1) - is_home * occurrences, occurrences)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    gains[owners[firsts]] += np.add.reduceat(changes, firsts)
+    return gains
+
+
+def _gain(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
