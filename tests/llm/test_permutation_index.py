@@ -49,6 +49,17 @@ def test_copies_of_a_vector_tie_by_id_however_many_there_are(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 3, 9, 12]
 
 
+def test_a_large_group_of_copies_does_not_crowd_out_better_vectors(spark):
+    vectors = np.random.default_rng(3).normal(size=(1500, 16))
+    vectors[::3] = 100 * vectors[0]
+    table = table_of(spark, vectors)
+    found = PermutationIndex.build(table).search(table.where("vec_id < 30"), 10).collect()
+    scores = (vectors[:30, None] * vectors).sum(axis=2)
+    np.fill_diagonal(scores, -np.inf)
+    for query, best in enumerate(np.argsort(-scores, kind="stable")[:, :10].tolist()):
+        assert len({row.vec_id for row in found if row.query_id == query} & set(best)) >= 9
+
+
 def test_odd_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0]), (None, [9.0, 9.0]), *enumerate(odd, 4)]

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillwatch.llm.ragged import bounds_of, from_lists, owners_of, ranges
 from tillwatch.storage.scratch import materialize
 
-# The arrays in a segment's row and in a query block's row, each stored as its bytes.
-SEGMENT = {"ids": "<i8", "vectors": "<f8", "file_bounds": "<i8", "members": "<i4", "nearness": "<i2"}
+# The arrays in a segment's row and in a query block's row, each stored as its bytes. Equal vectors share a group.
+SEGMENT = {"ids": "<i8", "vectors": "<f8", "groups": "<i4", "file_bounds": "<i8", "members": "<i4", "nearness": "<i2"}
 BLOCK = {"query_ids": "<i8", "query_vectors": "<f8", "query_pivots": "<i4"}
 
 # Pivots are the first different directions among this many sampled rows per pivot.
@@ -98,6 +98,7 @@ class PermutationIndex:
         Args:
             rerank_share, rerank_least: the share of each segment that is reranked exactly, and the least number
                 as a multiple of ``k``. All that tie with the last are reranked too. A share of 1 is an exact search.
+                All copies of a vector together take one place.
             block_rows: about how many queries visit a segment together.
             skip_own_id: whether a vector with the query's id is left out.
 
@@ -194,7 +195,8 @@ def _build_segment(pivots: Pivots, rows: pa.Table) -> pa.Table:
     ids, vectors, nearest = _represent(pivots, rows)
     members, places = np.divmod(np.argsort(nearest, axis=None, kind="stable"), pivots.prefix)
     file_bounds = bounds_of(np.bincount(nearest.ravel(), minlength=len(pivots.directions)))
-    return _packed("segment", rows, SEGMENT, ids, vectors, file_bounds, members, pivots.prefix - places)
+    groups = np.unique(vectors, axis=0, return_inverse=True)[1]
+    return _packed("segment", rows, SEGMENT, ids, vectors, groups, file_bounds, members, pivots.prefix - places)
 
 
 def _build_block(pivots: Pivots, rows: pa.Table) -> pa.Table:
@@ -257,14 +259,23 @@ class _SegmentSearch:
     def _shortlists(
         self, nearest: np.ndarray, segment: dict[str, np.ndarray], vectors: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """For each query, the rows to rerank.
+        """For each query, the rows to rerank. A group of equal vectors takes one place on the list.
 
         Permutations tell only the angle, while an inner product also grows with the vector's length. So closeness
         by footrule, which rises about as the square of the cosine, is weighed by that length.
         """
-        lengths = np.linalg.norm(vectors, axis=1)
-        left_out = max(0, len(vectors) - max(self.rerank_least + 1, math.ceil(self.rerank_share * len(vectors))))
+        groups, contenders = segment["groups"], self._contenders(segment)
+        distinct = np.unique(groups, return_index=True)[1]
+        lengths = np.linalg.norm(vectors[distinct], axis=1)
+        left_out = max(0, len(distinct) - max(self.rerank_least + 1, math.ceil(self.rerank_share * len(vectors))))
         for start in range(0, len(nearest), QUERIES_AT_ONCE):
-            distances = footrule_distances(nearest[start : start + QUERIES_AT_ONCE], segment)
+            distances = footrule_distances(nearest[start : start + QUERIES_AT_ONCE], segment).take(distinct, axis=1)
             promise = np.sqrt(self.prefix * (self.prefix + 2) - distances) * lengths
-            yield from map(np.flatnonzero, promise >= np.partition(promise, left_out, axis=1)[:, [left_out]])
+            listed = promise >= np.partition(promise, left_out, axis=1)[:, [left_out]]
+            yield from (contenders[chosen] for chosen in listed.take(groups[contenders], axis=1))
+
+    def _contenders(self, segment: dict[str, np.ndarray]) -> np.ndarray:
+        """The rows that can win. Copies tie, so these are each group's ``k`` smallest ids, and one for the query's."""
+        pairs, rows = np.unique(np.column_stack([segment["groups"], segment["ids"]]), axis=0, return_index=True)
+        places = np.arange(len(pairs)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
+        return np.sort(rows[places <= self.k])
