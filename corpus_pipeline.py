@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: filter by quality, drop near duplicates, mix the sources, encode.
+"""From raw documents to training tokens: filter by quality, drop near duplicates, mix the sources, encode and decode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that the
 stage before it kept. All but the last return the columns that they were given. An empty table stays empty.
@@ -6,7 +6,7 @@ stage before it kept. All but the last return the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.llm.bpe import encode_documents
+from tillwatch.llm.bpe import encode_and_decode_documents
 from tillwatch.llm.jobs import WORD_TOKENIZER, read_table, rotating_weights
 from tillwatch.llm.mixing import plan_mix
 from tillwatch.llm.near_duplicates import drop_near_duplicates
@@ -37,10 +37,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``n_tokens`` and ``ids`` for every row, by the word-level vocabulary in ``$TOKENIZER_DIR``."""
+    """Give ``doc_id``, ``n_tokens`` and ``ids`` for every row, by the word-level vocabulary in ``$TOKENIZER_DIR``.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of that text.
+    """
     limit_text_batches(spark)
-    encoded = encode_documents(docs, TokenizerFile.read(WORD_TOKENIZER))
-    return encoded.selectExpr("doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids")
+    encoded = encode_and_decode_documents(docs, TokenizerFile.read(WORD_TOKENIZER))
+    return encoded.selectExpr(
+        "doc_id", "CAST(size(ids) AS BIGINT) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [

@@ -1,12 +1,14 @@
 """The whole pipeline: each stage's decisions take effect on all that the one before it kept."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
+from tests.llm.corpora import odd_rows
 from tillwatch.llm.jobs import WORD_TOKENIZER
 from tillwatch.llm.tokenizing import TokenizerFile
 from tillwatch.storage.files import side_by_side
@@ -57,3 +59,13 @@ def test_rows_pass_unchanged_until_every_mixed_one_is_encoded(runs, name):
     assert Counter(row["doc_id"] for row in stages["bpe"]) == Counter(row["doc_id"] for row in stages["mixing"])
     assert all(row["ids"] == library.encode(originals[row["doc_id"]]["text"]).ids for row in stages["bpe"])
     assert bool(stages["bpe"]) == bool(originals)
+
+
+def test_last_stage_decodes_the_ids_of_every_row(spark, odd_documents, no_documents, data_dir):
+    library, wanted = TokenizerFile.read(WORD_TOKENIZER).load(), Counter()
+    for doc_id, text, *_ in odd_rows():
+        ids = library.encode(text or "").ids
+        wanted[doc_id, tuple(ids), sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()] += 1
+    rows = corpus_pipeline.encode_tokens(spark, odd_documents, data_dir).collect()
+    assert Counter((row.doc_id, tuple(row.ids), row.decoded_sha256) for row in rows) == wanted
+    assert corpus_pipeline.encode_tokens(spark, no_documents, data_dir).isEmpty()

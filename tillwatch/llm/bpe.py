@@ -35,6 +35,17 @@ def encode_documents(documents: DataFrame, tokenizer: TokenizerFile) -> DataFram
     return id_and_text(documents).mapInArrow(BpeEncoder(tokenizer).encode_batches, "doc_id long, ids array<int>")
 
 
+def encode_and_decode_documents(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """The columns of :func:`encode_documents` and, from the same pass, the text that is ``decoded`` from the ids."""
+    encoder, decoder = BpeEncoder(tokenizer), BpeDecoder(tokenizer)
+
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in encoder.encode_batches(batches):
+            yield block.append_column("decoded", decoder.decode(block["ids"]))
+
+    return id_and_text(documents).mapInArrow(encode_and_decode, "doc_id long, ids array<int>, decoded string")
+
+
 def round_trip_documents(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Encode as :func:`encode_documents` does and decode again, to see what a vocabulary leaves of the texts.
 
