@@ -6,6 +6,7 @@ key in two thousand is reported as present.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 KEYS_PER_WORD = 2
 BITS_SET_PER_KEY = 8
 
+# A filter that is broadcast has this many words, however many keys it holds. More keys only let more rows through.
+SIEVE_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -24,9 +28,9 @@ class BloomFilter:
     n_words: int
 
     @classmethod
-    def build(cls, keys: DataFrame, column: str) -> "BloomFilter":
-        """A filter sized for, and holding, the distinct values in ``keys``."""
-        n_words = max(1, math.ceil(keys.count() / KEYS_PER_WORD))
+    def build(cls, keys: DataFrame, column: str, n_words: int | None = None) -> "BloomFilter":
+        """A filter holding the distinct values in ``keys``, and sized for them unless ``n_words`` is given."""
+        n_words = n_words or max(1, math.ceil(keys.count() / KEYS_PER_WORD))
         words = keys.groupBy(_word_no(column, n_words).alias("word_no")).agg(F.bit_or(_mask(column)).alias("bits"))
         return cls(words, n_words)
 
@@ -46,6 +50,19 @@ class BloomFilter:
         return located.select(*rows.columns, F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias(answer))
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, and some others. Ahead of a join, it spares the rest the shuffle."""
+    return sift_apart(rows, wanted, key)[0]
+
+
+def sift_apart(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, where they lie, into those whose key may be in ``wanted`` and those whose key surely isn't."""
+    digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key)).alias("_digest")
+    words = BloomFilter.build(wanted.select(digest), "_digest", SIEVE_WORDS).words
+    asked = BloomFilter(F.broadcast(words), SIEVE_WORDS).probe(rows.select("*", digest), "_digest", "_passes")
+    return asked.where("_passes").select(*rows.columns), asked.where("NOT _passes").select(*rows.columns)
+
+
 def _word_no(column: str, n_words: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_words))
 

@@ -11,6 +11,9 @@ from tillwatch.operators.keyed import latest_per_key
 from tillwatch.operators.ledger import LEDGER_ORDER, genuine_history, last_genuine_use
 from tillwatch.operators.ordered import with_lookback
 
+# Cards share this many slots in the broadcast of their windows' starts, which bounds its size.
+START_SLOTS = 2**22
+
 
 def recent_entries(history: DataFrame, chart: ControlChart = ControlChart()) -> DataFrame:
     """The entries in each card's current window: its latest by event time, then by ledger key."""
@@ -27,10 +30,29 @@ def window_entries() -> Column:
     return F.array_sort(F.collect_list(F.struct(*LEDGER_ORDER, "amount")))
 
 
-def control_limits(ledger: DataFrame, chart: ControlChart = ControlChart()) -> DataFrame:
-    """The current ``ucl`` of each card that has genuine history, and the number of entries behind it."""
+def window_start(chart: ControlChart) -> Column:
+    """Aggregates a window to the second of its oldest entry, or to null while it has room for older ones."""
+    return F.when(F.count("*") == chart.window, F.min(F.unix_seconds("event_ts"))).alias("window_start")
+
+
+def entries_since(ledger: DataFrame, starts: DataFrame) -> DataFrame:
+    """The genuine entries of the cards in ``starts`` from their ``window_start`` on, or all where that is null.
+
+    The ledger isn't shuffled. Cards that share a slot get its earliest start, so other entries may be among them.
+    """
+    slot = F.pmod(F.xxhash64(F.col("card_id").cast("long")), F.lit(START_SLOTS)).alias("slot")
+    earliest = starts.groupBy(slot).agg(F.min(F.coalesce("window_start", F.lit(-(2**63)))).alias("earliest"))
+    history = genuine_history(ledger.select("*", slot).join(F.broadcast(earliest), "slot"))
+    return history.where(F.unix_seconds("event_ts") >= F.col("earliest")).select(*ledger.columns)
+
+
+def control_limits(ledger: DataFrame, chart: ControlChart = ControlChart(), *extras: Column) -> DataFrame:
+    """The current ``ucl`` of each card that has genuine history, and the number of entries behind it.
+
+    ``extras`` are further aggregates of the card's window.
+    """
     windows = recent_entries(genuine_history(ledger), chart).groupBy("card_id")
-    return windows.agg(F.count("*").cast("int").alias("n_used"), window_limit(chart).alias("ucl"))
+    return windows.agg(F.count("*").cast("int").alias("n_used"), window_limit(chart).alias("ucl"), *extras)
 
 
 def with_recent_amounts(profiles: DataFrame, ledger: DataFrame, chart: ControlChart = ControlChart()) -> DataFrame:
@@ -39,12 +61,14 @@ def with_recent_amounts(profiles: DataFrame, ledger: DataFrame, chart: ControlCh
     return profiles.join(windows.agg(window_entries()["amount"].alias("recent_amounts")), "card_id", "left")
 
 
-def refresh_limits(cards: DataFrame, ledger: DataFrame, chart: ControlChart = ControlChart()) -> DataFrame:
-    """The card table with new ``ucl`` cells, plus ``n_used`` and the ``old_ucl`` as a number.
+def refresh_limits(
+    cards: DataFrame, ledger: DataFrame, chart: ControlChart = ControlChart(), *extras: Column
+) -> DataFrame:
+    """The card table with new ``ucl`` cells, plus ``n_used``, the ``old_ucl`` as a number and the window's ``extras``.
 
     A card without genuine history keeps its cell, and no card is added.
     """
-    limits = control_limits(ledger, chart).withColumnRenamed("ucl", "new_ucl")
+    limits = control_limits(ledger, chart, *extras).withColumnRenamed("ucl", "new_ucl")
     changes = {
         "ucl": F.coalesce(F.col("new_ucl").cast("string"), "ucl"),
         "n_used": F.coalesce("n_used", F.lit(0)),

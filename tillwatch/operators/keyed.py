@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_HASH = "key_hash"
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
@@ -25,3 +27,13 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     """``stored`` with whole rows replaced or added from ``changes``, which has one row per key."""
     kept = stored.join(changes.select(*key), list(key), "left_anti")
     return kept.unionByName(changes).select(*stored.columns)
+
+
+def key_hash(key: Sequence[str]) -> Column:
+    """Eight bytes that stand for a key where mistaking one key for another costs only work."""
+    return F.xxhash64(*key).alias(KEY_HASH)
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every :func:`key_hash` that several of the ``rows`` have. Nothing but the hashes is shuffled."""
+    return rows.groupBy(key_hash(key)).count().where(F.col("count") > 1).select(KEY_HASH)

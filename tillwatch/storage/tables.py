@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.keyed import latest_per_key, upsert
+from tillwatch.operators.bloom import sift_apart
+from tillwatch.operators.keyed import KEY_HASH, key_hash, latest_per_key, repeated_keys, upsert
 from tillwatch.operators.sizing import input_bytes
 from tillwatch.schemas import LONG, schema_of
 from tillwatch.storage.files import Location
@@ -215,6 +216,34 @@ class KeyedTable(Table):
         changed = self._merged(self._parts).select(*self.schema.names)
         return upsert(rows, changed, self.key) if self._base or start is not None else changed
 
+    def read_in_place(self, repeated: DataFrame) -> DataFrame:
+        """The same rows as :meth:`read`, given the stored :meth:`repeated_keys` or more.
+
+        Only the rows of those keys are shuffled, however large the changes are.
+        """
+        if not self._parts:
+            return self.read()
+        hashed = key_hash(self.key)
+        (older, sole_older), (newer, sole_newer) = (
+            sift_apart(self._scan_stamped(_paths(writes)).select("*", hashed), repeated, [KEY_HASH])
+            for writes in (self._base, self._parts)
+        )
+        settled = upsert(older, latest_per_key(newer, self.key, STAMP.names), self.key)
+        return sole_older.unionByName(sole_newer).unionByName(settled).select(*self.schema.names)
+
+    def repeated_keys(self) -> DataFrame:
+        """The hashes of the keys under which an upsert may have replaced a row that is still stored."""
+        return repeated_keys(self.all_versions() if self._parts else self._scan([], self.schema), self.key)
+
+    def all_versions(self) -> DataFrame:
+        """The current rows, and the replaced ones that no merge has dropped yet."""
+        return self._scan(_paths(self._base + self._parts), self.schema)
+
+    def upserted_since(self, version: int) -> DataFrame:
+        """Those of :meth:`all_versions` that were upserted after ``version`` and are not yet part of a whole one."""
+        rows = self._scan_stamped([part.path for part in self._parts if part.number > version])
+        return rows.where(F.col("write_no") > version).select(*self.schema.names)
+
     def written_since(self, version: int) -> DataFrame:
         """For each key that was written after ``version``, its last such row. Older ones may be among them."""
         base, parts = ([write for write in writes if write.number > version] for writes in (self._base, self._parts))
