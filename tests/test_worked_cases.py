@@ -1,9 +1,11 @@
 """Jobs on a few made-up rows whose results were worked out by hand."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 from tests.odd_tables import POSTCODE_LINES, RECENT, START, date_text, payment_fields, write_tables
 from tillwatch import schemas
+from tillwatch.operators.keyed import latest_per_key
 from tillwatch.plans import quality, reports, upkeep
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
@@ -63,6 +65,15 @@ def test_reported_payments_leave_the_limit_and_the_last_place(spark, tmp_path):
     ]
 
 
+def test_reports_are_applied_without_shuffling_the_entries_that_were_written_once(spark, tmp_path):
+    payments = [(1, 100, 1, START + number * HOUR) for number in range(200)]
+    folder = tables(tmp_path, {1: SOUND}, [*payments, payments[-1]], reported=[7, 199])
+    with patch("tillwatch.storage.tables.latest_per_key", wraps=latest_per_key) as ranking:
+        corrected = upkeep.apply_chargebacks(spark, folder).drop("last_ts")
+    assert corrected.collect() == [(1, 2, 200, 100, True, 1)]
+    assert {call.args[0].count() for call in ranking.call_args_list if call.args[1] == ["ledger_key"]} == {2}
+
+
 def test_reports_follow_a_card_through_a_streak_and_a_late_payment(spark, tmp_path):
     # Passed; three times over the limit; unscored; passed although two hours older than the newest; too fast.
     payments = [(1, 10, 2, START), *[(1, 2000, postcode, START + HOUR) for postcode in (1, 1, 2)]]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import parse_event_time
+from tillwatch.operators.bloom import sift
 from tillwatch.operators.projection import compute_once
 from tillwatch.schemas import PAYMENT_FIELDS
 
@@ -50,4 +51,5 @@ def with_charged_back(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
 
 def charged_back_only(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The payments that at least one holder's report names."""
-    return payments.join(chargebacks.select(F.col("txn_seq").alias("seq")).distinct(), "seq", "left_semi")
+    disputed = chargebacks.select(F.col("txn_seq").alias("seq"))
+    return sift(payments, disputed, ["seq"]).join(disputed.distinct(), "seq", "left_semi")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.config import ControlChart
+from tillwatch.operators.bloom import sift, sift_apart
 from tillwatch.operators.cards import type_profiles
 from tillwatch.operators.control_limits import refresh_limits
 from tillwatch.operators.ledger import last_genuine_use
@@ -16,8 +17,9 @@ from tillwatch.storage.scratch import materialize
 
 def reversed_entries(ledger: DataFrame, payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The GENUINE entries that equal a reported payment in all six fields, now with the status FRAUD."""
-    reported = charged_back_only(payments, chargebacks).select(*PAYMENT_FIELDS).distinct()
-    entries = genuine_only(ledger).join(reported, list(PAYMENT_FIELDS), "left_semi")
+    fields = list(PAYMENT_FIELDS)
+    reported = materialize(charged_back_only(payments, chargebacks).select(*fields).distinct())
+    entries = sift(genuine_only(ledger), reported, fields).join(reported, fields, "left_semi")
     return entries.withColumn("status", F.lit(FRAUD)).select(*LEDGER.names)
 
 
@@ -39,8 +41,10 @@ def corrected_cards(
             F.bool_or(set_last_use.eqNullSafe(True)).alias("rolled_back"),
         )
     )
-    history = lookup_join(genuine_only(ledger), affected, "card_id", "left_semi", row_id="ledger_key")
-    remaining = materialize(history.join(reversals, "ledger_key", "left_anti"))
+    # Entries of other cards that pass the sieve find no partner in the joins below.
+    history = materialize(sift(genuine_only(ledger), affected, ["card_id"]).drop("member_id", "pos_id"))
+    doubtful, untouched = sift_apart(history, reversals, ["ledger_key"])
+    remaining = untouched.unionByName(doubtful.join(reversals, "ledger_key", "left_anti"))
 
     use = F.struct(F.col("postcode").cast("string").alias("postcode"), "transaction_dt")
     rows = (

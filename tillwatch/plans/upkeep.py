@@ -105,8 +105,9 @@ def apply_chargebacks(
     data = Dataset(spark, data_dir)
     with writing_to(spark, out_dir) as store:
         clear_backlog(data, store.initialise(data.cards, data.ledger), limits)
-        reversals = materialize(reversed_entries(store.ledger.read(), data.payments, data.chargebacks))
-        corrected = materialize(corrected_cards(store.cards.read(), store.ledger.read(), reversals, data.cards, chart))
+        entries = store.ledger.read_in_place(materialize(store.ledger.repeated_keys()))
+        reversals = materialize(reversed_entries(entries, data.payments, data.chargebacks))
+        corrected = materialize(corrected_cards(store.cards.read(), entries, reversals, data.cards, chart))
         if not reversals.isEmpty():
             store.cards.upsert(corrected.where("is_stored"))
             store.ledger.upsert(reversals)
