@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,22 @@ def test_units_that_move_together_choose_as_each_would_alone():
         assert options[state.of_unit[unit]] == pytest.approx(max(options[1:]))
 
 
+def test_units_with_like_counts_share_their_logarithms():
+    rng = np.random.default_rng(2)
+    of_unit, bigrams = rng.integers(1, 64, 5000), rng.integers(10**4, 10**6, (64, 64)).astype(float)
+    units, neighbours = np.arange(1, 1001).repeat(40), rng.integers(0, 10_000, 40_000)
+    with patch.object(np, "log", wraps=np.log) as log:
+        move_to_best_class(WordClasses(of_unit, bigrams), units, neighbours, np.ones(40_000, int))
+    assert sum(call.args[0].size for call in log.call_args_list) < 20 * len(neighbours)
+
+
+def test_other_words_are_looked_up_without_sorting_them(strained, sentences):
+    documents = documents_of(strained, list(enumerate(sentences)))
+    scores = train_class_model(documents, classes=6, sweeps=0, carried_words=5).score(documents)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [word" in plan and "Sort [word" not in plan
+
+
 def test_every_frequent_word_chooses_its_class_however_many_there_are(spark):
     # Made-up words with one ending, so that only their neighbours tell nouns from verbs.
     nouns, verbs = ([f"{part}{number}ing" for number in range(3000)] for part in ("noun", "verb"))

@@ -22,8 +22,9 @@ from tillwatch.llm.hashing import scramble
 from tillwatch.llm.packing import pack_numbers, unpack_numbers
 from tillwatch.llm.ragged import bounds_of, to_lists
 from tillwatch.llm.running import with_totals_before
-from tillwatch.llm.texts import Words, id_and_text, raw_bytes, split_words, text_blocks, whole_text
+from tillwatch.llm.texts import Words, binaries, id_and_text, raw_bytes, split_words, text_blocks, whole_text
 from tillwatch.llm.word_classes import END, TEAM_BIGRAMS, Teams, WordClasses, cluster_units
+from tillwatch.operators.sizing import input_bytes
 from tillwatch.storage.scratch import materialize, materialize_counting, scratch_scope
 
 # A word with too few occurrences to choose a class by itself is pooled with the words that end in the same bytes.
@@ -42,6 +43,12 @@ BLOCK = "tokens binary, others array<binary>, pools binary"
 # The bigrams of about so many tokens are counted together.
 TOKENS_AT_ONCE = 2**20
 
+# A task of the join hashes about so many stored bytes of the vocabulary, and serves about so many of the blocks.
+JOINED_VOCABULARY_BYTES, JOINED_BLOCK_BYTES = 2**21, 2**26
+
+# What the join finds out about a word, and about how many such words are packed for their blocks at once.
+FOUND, FOUND_AT_ONCE = ("place", "unit", "count"), 2**18
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -62,6 +69,12 @@ class Lexicon:
         units = _own_or_pool(np.append(self.word_units, POOLED)[places], self.pools(words))
         return units, np.append(self.counts, 0)[places]
 
+    def split(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words of ``texts``, and from the same hashing what :meth:`look_up` gives for the distinct ones."""
+        words = split_words(texts, known=self.words)
+        pools = self.pools(words.distinct[len(self.words) :])
+        return words, np.append(self.word_units, pools), np.append(self.counts, np.zeros_like(pools))
+
     def pools(self, words: pa.Array) -> np.ndarray:
         """The unit that each word belongs to unless it has its own."""
         data, bounds = raw_bytes(words)
@@ -206,15 +219,46 @@ def _block_row(words: Words, units: np.ndarray, is_other: np.ndarray, labels: np
 def _with_other_words(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace each block's ``others`` by the place, unit and count of those that are ``found`` in the vocabulary."""
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    tasks = max(
+        blocks.sparkSession.sparkContext.defaultParallelism,
+        input_bytes(vocabulary, unknown=0) // JOINED_VOCABULARY_BYTES,
+        input_bytes(blocks, unknown=0) // JOINED_BLOCK_BYTES,
+    )
     found = (
         blocks.select("block", F.posexplode("others").alias("place", "word"))
-        .join(vocabulary, "word")
+        .repartition(tasks, "word")
+        .join(vocabulary.repartition(tasks, "word").hint("shuffle_hash"), "word")
+        .select("block", *FOUND)
+        .mapInArrow(_pack_found, "block long, found binary")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("place", "unit", "count")).alias("found"))
+        .agg(F.collect_list("found").alias("found"))
     )
     return blocks.drop("others").join(found, "block", "left")
 
 
+def _pack_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one value of a block's ``FOUND`` numbers. Collecting them word by word would cost more than the join."""
+    tables = (np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+    for rows in _gathered(tables, FOUND_AT_ONCE):
+        rows = rows.take(np.argsort(rows[:, 0]), axis=0)
+        firsts = np.flatnonzero(np.diff(rows[:, 0], prepend=-1))
+        bounds = np.append(firsts, len(rows)) * len(FOUND) * rows.itemsize
+        yield pa.record_batch({"block": rows[firsts, 0], "found": binaries(rows[:, 1:].tobytes(), bounds)})
+
+
+def _gathered(arrays: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    """The ``arrays`` laid end to end, in runs of about ``length``."""
+    waiting, total = [], 0
+    for array in arrays:
+        waiting.append(array)
+        total += len(array)
+        if total >= length:
+            yield np.concatenate(waiting)
+            waiting, total = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
     """Each row of :func:`_with_other_words`, its tokens, and the unit and count of each of its other words."""
     for batch in batches:
@@ -223,29 +267,26 @@ def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.nda
             tokens, units = (unpack_numbers(block[name].as_py()) for name in ("tokens", "pools"))
             counts = np.zeros_like(units)
             if block["found"].is_valid:
-                places, found_units, found_counts = (field.to_numpy() for field in block["found"].values.flatten())
+                found, _ = raw_bytes(block["found"].values)
+                places, found_units, found_counts = found.view(np.int64).reshape(-1, len(FOUND)).T
                 units[places], counts[places] = _own_or_pool(found_units, units[places]), found_counts
             yield block, tokens, units, counts
 
 
 def _training_blocks(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        words = split_words(block["text"])
-        units, counts = lexicon.look_up(words.distinct)
+        words, units, counts = lexicon.split(block["text"])
         yield pa.record_batch(_block_row(words, units, counts == 0, units, lexicon.units))
 
 
 def _count_bigrams(teams: Teams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for _, tokens, units, _ in _looked_up(batches):
-        is_other = tokens >= teams.units
-        tokens[is_other] = units[tokens[is_other] - teams.units]
-        waiting.append(tokens)
-        if sum(map(len, waiting)) >= TOKENS_AT_ONCE:
-            yield teams.bigrams(np.concatenate(waiting))
-            waiting = []
-    if waiting:
-        yield teams.bigrams(np.concatenate(waiting))
+    def unit_blocks() -> Iterator[np.ndarray]:
+        for _, tokens, units, _ in _looked_up(batches):
+            is_other = tokens >= teams.units
+            tokens[is_other] = units[tokens[is_other] - teams.units]
+            yield tokens
+
+    return map(teams.bigrams, _gathered(unit_blocks(), TOKENS_AT_ONCE))
 
 
 def _score_common_words(
@@ -253,8 +294,7 @@ def _score_common_words(
 ) -> Iterator[pa.RecordBatch]:
     """Blocks labelled by class, and per text the number of common words and their ``weight``, log10(c + 1) each."""
     for block in text_blocks(batches):
-        words = split_words(block["text"])
-        units, counts = lexicon.look_up(words.distinct)
+        words, units, counts = lexicon.split(block["text"])
         per_text = {
             "doc_id": block["doc_id"],
             "known": np.diff(bounds_of((counts > 0)[words.codes])[words.bounds]),

@@ -21,7 +21,9 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack_numbers`."""
     length, width = struct.unpack_from(HEADER, packed)
     planes = pa.decompress(packed[struct.calcsize(HEADER) :], length * width, "zstd", asbytes=True)
-    numbers = np.zeros((length, 8), np.uint8)
-    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, length)):
-        numbers[:, place] = plane
-    return numbers.view("<i8").ravel()
+    *lower, highest = np.frombuffer(planes, np.uint8).reshape(width, length)
+    numbers = highest.astype(np.min_scalar_type(256**width - 1))
+    for plane in reversed(lower):
+        numbers <<= 8
+        numbers |= plane
+    return numbers.astype(np.int64)

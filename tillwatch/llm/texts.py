@@ -20,6 +20,9 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTER_OR_DIGIT = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
+LOWER_CASE = bytes(range(256)).lower()
+NO_WORDS = pa.array([], pa.binary())
+
 
 def limit_text_batches(spark: SparkSession) -> None:
     """Have the session hand Python one block of texts at a time, unless it was given a limit of its own.
@@ -102,13 +105,19 @@ class Words(NamedTuple):
         return np.fromiter(hashed, np.uint64, len(self.distinct))[self.codes]
 
 
-def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> Words:
-    """Split texts into the longest runs of the bytes that ``in_word`` allows, with A to Z in lower case."""
+def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, known: pa.Array = NO_WORDS) -> Words:
+    """Split texts into the longest runs of the bytes that ``in_word`` allows, with A to Z in lower case.
+
+    The distinct words begin with the ``known`` ones, which must all differ, whether the texts have them or not.
+    """
     data, bounds = raw_bytes(texts)
-    inside = in_word[data]
+    text = data.tobytes()
+    inside = np.frombuffer(text.translate(in_word.tobytes()), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
     firsts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    words = binaries(data[inside].tobytes().lower(), bounds_of(lasts - firsts + 1)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(firsts, bounds))
+    letters = text.translate(LOWER_CASE, delete=bytes(np.flatnonzero(~in_word).tolist()))
+    words = binaries(letters, bounds_of(lasts - firsts + 1))
+    words = pa.concat_arrays([known.cast(words.type), words]).dictionary_encode()
+    return Words(words.dictionary, words.indices.to_numpy()[len(known) :], np.searchsorted(firsts, bounds))

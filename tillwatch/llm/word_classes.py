@@ -12,7 +12,7 @@ The bigrams of the units stay a table. Tasks carry only the classes, which take
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -35,6 +35,9 @@ UNITS_PER_TEAM, SMALL_TEAMS, TOKENS_PER_TEAM = 128, 16, 2**20
 # Units choose at the same time if their bigrams together are about this share of the corpus's, and about so many.
 SHARE_AT_ONCE, BIGRAMS_AT_ONCE = 2**-15, 4096
 
+# For counts below this, x log x is looked up.
+TABULATED_COUNTS = 2**18
+
 # So many cells of a team may wait before they are added to its sums.
 WAITING_CELLS = 2**20
 
@@ -72,12 +75,14 @@ class Teams:
     def bigrams(self, tokens: np.ndarray) -> pa.RecordBatch:
         """Count, as ``TEAM_BIGRAMS``, the bigrams of whole texts that are given as units, each closed by ``END``."""
         team_cells = math.ceil(self.units / self.count) * self.units
-        rows = tokens % self.count * team_cells + tokens // self.count * self.units
+        members = tokens // self.count
+        rows = (tokens - members * self.count) * team_cells + members * self.units
         columns = {"team": np.arange(self.count)}
         for side, shift in zip(SIDES, (-1, 1)):
             cells, counts = np.unique(rows + np.roll(tokens, shift), return_counts=True)
             cuts = np.searchsorted(cells, columns["team"][1:] * team_cells)
-            columns[side] = list(map(_packed, np.split(cells % team_cells, cuts), np.split(counts, cuts)))
+            cells -= cells // team_cells * team_cells
+            columns[side] = list(map(_packed, np.split(cells, cuts), np.split(counts, cuts)))
         return pa.record_batch(columns)
 
     def entries(self, row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,8 +140,9 @@ def _sum_teams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _summed(parts: list[Tally]) -> Tally:
     cells, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(cells, kind="stable")
-    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+    cells = cells.take(order)
+    lasts = np.flatnonzero(np.diff(cells, append=-1) != 0)
+    return cells.take(lasts), np.diff(counts.take(order).cumsum().take(lasts), prepend=0)
 
 
 def _counted(table: DataFrame, teams: Teams, of_unit: np.ndarray, classes: int) -> WordClasses:
@@ -160,7 +166,7 @@ def _exchange(teams: Teams, start: WordClasses, batches: Iterator[pa.RecordBatch
         units, neighbours, counts = map(np.concatenate, zip(after, (units, preceding + teams.units, counts)))
         order = np.argsort(units, kind="stable")[np.count_nonzero(units == END) :]
         units, neighbours, counts = units[order], neighbours[order], counts[order]
-        bounds = np.append(np.flatnonzero(np.diff(units, prepend=-1)), len(units))
+        bounds = np.append(np.flatnonzero(np.diff(units, prepend=-1) != 0), len(units))
         for members in block_slices(bounds_of(counts)[bounds], at_once):
             own = slice(bounds[members.start], bounds[members.stop])
             move_to_best_class(state, units[own], neighbours[own], counts[own])
@@ -174,21 +180,23 @@ def move_to_best_class(state: WordClasses, units: np.ndarray | int, neighbours:
     the unit, and as that plus the number of units if it precedes it.
     """
     bigrams, classes, units = state.bigrams, len(state.bigrams), np.broadcast_to(units, neighbours.shape)
-    is_first = np.append(True, units[1:] != units[:-1])
-    movers, owners = units[is_first], is_first.cumsum() - 1
-    precedes = neighbours >= len(state.of_unit)
+    bounds = np.concatenate([[0], 1 + np.flatnonzero(units[1:] != units[:-1]), [len(units)]])
+    movers, owners = units[bounds[:-1]], np.arange(len(bounds) - 1).repeat(bounds[1:] - bounds[:-1])
+    precedes = (neighbours >= len(state.of_unit)).astype(np.int64)
     other = neighbours - precedes * len(state.of_unit)
-    places = (2 * owners + precedes) * classes + state.of_unit[other]
+    places = (2 * owners + precedes) * classes + state.of_unit.take(other)
     sides = np.bincount(places, counts * (other != units), len(movers) * 2 * classes).reshape(-1, 2, classes)
-    repeats = np.bincount(owners, counts * (neighbours == units))
+    repeats, follows_itself = np.zeros(len(movers)), np.flatnonzero(neighbours == units)
+    np.add.at(repeats, owners[follows_itself], counts[follows_itself])
 
     homes = state.of_unit[movers]
     targets = 1 + _gains(bigrams, homes, sides, repeats)[:, 1:].argmax(axis=1)
     state.of_unit[movers], moved = targets, targets != homes
-    for chosen, sign in ((homes[moved], -1), (targets[moved], 1)):
-        np.add.at(bigrams, chosen, sign * sides[moved, 0])
-        np.add.at(bigrams.T, chosen, sign * sides[moved, 1])
-        np.add.at(bigrams, (chosen, chosen), sign * repeats[moved])
+    if moved.any():
+        chosen, every = np.concatenate([homes[moved], targets[moved]])[:, None], np.arange(classes)
+        cells = np.concatenate([chosen * classes + every, every * classes + chosen, chosen * (classes + 1)], axis=1)
+        carried = np.concatenate([sides[moved].reshape(-1, 2 * classes), repeats[moved, None]], axis=1).ravel()
+        bigrams += np.bincount(cells.ravel(), np.concatenate([-carried, carried]), classes**2).reshape(classes, -1)
 
 
 def _gains(bigrams: np.ndarray, homes: np.ndarray, sides: np.ndarray, repeats: np.ndarray) -> np.ndarray:
@@ -197,20 +205,46 @@ def _gains(bigrams: np.ndarray, homes: np.ndarray, sides: np.ndarray, repeats: n
     ``sides`` counts the classes after and before each unit, without the ``repeats`` in which it follows itself.
     """
     # Off the diagonal, only the columns and rows of the classes that a unit meets can change.
-    owners, side, met = np.nonzero(sides)
-    added, lines, at_home = sides[owners, side, met], np.arange(len(met)), met == homes[owners]
-    cells = np.stack([bigrams.T, bigrams])[side, met]
-    cells[lines, homes[owners]] -= added
-    cells[at_home] -= sides[owners[at_home], 1 - side[at_home]]
-    changes = _gain(cells, added[:, None])
-    changes[lines, met] = 0
-
-    is_home = homes[:, None] == np.arange(len(bigrams))
-    within, occurrences = sides.sum(axis=1) + repeats[:, None], (sides[:, 0].sum(axis=1) + repeats)[:, None]
-    gains = _gain(bigrams.diagonal() - is_home * within, within)
-    gains -= 2 * _gain(bigrams.sum(axis=1) - is_home * occurrences, occurrences)
-    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-    gains[owners[firsts]] += np.add.reduceat(changes, firsts)
+    classes, places = len(bigrams), np.flatnonzero(sides != 0)
+    lines, added, meetings = np.concatenate([bigrams.T, bigrams]), sides.take(places), np.arange(len(places))
+    owners, line = np.divmod(places, 2 * classes)
+    (side, met), home = np.divmod(line, classes), homes[owners]
+    changes = _line_gains(lines, line, added)
+
+    # Taking the unit out lowers one cell of each line, and every cell of its home's own two.
+    at_home, lowered = np.flatnonzero(met == home), lines[line, home] - added
+    changes[meetings, home] = _gain(lowered, added)
+    changes[at_home] = _gain(lines[line[at_home]] - sides[owners[at_home], 1 - side[at_home]], added[at_home, None])
+    changes[meetings, met] = 0
+
+    within, occurrences = sides[:, 0] + sides[:, 1] + repeats[:, None], (sides[:, 0].sum(axis=1) + repeats)[:, None]
+    gains = _class_gains(bigrams.diagonal(), homes, within)
+    gains -= 2 * _class_gains(bigrams.sum(axis=1), homes, occurrences.repeat(classes, axis=1))
+    meets = np.bincount(owners, minlength=len(homes))
+    gains[meets > 0] += np.add.reduceat(changes, (meets.cumsum() - meets)[meets > 0])
+    return gains
+
+
+def _line_gains(lines: np.ndarray, line: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """The :func:`_gain` of each ``line``, a column or row of the class bigrams, from a count ``added`` to every cell.
+
+    Infrequent words mostly add the same small counts to the same lines, so each such pair is worked out once.
+    """
+    pairs = pa.array(added.astype(np.int64) * len(lines) + line).dictionary_encode()
+    places, lines = pairs.indices.to_numpy(), lines.astype(np.int64)
+    added, line = np.divmod(pairs.dictionary.to_numpy(), len(lines))
+    cells = lines.take(line, axis=0)
+    cells += added[:, None]
+    gains = _whole_x_log_x(cells)
+    gains -= _whole_x_log_x(lines).take(line, axis=0)
+    return gains.take(places, axis=0)
+
+
+def _class_gains(counts: np.ndarray, homes: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """The :func:`_gain` of one count per class from what each unit has ``added``, which its home's count includes."""
+    before, units = _x_log_x(counts), np.arange(len(homes))
+    gains = _x_log_x(counts + added) - before
+    gains[units, homes] = before[homes] - _x_log_x(counts[homes] - added[units, homes])
     return gains
 
 
@@ -219,4 +253,16 @@ def _gain(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    terms = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(terms, out=terms), out=terms)
+
+
+def _whole_x_log_x(counts: np.ndarray) -> np.ndarray:
+    terms, large = _x_log_x_table().take(counts, mode="clip"), np.flatnonzero(counts >= TABULATED_COUNTS)
+    terms.put(large, _x_log_x(counts.take(large)))
+    return terms
+
+
+@cache
+def _x_log_x_table() -> np.ndarray:
+    return _x_log_x(np.arange(TABULATED_COUNTS))
